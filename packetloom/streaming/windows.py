@@ -1,0 +1,39 @@
+"""Watermarked aggregations for any sink that Spark supports.
+
+These keep their state in Spark's state store and answer within a micro-batch, at a price: rows that arrive more
+than ``lateness`` behind the newest time seen may be dropped. The jobs of this package are exact instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from packetloom.functions.clock import from_zoned, to_zoned
+from packetloom.operators.packets import delivered_packets
+from packetloom.operators.telemetry import ALIVE_FOR, readable_beats
+
+
+def _first_deliveries(rows: DataFrame, key: str, lateness: str) -> DataFrame:
+    timed = rows.withColumn("event_time", to_zoned("ts"))
+    return timed.withWatermark("event_time", lateness).dropDuplicates([key, "event_time"])
+
+
+def windowed_bytes_by_second(lines: DataFrame, lateness: str = "60 seconds") -> DataFrame:
+    """Packets and bytes per second and flag group of a feed, for the update or the append output mode."""
+    return (
+        _first_deliveries(delivered_packets(lines, "flag_group", "length"), "line_id", lateness)
+        .groupBy(F.window("event_time", "1 second"), "flag_group")
+        .agg(F.count("*").alias("packets"), F.sum("length").alias("bytes"))
+        .select(from_zoned("window.start").alias("second"), "flag_group", "packets", "bytes")
+    )
+
+
+def heartbeat_sessions(messages: DataFrame, gap: int = ALIVE_FOR, lateness: str = "60 seconds") -> DataFrame:
+    """Uptime spans from heartbeat messages, for the append output mode: each span appears once it has ended."""
+    return (
+        _first_deliveries(readable_beats(messages), "sensor", lateness)
+        .groupBy("sensor", F.session_window("event_time", f"{gap} seconds"))
+        .agg(F.min("ts").alias("first_beat"), F.max("ts").alias("last_beat"), F.count("*").alias("beats"))
+        .drop("session_window")
+    )
