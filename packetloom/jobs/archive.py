@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from packetloom.functions.clock import MINUTE, floor_time, instant
 from packetloom.functions.columns import floor_div, or_zero
 from packetloom.operators.hosts import sample_conversations
-from packetloom.operators.packets import select_where, type_packets
+from packetloom.operators.packets import type_packets
 from packetloom.operators.sketches import daily_source_sketches, estimate_distinct_sources
+from packetloom.plans.projection import select_once
 from packetloom.sources.tables import SCHEMAS
 from packetloom.storage.exports import export_csv, export_parquet
 from packetloom.storage.tables import SnapshotTable
@@ -104,20 +105,20 @@ class MinuteTotals:
             return
 
         def total(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("capture_date", "sensor", "minute").agg(
-                F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes"), F.max("max_length").alias("max_length")
-            )
-
-        marks = select_where(
-            type_packets(load),
-            F.isnotnull("ts"),
-            *("capture_date", "sensor"),
+            sums = (F.sum(column).alias(column) for column in ("packets", "bytes"))
+            minutes = rows.groupBy("capture_date", "sensor", "minute")
+            totals = minutes.agg(*sums, F.max("max_length").alias("max_length"))
+            return select_once(totals, "*").where(F.isnotnull("minute"))
+
+        marks = type_packets(load).select(
+            "capture_date",
+            "sensor",
             floor_time("ts", MINUTE).alias("minute"),
             F.lit(1).alias("packets"),
             or_zero("length").alias("bytes"),
             F.col("length").alias("max_length"),
         )
-        self._table.merge(total(marks), total, loads=[*applied, name])
+        self._table.merge(marks, total, loads=[*applied, name])
 
     def read(self) -> DataFrame:
         return self._table.read().drop("capture_date")

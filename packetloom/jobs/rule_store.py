@@ -37,7 +37,7 @@ class RuleStore:
             return
         new = lines.select("line_id", "line").distinct().join(self._table.read(), "line_id", "left_anti")
         fields = extract_fields(new.withColumn("load_no", F.lit(len(loads))), self._rules)
-        self._table.replace(fields, loads=[*loads, {"name": name, "rules": self._rules}])
+        self._table.replace(fields, partition_count=1, loads=[*loads, {"name": name, "rules": self._rules}])
 
     def backfill(self) -> int:
         """Extract anew the loads that were stored under other rules, and return how many there were."""
@@ -46,7 +46,7 @@ class RuleStore:
         if outdated:
             lines = self._table.read(outdated).select("load_no", "line_id", "line")
             current = [{**load, "rules": self._rules} for load in loads]
-            self._table.replace(extract_fields(lines, self._rules), loads=current)
+            self._table.replace(extract_fields(lines, self._rules), partition_count=len(outdated), loads=current)
         return len(outdated)
 
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cut fields out of the column ``line`` by rules. Nothing here drops a row, and all of it works on streams."""
+"""Cut fields out of the column ``line`` of a table or stream. A line that fails a rule is never dropped."""
 
 from __future__ import annotations
 
@@ -63,11 +63,15 @@ def error_messages(rules: Sequence[Rule]) -> Column:
 
 
 def extract_with_rule_sets(lines: DataFrame, rule_sets: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """One row per line and ``rule_set``, with ``field_values`` and ``errors``, from a single scan."""
+    """One row per ``line_id`` and ``rule_set``, with ``field_values`` and ``errors``, from one scan of a table.
+
+    Repeated deliveries are removed after the extraction, when the values are shuffled in place of the text.
+    """
     matched, values = _match(lines, [rule for rules in rule_sets.values() for rule in rules])
+    matched = matched.select("line_id", *values.values()).distinct()
     results = []
     for name, rules in rule_sets.items():
         own = [values[rule.regex] for rule in rules]
         results.append(F.struct(F.lit(name), F.array(*own), _failed_names(rules, own)))
     shape = "ARRAY<STRUCT<rule_set: STRING, field_values: ARRAY<STRING>, errors: ARRAY<STRING>>>"
-    return matched.select(*lines.columns, F.inline(F.array(*results).cast(shape)))
+    return matched.select("line_id", F.inline(F.array(*results).cast(shape)))

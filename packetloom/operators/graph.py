@@ -9,6 +9,8 @@ from __future__ import annotations
 import dataclasses
 import itertools
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from packetloom.storage.scratch import Stored, store
 # No address has this key. In PageRank it is an extra node that holds the score which all hosts get alike.
 _EVERYONE = 0
 _ITERATIONS_PER_TABLE = 5
+# Arrow batches have 10,000 rows by default.
+_BATCHES_PER_SUBGRAPH = 200
+# Multiplying by an odd number shuffles all 64-bit numbers without making any two equal.
+_SCRAMBLER = 0x2545F4914F6CDD1D
 _BEFORE_ALL = -(2**63) + 1
 
 
@@ -35,12 +41,29 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node joins whichever of itself and its neighbours comes first in a pseudo-random order."""
-    winner = F.when(F.xxhash64("src", F.lit(seed)) < F.xxhash64("dst", F.lit(seed)), F.col("src")).otherwise(F.col("dst"))
+    """Each node joins the node that comes first, in a pseudo-random order, among those known to be connected to it.
+
+    Like a combiner, every task first follows all paths within its own edges, a bounded number at a time.
+    """
+
+    def connect(batches):
+        while some := list(itertools.islice(batches, _BATCHES_PER_SUBGRAPH)):
+            nodes = np.concatenate(pa.Table.from_batches(some).columns)
+            scrambled = nodes.view(np.uint64) * np.uint64(pow(_SCRAMBLER, seed + 1, 2**64))
+            ranks, first, ends = np.unique(scrambled.view(np.int64), return_index=True, return_inverse=True)
+            ends, leader = ends.reshape(2, -1), np.arange(len(ranks))
+            while ends.size:
+                np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+                ends = leader[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch({"node": nodes[first], "leader": nodes[first][leader], "rank": ranks[leader]})
+
     return (
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), winner.alias("leader"))
+        edges.mapInArrow(connect, "node BIGINT, leader BIGINT, rank BIGINT")
         .groupBy("node")
-        .agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
+        .agg(F.min_by("leader", "rank").alias("leader"))
     )
 
 

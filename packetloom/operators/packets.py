@@ -106,11 +106,19 @@ def involving(packets: DataFrame, host: str, port: int, *columns: str) -> DataFr
 def first_packets(lines: DataFrame, count: int) -> DataFrame:
     """The first ``count`` packets that each sensor captured, with their ``position``.
 
-    Spark applies a rank limit of up to 1,000 within each task, so only candidates are shuffled by sensor.
+    Spark applies a rank limit of up to 1,000 before the shuffle, so only each task's own first packets travel.
+    Repeated deliveries are removed among those candidates, not in the whole feed.
     """
-    position = F.row_number().over(Window.partitionBy("sensor").orderBy("ts", "line_id"))
+    order = ["ts", "line_id"]
+    rank_in_task = F.dense_rank().over(Window.partitionBy("sensor", "task").orderBy(order))
+    position = F.row_number().over(Window.partitionBy("sensor").orderBy(order))
     return (
-        feed_packets(lines, "sensor", "source", "destination")
+        delivered_packets(lines, "sensor", "source", "destination")
+        .withColumn("task", F.spark_partition_id())
+        .withColumn("rank_in_task", rank_in_task)
+        .where(F.col("rank_in_task") <= count)
+        .drop("task", "rank_in_task")
+        .distinct()
         .select("sensor", position.alias("position"), "line_id", "ts", "source", "destination")
         .where(F.col("position") <= count)
     )

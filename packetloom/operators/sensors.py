@@ -61,26 +61,37 @@ def sensor_throughput(lines: DataFrame) -> DataFrame:
     )
 
 
+def _timeline(events: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Both sides' rows, by sensor and tick. Traffic gets the ``latest`` ``event`` at or before it, if any.
+
+    This replaces a range join, which would pair every event with all the traffic near it.
+    """
+    rows = store(events.unionByName(traffic, allowMissingColumns=True)).rows
+    order = ["tick", F.isnull("event")]
+    return with_running(rows, ["sensor"], order, position_block("tick"), latest=max_before("event"))
+
+
 def packet_delay_by_cpu_load(lines: DataFrame, samples: DataFrame, valid_for: int = 10) -> DataFrame:
     """How long packets took to reach the collector, by the sensor's CPU load in bands of ten percent.
 
     A packet's load is that of the latest sample at most ``valid_for`` seconds before it; without one it is null.
     """
-    load = (
-        samples.withColumn("tick", F.explode(F.sequence(_tick("ts"), _tick("ts") + 2 * valid_for)))
-        .groupBy("sensor", "tick")
-        .agg(F.max_by("busy", F.struct("ts", "report_id")).alias("busy"))
-    )
-    band = F.when(F.col("busy") >= 90, 90).otherwise(F.floor(F.col("busy") / 10) * 10).cast("int")
-    return (
+    tick = _tick("ts").alias("tick")
+    loads = samples.groupBy("sensor", tick).agg(F.max(F.struct("ts", "report_id", "busy")).alias("event"))
+    traffic = (
         feed_packets(lines, "sensor", micros_between("ts", "received_at").alias("delay"))
-        .groupBy("sensor", _tick("ts").alias("tick"))
+        .groupBy("sensor", tick)
         .agg(
             F.count("*").alias("packets"),
             F.sum(F.col("delay").cast("double")).alias("total_delay"),
             F.max("delay").alias("max_delay_us"),
         )
-        .join(load.hint("merge"), ["sensor", "tick"], "left")
+    )
+    busy = F.when(F.col("tick") <= _tick("latest.ts") + 2 * valid_for, F.col("latest.busy"))
+    band = F.when(busy >= 90, 90).otherwise(F.floor(busy / 10) * 10).cast("int")
+    return (
+        _timeline(loads, traffic)
+        .where(F.isnull("event"))
         .groupBy("sensor", band.alias("load_band"))
         .agg(
             F.sum("packets").alias("packets"),
@@ -96,20 +107,18 @@ def sensor_outages(spans: DataFrame, lines: DataFrame) -> DataFrame:
     outages = (
         spans.withColumn("next_beat", next_beat)
         .where(F.isnotnull("next_beat"))
-        .select("sensor", _tick("last_beat").alias("tick"), F.struct("last_beat", "next_beat").alias("begins"))
+        .select("sensor", _tick("last_beat").alias("tick"), F.struct("last_beat", "next_beat").alias("event"))
     )
     traffic = (
         feed_packets(lines, "sensor", "length")
         .groupBy("sensor", _tick("ts").alias("tick"))
         .agg(F.count("*").alias("packets"), F.sum("length").alias("bytes"))
     )
-    # On one time line, traffic can only belong to the outage that began last; no range join is needed.
-    timeline = store(outages.unionByName(traffic, allowMissingColumns=True)).rows
-    timeline = with_running(timeline, ["sensor"], ["tick"], position_block("tick"), latest=max_before("begins"))
     inside = (F.col("tick") > _tick("latest.last_beat")) & (F.col("tick") < _tick("latest.next_beat"))
     gap = period_index("next_beat") - period_index("last_beat")
     return (
-        timeline.withColumn("outage", F.coalesce("begins", F.when(inside, F.col("latest"))))
+        _timeline(outages, traffic)
+        .withColumn("outage", F.coalesce("event", F.when(inside, F.col("latest"))))
         .where(F.isnotnull("outage"))
         .select("sensor", "outage.*", "packets", "bytes")
         .groupBy("sensor", "last_beat", "next_beat")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from packetloom.functions.packet_fields import flag_group
 from packetloom.jobs.captures import export_flow_report, export_tcp_streams, ingest_verbose_captures
-from packetloom.operators import exchanges, frames
+from packetloom.operators import dashboard, exchanges, frames
 from packetloom.operators.rendering import render_packets
 from packetloom.operators.verbose import assemble_packets, assign_lines, parse_headers
 from packetloom.queries.common_sql import VERBOSE
@@ -89,6 +90,12 @@ def pcap_to_capture_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered.select("file_id", "record_no", "sensor", "ts", "line", "verbose_text")
 
 
+def pcap_bytes_by_second_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's main chart straight from the binary captures, with no text in between."""
+    packets = frames.decode_packets(_frames(spark, data_dir))
+    return dashboard.bytes_by_second_and_flag(packets.withColumn("flag_group", flag_group("flags")))
+
+
 def protocol_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured traffic by protocol and service port."""
     return frames.protocol_service_mix(frames.decode_packets(_frames(spark, data_dir)))

@@ -13,13 +13,13 @@ WEB_SERVER, WEB_PORT = "192.0.2.10", 80
 OPERATOR_HOST, SSH_PORT = "10.200.0.22", 22
 
 
-def archived_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_packets(read_table(spark, data_dir, "packet_records"))
 
 
 def packets_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived record with typed time, length, addresses, ports and flag group."""
-    return archived_packets(spark, data_dir).select(
+    return _packets(spark, data_dir).select(
         "packet_id", "ts", "length", "src_ip", "src_port", "dst_ip", "dst_port", "flag_group"
     )
 
@@ -68,7 +68,7 @@ FROM packet_records WHERE destination IS NOT NULL GROUP BY destination, source""
 
 def bytes_by_second_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main chart: payload bytes per second and TCP flag group."""
-    return dashboard.bytes_by_second_and_flag(archived_packets(spark, data_dir))
+    return dashboard.bytes_by_second_and_flag(_packets(spark, data_dir))
 
 
 BYTES_BY_SECOND_AND_FLAG_SQL = f"""
@@ -79,7 +79,7 @@ SELECT date_trunc('second', ts) AS second, flag_group, sum(length)::BIGINT AS by
 def selection_bytes_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main chart as filtered by each of the analysts' selections."""
     selections = read_table(spark, data_dir, "dashboard_selections")
-    return dashboard.selection_bytes_by_second(archived_packets(spark, data_dir), selections)
+    return dashboard.selection_bytes_by_second(_packets(spark, data_dir), selections)
 
 
 SELECTION_BYTES_BY_SECOND_SQL = f"""
@@ -96,7 +96,7 @@ GROUP BY ALL"""
 
 def length_per_packet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with the largest length that is stored for its packet."""
-    return dashboard.length_per_packet(archived_packets(spark, data_dir).select("packet_id", "length"))
+    return dashboard.length_per_packet(_packets(spark, data_dir).select("packet_id", "length"))
 
 
 LENGTH_PER_PACKET_SQL = f"""
@@ -117,7 +117,7 @@ FROM packet_records GROUP BY ROLLUP (capture_date, sensor)"""
 
 def host_port_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packets that involve the web server or the web port, on either side."""
-    return involving(archived_packets(spark, data_dir), WEB_SERVER, WEB_PORT, "packet_id", "source", "destination")
+    return involving(_packets(spark, data_dir), WEB_SERVER, WEB_PORT, "packet_id", "source", "destination")
 
 
 HOST_PORT_FILTER_SQL = f"""

@@ -60,8 +60,8 @@ def rule_set_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_with_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that each valid user rule set cuts from each line."""
     rule_sets = valid_rule_sets(read_table(spark, data_dir, "extraction_rules"))
-    distinct = _lines(spark, data_dir).select("line_id", "line").distinct()
-    return extraction.extract_with_rule_sets(distinct, rule_sets).select("rule_set", "line_id", "field_values", "errors")
+    extracted = extraction.extract_with_rule_sets(_lines(spark, data_dir), rule_sets)
+    return extracted.select("rule_set", "line_id", "field_values", "errors")
 
 
 def packet_table_rule_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from packetloom.sources.tables import read_table
 from packetloom.storage.scratch import scratch_folder
 
 MORNING_PEAK = datetime(2017, 3, 7, 9, 0), datetime(2017, 3, 7, 9, 30)
-STARTS_IN_MORNING_PEAK = "start_ts >= TIMESTAMP '{}' AND start_ts < TIMESTAMP '{}'".format(*MORNING_PEAK)
 
+_STARTS_IN_MORNING_PEAK = "start_ts >= TIMESTAMP '{}' AND start_ts < TIMESTAMP '{}'".format(*MORNING_PEAK)
 _FLOWS = flows_of("flow_records")
 
 
@@ -65,7 +65,23 @@ def flow_second_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLOW_SECOND_SHARES_SQL = f"""
 WITH {_FLOWS}
-SELECT row_id, second, flow_id, bytes FROM shares WHERE {STARTS_IN_MORNING_PEAK}"""
+SELECT row_id, second, flow_id, bytes FROM shares WHERE {_STARTS_IN_MORNING_PEAK}"""
+
+
+def flow_bytes_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free throughput series of the flows that start in the morning peak."""
+    return flows.bytes_per_second(_assessed(spark, data_dir), *MORNING_PEAK)
+
+
+MORNING_PEAK_SERIES = f"""
+bounds AS (
+    SELECT min(start_ts) AS earliest, max(start_ts + to_milliseconds(flow_duration)) AS latest
+    FROM flows WHERE {_STARTS_IN_MORNING_PEAK} AND NOT no_rate AND flow_duration <= 86400000),
+spine AS (SELECT unnest(generate_series(earliest, latest, INTERVAL 1 SECOND)) AS second FROM bounds)
+SELECT second, coalesce(sum(bytes), 0) AS flow_bytes
+FROM spine LEFT JOIN (SELECT * FROM shares WHERE {_STARTS_IN_MORNING_PEAK}) USING (second) GROUP BY second"""
+
+FLOW_BYTES_PER_SECOND_SQL = f"WITH {_FLOWS}, {MORNING_PEAK_SERIES}"
 
 
 def flow_load_per_second(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from packetloom.operators import detection, graph, hosts, sketches
+from packetloom.operators.packets import type_packets
 from packetloom.queries.common_sql import ARCHIVE
-from packetloom.queries.dashboard import archived_packets
 from packetloom.sources.tables import read_table
 
 COMPROMISED_HOST = "10.200.0.66"
 
 
+def _packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return type_packets(read_table(spark, data_dir, "packet_records"))
+
+
 def host_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inventory of hosts with what each sent and received."""
-    return hosts.host_traffic_profile(archived_packets(spark, data_dir))
+    return hosts.host_traffic_profile(_packets(spark, data_dir))
 
 
 HOST_TRAFFIC_PROFILE_SQL = f"""
@@ -31,7 +35,7 @@ FROM ends WHERE host IS NOT NULL AND peer IS NOT NULL GROUP BY host"""
 
 def subnet_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per day between each two subnets."""
-    return hosts.subnet_traffic_matrix(archived_packets(spark, data_dir))
+    return hosts.subnet_traffic_matrix(_packets(spark, data_dir))
 
 
 SUBNET_TRAFFIC_MATRIX_SQL = rf"""
@@ -46,7 +50,7 @@ SELECT *, bytes / nullif(sum(bytes) OVER (PARTITION BY capture_date), 0) AS byte
 
 def port_scan_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts that try at least 15 services within five minutes."""
-    return detection.port_scans(archived_packets(spark, data_dir))
+    return detection.port_scans(_packets(spark, data_dir))
 
 
 PORT_SCAN_DETECTION_SQL = f"""
@@ -59,7 +63,7 @@ FROM attempts GROUP BY 1, 2 HAVING targets >= 15"""
 
 def beacon_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly hosts call the same service, and which do so like clockwork."""
-    return detection.beacons(archived_packets(spark, data_dir))
+    return detection.beacons(_packets(spark, data_dir))
 
 
 BEACON_DETECTION_SQL = f"""
@@ -74,7 +78,7 @@ FROM gaps GROUP BY ALL HAVING calls >= 6"""
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a host receives far more packets than just before."""
-    return detection.traffic_spikes(archived_packets(spark, data_dir))
+    return detection.traffic_spikes(_packets(spark, data_dir))
 
 
 TRAFFIC_SPIKES_SQL = f"""
@@ -95,7 +99,7 @@ QUALIFY packets >= 20 AND packets > previous_packets"""
 
 def new_host_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections on the latest day between hosts and services that never spoke before."""
-    return detection.new_host_pairs(archived_packets(spark, data_dir))
+    return detection.new_host_pairs(_packets(spark, data_dir))
 
 
 NEW_HOST_PAIRS_SQL = f"""
@@ -108,17 +112,17 @@ FROM attempts ANTI JOIN earlier USING (src_ip, dst_ip, dst_port) GROUP BY src_ip
 
 def host_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of hosts that traffic connects, which reveal isolated segments."""
-    return graph.host_components(archived_packets(spark, data_dir))
+    return graph.host_components(_packets(spark, data_dir))
 
 
 def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the network depends on each host."""
-    return graph.host_pagerank(archived_packets(spark, data_dir))
+    return graph.host_pagerank(_packets(spark, data_dir))
 
 
 def compromise_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts that the compromised machine could have reached, and how early."""
-    return graph.compromise_reach(archived_packets(spark, data_dir), COMPROMISED_HOST)
+    return graph.compromise_reach(_packets(spark, data_dir), COMPROMISED_HOST)
 
 
 COMPROMISE_REACH_SQL = f"""
@@ -139,4 +143,4 @@ def approx_heavy_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated payload-size percentiles per sensor and flag group."""
-    return sketches.length_quantiles(archived_packets(spark, data_dir))
+    return sketches.length_quantiles(_packets(spark, data_dir))

@@ -12,8 +12,10 @@ from packetloom.queries.common_sql import FEED, FIELD_NAMES, LINE_FIELDS, failed
 from packetloom.sources.tables import stream_table
 from packetloom.storage.scratch import scratch_folder
 from packetloom.streaming.alerts import FloodAlertStream, UnansweredSynStream
+from packetloom.streaming.job import FileSinkJob
 from packetloom.streaming.packets import PacketJsonStream, PacketTableStream
 from packetloom.streaming.traffic import BytesBySecondStream, ConversationStream, TopEndpointsStream
+from packetloom.streaming.windows import windowed_bytes_by_second
 
 log = logging.getLogger(__name__)
 
@@ -116,3 +118,15 @@ SELECT line_id, sensor, ts, source, destination FROM seen AS a
 WHERE flags = 'S' AND NOT EXISTS (
     FROM seen AS r WHERE (r.sensor, r.source, r.destination) = (a.sensor, a.destination, a.source)
         AND r.flags IN ('S.', 'R.') AND r.ts BETWEEN a.ts AND a.ts + INTERVAL 3 SECOND)"""
+
+
+def settled_bytes_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An append-only log of the chart, to which a second is written once the watermark has passed it."""
+    chart = windowed_bytes_by_second(_feed(spark, data_dir))
+    return FileSinkJob(spark, scratch_folder(spark, "settled-chart"), chart.schema).drain(chart)
+
+
+SETTLED_BYTES_BY_SECOND_SQL = f"""
+WITH {FEED}
+SELECT date_trunc('second', ts) AS second, flag_group, count(*) AS packets, sum(length)::BIGINT AS bytes
+FROM packets WHERE date_trunc('second', ts) + INTERVAL 61 SECOND <= (SELECT max(ts) FROM packets) GROUP BY ALL"""

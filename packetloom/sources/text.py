@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packetloom.functions.columns import ColumnOrName
+from packetloom.functions.columns import ColumnOrName, captured
 from packetloom.plans.ordering import number_as_read
 
 
@@ -25,6 +27,11 @@ def folder_name(path: ColumnOrName) -> Column:
     return F.when(name.contains("="), unescape(value)).otherwise(name)
 
 
+def date_of_file(path: ColumnOrName, known: date | None = None) -> Column:
+    """Captures hold clock times only. Their day is ``known``, or else the last ``yyyy-MM-dd`` in the file's path."""
+    return F.lit(known) if known else captured(path, r".*(\d{4}-\d{2}-\d{2})").try_cast("date")
+
+
 def read_capture_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Every ``line`` of the text files below ``path``, with its ``file`` and, from the folder, its ``sensor``."""
     reader = spark.readStream if streaming else spark.read
@@ -44,4 +51,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    return number_as_read(lines, ["file_id"], F.col("split_start"), "line_no").select("file_id", "line_no", "line")
+    numbered = number_as_read(lines, ["file_id"], F.col("split_start"), "line_no")
+    return numbered.select("file_id", "line_no", "line")
+
+
+def read_verbose_captures(
+    spark: SparkSession, path: str, capture_date: date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Verbose dumps, one capture per file, as their lines and their catalogue. A capture's id is a hash of its URI."""
+    lines = read_numbered_lines(spark, path)
+    capture_id = F.xxhash64("file_id").alias("capture_id")
+    day = date_of_file("file_id", capture_date).alias("capture_date")
+    return lines.select(capture_id, "line_no", "line"), lines.where(F.col("line_no") == 1).select(capture_id, day)

@@ -17,6 +17,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from packetloom.functions.columns import named
 from packetloom.storage.paths import SharedPath, WorkFolder
 
+_FEW_PARTITIONS = 4
+
 
 class _FolderTable:
     """``partition_by`` names a date or integer column that is never null and has few values."""
@@ -44,11 +46,11 @@ class _FolderTable:
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(named, self.schema.names))
 
-    def _stage(self, rows: DataFrame) -> WorkFolder:
+    def _stage(self, rows: DataFrame, partition_count: int | None) -> WorkFolder:
+        """Each task writes a file per partition that it holds. Unless these are known to be few, rebalance first."""
         staging = WorkFolder(self.root, "_staging")
         rows = self._own_columns(rows)
-        if self.partition_by:
-            # Gathers small partitions into few files, and splits a large one over many tasks.
+        if self.partition_by and (partition_count is None or partition_count > _FEW_PARTITIONS):
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.save(str(staging), self._format, partitionBy=self.partition_by, **self._options)
         return staging
@@ -64,11 +66,11 @@ class _FolderTable:
 class AppendTable(_FolderTable):
     """Rows in ``<path>/[<partition>=<value>/]batch_no=<n>/``, which any Spark or SQL reader can query."""
 
-    def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_no: int | None = None, partition_count: int | None = None) -> None:
         """Add ``rows`` as the next batch, or as batch ``batch_no``, in which case a replay adds them once."""
         if batch_no is None:
             batch_no = self.next_batch_no()
-        staging = self._stage(rows)
+        staging = self._stage(rows, partition_count)
         for folder in self._folders(staging):
             target = self.root / f"{folder}batch_no={batch_no}"
             if not target.exists():
@@ -130,10 +132,12 @@ class SnapshotTable(_FolderTable):
         wanted = locations.keys() if partitions is None else locations.keys() & map(str, partitions)
         return self._own_columns(self._scan([locations[value] for value in sorted(wanted)], "snapshot"))
 
-    def replace(self, rows: DataFrame, emptied: Iterable[Any] = (), **notes: Any) -> None:
+    def replace(
+        self, rows: DataFrame, emptied: Iterable[Any] = (), partition_count: int | None = None, **notes: Any
+    ) -> None:
         """Replace the partitions that ``rows`` belong to. Those in ``emptied`` go even if they get no rows."""
         manifest, number = self._manifest(), self._newest() + 1
-        staging = self._stage(rows)
+        staging = self._stage(rows, partition_count)
         written = staging.partition_values(self.partition_by) if self.partition_by else [self._WHOLE]
         for value in emptied:
             manifest["partitions"].pop(str(value), None)
@@ -143,17 +147,19 @@ class SnapshotTable(_FolderTable):
         staging.move_to(self.root / f"snapshot={number}")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite only the partitions that ``changes`` touch, as ``combine`` of their old and new rows."""
+        """Rewrite only the partitions that ``changes`` touch, as ``combine`` of their old and new rows.
+
+        Finding those partitions reads one column of ``changes``, which should be cheap or cached.
+        """
         changes = self._own_columns(changes)
-        if not self.partition_by or not self.locations():
-            self.replace(combine(changes.unionByName(self.read())), **notes)
-            return
-        changes.persist()
-        try:
-            touched = self.partitions_of(changes)
-            self.replace(combine(changes.unionByName(self.read(touched))), touched, **notes)
-        finally:
-            changes.unpersist()
+        touched = self.partitions_of(changes) if self.partition_by else [self._WHOLE]
+        self.replace(combine(changes.unionByName(self.read(touched))), touched, len(touched), **notes)
+
+    def superseded(self) -> list[str]:
+        """The snapshots that the table no longer needs. Removing them is left to the owner's retention policy."""
+        needed = {self._newest(), *self._manifest()["partitions"].values()}
+        numbers = sorted(set(map(int, self.root.partition_values("snapshot"))) - needed)
+        return [f"{self.root}/snapshot={number}" for number in numbers]
 
     def _newest(self) -> int:
         """List the snapshots once; later calls only look for successors, however old the table is."""

@@ -60,7 +60,7 @@ def add_batch(
 ) -> None:
     """Merge a batch into running totals unless they already include it."""
     if not has_batch(table, batch_no):
-        table.merge(combine(changes), combine, batch_no=batch_no)
+        table.merge(changes, combine, batch_no=batch_no)
 
 
 def partitions_from(table: SnapshotTable, rows: DataFrame, partition: Column) -> list[str]:

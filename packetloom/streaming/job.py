@@ -13,8 +13,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
+from packetloom.session import default_settings
+
 BatchWriter = Callable[[DataFrame, int], None]
 Display = Callable[[str], None]
 
@@ -27,6 +30,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Lets a small cached batch shrink to few partitions, and so to few files.
+_STREAM_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _POLL_SECONDS = 0.02
 
 
@@ -73,15 +78,9 @@ class StreamJob(ABC):
 
     def _launch(self, streams: tuple[DataFrame, ...], **trigger: Any) -> StreamingQuery:
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        # A query copies the session's settings when it starts. Those that the user has set take precedence.
-        unset = [key for key in self.settings if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, self.settings[key])
-        try:
+        # A query copies the session's settings when it starts.
+        with default_settings(self.spark, {**_STREAM_SETTINGS, **self.settings}):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
 
 class BatchwiseJob(StreamJob):
@@ -102,14 +101,34 @@ class BatchwiseJob(StreamJob):
         return self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
 
 
+class FileSinkJob(StreamJob):
+    """Append a streaming DataFrame to ``<folder>/rows`` with Spark's file sink, which writes each row once."""
+
+    settings = LARGE_STATE
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+        super().__init__(spark, folder)
+        self._schema = schema
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{self.folder}/rows")
+
+
 def stop_gracefully(query: StreamingQuery) -> None:
     """Let the batch in progress commit, then stop. Raises the query's error if it has failed."""
 
     def last_report() -> str | None:
         return query.lastProgress and query.lastProgress["timestamp"]
 
+    def is_busy() -> bool:
+        status = query.status
+        return status["isTriggerActive"] or status["message"].startswith("Initializing")
+
     before = last_report()
-    while query.isActive and last_report() == before and (before is None or query.status["isTriggerActive"]):
+    while query.isActive and is_busy() and last_report() == before:
         time.sleep(_POLL_SECONDS)
     query.stop()
     query.awaitTermination()

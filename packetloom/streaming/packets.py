@@ -13,6 +13,7 @@ from packetloom.operators.extraction import error_messages, extract_fields
 from packetloom.operators.frames import PACKET_COLUMNS, audit_files, decode_headers
 from packetloom.operators.packets import parse_feed
 from packetloom.operators.rules import ERRORS, load_rules
+from packetloom.session import default_settings
 from packetloom.sources.broker import Broker, message_lines
 from packetloom.sources.pcap import RANGE_BYTES, capture_files, split_frames, split_large_files
 from packetloom.storage.tables import AppendTable
@@ -86,11 +87,15 @@ class PacketTableStream(FirstDeliveryJob):
         return parsed.select(*self.packets.schema.names, F.when(F.isnull("ts"), F.col("line")).alias("line"))
 
     def outputs(self) -> list[BatchWriter]:
-        return [rows_where(F.isnotnull("ts"), self.packets), rows_where(F.isnull("ts"), self.quarantine)]
+        return [self._store, rows_where(F.isnull("ts"), self.quarantine)]
 
     def result(self) -> DataFrame:
         return self.packets.read()
 
+    def _store(self, lines: DataFrame, batch_no: int) -> None:
+        packets = lines.where(F.isnotnull("ts"))
+        self.packets.append(packets, batch_no, partition_count=len(self.packets.partitions_of(packets)))
+
 
 class TopicDrain(BatchwiseJob):
     """Decode broker messages into ``<folder>/lines``, each exactly once."""
@@ -144,7 +149,10 @@ class PcapIngest(BatchwiseJob):
 
     def load(self, capture_folder: str) -> DataFrame:
         """Load the files below ``capture_folder`` that are new, and return all stored packets."""
-        return self.drain(capture_files(self.spark, capture_folder, streaming=True, range_bytes=self._range_bytes))
+        # Left alone, Spark would start a task for every single file just to look up its size.
+        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            return self.drain(capture_files(self.spark, capture_folder, streaming=True, range_bytes=self._range_bytes))
 
     def prepare(self, files: DataFrame) -> DataFrame:
         """Small files are decoded in the stream. A large one stays a row without a ``file_status``."""

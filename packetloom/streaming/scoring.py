@@ -7,21 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from packetloom.models.common import load_model
 from packetloom.models.flow_models import describe_flows, score_flows
-from packetloom.streaming.job import StreamJob
+from packetloom.streaming.job import FileSinkJob
 
 
-class FlowScoringStream(StreamJob):
-    """Append a score and an alert per flow to ``<folder>/scores``; Spark's file sink writes each exactly once."""
-
-    SCHEMA = "row_id BIGINT, start_ts TIMESTAMP_NTZ, score DOUBLE, alert BOOLEAN"
+class FlowScoringStream(FileSinkJob):
+    """Append a score and an alert for each flow, exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "row_id BIGINT, start_ts TIMESTAMP_NTZ, score DOUBLE, alert BOOLEAN")
         self._detector = load_model(model_path)
 
     def writer(self, flows: DataFrame) -> DataStreamWriter:
-        scores = score_flows(self._detector, describe_flows(flows.drop("label")))
-        return scores.writeStream.format("parquet").option("path", f"{self.folder}/scores")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/scores")
+        return super().writer(score_flows(self._detector, describe_flows(flows.drop("label"))))
