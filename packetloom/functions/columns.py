@@ -30,9 +30,9 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
-    """Exact integer division that goes down for negative values too."""
+    """Exact integer division by a positive number, going down for negative values too."""
     value, divisor = as_column(value), F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, divisor), divisor)
+    return F.call_function("div", value, divisor) - (value % divisor < 0).cast("long")
 
 
 def null_if_empty(text: ColumnOrName) -> Column:

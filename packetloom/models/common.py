@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetloom.storage.exports import replace_output
-from packetloom.storage.scratch import Stored
 
-_TRAINING_ROWS_PER_TASK = 200_000
+_TRAINING_ROWS_PER_TASK = 100_000
 _FEWEST_TRAINING_TASKS = 4
 
 
@@ -20,12 +19,13 @@ class NothingToLearn(ValueError):
     """There are no training rows."""
 
 
-def arrange_for_training(examples: Stored, key: str) -> DataFrame:
+def arrange_for_training(examples: DataFrame, key: str) -> DataFrame:
     """Lay rows out by their unique ``key`` alone, so that a seeded model does not depend on files or row order."""
-    if not examples.count:
+    count = examples.count()
+    if not count:
         raise NothingToLearn("no rows to train on")
-    tasks = max(_FEWEST_TRAINING_TASKS, math.ceil(examples.count / _TRAINING_ROWS_PER_TASK))
-    return examples.rows.repartition(tasks, key).sortWithinPartitions(key)
+    tasks = max(_FEWEST_TRAINING_TASKS, math.ceil(count / _TRAINING_ROWS_PER_TASK))
+    return examples.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def chance_of_positive() -> Column:

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packetloom.functions.columns import or_zero
 from packetloom.functions.flow_fields import clean_label, parse_flow_time, parse_rate
 from packetloom.models.common import arrange_for_training, chance_of_positive
 from packetloom.plans.projection import select_once
@@ -71,14 +72,14 @@ def _as_vectors(described: DataFrame) -> DataFrame:
 
 def _fit_forest(described: DataFrame, label: Column, labels: list | None = None) -> tuple[Transformer, list]:
     """A random forest in which each class weighs the same in total, because attacks are rare."""
-    examples = store(select_once(described, "row_id", "features", label.alias("label")).dropna(subset="label"))
-    counts = dict(examples.rows.groupBy("label").count().take(MOST_LABELS + 1))
+    examples = store(select_once(described, "row_id", "features", label.alias("label")).dropna(subset="label")).rows
+    counts = dict(examples.groupBy("label").count().take(MOST_LABELS + 1))
     if len(counts) > MOST_LABELS:
         raise ValueError(f"more than {MOST_LABELS} different labels; merge or clean them first")
     rows = arrange_for_training(examples, "row_id")
     labels = labels or sorted(counts)
     position = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
-    weights = F.lit([examples.count / counts.get(name, 1) for name in labels])
+    weights = F.lit([sum(counts.values()) / counts.get(name, 1) for name in labels])
     training = _as_vectors(rows).select("features", position.alias("class"), F.get(weights, position).alias("weight"))
     forest = RandomForestClassifier(
         labelCol="class", weightCol="weight", numTrees=24, maxDepth=9, maxBins=64, minInstancesPerNode=3, seed=1
@@ -141,12 +142,13 @@ def _profile_cells(described: DataFrame, *columns: str) -> DataFrame:
 
 def learn_normal_traffic(described: DataFrame) -> Stored:
     """Count normal flows into joint histograms. One pass, no labels, and the size does not grow with the flows."""
-    return store(_profile_cells(described).groupBy("cell").agg(F.count("*").alias("seen")), most=F.max("seen"))
+    return store(_profile_cells(described).groupBy("cell").agg(F.count("*").alias("seen")))
 
 
 def anomaly_scores(normal: Stored, described: DataFrame) -> DataFrame:
     """Score flows by how rarely normal traffic looked like them (after Goldstein and Dengel's HBOS, 2012)."""
-    rarity = F.log((F.lit(normal.metrics["most"] or 0) + 1) / (F.coalesce("seen", F.lit(0)) + 1))
+    fullest = normal.rows.select(or_zero(F.max("seen"))).scalar()
+    rarity = F.log((fullest + 1) / (or_zero("seen") + 1))
     # Decimals add up the same in any order, which keeps the scores of equal flows equal.
     score = F.avg(rarity.cast("decimal(8, 6)")).cast("double")
     cells = _profile_cells(described, "row_id", "start_ts")

@@ -18,15 +18,17 @@ def cluster_hosts(profiles: DataFrame, clusters: int = 5, starts: int = 3) -> Da
 
     Returns each ``host`` with its ``cluster`` and its ``distance`` from that cluster's mean.
     """
-    points = store(profiles.select("host", F.array(*map(F.log1p, BEHAVIOUR)).alias("point")))
-    assigned = points.rows.withColumn("cluster", F.lit(0))
-    if points.count:
+    points = store(profiles.select("host", F.array(*map(F.log1p, BEHAVIOUR)).alias("point"))).rows
+    assigned = points.withColumn("cluster", F.lit(0))
+    # Spark's k-means fails unless there are two different points.
+    if points.agg(F.min("point") != F.max("point")).first()[0]:
         vector = array_to_vector(F.col("point"))
         training = arrange_for_training(points, "host").select(vector.alias("features")).persist()
-        models = [KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster").fit(training) for seed in range(starts)]
+        k_means = KMeans(k=clusters, tol=0.01, predictionCol="cluster")
+        models = [k_means.fit(training, {k_means.seed: seed}) for seed in range(starts)]
         training.unpersist()
         best = min(models, key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(points.rows.withColumn("features", vector))
+        assigned = best.transform(points.withColumn("features", vector))
 
     coordinates = [F.col("point")[axis] for axis in range(len(BEHAVIOUR))]
     means = assigned.groupBy("cluster").agg(F.array(*map(F.avg, coordinates)).alias("mean"))

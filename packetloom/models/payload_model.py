@@ -40,7 +40,7 @@ def capture_tokens(lines: DataFrame, captures: DataFrame) -> DataFrame:
 def train_exploit_classifier(captures: DataFrame) -> PipelineModel:
     """Logistic regression on the labelled captures. Its penalty ignores the many tokens that are seen by chance."""
     label = F.col("is_exploit").cast("double").alias("label")
-    examples = store(captures.where(F.isnotnull("is_exploit")).select("capture_id", "tokens", label))
+    examples = store(captures.where(F.isnotnull("is_exploit")).select("capture_id", "tokens", label)).rows
     vectors = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_BUCKETS, binary=True)
     regression = LogisticRegression(family="binomial", regParam=0.01, standardization=False, maxIter=25)
     return PipelineModel([vectors, regression.fit(vectors.transform(arrange_for_training(examples, "capture_id")))])

@@ -116,7 +116,8 @@ def _page_pieces(packets: DataFrame, page_bytes: int) -> DataFrame:
     is_syn = F.col("flags").contains("S")
     wanted = is_syn | (F.isnotnull("seq") & (F.length("payload") > 0))
     tcp = store(select_where(packets, wanted, *DIRECTION, *_CAPTURE_ORDER, "seq", "flags", "payload")).rows
-    origins = store(tcp.where(is_syn).groupBy(*DIRECTION).agg(F.min_by("seq", F.struct(*_CAPTURE_ORDER)).alias("origin")))
+    first_seq = F.min_by("seq", F.struct(*_CAPTURE_ORDER))
+    origins = store(tcp.where(is_syn).groupBy(*DIRECTION).agg(first_seq.alias("origin")))
 
     position, size = F.col("position"), F.length("payload")
     offset = (position - F.col("page") * page_bytes).cast("int")

@@ -132,7 +132,11 @@ def packet_totals(packets: DataFrame) -> DataFrame:
         packets.select("capture_date", "sensor", "packet_id")
         .unionByName(nothing, allowMissingColumns=True)
         .rollup("capture_date", "sensor")
-        .agg(level.alias("level"), F.count("packet_id").alias("records"), F.count_distinct("packet_id").alias("documents"))
+        .agg(
+            level.alias("level"),
+            F.count("packet_id").alias("records"),
+            F.count_distinct("packet_id").alias("documents"),
+        )
         .where((F.col("records") > 0) | (F.col("level") == "all"))
         .select("level", "capture_date", "sensor", "records", "documents")
     )

@@ -9,6 +9,7 @@ from packetloom.functions.clock import DAY, MINUTE, micros_between, period_index
 from packetloom.functions.columns import all_known, floor_div, or_zero
 from packetloom.operators.packets import select_where
 from packetloom.plans.ordering import max_before, with_running
+from packetloom.plans.projection import distinct_once
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import store
 
@@ -50,7 +51,7 @@ def beacons(packets: DataFrame, least_calls: int = 6, steadiness: int = 10) -> D
     It ``is_beacon`` if the mean gap between calls is at least ``steadiness`` times their standard deviation.
     """
     keys = ["capture_date", *_SERVICE_CALL]
-    calls = connection_attempts(packets, "capture_date").distinct()
+    calls = distinct_once(connection_attempts(packets, "capture_date"))
     calls = with_running(calls, keys, ["ts"], period_index("ts", _BEACON_BLOCK), previous=max_before("ts"))
     gap, total, gaps = F.col("gap").cast("decimal(11, 0)"), F.sum("gap").cast("decimal(11, 0)"), F.count("gap")
     # The comparison of deviation and mean, squared and multiplied out, is exact in whole numbers.

@@ -15,7 +15,7 @@ from packetloom.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, instant,
 from packetloom.functions.columns import floor_div
 from packetloom.functions.flow_fields import clean_label, parse_flow_time, parse_rate, rate_is_missing
 from packetloom.plans.ordering import min_before, position_block, with_running
-from packetloom.plans.projection import select_once
+from packetloom.plans.projection import distinct_once, select_once
 from packetloom.plans.sweep import load_steps
 from packetloom.storage.scratch import store
 
@@ -84,20 +84,21 @@ def spread_flows(usable: DataFrame) -> DataFrame:
     return each_second.withColumns({"second": period_start("second"), "bytes": F.col("share")})
 
 
+def second_spine(flows: DataFrame) -> DataFrame:
+    """Every epoch ``second`` from the earliest start to the latest end, generated in parallel."""
+    first, last = flows.agg(F.min("first_second"), F.max("last_second")).first()
+    bounds = (0, 0) if last is None else (first, max(first, last + 1))
+    return flows.sparkSession.range(*bounds).toDF("second")
+
+
 def load_per_second(flows: DataFrame) -> DataFrame:
     """Active flows, started flows and bytes for every second from the first start to the last end.
 
     Flows that are not usable add nothing, but widen the series if their times are known.
     """
-    spans = store(
-        flows.where(F.isnotnull("last_second")).select("first_second", "last_second", "share"),
-        first=F.min("first_second"),
-        last=F.max("last_second"),
-    )
-    first, last = (spans.metrics["first"], spans.metrics["last"]) if spans.count else (0, -1)
-    spine = flows.sparkSession.range(first, max(first, last + 1)).toDF("second")
+    spans = store(flows.where(F.isnotnull("last_second")).select("first_second", "last_second", "share")).rows
     busy = (
-        load_steps(spans.rows.where(F.isnotnull("share")))
+        load_steps(spans.where(F.isnotnull("share")))
         .select("*", F.posexplode(F.sequence("second", F.col("until") - 1)).alias("offset", "each"))
         .select(
             F.col("each").alias("second"),
@@ -107,7 +108,7 @@ def load_per_second(flows: DataFrame) -> DataFrame:
         )
     )
     # Size estimates do not see the expansion into seconds, so a broadcast must be ruled out.
-    aligned = spine.join(busy.hint("merge"), "second", "left")
+    aligned = second_spine(spans).join(busy.hint("merge"), "second", "left")
     return aligned.fillna(0).withColumn("second", period_start("second"))
 
 
@@ -150,7 +151,7 @@ def start_gaps(flows: DataFrame, day_first: bool = False) -> DataFrame:
     """The distinct start times of raw flow records, each with the seconds to the next."""
     second = F.col("second")
     starts = select_once(flows, period_index(parse_flow_time("flow_timestamp", day_first)).alias("second"))
-    starts = starts.where(second.isNotNull()).distinct()
+    starts = distinct_once(starts.where(second.isNotNull()))
     return with_running(starts, [], [second.desc()], position_block(-second), following=min_before(second)).select(
         period_start(second).alias("start_ts"), (F.col("following") - second).alias("gap_seconds")
     )

@@ -99,10 +99,6 @@ def audit_files(frames: DataFrame, key: str = "file_id") -> DataFrame:
 
 def protocol_service_mix(packets: DataFrame) -> DataFrame:
     """Packets and wire bytes per Ethernet type, protocol and service, taken to be the lower of the two ports."""
-    mix = store(
-        packets.groupBy("ether_type", "protocol", F.least("src_port", "dst_port").alias("service_port")).agg(
-            F.count("*").alias("packets"), F.sum("wire_length").alias("wire_bytes")
-        ),
-        total=F.sum("wire_bytes"),
-    )
-    return mix.rows.withColumn("byte_share", F.try_divide("wire_bytes", F.lit(mix.metrics["total"] or 0)))
+    services = packets.groupBy("ether_type", "protocol", F.least("src_port", "dst_port").alias("service_port"))
+    mix = store(services.agg(F.count("*").alias("packets"), F.sum("wire_length").alias("wire_bytes"))).rows
+    return mix.withColumn("byte_share", F.try_divide("wire_bytes", mix.select(F.sum("wire_bytes")).scalar()))

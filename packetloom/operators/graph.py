@@ -6,7 +6,6 @@ executor costs little, and every join either broadcasts a side of measured size
 
 from __future__ import annotations
 
-import dataclasses
 import itertools
 
 import numpy as np
@@ -28,7 +27,6 @@ _ITERATIONS_PER_TABLE = 5
 _BATCHES_PER_SUBGRAPH = 200
 # Multiplying by an odd number shuffles all 64-bit numbers without making any two equal.
 _SCRAMBLER = 0x2545F4914F6CDD1D
-_BEFORE_ALL = -(2**63) + 1
 
 
 def _links(packets: DataFrame, *columns: Column) -> DataFrame:
@@ -84,7 +82,7 @@ def host_components(packets: DataFrame) -> DataFrame:
         contracted = _follow_leaders(_follow_leaders(edges.rows, "src", levels[-1]), "dst", levels[-1])
         finished, edges = edges, store(_undirected(contracted.where(F.col("src") != F.col("dst"))))
         finished.release()
-        if not edges.count:
+        if edges.rows.isEmpty():
             break
 
     hosts = levels[0].rows.toDF("host", "group")
@@ -113,7 +111,7 @@ def host_pagerank(packets: DataFrame, iterations: int = 20, damping: float = 0.8
         .groupBy("src")
         .agg(F.sum("opens").alias("out_degree"), (F.min("opens") == 0).alias("is_called"))
     )
-    host_count, everyone = max(hosts.count, 1), F.lit(_EVERYONE).cast("long")
+    host_count, everyone = max(hosts.rows.count(), 1), F.lit(_EVERYONE).cast("long")
 
     to_hosts = lookup_join(edges, hosts, ["src"]).withColumn("weight", damping / F.col("out_degree"))
     to_everyone = hosts.rows.withColumns(
@@ -154,24 +152,27 @@ def compromise_reach(packets: DataFrame, origin: str) -> DataFrame:
     Only hosts whose time has just improved pass it on, until nothing improves; chains may have any length.
     """
     contacts = _links(packets.where(F.col("flags") == "S"), epoch_micros("ts").alias("at"))
-    contacts = store(contacts.where(F.col("src") != F.col("dst")).distinct()).rows
-    host = address_key(F.lit(origin))
-    state = packets.sparkSession.range(1).select(
-        host.alias("src"), F.lit(_BEFORE_ALL).alias("reached"), host.alias("via"), F.lit(True).alias("improved")
-    )
-    known = store(state, improved=F.count_if("improved"))
-    while known.metrics["improved"]:
-        frontier = dataclasses.replace(known, rows=known.rows.where("improved"), count=known.metrics["improved"])
-        offers = lookup_join(contacts, frontier, ["src"]).where(F.col("at") > F.col("reached"))
-        state = (
-            known.rows.selectExpr("src", "reached", "via", "reached AS before")
-            .union(offers.select("dst", "at", "src", F.lit(None)))
-            .groupBy("src")
-            .agg(F.min(F.struct("reached", "via")).alias("best"), F.min("before").alias("before"))
-            .select("src", "best.*", (~F.col("best.reached").eqNullSafe(F.col("before"))).alias("improved"))
-        )
-        outdated, known = known, store(state, improved=F.count_if("improved"))
+    start = address_key(F.lit(origin))
+    contacts = store(contacts.where(~F.col("dst").isin(F.col("src"), start)).distinct()).rows
+    known = _earliest(contacts.where(F.col("src") == start))
+    while not (improved := known.rows.where("improved")).isEmpty():
+        # The improved hosts are a part of the stored table, so its size is a bound on theirs.
+        frontier = Stored(improved.selectExpr("dst AS src", "at AS reached"), known.folder)
+        carrying = lookup_join(contacts, frontier, ["src"]).where(F.col("at") > F.col("reached"))
+        outdated, known = known, _earliest(carrying, known.rows)
         outdated.release()
-    return known.rows.where(F.col("src") != host).select(
-        address_text("src").alias("host"), from_epoch_micros("reached").alias("reached_at"), address_text("via").alias("via")
+    return known.rows.select(
+        address_text("dst").alias("host"), from_epoch_micros("at").alias("reached_at"), address_text("src").alias("via")
+    )
+
+
+def _earliest(carrying: DataFrame, known: DataFrame | None = None) -> Stored:
+    """The first contact to each host, among new and ``known`` ones, and whether its time has ``improved``."""
+    contacts = carrying.selectExpr("dst", "at", "src", "CAST(NULL AS BIGINT) AS before")
+    if known is not None:
+        contacts = contacts.union(known.select("dst", "at", "src", "at"))
+    return store(
+        contacts.groupBy("dst")
+        .agg(F.min(F.struct("at", "src")).alias("first"), F.min("before").alias("before"))
+        .select("dst", "first.*", (~F.col("first.at").eqNullSafe(F.col("before"))).alias("improved"))
     )

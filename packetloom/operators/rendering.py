@@ -116,14 +116,11 @@ def render_packets(packets: DataFrame) -> DataFrame:
     The second shows payload only if the frames were read with theirs.
     """
     clock, ipv4, other = F.col("_clock"), F.col("_ipv4"), F.col("_other")
+    one_line = _text(clock, " IP ", ipv4)
+    verbose = _text(clock, " IP ", _ipv4_header(), "\n    ", ipv4, _payload_lines())
     return (
         packets.withColumns({"_clock": _clock(), "_ipv4": _ipv4_summary()})
         .withColumn("_other", F.when(ipv4.isNull(), _text(clock, " ", _other_summary())))
-        .withColumns(
-            {
-                "line": F.coalesce(other, _text(clock, " IP ", ipv4)),
-                "verbose_text": F.coalesce(other, _text(clock, " IP ", _ipv4_header(), "\n    ", ipv4, _payload_lines())),
-            }
-        )
+        .withColumns({"line": F.coalesce(other, one_line), "verbose_text": F.coalesce(other, verbose)})
         .drop("_clock", "_ipv4", "_other")
     )

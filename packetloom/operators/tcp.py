@@ -65,5 +65,8 @@ def flag_sequence_surprise(lines: DataFrame) -> DataFrame:
     return (
         lookup_join(steps, costs, ["state", "flags"])
         .groupBy(*keys)
-        .agg(F.sum("steps").alias("packets"), (F.sum(F.col("steps") * F.col("cost")) / F.sum("steps")).alias("surprise"))
+        .agg(
+            F.sum("steps").alias("packets"),
+            (F.sum(F.col("steps") * F.col("cost")) / F.sum("steps")).alias("surprise"),
+        )
     )

@@ -16,3 +16,11 @@ def select_once(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     one yields exactly one row inside the same generated stage. Filter on raw columns before calling it.
     """
     return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
+
+
+def distinct_once(rows: DataFrame) -> DataFrame:
+    """``distinct`` for rows that feed several branches of a plan, all of which then read the same shuffle.
+
+    Otherwise each branch would push its own filters below the shuffle, and scan and parse the input again.
+    """
+    return select_once(rows.distinct(), "*")

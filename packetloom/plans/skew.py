@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from packetloom.storage.scratch import Stored
 
-BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 32 * 1024 * 1024
+# The most that is broadcast, as measured in Parquet files.
+BROADCAST_BYTES = 8 * 1024 * 1024
 # A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
 
@@ -20,7 +20,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: Stored) -> bool:
-    return table.count <= BROADCAST_ROWS and table.folder.size() <= BROADCAST_BYTES
+    return table.folder.size() <= BROADCAST_BYTES
 
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:

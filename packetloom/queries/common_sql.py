@@ -84,7 +84,8 @@ assembled AS (
     SELECT capture_id, packet_no, count(*) AS line_count,
            min(line_no) AS first_line_no, max(line_no) AS last_line_no,
            count(*) FILTER (line[1] = chr(9)) AS payload_lines,
-           string_agg(CASE WHEN opens THEN line WHEN line LIKE '    %' THEN line[4:] END, '' ORDER BY line_no) AS header,
+           string_agg(CASE WHEN opens THEN line WHEN line LIKE '    %' THEN line[4:] END, '' ORDER BY line_no)
+               AS header,
            CASE WHEN payload_lines > 0
                 THEN string_agg(line[2:], chr(10) ORDER BY line_no) FILTER (line[1] IN ('', chr(9))) END AS payload
     FROM verbose_assigned WHERE packet_no > 0 GROUP BY capture_id, packet_no),

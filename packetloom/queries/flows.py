@@ -117,7 +117,8 @@ def flow_peak_per_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 FLOW_PEAK_PER_DESTINATION_SQL = f"""
 WITH {_FLOWS},
 seconds AS (
-    SELECT destination_ip, second, count(*) AS active, count(*) FILTER (start_ts = second) AS started, sum(bytes) AS bytes
+    SELECT destination_ip, second, count(*) AS active, count(*) FILTER (start_ts = second) AS started,
+           sum(bytes) AS bytes
     FROM shares WHERE destination_ip IS NOT NULL GROUP BY ALL)
 SELECT destination_ip, sum(started)::BIGINT AS flows, max(active) AS peak_flows,
        first(second ORDER BY active DESC, second) AS peak_second, max(bytes) AS peak_bytes, count(*) AS busy_seconds

@@ -69,7 +69,8 @@ def beacon_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 BEACON_DETECTION_SQL = f"""
 WITH {ARCHIVE},
 gaps AS (
-    SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY capture_date, src_ip, dst_ip, dst_port ORDER BY ts) AS gap
+    SELECT *, epoch_us(ts)
+              - lag(epoch_us(ts)) OVER (PARTITION BY capture_date, src_ip, dst_ip, dst_port ORDER BY ts) AS gap
     FROM (SELECT DISTINCT capture_date, src_ip, dst_ip, dst_port, ts FROM attempts))
 SELECT capture_date, src_ip, dst_ip, dst_port, count(*) AS calls, avg(gap) AS period_us,
        max(gap) - min(gap) AS jitter_us, stddev_pop(gap) <= avg(gap) / 10 AS is_beacon
@@ -132,7 +133,8 @@ contacts AS (
     WHERE flags = 'S' AND ts IS NOT NULL AND dst_ip <> '{COMPROMISED_HOST}'),
 carrying AS (
     SELECT * FROM contacts WHERE src_ip = '{COMPROMISED_HOST}'
-    UNION SELECT contacts.* FROM carrying JOIN contacts ON contacts.src_ip = carrying.dst_ip AND contacts.ts > carrying.ts)
+    UNION
+    SELECT contacts.* FROM carrying JOIN contacts ON contacts.src_ip = carrying.dst_ip AND contacts.ts > carrying.ts)
 SELECT dst_ip AS host, min(ts) AS reached_at, first(src_ip ORDER BY ts, src_ip) AS via FROM carrying GROUP BY dst_ip"""
 
 

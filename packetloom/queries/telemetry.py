@@ -108,7 +108,9 @@ def sensor_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENSOR_THROUGHPUT_SQL = f"""
 WITH {FEED},
-busy AS (SELECT sensor, date_trunc('second', ts) AS second, coalesce(sum(length), 0)::BIGINT AS bytes FROM packets GROUP BY ALL),
+busy AS (
+    SELECT sensor, date_trunc('second', ts) AS second, coalesce(sum(length), 0)::BIGINT AS bytes
+    FROM packets GROUP BY ALL),
 spine AS (
     SELECT sensor, unnest(generate_series(min(second), max(second), INTERVAL 1 SECOND)) AS second
     FROM busy GROUP BY sensor)

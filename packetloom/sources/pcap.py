@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from packetloom.functions.columns import captured, floor_div, or_zero
 from packetloom.sources import pcap_records
 from packetloom.sources.pcap_records import FILE_HEADER, read_content, split_records, trace_ranges
 from packetloom.sources.text import folder_name
-from packetloom.storage.scratch import Stored, store
+from packetloom.storage.scratch import store
 
 cloudpickle.register_pickle_by_value(pcap_records)
 
@@ -96,25 +97,25 @@ def split_large_files(files: DataFrame, payload: bool = False, range_bytes: int
         .withColumns({"entry": F.when(start == FILE_HEADER, start), "exit": unknown, "records": unknown})
         .drop("content")
     )
-    ranges = _verify(store(_trace(store(ranges))))
+    ranges = _verify(store(_trace(store(ranges).rows)).rows)
 
     earlier = Window.partitionBy("file").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
-    pieces = ranges.rows.select(
+    pieces = ranges.select(
         _origin(own),
         *("file", "entry", "exit", "big_endian"),
         F.lit(0).alias("skip"),
         or_zero(F.sum("records").over(earlier)).alias("records_before"),
-    ).repartition(max(ranges.count, 1), "file", "entry")
+    ).repartition(max(ranges.count(), 1), "file", "entry")
     frame_bytes = None if payload else HEADER_BYTES
     return _frames(pieces, lambda batches: split_records(read_content(batches), frame_bytes))
 
 
-def _trace(ranges: Stored) -> DataFrame:
-    spread = ranges.rows.repartition(max(ranges.count, 1), "file", "start")
+def _trace(ranges: DataFrame) -> DataFrame:
+    spread = ranges.repartition(max(ranges.count(), 1), "file", "start")
     return spread.mapInArrow(trace_ranges, spread.schema)
 
 
-def _verify(ranges: Stored) -> Stored:
+def _verify(ranges: DataFrame) -> DataFrame:
     """Trace ranges again until each enters exactly where the one before it leaves.
 
     A file's first range is known to be right, so an unbroken chain proves all of them.
@@ -124,43 +125,47 @@ def _verify(ranges: Stored) -> Stored:
     resumes = F.when(F.col("exit") < F.col("stop"), F.col("file_size")).otherwise(F.col("exit"))
     joins = (F.col("entry") == F.lag(resumes, 1, FILE_HEADER).over(in_order)).eqNullSafe(True)
     while True:
-        checked = ranges.rows.withColumn("proven", F.every(joins).over(in_order)).withColumn(
+        checked = ranges.withColumn("proven", F.every(joins).over(in_order)).withColumn(
             "reached", F.max(F.when(F.col("proven"), resumes)).over(in_order)
         )
         is_next = ~F.col("proven") & (F.col("start") <= F.col("reached"))
-        wrong = store(checked.where(is_next).withColumn("entry", F.col("reached")).select(ranges.rows.columns))
-        if not wrong.count:
+        wrong = store(checked.where(is_next).withColumn("entry", F.col("reached")).select(ranges.columns)).rows
+        if wrong.isEmpty():
             return ranges
-        ranges = store(checked.where(~is_next).select(ranges.rows.columns).union(_trace(wrong)))
+        ranges = store(checked.where(~is_next).select(ranges.columns).union(_trace(wrong))).rows
 
 
-def capture_files(spark: SparkSession, path: str, streaming: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The files below ``path``. ``content`` is null for those too large to be read whole.
+def _file_columns(uri: Column, size: Column) -> list[Column]:
+    """``sensor`` is the name of a file's folder, and ``file_id`` the rotation number that ends its name, if any."""
+    return [
+        uri.alias("file"),
+        captured(uri, r"((?:(?<=/)-)?\d+)[^/\d]*\z").try_cast("long").alias("file_id"),
+        folder_name(uri).alias("sensor"),
+        size.cast("long").alias("file_size"),
+    ]
 
-    ``sensor`` is the name of a file's folder, and ``file_id`` the rotation number that ends its name, if any.
-    """
+
+def capture_files(
+    spark: SparkSession, path: str, streaming: bool = False, range_bytes: int = RANGE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The files below ``path``: the small ones with their ``content``, and the large ones without."""
     reader = spark.readStream if streaming else spark.read
-    file = F.col("_metadata.file_path")
-    columns = [
-        file.alias("file"),
-        captured(file, r"((?:(?<=/)-)?\d+)[^/\d]*\z").try_cast("long").alias("file_id"),
-        folder_name(file).alias("sensor"),
-        F.col("length").alias("file_size"),
-    ]
-    small, large = (
-        reader.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).where(size_test)
-        for size_test in (F.col("length") <= range_bytes, F.col("length") > range_bytes)
-    )
-    return small.select(*columns, "content").unionByName(large.select(columns), allowMissingColumns=True)
+    files, size = reader.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True), F.col("length")
+    columns = _file_columns(F.col("_metadata.file_path"), size)
+    return files.where(size <= range_bytes).select(*columns, "content"), files.where(size > range_bytes).select(columns)
 
 
-def frames_of_files(files: DataFrame, payload: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The frames of rows from :func:`capture_files`, whatever their size."""
-    is_large = F.col("file_size") > range_bytes
-    frames, large = split_frames(files.where(~is_large), payload), files.where(is_large).drop("content")
-    return frames if large.isEmpty() else frames.unionByName(split_large_files(large, payload, range_bytes))
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of no bytes below ``path``, which Spark lists but gives no row for."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("uri"))
+    skipped = listed.subtract(files.select("_metadata.file_path"))
+    return skipped.select(*_file_columns(F.col("uri"), F.lit(0)), F.lit(b"").alias("content"))
 
 
 def read_pcap(spark: SparkSession, path: str, payload: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The frames of all capture files below ``path``."""
-    return frames_of_files(capture_files(spark, path, range_bytes=range_bytes), payload, range_bytes)
+    """The frames of all capture files below ``path``, whatever their size."""
+    small, large = capture_files(spark, path, range_bytes=range_bytes)
+    frames = split_frames(small.union(empty_files(spark, path)), payload)
+    return frames if large.isEmpty() else frames.unionByName(split_large_files(large, payload, range_bytes))

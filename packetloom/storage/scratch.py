@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from packetloom.storage.paths import SharedPath, WorkFolder
 
@@ -33,11 +31,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Stored:
-    """A DataFrame written to scratch space, with what was measured while writing it."""
+    """A DataFrame written to scratch space, whose size is therefore known."""
 
     rows: DataFrame
-    count: int
-    metrics: dict[str, Any]
     folder: WorkFolder
 
     def release(self) -> None:
@@ -45,12 +41,9 @@ class Stored:
         self.folder.remove()
 
 
-def store(rows: DataFrame, **metrics: Column) -> Stored:
-    """Compute ``rows`` once and cut their lineage. The ``metrics`` aggregates cost no further pass."""
+def store(rows: DataFrame) -> Stored:
+    """Compute ``rows`` once and cut their lineage. Later scans read only the columns that they need."""
     spark = rows.sparkSession
     folder = WorkFolder(shared_root(spark), "stored")
-    observation = Observation()
-    measures = [value.alias(name) for name, value in {"count": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *measures).write.parquet(str(folder))
-    measured = observation.get
-    return Stored(spark.read.schema(rows.schema).parquet(str(folder)), measured["count"], measured, folder)
+    rows.write.parquet(str(folder))
+    return Stored(spark.read.schema(rows.schema).parquet(str(folder)), folder)

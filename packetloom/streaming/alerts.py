@@ -70,7 +70,9 @@ class UnansweredSynStream(BatchwiseJob):
 
     _PACKET = "line_id BIGINT, sensor STRING, ts TIMESTAMP_NTZ, source STRING, destination STRING, slot BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str, timeout: int = HANDSHAKE_TIMEOUT, late_after: int = LATE_AFTER):
+    def __init__(
+        self, spark: SparkSession, folder: str, timeout: int = HANDSHAKE_TIMEOUT, late_after: int = LATE_AFTER
+    ):
         super().__init__(spark, folder)
         self._timeout = timeout
         self._late_after = late_after
@@ -103,9 +105,8 @@ class UnansweredSynStream(BatchwiseJob):
     def _match(self, batch: DataFrame, batch_no: int) -> None:
         ts, timeout = F.col("ts"), seconds(self._timeout)
         nearby = F.sequence(period_index(ts - timeout, SLOT), period_index(ts + timeout, SLOT))
-        arrivals = dict(
-            batch.withColumn("slot", F.explode(nearby)).groupBy("slot").agg(F.max(epoch_micros("received_at"))).collect()
-        )
+        slots = batch.withColumn("slot", F.explode(nearby)).groupBy("slot")
+        arrivals = dict(slots.agg(F.max(epoch_micros("received_at"))).collect())
         packets = (
             batch.drop("received_at")
             .unionByName(self._unanswered.read(arrivals).withColumn("flags", F.lit(SYN)))
@@ -114,4 +115,5 @@ class UnansweredSynStream(BatchwiseJob):
         )
         waiting = answer_attempts(packets, self._timeout).where(F.isnull("reply"))
         last_arrival = max(*arrivals.values(), self._unanswered.notes.get("last_arrival", 0))
-        self._unanswered.replace(waiting.withColumn("slot", period_index(ts, SLOT)), arrivals, last_arrival=last_arrival)
+        waiting = waiting.withColumn("slot", period_index(ts, SLOT))
+        self._unanswered.replace(waiting, emptied=arrivals, last_arrival=last_arrival)

@@ -60,7 +60,8 @@ class EnrichmentStream(FirstDeliveryJob):
         ts = F.col("ts")
         hours = F.sequence(period_index(ts - seconds(max(self._ages.values())), HOUR), period_index(ts, HOUR))
         recent = self._notes.partitions_of(batch.withColumn("id_hour", F.explode(hours)))
-        made = (F.max(F.when(F.col("kind") == kind, F.struct("ts", "id", "text"))).alias(f"new_{kind}") for kind in _NOTE_KINDS)
+        note = F.struct("ts", "id", "text")
+        made = (F.max(F.when(F.col("kind") == kind, note)).alias(f"new_{kind}") for kind in _NOTE_KINDS)
         timeline = (
             batch.unionByName(self._notes.read(recent, before_batch=batch_no), allowMissingColumns=True)
             .where(F.isnotnull("host"))

@@ -15,8 +15,8 @@ from packetloom.operators.packets import parse_feed
 from packetloom.operators.rules import ERRORS, load_rules
 from packetloom.session import default_settings
 from packetloom.sources.broker import Broker, message_lines
-from packetloom.sources.pcap import RANGE_BYTES, capture_files, split_frames, split_large_files
-from packetloom.storage.tables import AppendTable
+from packetloom.sources.pcap import RANGE_BYTES, capture_files, empty_files, split_frames, split_large_files
+from packetloom.storage.tables import AppendTable, SnapshotTable
 from packetloom.streaming.deliveries import FirstDeliveryJob, rows_where
 from packetloom.streaming.job import BatchwiseJob, BatchWriter, Display, cached, fan_out, preview
 
@@ -110,7 +110,12 @@ class TopicDrain(BatchwiseJob):
         )
 
     def consume(
-        self, broker: Broker, topics: Sequence[str] = (), start: str = "earliest", seconds: float = 5, follow: bool = False
+        self,
+        broker: Broker,
+        topics: Sequence[str] = (),
+        start: str = "earliest",
+        seconds: float = 5,
+        follow: bool = False,
     ) -> bool:
         """One bounded run that continues where the last stopped; ``start`` matters only for the first.
 
@@ -133,7 +138,7 @@ class PcapIngest(BatchwiseJob):
     """Decode capture files into ``<folder>/packets``, divided by ``packet_date``.
 
     The checkpoint remembers the files, so a rerun loads only new ones. Files that are unreadable, or that end in
-    a cut record, are listed in ``problem_files``; the packets before such a cut are kept.
+    a cut record, are set aside as :meth:`problem_files`; the packets before such a cut are kept.
     """
 
     SCHEMA = """
@@ -145,20 +150,26 @@ class PcapIngest(BatchwiseJob):
         super().__init__(spark, folder)
         self._range_bytes = range_bytes
         self.packets = AppendTable(spark, f"{folder}/packets", self.SCHEMA, "packet_date")
-        self.problem_files = AppendTable(spark, f"{folder}/problem_files", "file STRING, status STRING, records BIGINT")
+        problem = "file STRING, status STRING, records BIGINT"
+        self._damaged = AppendTable(spark, f"{folder}/damaged_files", problem)
+        self._empty = SnapshotTable(spark, f"{folder}/empty_files", problem)
 
     def load(self, capture_folder: str) -> DataFrame:
         """Load the files below ``capture_folder`` that are new, and return all stored packets."""
         # Left alone, Spark would start a task for every single file just to look up its size.
         listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            return self.drain(capture_files(self.spark, capture_folder, streaming=True, range_bytes=self._range_bytes))
+            empty = empty_files(self.spark, capture_folder)
+            self._empty.replace(empty.selectExpr("file", "'empty' AS status", "0L AS records"))
+            return self.drain(*capture_files(self.spark, capture_folder, True, self._range_bytes))
+
+    def problem_files(self) -> DataFrame:
+        """The files that are not ``ok``, with their ``status`` and the number of ``records`` saved from them."""
+        return self._damaged.read().union(self._empty.read())
 
-    def prepare(self, files: DataFrame) -> DataFrame:
+    def prepare(self, small_files: DataFrame, large_files: DataFrame) -> DataFrame:
         """Small files are decoded in the stream. A large one stays a row without a ``file_status``."""
-        is_large = F.col("file_size") > self._range_bytes
-        decoded = self._decode(split_frames(files.where(~is_large)))
-        return decoded.unionByName(files.where(is_large).drop("content"), allowMissingColumns=True)
+        return self._decode(split_frames(small_files)).unionByName(large_files, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
@@ -179,4 +190,4 @@ class PcapIngest(BatchwiseJob):
         )
 
     def _report_problems(self, decoded: DataFrame, batch_no: int) -> None:
-        self.problem_files.append(audit_files(decoded, "file").where(F.col("status") != "ok"), batch_no)
+        self._damaged.append(audit_files(decoded, "file").where(F.col("status") != "ok"), batch_no)

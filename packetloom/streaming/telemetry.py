@@ -99,7 +99,8 @@ class UptimeStream(FirstDeliveryJob):
             return
         within_reach = partitions_from(self._spans, messages, period_index(F.col("ts") - seconds(self._gap), DAY))
         spans = uptime_spans(messages.where(F.isnull("unreadable")), self._spans.read(within_reach), self._gap)
-        self._spans.replace(spans.withColumn("last_day", period_index("last_beat", DAY)), within_reach, batch_no=batch_no)
+        spans = spans.withColumn("last_day", period_index("last_beat", DAY))
+        self._spans.replace(spans, within_reach, batch_no=batch_no)
 
     def _set_aside(self, messages: DataFrame, batch_no: int) -> None:
         self.quarantine.append(messages.where(F.isnotnull("unreadable")).select("unreadable.*"), batch_no)
@@ -132,7 +133,8 @@ class SensorStatusStream(BatchwiseJob):
         board = self._board.read()
         newest = board.select(F.max("last_beat")).scalar()
         alive = (F.col("last_beat") + seconds(self._alive_for) >= newest).eqNullSafe(True)
-        return board.select("sensor", "last_beat", F.col("sample.ts").alias("last_sample"), "sample.busy", alive.alias("alive"))
+        last_sample = F.col("sample.ts").alias("last_sample")
+        return board.select("sensor", "last_beat", last_sample, "sample.busy", alive.alias("alive"))
 
 
 def _latest(signs: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ class BytesBySecondStream(FirstDeliveryJob):
         self.late = AppendTable(
             spark,
             f"{folder}/late",
-            "line_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, flag_group STRING, length BIGINT",
+            "line_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ,"
+            " flag_group STRING, length BIGINT",
         )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -50,7 +51,12 @@ class BytesBySecondStream(FirstDeliveryJob):
             return rows.groupBy("hour", "second", "flag_group").agg(*sums)
 
         marks = packets.where(self._on_time).withColumns(
-            {"hour": period_index("ts", HOUR), "second": floor_time("ts"), "packets": F.lit(1), "bytes": F.col("length")}
+            {
+                "hour": period_index("ts", HOUR),
+                "second": floor_time("ts"),
+                "packets": F.lit(1),
+                "bytes": F.col("length"),
+            }
         )
         add_batch(self._chart, marks, total, batch_no)
 
@@ -88,14 +94,17 @@ class _EndpointRanking(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, top: int):
         super().__init__(spark, folder)
         self._top = top
-        self._leaders = SnapshotTable(spark, f"{folder}/leaders", "side STRING, rank INT, endpoint STRING, packets BIGINT")
+        self._leaders = SnapshotTable(
+            spark, f"{folder}/leaders", "side STRING, rank INT, endpoint STRING, packets BIGINT"
+        )
 
     def prepare(self, increments: DataFrame) -> DataFrame:
         return increments.groupBy("side", "endpoint").agg(F.sum("packets").alias("packets"))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         contenders = self._ranked(batch).unionByName(self._leaders.read())
-        self._leaders.replace(self._ranked(contenders.groupBy("side", "endpoint").agg(F.max("packets").alias("packets"))))
+        totals = contenders.groupBy("side", "endpoint").agg(F.max("packets").alias("packets"))
+        self._leaders.replace(self._ranked(totals))
 
     def result(self) -> DataFrame:
         return self._leaders.read()

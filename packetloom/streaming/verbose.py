@@ -44,10 +44,10 @@ class VerboseAssemblyStream(BatchwiseJob):
         with cached(batch):
             shelves = self._log.partitions_of(batch)
             held = self._held.read(shelves)
-            captures = store(self._compare(batch, held), disordered=F.count_if("disordered"))
+            captures = store(self._compare(batch, held))
             held = lookup_join(held, captures, ["capture_id"], "left")
             lines = batch.unionByName(held.where(~F.col("disordered")).drop("disordered"))
-            if captures.metrics["disordered"]:
+            if not captures.rows.where("disordered").isEmpty():
                 history = lookup_join(self._log.read(shelves, before_batch=batch_no), captures, ["capture_id"])
                 lines = lines.unionByName(history.where("disordered").drop("disordered"))
             idle = held.where(F.isnull("disordered")).drop("disordered")
@@ -72,7 +72,9 @@ class VerboseAssemblyStream(BatchwiseJob):
     def _fold(self, batch: DataFrame, batch_no: int, lines: DataFrame, idle: DataFrame, shelves: list[str]) -> None:
         assigned = store(assign_lines(lines))
         packets = assemble_packets(assigned.rows).withColumn("revision", F.lit(batch_no).cast("long"))
-        together(self.spark, partial(self._packets.append, packets, batch_no), partial(self._log.append, batch, batch_no))
+        together(
+            self.spark, partial(self._packets.append, packets, batch_no), partial(self._log.append, batch, batch_no)
+        )
         # Replacing the held lines comes last, because it marks the batch as done.
         last_packets = store(assigned.rows.groupBy("capture_id").agg(F.max("packet_no").alias("packet_no")))
         still_open = _shelved(lookup_join(assigned.rows, last_packets, ["capture_id", "packet_no"]))
