@@ -54,9 +54,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare columns, types and rows, and return the number of rows."""
     expected = duckdb_over(data_dir).sql(sql)
     columns = [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
     expected_columns = list(zip(expected.columns, map(str, expected.types)))
     assert columns == expected_columns, f"got {columns}, expected {expected_columns}"
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
