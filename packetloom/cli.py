@@ -7,6 +7,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,21 @@ from packetloom.models.common import save_model
 from packetloom.operators.rules import load_rules, save_rules
 from packetloom.queries.catalogue import all_reports
 from packetloom.session import build_session
-from packetloom.sources.broker import Broker, FolderBroker, KafkaBroker
+from packetloom.sources.broker import (
+    HEARTBEAT_TOPIC,
+    PACKET_TOPIC,
+    Broker,
+    FolderBroker,
+    KafkaBroker,
+    as_heartbeats,
+    as_packet_lines,
+)
 from packetloom.sources.pcap import read_pcap
 from packetloom.sources.tables import read_table, stream_table
 from packetloom.sources.text import read_capture_text, read_socket_lines, read_verbose_captures
 from packetloom.storage.exports import export_parquet
-from packetloom.streaming import alerts, enrichment, packets, scoring, telemetry, traffic, verbose
+from packetloom.streaming import alerts, enrichment, packets, pcap, scoring, telemetry, traffic, verbose
+from packetloom.streaming.topics import TopicDrain, TopicRelay
 
 # The streams that `follow` can run, with the tables that each reads.
 STREAMS = {
@@ -41,6 +51,7 @@ STREAMS = {
     "uptime": (telemetry.UptimeStream, ["heartbeats"]),
     "sensor-status": (telemetry.SensorStatusStream, ["heartbeats", "cpu_reports"]),
 }
+TOPIC_TABLES = {"packet_lines": (PACKET_TOPIC, as_packet_lines), "heartbeats": (HEARTBEAT_TOPIC, as_heartbeats)}
 
 COMMANDS: list[Callable[..., None]] = []
 
@@ -120,7 +131,7 @@ def flow_throughput(
 @command
 def ingest_pcap(spark: SparkSession, pcap_folder: str, table: str) -> None:
     """Decode the binary captures that are new into a packet table."""
-    packets.PcapIngest(spark, table).load(pcap_folder)
+    pcap.PcapIngest(spark, table).load(pcap_folder)
 
 
 @command
@@ -155,9 +166,9 @@ def drain_topics(
     seconds: float = 5,
 ) -> None:
     """Consume comma-separated topics, or all packet topics, for some seconds. The next run continues from there."""
-    chosen = topics.split(",") if topics else []
+    chosen = topics.split(",") if topics else PACKET_TOPIC
     broker = _broker(spark, brokers, message_folder)
-    packets.TopicDrain(spark, output).consume(broker, chosen, start, seconds, follow=True)
+    TopicDrain(spark, output).consume(broker, chosen, start, seconds, follow=True)
 
 
 @command
@@ -165,28 +176,45 @@ def publish_topics(
     spark: SparkSession,
     kind: Literal["packets", "heartbeats"],
     data_dir: str,
+    progress: str,
     *,
     brokers: str | None = None,
     message_folder: str | None = None,
     topic_format: str | None = None,
+    once: bool = False,
 ) -> None:
-    """Publish the sensors' capture lines or heartbeats to a topic per sensor."""
+    """Publish new capture lines or heartbeats to a topic per sensor. The folder `progress` keeps the position."""
     table, send = {
         "packets": ("packet_lines", publish.publish_packet_lines),
         "heartbeats": ("cpu_reports", publish.publish_heartbeats),
     }[kind]
     naming = {"topic_format": topic_format} if topic_format else {}
-    send(read_table(spark, data_dir, table), _broker(spark, brokers, message_folder), **naming)
+    send = partial(send, broker=_broker(spark, brokers, message_folder), **naming)
+    _run(spark, TopicRelay(spark, progress, send), [stream_table(spark, data_dir, table)], once)
 
 
 @command
 def follow(
-    spark: SparkSession, name: str, data_dir: str, output: str, *, files_per_batch: int = 0, once: bool = False
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str,
+    *,
+    brokers: str | None = None,
+    message_folder: str | None = None,
+    files_per_batch: int | None = None,
+    once: bool = False,
 ) -> None:
-    """Run one of the streams over a folder of tables, until stopped or, with --once, caught up."""
+    """Run a stream over a folder of tables. Given a broker, packet lines and heartbeats come from its topics."""
+
+    def source(table: str) -> DataFrame:
+        if table in TOPIC_TABLES and (brokers or message_folder):
+            topics, as_table = TOPIC_TABLES[table]
+            return as_table(_broker(spark, brokers, message_folder).subscribe(topics))
+        return stream_table(spark, data_dir, table, files_per_batch)
+
     job, tables = _choose(STREAMS, name)
-    streams = [stream_table(spark, data_dir, table, files_per_batch) for table in tables]
-    _run(spark, job(spark, output), streams, once)
+    _run(spark, job(spark, output), list(map(source, tables)), once)
 
 
 @command

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per expression triples the time to build a plan, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Several streams together have more generated classes than the default keeps, and would recompile them forever.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -31,6 +33,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(settings={**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of the ``settings`` that the user has not set."""

@@ -5,6 +5,7 @@ A message has ``topic``, ``offset``, ``timestamp``, and a binary ``key`` and ``v
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,13 @@ MESSAGE_SCHEMA = "topic STRING, offset BIGINT, timestamp TIMESTAMP, key BINARY,
 PACKET_TOPIC = "%s-pcap"
 HEARTBEAT_TOPIC = "%s-heartbeat"
 
+# A list of names, or a format such as PACKET_TOPIC for the topics of all sensors.
+Topics = Sequence[str] | str
+
+
+def _pattern(topic_format: str) -> str:
+    return "^" + ".*".join(map(re.escape, topic_format.split("%s"))) + "$"
+
 
 def as_messages(
     rows: DataFrame, topic_format: str, sent_at: ColumnOrName, key: ColumnOrName, text: ColumnOrName
@@ -47,6 +55,26 @@ def message_lines(messages: DataFrame) -> DataFrame:
     )
 
 
+def as_packet_lines(messages: DataFrame) -> DataFrame:
+    """Messages of packet topics in the shape of ``packet_lines``. One without an id in its key gets one by hash."""
+    return messages.select(
+        F.coalesce(F.col("key").cast("string").try_cast("long"), F.xxhash64("topic", "offset")).alias("line_id"),
+        F.regexp_replace("topic", PACKET_TOPIC % "" + r"\z", "").alias("sensor"),
+        from_zoned("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("line"),
+    )
+
+
+def as_heartbeats(messages: DataFrame) -> DataFrame:
+    """Messages of heartbeat topics in the shape of ``heartbeats``."""
+    return message_lines(messages).select(
+        F.xxhash64("topic", "message_offset").alias("message_id"),
+        "topic",
+        "received_at",
+        F.col("line").alias("message"),
+    )
+
+
 @dataclass(frozen=True)
 class KafkaBroker:
     """Needs Spark's Kafka connector on the class path."""
@@ -55,16 +83,17 @@ class KafkaBroker:
     servers: str
     messages_per_batch: int = 10_000_000
 
-    def subscription(self, topics: Sequence[str], start: str) -> dict[str, str]:
-        """Reader options. Without ``topics`` they select all packet topics."""
+    def subscription(self, topics: Topics, start: str) -> dict[str, str]:
+        """The options for Spark's Kafka source."""
+        chosen = {"subscribePattern": _pattern(topics)} if isinstance(topics, str) else {"subscribe": ",".join(topics)}
         return {
             "kafka.bootstrap.servers": self.servers,
             "startingOffsets": start,
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
-            **({"subscribe": ",".join(topics)} if topics else {"subscribePattern": PACKET_TOPIC % ".*"}),
+            **chosen,
         }
 
-    def subscribe(self, topics: Sequence[str] = (), start: str = "earliest") -> DataFrame:
+    def subscribe(self, topics: Topics, start: str = "earliest") -> DataFrame:
         messages = self.spark.readStream.load(format="kafka", **self.subscription(topics, start))
         return messages.select("topic", "offset", "timestamp", "key", "value")
 
@@ -92,12 +121,11 @@ class FolderBroker:
         self._log = AppendTable(spark, folder, MESSAGE_SCHEMA)
         self._files_per_batch = files_per_batch
 
-    def subscribe(self, topics: Sequence[str] = (), start: str = "earliest") -> DataFrame:
-        """Without ``topics``, all packet topics."""
+    def subscribe(self, topics: Topics, start: str = "earliest") -> DataFrame:
         if start != "earliest":
             raise ValueError("a folder of messages can only be read from 'earliest'")
         topic = F.col("topic")
-        wanted = topic.isin(list(topics)) if topics else topic.endswith(PACKET_TOPIC % "")
+        wanted = topic.rlike(_pattern(topics)) if isinstance(topics, str) else topic.isin(list(topics))
         return self._log.read_stream(maxFilesPerTrigger=self._files_per_batch).where(wanted)
 
     def publish(self, messages: DataFrame, order: Sequence[ColumnOrName]) -> None:

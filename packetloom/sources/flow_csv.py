@@ -36,45 +36,44 @@ def normalize_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*table.sparkSession.range(1).select(names).first()[0])
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    names = F.transform(F.split("line", ","), normalize_header)
-    return lines.where(F.col("line_no") == 1).select("file_id", names.alias("names"))
-
-
-def load_flow_lines(lines: DataFrame, columns: Mapping[str, str] = FLOW_COLUMNS) -> DataFrame:
-    """Turn ``file_id, line_no, line`` into one row per data line. Empty or absent fields are null.
-
-    Values stay untrimmed text, except that ``flow_duration`` is a whole number or null.
-    """
-    positions = F.array(*(F.array_position("names", header).cast("int") - 1 for header in columns.values()))
-    layouts = store(_headers(lines).select("file_id", positions.alias("positions")))
-    body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = (
-        null_if_empty(F.get("fields", F.col("positions")[index])).alias(name) for index, name in enumerate(columns)
-    )
-    flows = (
-        lookup_join(body, layouts, ["file_id"], "left")
-        .withColumn("fields", F.split("line", ","))
-        .select("file_id", "line_no", *fields)
-    )
-    if "flow_duration" not in columns:
-        return flows
-    duration = F.col("flow_duration")
-    return flows.withColumn("flow_duration", F.when(duration.rlike(r"^-?\d{1,18}\z"), duration.cast("long")))
-
-
-def incomplete_files(lines: DataFrame) -> DataFrame:
-    """The files that lack some of the ``REQUIRED_HEADERS``, with the names that are ``missing``."""
-    missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), F.coalesce("names", F.array()))
-    return (
-        lines.select("file_id")
-        .distinct()
-        .join(_headers(lines), "file_id", "left")
-        .select("file_id", missing.alias("missing"))
-        .where(F.size("missing") > 0)
-    )
+class FlowReports:
+    """The reports in ``file_id, line_no, line`` rows. ``columns`` maps result columns to normalised header names."""
+
+    def __init__(self, lines: DataFrame, columns: Mapping[str, str] = FLOW_COLUMNS):
+        self._lines = lines
+        self._columns = columns
+        headers = lines.select("file_id").distinct().join(lines.where(F.col("line_no") == 1), "file_id", "left")
+        names = F.transform(F.split(F.coalesce("line", F.lit("")), ","), normalize_header)
+        positions = (F.array_position("names", header).cast("int") - 1 for header in columns.values())
+        self._layouts = store(
+            headers.withColumn("names", names).select(
+                "file_id",
+                F.array(*positions).alias("positions"),
+                F.array_except(F.lit(list(REQUIRED_HEADERS)), "names").alias("missing"),
+            )
+        )
+
+    def incomplete_files(self) -> DataFrame:
+        """The files that lack some of the ``REQUIRED_HEADERS``, with the names that are ``missing``."""
+        return self._layouts.rows.where(F.size("missing") > 0).drop("positions")
+
+    def flows(self) -> DataFrame:
+        """One row per data line, with null for fields that are empty or absent.
+
+        Values stay untrimmed text, except that ``flow_duration`` is a whole number or null.
+        """
+        body = self._lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+        fields = {name: F.get("fields", F.col("positions")[index]) for index, name in enumerate(self._columns)}
+        values = {name: null_if_empty(field) for name, field in fields.items()}
+        if (duration := fields.get("flow_duration")) is not None:
+            values["flow_duration"] = F.when(duration.rlike(r"^-?\d{1,18}\z"), duration.cast("long"))
+        return (
+            lookup_join(body, self._layouts, ["file_id"], "left")
+            .withColumn("fields", F.split("line", ","))
+            .select("file_id", "line_no", *(value.alias(name) for name, value in values.items()))
+        )
 
 
 def read_flows_csv(spark: SparkSession, path: str, columns: Mapping[str, str] = FLOW_COLUMNS) -> DataFrame:
     """The flows of all CSV files below ``path``."""
-    return load_flow_lines(read_numbered_lines(spark, path), columns)
+    return FlowReports(read_numbered_lines(spark, path), columns).flows()

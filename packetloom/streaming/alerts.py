@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packetloom.functions.clock import MICROS_PER_SECOND, MINUTE, epoch_micros, period_index, seconds
+from packetloom.functions.clock import MICROS_PER_SECOND, MINUTE, epoch_micros, instant, period_index, seconds
 from packetloom.operators.exchanges import HANDSHAKE_TIMEOUT, SYN, answer_attempts, handshake_lines, is_handshake
 from packetloom.operators.packets import LATE_AFTER, delivered_packets, has_ports, on_time
 from packetloom.storage.tables import AppendTable, SnapshotTable
@@ -105,15 +105,18 @@ class UnansweredSynStream(BatchwiseJob):
     def _match(self, batch: DataFrame, batch_no: int) -> None:
         ts, timeout = F.col("ts"), seconds(self._timeout)
         nearby = F.sequence(period_index(ts - timeout, SLOT), period_index(ts + timeout, SLOT))
-        slots = batch.withColumn("slot", F.explode(nearby)).groupBy("slot")
-        arrivals = dict(slots.agg(F.max(epoch_micros("received_at"))).collect())
+        slots, earliest, last_arrival = (
+            batch.withColumn("slot", F.explode(nearby))
+            .agg(F.collect_set("slot"), F.min(ts), F.max(epoch_micros("received_at")))
+            .first()
+        )
+        # Logged replies matter only to the new attempts; the waiting ones have been matched with them before.
         packets = (
             batch.drop("received_at")
-            .unionByName(self._unanswered.read(arrivals).withColumn("flags", F.lit(SYN)))
-            .unionByName(self._replies.read(arrivals, before_batch=batch_no))
+            .unionByName(self._unanswered.read(slots).withColumn("flags", F.lit(SYN)))
+            .unionByName(self._replies.read(slots, before_batch=batch_no).where(ts >= instant(earliest)))
             .distinct()
         )
         waiting = answer_attempts(packets, self._timeout).where(F.isnull("reply"))
-        last_arrival = max(*arrivals.values(), self._unanswered.notes.get("last_arrival", 0))
-        waiting = waiting.withColumn("slot", period_index(ts, SLOT))
-        self._unanswered.replace(waiting, emptied=arrivals, last_arrival=last_arrival)
+        last_arrival = max(last_arrival, self._unanswered.notes.get("last_arrival", last_arrival))
+        self._unanswered.replace(waiting.withColumn("slot", period_index(ts, SLOT)), slots, last_arrival=last_arrival)

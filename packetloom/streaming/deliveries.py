@@ -43,7 +43,9 @@ class FirstDeliveryJob(BatchwiseJob):
             return
         with cached(arrived):
             earlier = self._delivered.read(self._delivered.partitions_of(arrived), before_batch=batch_no)
-            write(arrived.join(earlier, earlier.columns, "left_anti"), batch_no)
+            # The hours hold far more ids than the batch. In this order, a small batch filters them in the scan.
+            repeated = earlier.join(arrived, earlier.columns, "left_semi")
+            write(arrived.join(repeated, earlier.columns, "left_anti"), batch_no)
 
 
 def rows_where(condition: Column, table: AppendTable) -> BatchWriter:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
-from packetloom.session import default_settings
+from packetloom.session import default_settings, is_local
 
 BatchWriter = Callable[[DataFrame, int], None]
 Display = Callable[[str], None]
@@ -78,8 +78,12 @@ class StreamJob(ABC):
 
     def _launch(self, streams: tuple[DataFrame, ...], **trigger: Any) -> StreamingQuery:
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        settings = {**_STREAM_SETTINGS, **self.settings}
+        if is_local(self.spark):
+            # State partitions are never merged, and one machine would commit all of Spark's 200 in every batch.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         # A query copies the session's settings when it starts.
-        with default_settings(self.spark, {**_STREAM_SETTINGS, **self.settings}):
+        with default_settings(self.spark, settings):
             return writer.start()
 
 

@@ -1,4 +1,4 @@
-"""Streams that store packets: as JSON records, as a typed table, and from topics and binary captures."""
+"""Streams that store the packets of the live feed, as JSON records or as a typed table."""
 
 from __future__ import annotations
 
@@ -10,15 +10,11 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from packetloom.functions.columns import named
 from packetloom.operators.extraction import error_messages, extract_fields
-from packetloom.operators.frames import PACKET_COLUMNS, audit_files, decode_headers
 from packetloom.operators.packets import parse_feed
 from packetloom.operators.rules import ERRORS, load_rules
-from packetloom.session import default_settings
-from packetloom.sources.broker import Broker, message_lines
-from packetloom.sources.pcap import RANGE_BYTES, capture_files, empty_files, split_frames, split_large_files
-from packetloom.storage.tables import AppendTable, SnapshotTable
+from packetloom.storage.tables import AppendTable
 from packetloom.streaming.deliveries import FirstDeliveryJob, rows_where
-from packetloom.streaming.job import BatchwiseJob, BatchWriter, Display, cached, fan_out, preview
+from packetloom.streaming.job import BatchwiseJob, BatchWriter, Display, fan_out, preview
 
 
 class PacketJsonStream(BatchwiseJob):
@@ -95,99 +91,3 @@ class PacketTableStream(FirstDeliveryJob):
     def _store(self, lines: DataFrame, batch_no: int) -> None:
         packets = lines.where(F.isnotnull("ts"))
         self.packets.append(packets, batch_no, partition_count=len(self.packets.partitions_of(packets)))
-
-
-class TopicDrain(BatchwiseJob):
-    """Decode broker messages into ``<folder>/lines``, each exactly once."""
-
-    interval = "1 second"
-
-    def __init__(self, spark: SparkSession, folder: str, display: Display = print):
-        super().__init__(spark, folder)
-        self._display = display
-        self._lines = AppendTable(
-            spark, f"{folder}/lines", "topic STRING, message_offset BIGINT, received_at TIMESTAMP_NTZ, line STRING"
-        )
-
-    def consume(
-        self,
-        broker: Broker,
-        topics: Sequence[str] = (),
-        start: str = "earliest",
-        seconds: float = 5,
-        follow: bool = False,
-    ) -> bool:
-        """One bounded run that continues where the last stopped; ``start`` matters only for the first.
-
-        Returns whether the run caught up with the topics.
-        """
-        return self.run_for(seconds, broker.subscribe(topics, start), follow=follow)
-
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return message_lines(messages)
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        if preview(batch, batch_no, self._display):
-            self._lines.append(batch, batch_no)
-
-    def result(self) -> DataFrame:
-        return self._lines.read()
-
-
-class PcapIngest(BatchwiseJob):
-    """Decode capture files into ``<folder>/packets``, divided by ``packet_date``.
-
-    The checkpoint remembers the files, so a rerun loads only new ones. Files that are unreadable, or that end in
-    a cut record, are set aside as :meth:`problem_files`; the packets before such a cut are kept.
-    """
-
-    SCHEMA = """
-        file_id BIGINT, record_no BIGINT, sensor STRING, ts TIMESTAMP_NTZ, wire_length BIGINT, ether_type INT,
-        protocol INT, src_ip STRING, dst_ip STRING, src_port INT, dst_port INT, flags STRING, length BIGINT,
-        file STRING, packet_date DATE"""
-
-    def __init__(self, spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES):
-        super().__init__(spark, folder)
-        self._range_bytes = range_bytes
-        self.packets = AppendTable(spark, f"{folder}/packets", self.SCHEMA, "packet_date")
-        problem = "file STRING, status STRING, records BIGINT"
-        self._damaged = AppendTable(spark, f"{folder}/damaged_files", problem)
-        self._empty = SnapshotTable(spark, f"{folder}/empty_files", problem)
-
-    def load(self, capture_folder: str) -> DataFrame:
-        """Load the files below ``capture_folder`` that are new, and return all stored packets."""
-        # Left alone, Spark would start a task for every single file just to look up its size.
-        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            empty = empty_files(self.spark, capture_folder)
-            self._empty.replace(empty.selectExpr("file", "'empty' AS status", "0L AS records"))
-            return self.drain(*capture_files(self.spark, capture_folder, True, self._range_bytes))
-
-    def problem_files(self) -> DataFrame:
-        """The files that are not ``ok``, with their ``status`` and the number of ``records`` saved from them."""
-        return self._damaged.read().union(self._empty.read())
-
-    def prepare(self, small_files: DataFrame, large_files: DataFrame) -> DataFrame:
-        """Small files are decoded in the stream. A large one stays a row without a ``file_status``."""
-        return self._decode(split_frames(small_files)).unionByName(large_files, allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            large = batch.where(F.isnull("file_status")).select("file", "file_id", "sensor", "file_size")
-            decoded = batch
-            if not large.isEmpty():
-                in_ranges = self._decode(split_large_files(large, range_bytes=self._range_bytes))
-                decoded = batch.where(F.isnotnull("file_status")).unionByName(in_ranges)
-            fan_out(rows_where(F.isnotnull("record_no"), self.packets), self._report_problems)(decoded, batch_no)
-
-    def result(self) -> DataFrame:
-        return self.packets.read()
-
-    def _decode(self, frames: DataFrame) -> DataFrame:
-        packet_date = F.col("ts").cast("date").alias("packet_date")
-        return decode_headers(frames).select(
-            *PACKET_COLUMNS, packet_date, "file", "file_status", "file_size", "captured_length"
-        )
-
-    def _report_problems(self, decoded: DataFrame, batch_no: int) -> None:
-        self._damaged.append(audit_files(decoded, "file").where(F.col("status") != "ok"), batch_no)

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-Xms2g -Xmn768m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xms1g -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")

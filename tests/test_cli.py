@@ -3,8 +3,11 @@
 import pytest
 
 from packetloom.cli import main
+from packetloom.queries.streams import STREAM_BYTES_BY_SECOND_SQL
+from packetloom.streaming.telemetry import UptimeStream
+from packetloom.streaming.traffic import BytesBySecondStream
 from tests import pcap_samples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import write_files
 
 
@@ -42,11 +45,22 @@ def test_flow_throughput(run, tmp_path):
 
 
 def test_publish_and_drain(spark, run, tmp_path):
-    run("publish-topics packets {data} --message-folder {tmp}/topics")
+    run("publish-topics packets {data} {tmp}/sent --message-folder {tmp}/topics --once")
     run("drain-topics {tmp}/out --message-folder {tmp}/topics --seconds 1")
     assert spark.read.parquet(f"{tmp_path}/out/lines").count() == spark.read.parquet(f"{tmp_path}/topics").count()
 
 
+def test_streams_can_follow_topics(spark, run, tmp_path, sample_data):
+    for kind in ("packets", "heartbeats"):
+        run(f"publish-topics {kind} {{data}} {{tmp}}/sent-{kind} --message-folder {{tmp}}/topics --once")
+    run("follow bytes-by-second {tmp}/no-tables {tmp}/chart --message-folder {tmp}/topics --once")
+    chart = BytesBySecondStream(spark, f"{tmp_path}/chart").result()
+    assert_matches_sql(chart, STREAM_BYTES_BY_SECOND_SQL, str(sample_data / "sf0.001"))
+    run("follow uptime {tmp}/no-tables {tmp}/uptime --message-folder {tmp}/topics --once")
+    published = spark.read.parquet(f"{tmp_path}/topics").where("topic LIKE '%-heartbeat'")
+    assert sum(span.beats for span in UptimeStream(spark, f"{tmp_path}/uptime").result().collect()) == published.count()
+
+
 def test_sql_over_stored_days(spark, run, sample_data, capsys):
     run("store-days {data} {tmp}/days --name stored_here")
     run("sql {tmp}/days --name opened_there", "SELECT count(*) FROM opened_there")

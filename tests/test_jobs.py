@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 
 import pytest
@@ -57,7 +58,7 @@ def test_dashboard_reads_all_framings_and_replaces_its_sheets(spark, tmp_path):
 def test_the_last_of_a_repeated_json_key_counts(spark, tmp_path):
     text = '{"flags": "S", "length": "1", "flags": null, "length": 2.5}\n{"a": NaN}'
     source = write_files(tmp_path, {"a.json": text})
-    assert_same_rows(read_packets_json(spark, source).select("flags", "length"), [(None, "2.5")])
+    assert_same_rows(read_packets_json(spark, source).select("doc_index", "flags", "length"), [(1, None, "2.5")])
 
 
 def test_loads_may_be_repeated_and_reordered(spark, odd_dir, tmp_path):
@@ -135,7 +136,8 @@ def test_published_heartbeats_parse_back(spark, tmp_path):
 def test_kafka_options_and_records(spark):
     broker = KafkaBroker(spark, "broker.test:9092")
     assert broker.subscription(["a-pcap", "b-pcap"], "latest")["subscribe"] == "a-pcap,b-pcap"
-    assert broker.subscription([], "earliest")["subscribePattern"] == ".*-pcap"
+    pattern = broker.subscription("%s-pcap", "earliest")["subscribePattern"]
+    assert [topic for topic in ("a-pcap", "a-pcap-old", "a-heartbeat") if re.match(pattern, topic)] == ["a-pcap"]
     lines = frame(spark, "packet_lines", [(2, "a", NINE, "ü"), (1, "a", NINE, "x")])
     records = producer_records(as_messages(lines, "%s-pcap", "received_at", "line_id", "line"), ["line_id"])
     assert records.collect() == [("a-pcap", 0, b"1", b"x"), ("a-pcap", 0, b"2", "ü".encode())]

@@ -15,7 +15,7 @@ from packetloom.queries import captures
 from packetloom.sources.pcap import read_pcap, split_frames
 from packetloom.sources.tables import read_table
 from packetloom.sources.text import read_verbose_captures
-from packetloom.streaming.packets import PcapIngest
+from packetloom.streaming.pcap import PcapIngest
 from tests import pcap_samples as samples
 from tests.comparison import assert_same_rows
 from tests.pcap_samples import ethernet, ipv4, pcap, tcp, udp

@@ -19,9 +19,10 @@ from packetloom.sources.text import read_capture_text
 from packetloom.streaming.alerts import FloodAlertStream, UnansweredSynStream
 from packetloom.streaming.enrichment import EnrichmentStream
 from packetloom.streaming.job import BatchwiseJob, stop_gracefully
-from packetloom.streaming.packets import PacketJsonStream, PacketTableStream, TopicDrain
+from packetloom.streaming.packets import PacketJsonStream, PacketTableStream
 from packetloom.streaming.scoring import FlowScoringStream
 from packetloom.streaming.telemetry import CpuReportStream, SensorStatusStream, UptimeStream
+from packetloom.streaming.topics import TopicDrain
 from packetloom.streaming.traffic import BytesBySecondStream, ConversationStream, TopEndpointsStream
 from packetloom.streaming.verbose import VerboseAssemblyStream
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -220,4 +221,4 @@ def test_resumed_scoring_scores_each_flow_once(spark, sample_data, tmp_path):
     rows = flows.collect()
     for part in (rows[:100], rows[100:]):
         job.drain(stream_table(spark, write_tables(tmp_path / "in", flow_records=part), "flow_records"))
-    assert_same_rows(job.result(), flow_models.score_flows(detector, flow_models.describe_flows(flows)))
+    assert_same_rows(job.result(), flow_models.score_flows(detector, flow_models.describe_flows(flows)).drop("label"))
