@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
+import threading
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -35,6 +37,7 @@ from packetloom.sources.tables import read_table, stream_table
 from packetloom.sources.text import read_capture_text, read_socket_lines, read_verbose_captures
 from packetloom.storage.exports import export_parquet
 from packetloom.streaming import alerts, enrichment, packets, pcap, scoring, telemetry, traffic, verbose
+from packetloom.streaming.job import StreamJob, stop_gracefully
 from packetloom.streaming.topics import TopicDrain, TopicRelay
 
 # The streams that `follow` can run, with the tables that each reads.
@@ -62,12 +65,21 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
     return function
 
 
-def _run(spark: SparkSession, job, streams: Sequence[DataFrame], once: bool) -> None:
+def _run(
+    spark: SparkSession, job: StreamJob | traffic.TopEndpointsStream, streams: Sequence[DataFrame], once: bool
+) -> None:
+    """Catch up and return, or run until Ctrl-C or SIGTERM and then finish the batch in progress."""
     if once:
         job.drain(*streams)
-    else:
-        job.start(*streams)
-        spark.streams.awaitAnyTermination()
+        return
+    stopping = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stopping.set())
+    job.start(*streams)
+    while not stopping.is_set() and not spark.streams.awaitAnyTermination(0.2):
+        pass
+    for query in spark.streams.active:
+        stop_gracefully(query)
 
 
 def _broker(spark: SparkSession, brokers: str | None, folder: str | None) -> Broker:

@@ -69,11 +69,6 @@ def from_zoned(ts: ColumnOrName) -> Column:
     return from_epoch_micros(F.unix_micros(ts))
 
 
-def real_timestamp(text: Column) -> Column:
-    """Read ``y-M-d H:mm[:ss]`` text; null for a date or time that no calendar or clock shows."""
-    return F.when(~text.startswith("0000"), text).try_cast("timestamp_ntz")
-
-
 def clock_micros(text: ColumnOrName) -> Column:
     """Microseconds since midnight of a real ``HH:MM:SS.f`` with 1 to 6 fraction digits, else null."""
     text = as_column(text)

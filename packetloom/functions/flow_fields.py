@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from packetloom.functions.clock import real_timestamp
-from packetloom.functions.columns import ColumnOrName, as_column, null_if_empty, trim_white_space
+from packetloom.functions.columns import ColumnOrName, null_if_empty, trim_white_space
 
 # What is replaced in a trimmed header name, in this order, before its case is lowered.
 HEADER_REPLACEMENTS = {" ": "_", "/s": "_per_s"}
 
-_SLASHED_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2}(?::\d{2})?)\z"
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_YEAR = r"((?!0000)\d{4})"
+_SLASHED_TIME = rf"(\d\d?)/(\d\d?)/{_YEAR} (\d\d?:\d\d(?::\d\d)?)"
+_ISO_TIME = rf"{_YEAR}-(\d\d)-(\d\d) (\d\d:\d\d:\d\d)"
 _RATE = r"^(?:Infinity|[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\z"
 
 
@@ -26,9 +26,9 @@ def normalize_header(name: Column) -> Column:
 
 def parse_flow_time(text: ColumnOrName, day_first: bool = False) -> Column:
     """Read ``M/d/yyyy H:mm[:ss]`` or ``yyyy-MM-dd HH:mm:ss``; null for anything else."""
-    text = as_column(text)
-    reordered = F.regexp_replace(text, _SLASHED_TIME, "$3-$2-$1 $4" if day_first else "$3-$1-$2 $4")
-    return real_timestamp(F.when((reordered != text) | text.rlike(_ISO_TIME), reordered))
+    # One search turns either form into y-M-d, and other text into bare separators, which do not cast.
+    layout = "$3$5-$2$6-$1$7 $4$8" if day_first else "$3$5-$1$6-$2$7 $4$8"
+    return F.regexp_replace(text, rf"(?s)^(?:{_SLASHED_TIME}|{_ISO_TIME}|.*)\z", layout).try_cast("timestamp_ntz")
 
 
 def rate_is_missing(text: ColumnOrName) -> Column:

@@ -7,26 +7,25 @@ executor costs little, and every join either broadcasts a side of measured size
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import epoch_micros, from_epoch_micros
 from packetloom.functions.columns import all_known
 from packetloom.functions.packet_fields import address_key, address_text
+from packetloom.operators import subgraphs
 from packetloom.plans.projection import select_once
 from packetloom.plans.skew import SaltedFacts, fits_broadcast, lookup_join
 from packetloom.storage.scratch import Stored, store
 
+cloudpickle.register_pickle_by_value(subgraphs)
+
 # No address has this key. In PageRank it is an extra node that holds the score which all hosts get alike.
 _EVERYONE = 0
 _ITERATIONS_PER_TABLE = 5
-# Arrow batches have 10,000 rows by default.
-_BATCHES_PER_SUBGRAPH = 200
-# Multiplying by an odd number shuffles all 64-bit numbers without making any two equal.
-_SCRAMBLER = 0x2545F4914F6CDD1D
 
 
 def _links(packets: DataFrame, *columns: Column) -> DataFrame:
@@ -39,27 +38,9 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node joins the node that comes first, in a pseudo-random order, among those known to be connected to it.
-
-    Like a combiner, every task first follows all paths within its own edges, a bounded number at a time.
-    """
-
-    def connect(batches):
-        while some := list(itertools.islice(batches, _BATCHES_PER_SUBGRAPH)):
-            nodes = np.concatenate(pa.Table.from_batches(some).columns)
-            scrambled = nodes.view(np.uint64) * np.uint64(pow(_SCRAMBLER, seed + 1, 2**64))
-            ranks, first, ends = np.unique(scrambled.view(np.int64), return_index=True, return_inverse=True)
-            ends, leader = ends.reshape(2, -1), np.arange(len(ranks))
-            while ends.size:
-                np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-                while (leader[leader] != leader).any():
-                    leader = leader[leader]
-                ends = leader[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            yield pa.record_batch({"node": nodes[first], "leader": nodes[first][leader], "rank": ranks[leader]})
-
+    """Each node joins the first, in a pseudo-random order, of the nodes that some task finds it connected to."""
     return (
-        edges.mapInArrow(connect, "node BIGINT, leader BIGINT, rank BIGINT")
+        edges.mapInArrow(partial(subgraphs.local_leaders, seed=seed), "node BIGINT, leader BIGINT, rank BIGINT")
         .groupBy("node")
         .agg(F.min_by("leader", "rank").alias("leader"))
     )
@@ -149,30 +130,34 @@ def _propagate(parts: DataFrame, weights: Stored, teleport: float, iterations: i
 def compromise_reach(packets: DataFrame, origin: str) -> DataFrame:
     """The earliest time at which ``origin`` could have reached each host by connections in time order, and via whom.
 
-    Only hosts whose time has just improved pass it on, until nothing improves; chains may have any length.
+    Only hosts whose time has just improved pass it on, until nothing improves. Contacts are stored in time order,
+    so a task follows a chain through its whole stretch of time at once, and long chains take few iterations.
     """
-    contacts = _links(packets.where(F.col("flags") == "S"), epoch_micros("ts").alias("at"))
     start = address_key(F.lit(origin))
-    contacts = store(contacts.where(~F.col("dst").isin(F.col("src"), start)).distinct()).rows
-    known = _earliest(contacts.where(F.col("src") == start))
+    contacts = _links(packets.where(F.col("flags") == "S"), epoch_micros("ts").alias("at"))
+    contacts = store(contacts.where(~F.col("dst").isin(F.col("src"), start)).distinct().repartitionByRange("at")).rows
+
+    known = _first_contacts(contacts.withColumn("carry", F.col("src") == start))
     while not (improved := known.rows.where("improved")).isEmpty():
-        # The improved hosts are a part of the stored table, so its size is a bound on theirs.
-        frontier = Stored(improved.selectExpr("dst AS src", "at AS reached"), known.folder)
-        carrying = lookup_join(contacts, frontier, ["src"]).where(F.col("at") > F.col("reached"))
-        outdated, known = known, _earliest(carrying, known.rows)
+        frontier = store(improved.selectExpr("dst AS src", "at AS reached"))
+        carry = (F.col("at") > F.col("reached")).eqNullSafe(True)
+        marked = lookup_join(contacts, frontier, ["src"], "left").withColumn("carry", carry).drop("reached")
+        outdated, known = known, _first_contacts(marked, known.rows)
         outdated.release()
+        frontier.release()
     return known.rows.select(
         address_text("dst").alias("host"), from_epoch_micros("at").alias("reached_at"), address_text("src").alias("via")
     )
 
 
-def _earliest(carrying: DataFrame, known: DataFrame | None = None) -> Stored:
-    """The first contact to each host, among new and ``known`` ones, and whether its time has ``improved``."""
-    contacts = carrying.selectExpr("dst", "at", "src", "CAST(NULL AS BIGINT) AS before")
+def _first_contacts(marked: DataFrame, known: DataFrame | None = None) -> Stored:
+    """The first carrying contact to each host, new or ``known``, and whether its time has ``improved``."""
+    carrying = marked.mapInArrow(subgraphs.carrying_contacts, "src BIGINT, dst BIGINT, at BIGINT")
+    carrying = carrying.withColumn("before", F.lit(None).cast("long"))
     if known is not None:
-        contacts = contacts.union(known.select("dst", "at", "src", "at"))
+        carrying = carrying.union(known.select("src", "dst", "at", "at"))
     return store(
-        contacts.groupBy("dst")
+        carrying.groupBy("dst")
         .agg(F.min(F.struct("at", "src")).alias("first"), F.min("before").alias("before"))
         .select("dst", "first.*", (~F.col("first.at").eqNullSafe(F.col("before"))).alias("improved"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packetloom.functions.clock import HOUR, MINUTE, period_index, period_start, real_timestamp
+from packetloom.functions.clock import HOUR, MINUTE, period_index, period_start
 from packetloom.functions.columns import ColumnOrName, all_known, as_column, captured
 from packetloom.plans.projection import select_once
 from packetloom.plans.sessions import merge_spans
@@ -16,7 +16,7 @@ ALIVE_FOR = 12
 # A heartbeat is the output of `date` in the C locale followed by ": beep".
 _WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-_HEARTBEAT = rf"^(?:{'|'.join(_WEEKDAYS)}) (?:{'|'.join(_MONTHS)}) [ \d]\d \d\d:\d\d:\d\d UTC \d{{4}}: beep\z"
+_HEARTBEAT = rf"^({'|'.join(_WEEKDAYS)}) ({'|'.join(_MONTHS)}) [ \d]\d \d\d:\d\d:\d\d UTC (?!0000)\d{{4}}: beep\z"
 _HEARTBEAT_FORMAT = "%s %s %2d %s UTC %04d: beep"
 
 
@@ -33,7 +33,7 @@ def parse_heartbeats(messages: DataFrame) -> DataFrame:
     day, clock, year = F.ltrim(message.substr(9, 2)), message.substr(12, 8), message.substr(25, 4)
     written = F.when(message.rlike(_HEARTBEAT), F.concat_ws(" ", F.concat_ws("-", year, month, day), clock))
     sensor = captured("topic", r"(?s)^(.+)-heartbeat\z")
-    return select_once(messages, "*", sensor.alias("sensor"), real_timestamp(written).alias("ts"))
+    return select_once(messages, "*", sensor.alias("sensor"), written.try_cast("timestamp_ntz").alias("ts"))
 
 
 def readable_beats(messages: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def parse_cpu_reports(reports: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(names.alias("name"), F.slice(values, 1, F.array_size(names)).alias("value"))
 
     def tokens(line_no: int) -> Column:
-        return F.array_remove(F.split(F.get(lines, line_no), " "), "")
+        return F.regexp_extract_all(F.get(lines, line_no), F.lit("[^ ]+"), 0)
 
     def is_clock(pair: Column) -> Column:
         return pair["name"].contains(":")
@@ -90,16 +90,17 @@ def parse_cpu_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def cpu_report_json() -> Column:
-    """A parsed report as one flat JSON object. Of keys that would occur twice, the first is kept."""
+def cpu_reports_as_json(parsed: DataFrame) -> DataFrame:
+    """Each parsed report as one flat JSON object in ``value``. Of keys that would occur twice, the first is kept."""
     fixed = {"instance": "sensor", "date": "date", "time": "time", "ampm": "ampm"}
-    keys = F.concat(F.lit(list(fixed)), "metric_names")
-    values = F.concat(F.array(*fixed.values()), "metric_values")
     entries = F.filter(
-        F.arrays_zip(keys.alias("key"), values.alias("value")),
-        lambda entry, index: entry["value"].isNotNull() & (F.array_position(keys, entry["key"]) == index + 1),
+        F.arrays_zip("keys", "values"),
+        lambda entry, index: entry["values"].isNotNull() & (F.array_position("keys", entry["keys"]) == index + 1),
     )
-    return F.to_json(F.map_from_entries(entries))
+    return parsed.select(
+        F.concat(F.lit(list(fixed)), "metric_names").alias("keys"),
+        F.concat(F.array(*fixed.values()), "metric_values").alias("values"),
+    ).select(F.to_json(F.map_from_entries(entries)).alias("value"))
 
 
 def cpu_samples(reports: DataFrame) -> DataFrame:
@@ -116,11 +117,11 @@ def cpu_samples(reports: DataFrame) -> DataFrame:
     afternoon = F.when(ampm == "AM", 0).when(ampm == "PM", 12)
     hour = F.when(ampm.isNull(), dial).when(dial.between(1, 12), dial % 12 + afternoon)
     day = F.concat_ws("-", date.substr(7, 4), date.substr(1, 2), date.substr(4, 2))
-    ts = real_timestamp(F.concat(day, F.lit(" "), hour.cast("string"), time.substr(3, 6)))
+    ts = F.concat(day, F.lit(" "), hour.cast("string"), time.substr(3, 6)).try_cast("timestamp_ntz")
     percent = F.when(idle.rlike(r"^\d+(?:\.\d+)?\z"), idle.cast("double"))
     return (
         select_once(fields, "report_id", "sensor", ts.alias("ts"), percent.alias("idle"))
-        .where(F.isnotnull("ts") & (idle <= 100))
+        .where((F.year("ts") > 0) & (idle <= 100))
         .withColumn("busy", 100 - idle)
     )
 

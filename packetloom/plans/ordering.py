@@ -2,6 +2,7 @@
 
 A plain window sends a whole group to one task. Here a group is cut into *blocks*, consecutive stretches of its
 order. Each block is worked on alone, and one summary row per block carries the result on to the later blocks.
+Keys must not be null; wrap a nullable key in a struct.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packetloom.functions.columns import ColumnOrName, as_column, floor_div, or_zero
+from packetloom.plans.skew import fits_broadcast
 from packetloom.storage.scratch import store
 
 BLOCK = "_block"
@@ -81,7 +83,8 @@ def with_running(
         running.combine(F.col(name), F.col(carry)).alias(name)
         for name, (carry, running) in zip(columns, carried.items())
     )
-    return _join_blocks(within, carries, keys).select(*rows.columns, *totals)
+    # The rows are already partitioned by block, so this join shuffles only the carries.
+    return within.join(carries, [*keys, BLOCK], "left").select(*rows.columns, *totals)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -95,18 +98,11 @@ def number_as_read(rows: DataFrame, keys: Sequence[str], block: Column, name: st
     marked = store(rows.withColumns({BLOCK: block, _ROW: F.monotonically_increasing_id()})).rows
     # A group has one summary row per block, so even the window over all rows is small.
     blocks_so_far = Window.partitionBy(*(keys or [F.isnull(BLOCK)])).orderBy(BLOCK)
-    offsets = (
+    offsets = store(
         marked.groupBy(*keys, BLOCK)
         .agg(F.count("*").alias("_size"), F.max(_ROW).alias("_last"))
         .select(*keys, BLOCK, (F.sum("_size").over(blocks_so_far) - F.col("_last")).alias("_offset"))
     )
-    number = F.col(_ROW) + F.col("_offset")
-    return _join_blocks(marked, offsets, keys).select(*rows.columns, number.alias(name))
-
-
-def _join_blocks(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach each block's summary to its rows. No block is large, so the join has no hot key.
-
-    Keys must not be null; wrap a nullable key in a struct.
-    """
-    return rows.join(summaries, [*keys, BLOCK], "left")
+    # No block is large, so the join needs no salt where there are too many groups to broadcast.
+    placed = marked.join(F.broadcast(offsets.rows) if fits_broadcast(offsets) else offsets.rows, [*keys, BLOCK])
+    return placed.select(*rows.columns, (F.col(_ROW) + F.col("_offset")).alias(name))

@@ -19,7 +19,7 @@ from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import store
 from packetloom.storage.tables import AppendTable
 
-MESSAGE_SCHEMA = "topic STRING, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
+MESSAGE_SCHEMA = "topic STRING, offset BIGINT, timestamp TIMESTAMP_LTZ, key BINARY, value BINARY"
 PACKET_TOPIC = "%s-pcap"
 HEARTBEAT_TOPIC = "%s-heartbeat"
 
@@ -82,6 +82,7 @@ class KafkaBroker:
     spark: SparkSession
     servers: str
     messages_per_batch: int = 10_000_000
+    messages_per_task: int = 100_000
 
     def subscription(self, topics: Topics, start: str) -> dict[str, str]:
         """The options for Spark's Kafka source."""
@@ -90,6 +91,8 @@ class KafkaBroker:
             "kafka.bootstrap.servers": self.servers,
             "startingOffsets": start,
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
+            # A topic is one partition; this lets many tasks read a busy sensor's.
+            "maxRecordsPerPartition": str(self.messages_per_task),
             **chosen,
         }
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from packetloom.functions.clock import MICROS_PER_SECOND, from_epoch_micros
 from packetloom.functions.columns import captured, floor_div, or_zero
 from packetloom.sources import pcap_records
+from packetloom.sources.files import file_stream_reader
 from packetloom.sources.pcap_records import FILE_HEADER, read_content, split_records, trace_ranges
 from packetloom.sources.text import folder_name
 from packetloom.storage.scratch import store
@@ -31,14 +32,14 @@ HEADER_BYTES = 18 + 60 + 20
 
 # The first four bytes of a file, by byte order and time resolution.
 _BIG_MICRO, _BIG_NANO, _LITTLE_MICRO, _LITTLE_NANO = "A1B2C3D4", "A1B23C4D", "D4C3B2A1", "4D3CB2A1"
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 _RECORD = "seconds BIGINT, fraction BIGINT, captured_length BIGINT, wire_length BIGINT, frame BINARY, record_no BIGINT"
 
 
 def _file_header() -> dict[str, Column]:
     """What the first bytes of ``content`` say."""
     size, magic = or_zero(F.length("content")), F.hex(F.substring("content", 1, 4))
-    big_endian = magic.isin(_BIG_MICRO, _BIG_NANO)
+    big_endian = magic.isin(_BIG_MICRO, _BIG_NANO).eqNullSafe(True)
     is_ethernet = F.hex(F.substring("content", 21, 4)) == F.when(big_endian, "00000001").otherwise("01000000")
     status = (
         F.when(size == 0, "empty")
@@ -149,7 +150,7 @@ def capture_files(
     spark: SparkSession, path: str, streaming: bool = False, range_bytes: int = RANGE_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """The files below ``path``: the small ones with their ``content``, and the large ones without."""
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream_reader(spark) if streaming else spark.read
     files, size = reader.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True), F.col("length")
     columns = _file_columns(F.col("_metadata.file_path"), size)
     return files.where(size <= range_bytes).select(*columns, "content"), files.where(size > range_bytes).select(columns)

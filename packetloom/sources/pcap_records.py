@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,31 +46,39 @@ def split_records(pieces: Batches, frame_bytes: int | None) -> Batches:
     A piece has ``content`` whose records begin at byte ``skip``, and a struct ``origin`` that is passed on.
     """
     for batch in pieces:
-        settings = batch.select(["big_endian", "skip", "records_before"]).to_pylist()
-        for index, piece in enumerate(settings):
-            data = batch["content"][index].as_buffer()
-            boundaries = np.array(_hop(data, piece["big_endian"], piece["skip"], data.size, data.size))
-            columns = _record_columns(data, boundaries, piece["big_endian"], frame_bytes)
-            columns["record_no"] = pa.array(piece["records_before"] + np.arange(1, len(boundaries)))
-            if len(boundaries) == 1:
-                columns = {name: pa.nulls(1, column.type) for name, column in columns.items()}
-            origin = batch["origin"].take(np.full(len(columns["record_no"]), index))
-            yield pa.record_batch({"origin": origin, **columns})
+        content, big_endian = batch["content"], batch["big_endian"].to_numpy(zero_copy_only=False)
+        _, offsets, data = content.buffers()
+        edges = np.frombuffer(offsets, np.int32, len(content) + 1, 4 * content.offset).tolist()
+        starts = [
+            _hop(data, order, start + skip, end, end)[:-1]
+            for order, skip, start, end in zip(big_endian, batch["skip"].to_pylist(), edges, edges[1:])
+        ]
+        counts = np.fromiter(map(len, starts), np.int64)
+        piece = np.repeat(np.arange(len(batch)), counts)
+        numbered_from = batch["records_before"].to_numpy() + 1 - (np.cumsum(counts) - counts)
+
+        columns = _record_columns(data, np.fromiter(chain(*starts), np.int64), big_endian[piece], frame_bytes)
+        columns["record_no"] = pa.array(numbered_from[piece] + np.arange(len(piece)))
+        yield pa.record_batch({"origin": batch["origin"].take(piece), **columns})
+
+        without_records = batch["origin"].filter(counts == 0)
+        nulls = {name: pa.nulls(len(without_records), column.type) for name, column in columns.items()}
+        yield pa.record_batch({"origin": without_records, **nulls})
 
 
 def _record_columns(
-    data: pa.Buffer, boundaries: np.ndarray, big_endian: bool, frame_bytes: int | None
+    data: pa.Buffer, starts: np.ndarray, big_endian: np.ndarray, frame_bytes: int | None
 ) -> dict[str, pa.Array]:
-    starts, ends = boundaries[:-1], boundaries[1:]
     headers = np.frombuffer(data, np.uint8)[starts[:, None] + np.arange(RECORD_HEADER)]
-    words = headers.view(_byte_order(big_endian) + "u4").astype(np.int64).T
-    if frame_bytes:
-        ends = np.minimum(ends, starts + RECORD_HEADER + frame_bytes)
+    words = np.where(big_endian[:, None], headers.view(">u4"), headers.view("<u4")).astype(np.int64).T
+    fields = dict(zip(("seconds", "fraction", "captured_length", "wire_length"), words))
+    frame_starts = starts + RECORD_HEADER
+    frame_ends = frame_starts + fields["captured_length"].clip(0, frame_bytes)
     # View the bytes as alternating gaps and frames, and take the frames.
-    cuts = np.append(0, np.column_stack([starts + RECORD_HEADER, ends])).astype(np.int32)
+    cuts = np.append(0, np.column_stack([frame_starts, frame_ends])).astype(np.int32)
     slices = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-    fields = zip(("seconds", "fraction", "captured_length", "wire_length"), map(pa.array, words))
-    return {**dict(fields), "frame": slices.take(np.arange(1, len(slices), 2))}
+    frames = slices.take(np.arange(1, len(slices), 2))
+    return {**{name: pa.array(values) for name, values in fields.items()}, "frame": frames}
 
 
 def _read(uri: str, start: int, stop: int) -> pa.Buffer:

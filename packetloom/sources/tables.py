@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from packetloom.sources.files import file_stream_reader
+
 SCHEMAS = {
     "packet_lines": "line_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, line STRING",
     "packet_records": """
@@ -33,9 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as files are added to it. By default each batch takes all files that are new."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow a table as files are added to it."""
+    reader = file_stream_reader(spark, files_per_batch)
     # The file source takes a plain path only if it is a folder; a pattern may also match a single file.
-    return reader.parquet(f"{data_dir}/{name}.{{parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.{{parquet}}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from packetloom.functions.columns import ColumnOrName, captured
 from packetloom.plans.ordering import number_as_read
+from packetloom.sources.files import file_stream_reader
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -34,7 +35,7 @@ def date_of_file(path: ColumnOrName, known: date | None = None) -> Column:
 
 def read_capture_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Every ``line`` of the text files below ``path``, with its ``file`` and, from the folder, its ``sensor``."""
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream_reader(spark) if streaming else spark.read
     file = F.col("_metadata.file_path")
     return reader.text(path, recursiveFileLookup=True).select(
         file.alias("file"), folder_name(file).alias("sensor"), F.col("value").alias("line")

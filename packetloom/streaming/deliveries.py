@@ -49,8 +49,13 @@ class FirstDeliveryJob(BatchwiseJob):
 
 
 def rows_where(condition: Column, table: AppendTable) -> BatchWriter:
-    """A writer that appends some of each batch's rows to a table."""
-    return lambda batch, batch_no: table.append(batch.where(condition), batch_no)
+    """A writer that appends some of each batch's rows to a table, and no empty file if there are none."""
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        if not (rows := batch.where(condition)).isEmpty():
+            table.append(rows, batch_no)
+
+    return write
 
 
 def has_batch(table: SnapshotTable, batch_no: int) -> bool:

@@ -9,7 +9,7 @@ from packetloom.functions.clock import DAY, period_index, seconds
 from packetloom.functions.columns import all_known
 from packetloom.operators.telemetry import (
     ALIVE_FOR,
-    cpu_report_json,
+    cpu_reports_as_json,
     cpu_samples,
     parse_cpu_reports,
     parse_heartbeats,
@@ -53,7 +53,7 @@ class CpuReportStream(FirstDeliveryJob):
         write(parse_cpu_reports(reports), batch_no)
 
     def _write_json(self, reports: DataFrame, batch_no: int) -> None:
-        self.json.append(reports.where("parsed").select(cpu_report_json().alias("value")), batch_no)
+        self.json.append(cpu_reports_as_json(reports.where("parsed")), batch_no)
 
 
 class UptimeStream(FirstDeliveryJob):

@@ -6,6 +6,7 @@ import pytest
 
 from packetloom.operators import graph
 from packetloom.operators.packets import type_packets
+from packetloom.session import default_settings
 from packetloom.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.tables import frame
@@ -62,6 +63,7 @@ def test_pagerank_equals_plain_iteration(packets):
     assert_same_rows(graph.host_pagerank(packets), scores.items())
 
 
+@pytest.mark.usefixtures("as_at_scale")
 def test_a_longer_but_earlier_path_reopens_a_reached_host(spark):
     contacts = [(1, 2, 50), (2, 5, 30), (1, 3, 10), (3, 4, 11), (4, 2, 12)]
     contacts += [(5, 6, 30), (5, 1, 31), (10, 5, 30), (1, 10, 0)]
@@ -73,6 +75,15 @@ def test_a_longer_but_earlier_path_reopens_a_reached_host(spark):
     )
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_a_compromise_runs_down_a_long_chain(spark, split):
+    hosts = [f"10.1.{n // 200}.{n % 200}" for n in range(3000)]
+    chain = [(*pair, "S", START + timedelta(minutes=n)) for n, pair in enumerate(zip(hosts, hosts[1:]))]
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(not split)}):
+        reached = graph.compromise_reach(frame(spark, LINKS, chain[::-1]), hosts[0])
+    assert_same_rows(reached, [(host, ts, via) for via, host, _, ts in chain])
+
+
 def test_no_links_give_no_hosts(spark):
     nothing = frame(spark, LINKS, [])
     assert graph.host_components(nothing).isEmpty()

@@ -3,13 +3,18 @@
 import contextlib
 import io
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from packetloom.operators import graph
 from packetloom.plans import ordering, skew
 from packetloom.queries import dashboard, feed, network
+from packetloom.sources import pcap
 from packetloom.storage.scratch import store
 from tests.comparison import assert_same_rows
 
@@ -84,3 +89,9 @@ def test_a_plan_that_uses_its_input_twice_parses_it_once(spark, odd_dir, report)
     result.collect()
     final_plan = plan_of(result).partition("== Initial Plan ==")[0]
     assert final_plan.count("Scan parquet") == 1
+
+
+@pytest.mark.parametrize("task", [pcap.split_records, pcap.trace_ranges, graph.subgraphs.local_leaders])
+def test_executors_need_not_have_the_package(tmp_path, task):
+    unpickle = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(unpickle, input=cloudpickle.dumps(task), cwd=tmp_path, check=True)
