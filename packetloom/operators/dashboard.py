@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import period_index, period_start
+from packetloom.functions.columns import ColumnOrName
 from packetloom.plans.ordering import number_rows
 from packetloom.plans.skew import lookup_join, with_group_max
-from packetloom.storage.scratch import Stored, store
+from packetloom.storage.scratch import store
 
 SIDES = ("source", "destination")
 
+_ANY_ENDPOINT = "*"
+
 
 def packets_by_endpoint(packets: DataFrame, side: str) -> DataFrame:
     """Packets per ``source`` or ``destination``. Those without one form a group whose count is 0."""
@@ -70,40 +73,44 @@ def dashboard_marks(packets: DataFrame) -> DataFrame:
     )
 
 
-_ANY_ENDPOINT = "*"
-
-
 def _pick(endpoint: str) -> Column:
     """An endpoint as a join key that is never null and never equal to ``_ANY_ENDPOINT``."""
     return F.coalesce(F.concat(F.lit("="), endpoint), F.lit("null"))
 
 
-def _picks(selections: DataFrame, side: str) -> Stored:
+def _picks(selections: DataFrame, side: str) -> DataFrame:
     """What each selection lets through on one side; a side without picks gets ``_ANY_ENDPOINT``."""
     picked = selections.where(F.col("side") == side).select("selection_id", _pick("endpoint").alias(side))
     every = selections.select("selection_id").distinct()
-    return store(every.join(picked.distinct(), "selection_id", "left").fillna({side: _ANY_ENDPOINT}))
+    return every.join(picked.distinct(), "selection_id", "left").fillna({side: _ANY_ENDPOINT})
 
 
-def _or_any(rows: DataFrame, side: str) -> DataFrame:
-    return rows.withColumn(side, F.explode(F.array_distinct(F.array(F.col(side), F.lit(_ANY_ENDPOINT)))))
+def _route(side: str, pick: ColumnOrName) -> Column:
+    return F.concat(F.lit(side), pick).alias("route")
 
 
 def selection_bytes_by_second(packets: DataFrame, selections: DataFrame) -> DataFrame:
     """The chart of :func:`bytes_by_second_and_flag` under each ``selection_id``, from one pass over the packets.
 
-    Endpoints that nobody picked are lumped together before the packets are summed. Only those sums are then
-    handed to the selections, so further selections do not multiply the packets.
+    Endpoints that nobody picked are lumped together before the packets are summed. A sum then goes only to the
+    selections that picked its source or, if they picked no sources, its destination or nothing at all.
     """
-    picks = {side: _picks(selections, side) for side in SIDES}
-    packets = packets.select(*(_pick(side).alias(side) for side in SIDES), "ts", "flag_group", "length")
+    anything = F.lit(_ANY_ENDPOINT)
+    sources, destinations = _picks(selections, "source"), store(_picks(selections, "destination"))
+    by_source = sources.where(F.col("source") != anything).select("selection_id", _route("source", "source"))
+    others = sources.where(F.col("source") == anything).join(destinations.rows, "selection_id")
+    routes = store(by_source.union(others.select("selection_id", _route("destination", "destination"))))
+    picked = store(selections.select(_pick("endpoint").alias("pick"), F.lit(True).alias("is_picked")).distinct())
+
     for side in SIDES:
-        picked = store(picks[side].rows.select(side, F.col(side).alias("_picked")).distinct())
-        packets = lookup_join(packets, picked, [side], "left")
-        packets = packets.withColumn(side, F.coalesce("_picked", F.lit(_ANY_ENDPOINT))).drop("_picked")
-    sums = bytes_by_second_and_flag(packets, *SIDES)
-    sums = lookup_join(_or_any(sums, "source"), picks["source"], ["source"])
-    sums = lookup_join(_or_any(sums, "destination"), picks["destination"], ["selection_id", "destination"])
+        packets = lookup_join(packets.withColumn("pick", _pick(side)), picked, ["pick"], "left")
+        lumped = F.when(F.col("is_picked"), F.col("pick")).otherwise(anything)
+        packets = packets.withColumn(side, lumped).drop("pick", "is_picked")
+    own_routes = F.array(*(_route(side, side) for side in SIDES), _route("destination", anything))
+    sums = bytes_by_second_and_flag(packets, *SIDES).withColumn("route", F.explode(F.array_distinct(own_routes)))
+    sums = lookup_join(sums, routes, ["route"])
+    sums = sums.withColumn("destination", F.explode(F.array_distinct(F.array("destination", anything))))
+    sums = lookup_join(sums, destinations, ["selection_id", "destination"])
     return sums.groupBy("selection_id", "second", "flag_group").agg(F.sum("bytes").alias("bytes"))
 
 
