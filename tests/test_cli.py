@@ -1,14 +1,19 @@
 """The commands, run as a user would chain them."""
 
+from datetime import datetime
+
 import pytest
 
 from packetloom.cli import main
+from packetloom.jobs.archive import KeyedPacketTable, MinuteTotals
+from packetloom.jobs.rule_store import RuleStore
+from packetloom.operators.rules import PACKET_RULES
 from packetloom.queries.streams import STREAM_BYTES_BY_SECOND_SQL
 from packetloom.streaming.telemetry import UptimeStream
 from packetloom.streaming.traffic import BytesBySecondStream
 from tests import pcap_samples
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import write_files
+from tests.tables import write_files, write_tables
 
 
 @pytest.fixture
@@ -36,6 +41,11 @@ def test_from_binary_captures_to_the_dashboard(spark, run, tmp_path):
     for table in ("parsed/values", "binary/packets", "verbose/packets"):
         assert spark.read.parquet(f"{tmp_path}/{table}").count() == 3
 
+    run("convert-pcap {tmp}/pcap {tmp}/tcp --to streams")
+    assert spark.read.parquet(f"{tmp_path}/tcp/streams").isEmpty()
+    run("convert-pcap {tmp}/pcap {tmp}/tcp --to flows")
+    assert spark.read.csv(f"{tmp_path}/tcp/flows", header=True).first().fwd_bytes == "15"
+
 
 def test_flow_throughput(run, tmp_path):
     write_files(tmp_path / "in", {"a.csv": "Flow ID,Timestamp,Flow Duration,Flow Bytes/s\nf,7/3/2017 9:00,500000,8\n"})
@@ -68,6 +78,24 @@ def test_sql_over_stored_days(spark, run, sample_data, capsys):
     assert f"|{records.count()} " in capsys.readouterr().out
 
 
+def test_stores_that_loads_keep_current(spark, run, tmp_path):
+    loaded = datetime(2017, 3, 1, 12)
+    record = (1, "core", loaded.date(), "09:00:00.5", "a", "b", "S", "7", loaded)
+    write_tables(tmp_path / "in", packet_records=[record, record], packet_lines=[(1, "core", loaded, "length 7")])
+    run("merge-loads {tmp}/in {tmp}/merged")
+    run("store-lines {tmp}/in {tmp}/lines --load first")
+    assert_same_rows(KeyedPacketTable(spark, f"{tmp_path}/merged/current_packets").read(), [record])
+    assert MinuteTotals(spark, f"{tmp_path}/merged/minute_totals").read().first().bytes == 14
+    assert RuleStore(spark, f"{tmp_path}/lines", PACKET_RULES).read().first().length == "7"
+
+
+def test_train_and_score(spark, run, tmp_path, sample_data):
+    run("train-detector {data} {tmp}/detector --before 2017-03-09")
+    run("score-flows {tmp}/detector/model {data} {tmp}/scores --once")
+    flows = spark.read.parquet(str(sample_data / "sf0.001/flow_records.parquet"))
+    assert spark.read.parquet(f"{tmp_path}/scores/rows").count() == flows.count()
+
+
 def test_streams_and_reports_by_name(spark, run, tmp_path):
     run("follow cpu-reports {data} {tmp}/cpu --once")
     run("report cpu_report_stream {data} --output {tmp}/reports")

@@ -1,3 +1,5 @@
+"""Rules and their validation. The capture lines and broken rules are made up for the tests."""
+
 import re
 
 import pytest

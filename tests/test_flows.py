@@ -1,3 +1,5 @@
+"""Throughput from flow reports. The reports, their junk values too, are made up for the tests."""
+
 from datetime import datetime, timedelta
 
 import pytest

@@ -1,3 +1,5 @@
+"""Batch jobs and what they store. The torn records and the corrupted file are made up for the tests."""
+
 import re
 from datetime import date, datetime
 
