@@ -6,9 +6,6 @@ executor costs little, and every join either broadcasts a side of measured size
 
 from __future__ import annotations
 
-import itertools
-from functools import partial
-
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +14,7 @@ from packetloom.functions.clock import epoch_micros, from_epoch_micros
 from packetloom.functions.columns import all_known
 from packetloom.functions.packet_fields import address_key, address_text
 from packetloom.operators import subgraphs
+from packetloom.plans.components import connected_components
 from packetloom.plans.projection import select_once
 from packetloom.plans.skew import SaltedFacts, fits_broadcast, lookup_join
 from packetloom.storage.scratch import Stored, store
@@ -33,48 +31,10 @@ def _links(packets: DataFrame, *columns: Column) -> DataFrame:
     return keyed.where(all_known(*keyed.columns))
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    return links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node joins the first, in a pseudo-random order, of the nodes that some task finds it connected to."""
-    return (
-        edges.mapInArrow(partial(subgraphs.local_leaders, seed=seed), "node BIGINT, leader BIGINT, rank BIGINT")
-        .groupBy("node")
-        .agg(F.min_by("leader", "rank").alias("leader"))
-    )
-
-
-def _follow_leaders(rows: DataFrame, column: str, leaders: Stored) -> DataFrame:
-    joined = lookup_join(rows.withColumnRenamed(column, "node"), leaders, ["node"], "left")
-    return joined.withColumn(column, F.coalesce("leader", "node")).drop("node", "leader")
-
-
 def host_components(packets: DataFrame) -> DataFrame:
-    """Label every host with the lowest address that traffic connects it to, and with the size of that group.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): neighbours merge until no edge is left. The graph
-    shrinks by a constant factor each time, so even a long chain takes a logarithmic number of iterations.
-    """
-    edges, levels = store(_undirected(_links(packets))), []
-    for seed in itertools.count():
-        levels.append(store(_choose_leaders(edges.rows, seed)))
-        contracted = _follow_leaders(_follow_leaders(edges.rows, "src", levels[-1]), "dst", levels[-1])
-        finished, edges = edges, store(_undirected(contracted.where(F.col("src") != F.col("dst"))))
-        finished.release()
-        if edges.rows.isEmpty():
-            break
-
-    hosts = levels[0].rows.toDF("host", "group")
-    for leaders in levels[1:]:
-        hosts = _follow_leaders(hosts, "group", leaders)
-        if not fits_broadcast(leaders):
-            hosts = store(hosts).rows
-    hosts = store(hosts).rows
-    groups = store(hosts.groupBy("group").agg(F.min("host").alias("component"), F.count("*").alias("component_size")))
-    return lookup_join(hosts, groups, ["group"]).select(
-        address_text("host").alias("host"), address_text("component").alias("component"), "component_size"
+    """Label every host with the lowest address that traffic connects it to, and with the size of that group."""
+    return connected_components(_links(packets)).rows.select(
+        address_text("node").alias("host"), address_text("component").alias("component"), "component_size"
     )
 
 

@@ -15,8 +15,6 @@ Batches = Iterator[pa.RecordBatch]
 
 # Arrow batches have 10,000 rows by default, so a task holds at most two million edges at a time.
 _BATCHES_PER_SUBGRAPH = 200
-# Multiplying by an odd number shuffles all 64-bit numbers without making any two equal.
-_SCRAMBLER = 0x2545F4914F6CDD1D
 
 
 def _subgraphs(edges: Batches) -> Iterator[pa.Table]:
@@ -24,22 +22,6 @@ def _subgraphs(edges: Batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(batches)
 
 
-def local_leaders(edges: Batches, seed: int) -> Batches:
-    """For each ``node``, the ``leader`` of least pseudo-random ``rank`` among those that these edges connect it to."""
-    for subgraph in _subgraphs(edges):
-        nodes = np.concatenate([subgraph["src"], subgraph["dst"]])
-        scrambled = nodes.view(np.uint64) * np.uint64(pow(_SCRAMBLER, seed + 1, 2**64))
-        ranks, first, ends = np.unique(scrambled.view(np.int64), return_index=True, return_inverse=True)
-        nodes, ends, leader = nodes[first], ends.reshape(2, -1), np.arange(len(ranks))
-        while ends.size:
-            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-            ends = leader[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
-
-
 def carrying_contacts(contacts: Batches) -> Batches:
     """Follow the contacts that are known to ``carry`` through all later ones, and keep the first to each host."""
     for subgraph in _subgraphs(contacts):

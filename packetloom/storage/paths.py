@@ -26,6 +26,16 @@ class SharedPath:
     def unique_child(self, prefix: str) -> SharedPath:
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
+    def store_and_path(self) -> tuple[str, str]:
+        """The file system as ``scheme://authority``, and the path within it."""
+        uri = self._path.toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
+
+    def file_system_settings(self) -> dict[str, str]:
+        """The Hadoop settings with which the session's readers and writers reach their files."""
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return dict(settings.getValByRegex(r"^(fs|dfs|hadoop\.security)\."))
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -57,10 +67,13 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a new file; an existing one is an error."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +28,6 @@ def shared_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, root)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return str(shared_root(spark).unique_child(purpose))
-
-
 @dataclass(frozen=True)
 class Stored:
     """A DataFrame written to scratch space, whose size is therefore known."""
@@ -42,9 +40,55 @@ class Stored:
         self.folder.remove()
 
 
-def store(rows: DataFrame) -> Stored:
+class ScratchScope:
+    """The scratch folders that were made within one ``scratch_scope`` block."""
+
+    def __init__(self, outer: ScratchScope | None):
+        self.folders: list[WorkFolder] = []
+        self._outer = outer
+
+    def keep(self, result: Stored) -> Stored:
+        """Let ``result`` outlive the block. It then belongs to the enclosing block, if there is one."""
+        self.folders.remove(result.folder)
+        if self._outer:
+            self._outer.folders.append(result.folder)
+        return result
+
+
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Free the scratch space that this thread takes within the block, or the decorated function, when it ends.
+
+    Operators return DataFrames that still read their scratch tables, so write or collect those inside the block.
+    """
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    folder = WorkFolder(shared_root(spark), purpose)
+    if scope := _scope.get():
+        scope.folders.append(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return str(_new_folder(spark, purpose))
+
+
+def store(rows: DataFrame, compression: str | None = None) -> Stored:
     """Compute ``rows`` once and cut their lineage. Later scans read only the columns that they need."""
     spark = rows.sparkSession
-    folder = WorkFolder(shared_root(spark), "stored")
-    rows.write.parquet(str(folder))
+    folder = _new_folder(spark, "stored")
+    rows.write.parquet(str(folder), compression=compression)
     return Stored(spark.read.schema(rows.schema).parquet(str(folder)), folder)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from packetloom.plans import ordering, skew
+from packetloom.plans import components, ordering, skew
 from packetloom.session import default_settings, local_session
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,6 +42,7 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def as_at_scale(spark, monkeypatch):
     """Make small inputs take the paths of large ones: many blocks and partitions, and salted joins."""
     monkeypatch.setattr(ordering, "_POSITIONS_PER_BLOCK", 4)
+    monkeypatch.setattr(components, "_BYTES_PER_TASK", 256)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, settings):
