@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -35,6 +36,16 @@ def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", value, divisor) - (value % divisor < 0).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Spark would compute it anew in each branch and lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
+def joined(*parts: Column | str) -> Column:
+    """Literal text and values as one text; null if any value is."""
+    return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
+
+
 def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
