@@ -92,15 +92,17 @@ class MinHash:
         """After so many hashes, the matches below which a pair is pruned (Satuluri and Parthasarathy, 2012).
 
         With a uniform prior and m matches among n, the posterior probability of a match rate of at least t equals
-        the probability that Binomial(n + 1, t) is at most m.
+        the probability that Binomial(n + 1, t) is at most m. A pair whose rate is exactly t falls below a posterior
+        bound at most 1 / (1 - t) times as often as the bound says, so the bound is that much tighter.
         """
         hashes, rate = len(self._multipliers), self.threshold + (1 - self.threshold) * _CHANCE_MATCH
         stops, least = [*range(self.batch_size, hashes, self.batch_size), hashes], {}
+        bound = self.miss_probability / 2 / len(stops) * (1 - rate)
         for seen in stops:
             matches = np.arange(1, seen + 1)
             log_ratios = np.log((seen + 2 - matches) / matches * rate / (1 - rate))
             posterior = np.cumsum(np.exp((seen + 1) * math.log1p(-rate) + np.append(0, np.cumsum(log_ratios))))
-            least[seen] = int(np.searchsorted(posterior, self.miss_probability / 2 / len(stops)))
+            least[seen] = int(np.searchsorted(posterior, bound))
         return least
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
