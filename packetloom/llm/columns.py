@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packetloom.functions.columns import ColumnOrName, named
+from packetloom.functions.columns import ColumnOrName, let, named
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,11 +23,6 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark would compute it anew in each call of a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def window_hashes(items: Column, size: int, seed: int = 0) -> Column:
     """A 64-bit hash for every ``size`` consecutive items of an array. Fewer items give one hash, and none give none."""
 

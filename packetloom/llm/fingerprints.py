@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packetloom.functions.columns import named
-from packetloom.llm.columns import WORD, let, whole_text, window_hashes, with_fields
+from packetloom.functions.columns import let, named
+from packetloom.llm.columns import WORD, whole_text, window_hashes, with_fields
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,15 @@ _ENDINGS = ("", "/", ".html")
 
 
 def starter_url_labels(spark: SparkSession, examples_per_word: int = 12) -> DataFrame:
-    """``url`` and ``blocked``. The word stands in the host, alone or with another of its kind, or in the path."""
-    pick, rows = random.Random(0).choice, []
-    for blocked, words in ((True, _UNWANTED), (False, _ORDINARY)):
-        for word in words * examples_per_word:
+    """``url`` and ``blocked``. The word stands in the host, alone or with another of its kind, or in the path.
+
+    Names of random letters are allowed, which teaches the model that an unknown site is no reason to block.
+    """
+    chance, rows = random.Random(0), []
+    pick, unknown = chance.choice, ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(1_000)]
+    kinds = (True, _UNWANTED * examples_per_word), (False, _ORDINARY * examples_per_word), (False, unknown)
+    for blocked, words in kinds:
+        for word in words:
             name, page = pick([word, f"{word}-{pick(words)}", f"{pick(words)}{word}"]), str(pick(range(100_000)))
             if pick(range(4)) == 0:
                 name, page = pick(_ORDINARY), f"{name}-{pick(words)}"

@@ -15,8 +15,8 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packetloom.functions.columns import named
-from packetloom.llm.columns import ascii_lower, let, whole_text, window_hashes, with_fields
+from packetloom.functions.columns import let, named
+from packetloom.llm.columns import ascii_lower, whole_text, window_hashes, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -72,7 +72,7 @@ def _gram_hashes(host: Column, path: Column) -> Column:
 
 
 def train_url_model(
-    labelled: DataFrame, slots: int = 1 << 14, penalty: float = 1e-3, most_examples: int = 100_000
+    labelled: DataFrame, slots: int = 1 << 14, penalty: float = 1e-5, most_examples: int = 100_000
 ) -> UrlModel:
     """Fit the model to a table of ``url`` and boolean ``blocked``.
 
