@@ -41,11 +41,18 @@ def readable_beats(messages: DataFrame) -> DataFrame:
     return parse_heartbeats(messages.select("topic", "message")).where(all_known("sensor", "ts")).select("sensor", "ts")
 
 
-def uptime_spans(beats: DataFrame, known: DataFrame | None = None, gap: int = ALIVE_FOR) -> DataFrame:
-    """Fold distinct beats, and any spans ``known`` from other beats, into spans without a silence over ``gap``."""
-    spans = beats.selectExpr("sensor", "ts AS first_ts", "ts AS last_ts", "1L AS beats")
-    if known is not None:
-        spans = spans.union(known.select("sensor", "first_beat", "last_beat", "beats"))
+def uptime_spans(beats: DataFrame, gap: int = ALIVE_FOR) -> DataFrame:
+    """Fold distinct beats into spans without a silence over ``gap``."""
+    return merge_uptime(beats_as_spans(beats), gap)
+
+
+def beats_as_spans(beats: DataFrame) -> DataFrame:
+    return beats.selectExpr("sensor", "ts AS first_beat", "ts AS last_beat", "1L AS beats")
+
+
+def merge_uptime(spans: DataFrame, gap: int = ALIVE_FOR) -> DataFrame:
+    """Join spans of different beats wherever they are at most ``gap`` seconds apart."""
+    spans = spans.withColumnsRenamed({"first_beat": "first_ts", "last_beat": "last_ts"})
     merged = merge_spans(spans, ["sensor"], gap, {"beats": F.sum}, stretch=HOUR)
     return merged.withColumnsRenamed({"first_ts": "first_beat", "last_ts": "last_beat"})
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import time_on_date
+from packetloom.functions.columns import ColumnOrName, as_column
 from packetloom.operators.extraction import extract_fields
 from packetloom.operators.rules import PACKET_RULES, Rule
 from packetloom.plans.ordering import position_block, sum_before, with_running
@@ -32,10 +33,14 @@ _CONTINUATION = "    "
 PAYLOAD_INDENT = "\t"
 
 
+def opens_packet(line: ColumnOrName) -> Column:
+    return as_column(line).rlike(_OPENING)
+
+
 def assign_lines(lines: DataFrame) -> DataFrame:
     """Add the ``packet_no`` of each line, from 1 within its capture; 0 for lines before the first packet."""
     line = F.coalesce("line", F.lit(""))
-    marked = lines.select("capture_id", "line_no", line.alias("line"), line.rlike(_OPENING).cast("long").alias("opens"))
+    marked = lines.select("capture_id", "line_no", line.alias("line"), opens_packet(line).cast("long").alias("opens"))
     counted = with_running(marked, ["capture_id"], ["line_no"], position_block("line_no"), opened=sum_before("opens"))
     return counted.select("capture_id", "line_no", "line", (F.col("opened") + F.col("opens")).alias("packet_no"))
 
@@ -58,7 +63,7 @@ def assemble_packets(assigned: DataFrame) -> DataFrame:
     line = F.col("line")
     is_payload = line.startswith(PAYLOAD_INDENT)
     continued = F.substr(line, F.lit(len(_CONTINUATION)))
-    header_text = F.when(line.startswith(_CONTINUATION), continued).when(line.rlike(_OPENING), line)
+    header_text = F.when(line.startswith(_CONTINUATION), continued).when(opens_packet(line), line)
     payload_text = F.when(is_payload | (line == ""), F.substr(line, F.lit(2)))
     return (
         assigned.where(F.col("packet_no") > 0)

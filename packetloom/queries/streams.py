@@ -12,10 +12,9 @@ from packetloom.queries.common_sql import FEED, FIELD_NAMES, LINE_FIELDS, failed
 from packetloom.sources.tables import stream_table
 from packetloom.storage.scratch import scratch_folder
 from packetloom.streaming.alerts import FloodAlertStream, UnansweredSynStream
-from packetloom.streaming.job import FileSinkJob
+from packetloom.streaming.enrichment import EnrichmentStream
 from packetloom.streaming.packets import PacketJsonStream, PacketTableStream
 from packetloom.streaming.traffic import BytesBySecondStream, ConversationStream, TopEndpointsStream
-from packetloom.streaming.windows import windowed_bytes_by_second
 
 log = logging.getLogger(__name__)
 
@@ -121,12 +120,36 @@ WHERE flags = 'S' AND NOT EXISTS (
 
 
 def settled_bytes_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An append-only log of the chart, to which a second is written once the watermark has passed it."""
-    chart = windowed_bytes_by_second(_feed(spark, data_dir))
-    return FileSinkJob(spark, scratch_folder(spark, "settled-chart"), chart.schema).drain(chart)
+    """The seconds of the live chart that are final, because a further packet for them would arrive too late."""
+    chart = BytesBySecondStream(spark, scratch_folder(spark, "settled-chart"))
+    chart.drain(_feed(spark, data_dir))
+    return chart.settled()
 
 
 SETTLED_BYTES_BY_SECOND_SQL = f"""
 WITH {FEED}
 SELECT date_trunc('second', ts) AS second, flag_group, count(*) AS packets, sum(length)::BIGINT AS bytes
-FROM packets WHERE date_trunc('second', ts) + INTERVAL 61 SECOND <= (SELECT max(ts) FROM packets) GROUP BY ALL"""
+FROM punctual WHERE second + INTERVAL 61 SECOND < (SELECT max(received_at) FROM packets) GROUP BY ALL"""
+
+
+def log_and_ticket_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each packet with the latest log entry of five minutes, and the latest ticket of an hour, about its sender."""
+    notes = (stream_table(spark, data_dir, name) for name in ("log_entries", "tickets"))
+    return EnrichmentStream(spark, scratch_folder(spark, "enrichment")).drain(_feed(spark, data_dir), *notes)
+
+
+LOG_AND_TICKET_ENRICHMENT_SQL = rf"""
+WITH {FEED},
+notes AS (
+    SELECT 'log' AS kind, entry_id AS id, host, ts, message AS text, INTERVAL 5 MINUTE AS age FROM log_entries
+    UNION ALL SELECT 'ticket', ticket_id, host, ts, subject, INTERVAL 1 HOUR FROM tickets),
+latest AS (
+    SELECT p.line_id, n.* FROM packets AS p JOIN notes AS n
+        ON regexp_replace(n.host, '^\s+|\s+$', '', 'g') = p.src_ip
+        AND n.ts < date_trunc('second', p.ts) AND n.ts + n.age >= p.ts
+    QUALIFY row_number() OVER (PARTITION BY p.line_id, n.kind ORDER BY n.ts DESC, n.id DESC) = 1)
+SELECT p.line_id, sensor, p.ts, source, destination, flags, length, l.id AS log_id, l.ts AS log_ts,
+       l.text AS log_text, t.id AS ticket_id, t.ts AS ticket_ts, t.text AS ticket_text
+FROM packets AS p
+LEFT JOIN latest AS l ON l.line_id = p.line_id AND l.kind = 'log'
+LEFT JOIN latest AS t ON t.line_id = p.line_id AND t.kind = 'ticket'"""

@@ -10,9 +10,7 @@ from packetloom.queries.common_sql import BEATS, CPU, FEED
 from packetloom.sources.broker import FolderBroker, message_lines
 from packetloom.sources.tables import read_table, stream_table
 from packetloom.storage.scratch import scratch_folder
-from packetloom.streaming.job import FileSinkJob
 from packetloom.streaming.telemetry import CpuReportStream, SensorStatusStream, UptimeStream
-from packetloom.streaming.windows import heartbeat_sessions
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +53,15 @@ SELECT sensor, min(ts) AS first_beat, max(ts) AS last_beat, count(*) AS beats FR
 
 
 def ended_uptime_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An append-only log of the uptime spans that have ended, for a pager to follow."""
-    spans = heartbeat_sessions(stream_table(spark, data_dir, "heartbeats"))
-    return FileSinkJob(spark, scratch_folder(spark, "ended-spans"), spans.schema).drain(spans)
+    """The uptime spans that have ended, for a pager: the next beat is overdue by a minute on the collector's clock."""
+    uptime = UptimeStream(spark, scratch_folder(spark, "ended-spans"))
+    uptime.drain(stream_table(spark, data_dir, "heartbeats"))
+    return uptime.settled()
 
 
 ENDED_UPTIME_SPANS_SQL = f"""
-SELECT * FROM ({HEARTBEAT_UPTIME_STREAM_SQL}) QUALIFY last_beat + INTERVAL 72 SECOND <= max(last_beat) OVER ()"""
+SELECT * FROM ({HEARTBEAT_UPTIME_STREAM_SQL})
+WHERE last_beat + INTERVAL 72 SECOND < (SELECT max(received_at) FROM heartbeats)"""
 
 
 def cpu_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:

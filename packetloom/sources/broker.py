@@ -1,12 +1,13 @@
 """Message topics on Kafka, or in a folder of the same shape where there is no broker.
 
-A message has ``topic``, ``offset``, ``timestamp``, and a binary ``key`` and ``value``. Each topic is one ordered log.
+A message has a ``timestamp`` and a binary ``key`` and ``value``, and is identified by ``topic``, ``partition`` and
+``offset``. Any number of partitions can be read. Publishing keeps each topic one ordered log, in partition 0.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,10 @@ from packetloom.functions.clock import from_zoned, to_zoned
 from packetloom.functions.columns import ColumnOrName, as_column
 from packetloom.plans.ordering import number_rows
 from packetloom.plans.skew import lookup_join
-from packetloom.storage.scratch import store
-from packetloom.storage.tables import AppendTable
+from packetloom.storage.scratch import Stored, scratch_scope, store
+from packetloom.storage.tables import AppendTable, SnapshotTable
 
-MESSAGE_SCHEMA = "topic STRING, offset BIGINT, timestamp TIMESTAMP_LTZ, key BINARY, value BINARY"
+MESSAGE_SCHEMA = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP_LTZ, key BINARY, value BINARY"
 PACKET_TOPIC = "%s-pcap"
 HEARTBEAT_TOPIC = "%s-heartbeat"
 
@@ -38,6 +39,7 @@ def as_messages(
     return rows.withColumns(
         {
             "topic": F.format_string(topic_format, "sensor"),
+            "partition": F.lit(0),
             "timestamp": to_zoned(sent_at),
             "key": as_column(key).cast("string").cast("binary"),
             "value": as_column(text).cast("binary"),
@@ -49,16 +51,21 @@ def message_lines(messages: DataFrame) -> DataFrame:
     """Decode messages into lines of text that remember where they came from."""
     return messages.select(
         "topic",
+        F.col("partition").alias("message_partition"),
         F.col("offset").alias("message_offset"),
         from_zoned("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("line"),
     )
 
 
-def as_packet_lines(messages: DataFrame) -> DataFrame:
-    """Messages of packet topics in the shape of ``packet_lines``. One without an id in its key gets one by hash."""
+def as_packet_lines(messages: DataFrame, key_is_id: bool = False) -> DataFrame:
+    """Messages of packet topics in the shape of ``packet_lines``, with a hash of their identity as ``line_id``.
+
+    Say ``key_is_id`` only of topics from ``publish_packet_lines``; a line that was published twice then counts once.
+    """
+    line_id = F.xxhash64("topic", "partition", "offset")
     return messages.select(
-        F.coalesce(F.col("key").cast("string").try_cast("long"), F.xxhash64("topic", "offset")).alias("line_id"),
+        (F.coalesce(F.col("key").cast("string").try_cast("long"), line_id) if key_is_id else line_id).alias("line_id"),
         F.regexp_replace("topic", PACKET_TOPIC % "" + r"\z", "").alias("sensor"),
         from_zoned("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("line"),
@@ -68,7 +75,7 @@ def as_packet_lines(messages: DataFrame) -> DataFrame:
 def as_heartbeats(messages: DataFrame) -> DataFrame:
     """Messages of heartbeat topics in the shape of ``heartbeats``."""
     return message_lines(messages).select(
-        F.xxhash64("topic", "message_offset").alias("message_id"),
+        F.xxhash64("topic", "message_partition", "message_offset").alias("message_id"),
         "topic",
         "received_at",
         F.col("line").alias("message"),
@@ -83,6 +90,7 @@ class KafkaBroker:
     servers: str
     messages_per_batch: int = 10_000_000
     messages_per_task: int = 100_000
+    messages_per_slice: int = 1_000_000
 
     def subscription(self, topics: Topics, start: str) -> dict[str, str]:
         """The options for Spark's Kafka source."""
@@ -91,30 +99,32 @@ class KafkaBroker:
             "kafka.bootstrap.servers": self.servers,
             "startingOffsets": start,
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
-            # A topic is one partition; this lets many tasks read a busy sensor's.
+            # Lets many tasks read one busy partition.
             "maxRecordsPerPartition": str(self.messages_per_task),
             **chosen,
         }
 
     def subscribe(self, topics: Topics, start: str = "earliest") -> DataFrame:
         messages = self.spark.readStream.load(format="kafka", **self.subscription(topics, start))
-        return messages.select("topic", "offset", "timestamp", "key", "value")
+        return messages.select("topic", "partition", "offset", "timestamp", "key", "value")
 
+    @scratch_scope()
     def publish(self, messages: DataFrame, order: Sequence[ColumnOrName]) -> None:
-        records = producer_records(messages, order)
-        records.write.save(format="kafka", mode="append", **{"kafka.bootstrap.servers": self.servers})
+        for records in producer_slices(messages, order, self.messages_per_slice):
+            records.write.save(format="kafka", mode="append", **{"kafka.bootstrap.servers": self.servers})
 
 
-def producer_records(messages: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def producer_slices(messages: DataFrame, order: Sequence[ColumnOrName], size: int) -> Iterator[DataFrame]:
     """Arrange messages for Kafka, which keeps order only from one producer to one partition.
 
-    A sensor that outgrows one producer must be split over several topics.
+    All tasks sort and number the messages together. Each slice then has the next ``size`` messages of every topic,
+    a topic to a task, and must be sent before the next one.
     """
-    return (
-        messages.repartition("topic")
-        .sortWithinPartitions("topic", *order)
-        .select("topic", F.lit(0).alias("partition"), "key", "value")
-    )
+    record, number = ("topic", "partition", "key", "value"), F.col("_number")
+    numbered = store(number_rows(messages, ["topic"], order, "_number").select(*record, number)).rows
+    for sent in range(0, numbered.agg(F.max(number)).first()[0] or 0, size):
+        part = numbered.where(number.between(sent + 1, sent + size))
+        yield part.repartition("topic").sortWithinPartitions("topic", number).select(*record)
 
 
 class FolderBroker:
@@ -122,6 +132,7 @@ class FolderBroker:
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 1000):
         self._log = AppendTable(spark, folder, MESSAGE_SCHEMA)
+        self._ends = SnapshotTable(spark, f"{folder}/_ends", "topic STRING, _last BIGINT")
         self._files_per_batch = files_per_batch
 
     def subscribe(self, topics: Topics, start: str = "earliest") -> DataFrame:
@@ -129,15 +140,15 @@ class FolderBroker:
             raise ValueError("a folder of messages can only be read from 'earliest'")
         topic = F.col("topic")
         wanted = topic.rlike(_pattern(topics)) if isinstance(topics, str) else topic.isin(list(topics))
-        return self._log.read_stream(maxFilesPerTrigger=self._files_per_batch).where(wanted)
+        return self._log.read_stream(self._files_per_batch).where(wanted)
 
+    @scratch_scope()
     def publish(self, messages: DataFrame, order: Sequence[ColumnOrName]) -> None:
         """Append to each topic in ``order``, continuing its offsets without a gap."""
         numbered = number_rows(messages, ["topic"], order, "_number")
         last_offset = F.lit(-1)
-        if self._log.next_batch_no():
-            ends = store(self.messages().groupBy("topic").agg(F.max("offset").alias("_last")))
-            numbered = lookup_join(numbered, ends, ["topic"], "left")
+        if batches := self._log.next_batch_no():
+            numbered = lookup_join(numbered, self._last_offsets(batches), ["topic"], "left")
             last_offset = F.coalesce("_last", last_offset)
         self.mirror(numbered.withColumn("offset", last_offset + F.col("_number")))
 
@@ -148,5 +159,15 @@ class FolderBroker:
     def messages(self) -> DataFrame:
         return self._log.read()
 
+    def _last_offsets(self, batches: int) -> Stored:
+        """Bring the stored end of each topic up to date from only the batches that were appended since."""
+        known, notes = self._ends.read_with_notes()
+        appended = self._log.read_batches(range(notes.get("batches", 0), batches)).where(F.col("partition") == 0)
+        ends = known.union(appended.select("topic", "offset")).groupBy("topic").agg(F.max("_last").alias("_last"))
+        measured = store(ends)
+        self._ends.replace(measured.rows, batches=batches)
+        self._ends.discard_own_superseded()
+        return measured
+
 
 Broker = KafkaBroker | FolderBroker

@@ -6,10 +6,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 _BATCH_BYTES_PER_CORE = 2 * 1024**3
+# By default Spark silently skips a new file that was last modified a week before the newest one, as archives were.
+_ANY_FILE_AGE = "1000000d"
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that works off a backlog in batches sized for the cluster, so that a restart repeats little."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

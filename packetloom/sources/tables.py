@@ -25,8 +25,8 @@ SCHEMAS = {
     "heartbeats": "message_id BIGINT, topic STRING, received_at TIMESTAMP_NTZ, message STRING",
     "extraction_rules": "rule_id BIGINT, rule_set STRING, rule_no INT, field_name STRING, regex STRING",
     "dashboard_selections": "selection_id BIGINT, side STRING, endpoint STRING",
-    "log_entries": "entry_id BIGINT, host STRING, ts TIMESTAMP_NTZ, message STRING",
-    "tickets": "ticket_id BIGINT, host STRING, ts TIMESTAMP_NTZ, subject STRING",
+    "log_entries": "entry_id BIGINT, host STRING, received_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, message STRING",
+    "tickets": "ticket_id BIGINT, host STRING, received_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, subject STRING",
 }
 
 

@@ -43,6 +43,9 @@ class SharedPath:
         """Bytes in all files below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly below this path."""
         if not self.exists():
@@ -84,5 +87,10 @@ class WorkFolder(SharedPath):
     def __init__(self, parent: SharedPath, prefix: str):
         super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
+    def move_to(self, target: SharedPath) -> None:
+        """Rename the folder, which stays this run's own."""
+        super().move_to(target)
+        self._path, self._location = target._path, target._location
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

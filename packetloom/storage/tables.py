@@ -1,13 +1,14 @@
 """Two ways to keep a folder of Parquet or JSON files consistent under retries, with one writer at a time.
 
 Spark writes each change into a hidden staging folder, and a rename makes it visible. Stored files are never
-changed or deleted. Renames must be atomic, as Structured Streaming's own checkpoints already require.
+changed, and those of earlier runs are never deleted. Renames must be atomic, as Structured Streaming's own
+checkpoints already require.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from packetloom.functions.columns import named
+from packetloom.sources.files import file_stream_reader
 from packetloom.storage.paths import SharedPath, WorkFolder
 
 _FEW_PARTITIONS = 4
@@ -92,11 +94,16 @@ class AppendTable(_FolderTable):
             rows = rows.where(F.col("batch_no") < before_batch)
         return self._own_columns(rows)
 
-    def read_stream(self, **options: Any) -> DataFrame:
+    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
+        """Some batches of an unpartitioned table, of which no others are even listed."""
+        folders = (self.root / f"batch_no={number}" for number in numbers)
+        return self._own_columns(self._scan([str(folder) for folder in folders if folder.exists()], "batch_no"))
+
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Follow an unpartitioned table as a stream, from its first batch."""
         self.root.make_folder()
-        reader = self.spark.readStream.format(self._format).schema(self.schema)
-        return reader.options(recursiveFileLookup=True, **self._options, **options).load(str(self.root))
+        reader = file_stream_reader(self.spark, files_per_batch).format(self._format).schema(self.schema)
+        return reader.options(recursiveFileLookup=True, **self._options).load(str(self.root))
 
     def _folders(self, parent: SharedPath) -> list[str]:
         if not self.partition_by:
@@ -105,46 +112,55 @@ class AppendTable(_FolderTable):
 
 
 class SnapshotTable(_FolderTable):
-    """A table whose partitions are replaced, several at once, by renaming one ``snapshot=<n>`` folder.
+    """A table whose partitions are replaced or added to, several at once, by renaming one ``snapshot=<n>`` folder.
 
-    That folder holds the rewritten partitions and a manifest. The manifest says in which snapshot every
-    partition lives, and keeps the writer's ``notes``, such as the loads applied so far. Data and notes therefore
-    change together or not at all.
+    That folder holds the new files and a manifest. The manifest says in which snapshots every partition lives, and
+    keeps the writer's ``notes``, such as the loads applied so far. Data and notes change together or not at all.
     """
 
     _MANIFEST = "_manifest.json"
     _WHOLE = ""
-    _newest_seen: int | None = None
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
+        super().__init__(spark, path, schema, partition_by)
+        self._newest_seen: int | None = None
+        self._written: dict[int, WorkFolder] = {}
 
     @property
     def notes(self) -> dict[str, Any]:
         return self._manifest()["notes"]
 
-    def locations(self) -> dict[str, str]:
-        """The folder that holds each partition now."""
-        return {
-            value: f"{self.root}/snapshot={number}" + (f"/{self.partition_by}={value}" if value else "")
-            for value, number in self._manifest()["partitions"].items()
-        }
+    def locations(self) -> dict[str, list[str]]:
+        """The folders that hold each partition now."""
+        return self._locations(self._manifest())
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        locations = self.locations()
+        return self.read_with_notes(partitions)[0]
+
+    def read_with_notes(self, partitions: Iterable[Any] | None = None) -> tuple[DataFrame, dict[str, Any]]:
+        """Rows and notes of one and the same version, even while the writer is at work."""
+        manifest = self._manifest()
+        locations = self._locations(manifest)
         wanted = locations.keys() if partitions is None else locations.keys() & map(str, partitions)
-        return self._own_columns(self._scan([locations[value] for value in sorted(wanted)], "snapshot"))
+        return self.read_folders([folder for value in sorted(wanted) for folder in locations[value]]), manifest["notes"]
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the ``locations``."""
+        return self._own_columns(self._scan(folders, "snapshot"))
 
     def replace(
         self, rows: DataFrame, emptied: Iterable[Any] = (), partition_count: int | None = None, **notes: Any
     ) -> None:
         """Replace the partitions that ``rows`` belong to. Those in ``emptied`` go even if they get no rows."""
-        manifest, number = self._manifest(), self._newest() + 1
-        staging = self._stage(rows, partition_count)
-        written = staging.partition_values(self.partition_by) if self.partition_by else [self._WHOLE]
-        for value in emptied:
-            manifest["partitions"].pop(str(value), None)
-        manifest["partitions"].update(dict.fromkeys(written, number))
-        manifest["notes"].update(notes)
-        (staging / self._MANIFEST).write_text(json.dumps(manifest))
-        staging.move_to(self.root / f"snapshot={number}")
+        staging, locations = self._stage(rows, partition_count), self.locations()
+        replaced = (*self._partitions_in(staging), *map(str, emptied))
+        self._commit(staging, {folder for value in replaced for folder in locations.get(value, ())}, notes)
+
+    def add(
+        self, rows: DataFrame, instead_of: Collection[str] = (), partition_count: int | None = None, **notes: Any
+    ) -> None:
+        """Add ``rows`` to their partitions, and in the same step take some of the ``locations`` out of the table."""
+        self._commit(self._stage(rows, partition_count), set(instead_of), notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``combine`` of their old and new rows.
@@ -157,10 +173,39 @@ class SnapshotTable(_FolderTable):
 
     def superseded(self) -> list[str]:
         """The snapshots that the table no longer needs. Removing them is left to the owner's retention policy."""
-        needed = {self._newest(), *self._manifest()["partitions"].values()}
-        numbers = sorted(set(map(int, self.root.partition_values("snapshot"))) - needed)
+        numbers = sorted(set(map(int, self.root.partition_values("snapshot"))) - self._needed())
         return [f"{self.root}/snapshot={number}" for number in numbers]
 
+    def discard_own_superseded(self, spared: int = 0) -> None:
+        """Remove the superseded snapshots that this very object wrote, but for the newest few, which may be in use."""
+        for number in self._written.keys() - self._needed():
+            if number < self._newest_seen - spared:
+                self._written.pop(number).remove()
+
+    def _needed(self) -> set[int]:
+        return {self._newest()}.union(*self._manifest()["partitions"].values())
+
+    def _folder(self, value: str, number: int) -> str:
+        return f"{self.root}/snapshot={number}" + (f"/{self.partition_by}={value}" if value else "")
+
+    def _locations(self, manifest: dict[str, Any]) -> dict[str, list[str]]:
+        return {value: [self._folder(value, n) for n in numbers] for value, numbers in manifest["partitions"].items()}
+
+    def _partitions_in(self, staging: WorkFolder) -> list[str]:
+        return staging.partition_values(self.partition_by) if self.partition_by else [self._WHOLE]
+
+    def _commit(self, staging: WorkFolder, dropped: set[str], notes: Mapping[str, Any]) -> None:
+        manifest, number, partitions = self._manifest(), self._newest() + 1, {}
+        for value, numbers in manifest["partitions"].items():
+            if kept := [n for n in numbers if self._folder(value, n) not in dropped]:
+                partitions[value] = kept
+        for value in self._partitions_in(staging):
+            partitions.setdefault(value, []).append(number)
+        changed = {"partitions": partitions, "notes": {**manifest["notes"], **notes}}
+        (staging / self._MANIFEST).write_text(json.dumps(changed))
+        staging.move_to(self.root / f"snapshot={number}")
+        self._written[number] = staging
+
     def _newest(self) -> int:
         """List the snapshots once; later calls only look for successors, however old the table is."""
         if self._newest_seen is None:

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packetloom.functions.clock import MICROS_PER_SECOND, MINUTE, epoch_micros, instant, period_index, seconds
+from packetloom.functions.clock import seconds
+from packetloom.functions.packet_fields import conversation_ends
 from packetloom.operators.exchanges import HANDSHAKE_TIMEOUT, SYN, answer_attempts, handshake_lines, is_handshake
 from packetloom.operators.packets import LATE_AFTER, delivered_packets, has_ports, on_time
-from packetloom.storage.tables import AppendTable, SnapshotTable
-from packetloom.streaming.deliveries import FirstDeliveryJob, add_batch
-from packetloom.streaming.job import BatchwiseJob, BatchWriter, fan_out
+from packetloom.streaming.settling import SettlingJob
 
-# State is divided into slots of capture time, and a batch rewrites only those that it touches.
-SLOT = 10 * MINUTE
 
-
-class FloodAlertStream(FirstDeliveryJob):
+class FloodAlertStream(SettlingJob):
     """Alert when an endpoint gets ``least_attempts`` SYNs in a window of seconds that moves on by ``slide``.
 
     An alert is one row per endpoint and window. It appears as soon as the threshold is reached, and its counts
-    grow if more attempts arrive.
+    grow if more attempts arrive. Beside the alerts, the job keeps each window's attempts per ``src_ip``.
     """
 
+    KEYS = ("destination", "window_start")
+    SCHEMA = "destination STRING, window_start TIMESTAMP_NTZ, src_ip STRING, attempts BIGINT, senders BIGINT"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -32,91 +31,63 @@ class FloodAlertStream(FirstDeliveryJob):
         slide: int = 5,
         late_after: int = LATE_AFTER,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, late_after)
         self._least_attempts = least_attempts
-        self._window = F.window("ts", f"{window} seconds", f"{slide} seconds")
-        self._late_after = late_after
-        keys = "slot BIGINT, destination STRING, window_start TIMESTAMP_NTZ"
-        self._senders = SnapshotTable(spark, f"{folder}/senders", f"{keys}, src_ip STRING, attempts BIGINT", "slot")
-        self._alerts = SnapshotTable(spark, f"{folder}/alerts", f"{keys}, attempts BIGINT, senders BIGINT", "slot")
+        self._window, self._slide = window, slide
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        is_attempt = (F.col("flags") == SYN) & has_ports() & on_time(self._late_after)
-        return delivered_packets(handshake_lines(lines), "destination", "src_ip", where=is_attempt)
+        is_attempt = (F.col("flags") == SYN) & has_ports() & on_time(self.late_after)
+        return delivered_packets(handshake_lines(lines), "received_at", "destination", "src_ip", where=is_attempt)
 
-    def outputs(self) -> list[BatchWriter]:
-        return [self._raise_alerts]
+    def rows_of(self, attempts: DataFrame) -> DataFrame:
+        start = F.window("ts", f"{self._window} seconds", f"{self._slide} seconds")["start"]
+        windowed = attempts.withColumn("window_start", start)
+        return windowed.selectExpr(*self.KEYS, "src_ip", "1L AS attempts", "CAST(NULL AS BIGINT) AS senders")
 
-    def result(self) -> DataFrame:
-        return self._alerts.read().drop("slot")
+    def combine(self, rows: DataFrame) -> DataFrame:
+        total = F.sum("attempts").alias("attempts")
+        senders = rows.where(F.isnull("senders")).groupBy(*self.KEYS, "src_ip").agg(total)
+        windows = senders.groupBy(*self.KEYS).agg(total, F.count("*").alias("senders"))
+        return senders.unionByName(windows.where(F.col("attempts") >= self._least_attempts), allowMissingColumns=True)
 
-    def _raise_alerts(self, attempts: DataFrame, batch_no: int) -> None:
-        keys, total = ["slot", "destination", "window_start"], F.sum("attempts").alias("attempts")
-        windowed = attempts.withColumn("window_start", self._window["start"]).withColumns(
-            {"slot": period_index("window_start", SLOT), "attempts": F.lit(1)}
-        )
-        add_batch(self._senders, windowed, lambda rows: rows.groupBy(*keys, "src_ip").agg(total), batch_no)
-        senders = self._senders.read(self._senders.partitions_of(windowed))
-        windows = senders.groupBy(*keys).agg(total, F.count("*").alias("senders"))
-        self._alerts.replace(windows.where(F.col("attempts") >= self._least_attempts))
+    def open_until(self) -> Column:
+        return F.col("window_start") + seconds(self._window)
 
+    def report(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("senders")).drop("src_ip")
 
-class UnansweredSynStream(BatchwiseJob):
+
+class UnansweredSynStream(SettlingJob):
     """Connection attempts that have no reply within ``timeout`` seconds of capture time.
 
-    A reply may arrive before or after its attempt, so both are kept: replies in a log, and attempts until one
-    answers them. Repeated deliveries and replayed batches change neither outcome.
+    A reply may arrive before or after its attempt, so the job keeps the replies beside the unanswered attempts.
     """
 
-    _PACKET = "line_id BIGINT, sensor STRING, ts TIMESTAMP_NTZ, source STRING, destination STRING, slot BIGINT"
+    KEYS = ("sensor", "endpoint_a", "endpoint_b")
+    SCHEMA = """
+        line_id BIGINT, sensor STRING, ts TIMESTAMP_NTZ, source STRING, destination STRING, flags STRING,
+        endpoint_a STRING, endpoint_b STRING"""
+    _ATTEMPT = ("line_id", "sensor", "ts", "source", "destination")
 
     def __init__(
         self, spark: SparkSession, folder: str, timeout: int = HANDSHAKE_TIMEOUT, late_after: int = LATE_AFTER
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, late_after)
         self._timeout = timeout
-        self._late_after = late_after
-        self._replies = AppendTable(spark, f"{folder}/replies", f"{self._PACKET}, flags STRING", "slot")
-        self._unanswered = SnapshotTable(spark, f"{folder}/unanswered", self._PACKET, "slot")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return delivered_packets(
-            handshake_lines(lines),
-            *("sensor", "source", "destination", "flags", "received_at"),
-            period_index("ts", SLOT).alias("slot"),
-            where=is_handshake() & on_time(self._late_after),
-        )
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        fan_out(self._log_replies, self._match)(batch, batch_no)
-
-    def result(self) -> DataFrame:
-        """All attempts that are unanswered so far."""
-        return self._unanswered.read().drop("slot")
-
-    def settled(self) -> DataFrame:
-        """Those attempts for which a reply would by now come too late to count."""
-        patience = (self._timeout + self._late_after) * MICROS_PER_SECOND
-        return self.result().where(epoch_micros("ts") + patience < self._unanswered.notes.get("last_arrival", 0))
-
-    def _log_replies(self, batch: DataFrame, batch_no: int) -> None:
-        self._replies.append(batch.where(F.col("flags") != SYN), batch_no)
-
-    def _match(self, batch: DataFrame, batch_no: int) -> None:
-        ts, timeout = F.col("ts"), seconds(self._timeout)
-        nearby = F.sequence(period_index(ts - timeout, SLOT), period_index(ts + timeout, SLOT))
-        slots, earliest, last_arrival = (
-            batch.withColumn("slot", F.explode(nearby))
-            .agg(F.collect_set("slot"), F.min(ts), F.max(epoch_micros("received_at")))
-            .first()
-        )
-        # Logged replies matter only to the new attempts; the waiting ones have been matched with them before.
-        packets = (
-            batch.drop("received_at")
-            .unionByName(self._unanswered.read(slots).withColumn("flags", F.lit(SYN)))
-            .unionByName(self._replies.read(slots, before_batch=batch_no).where(ts >= instant(earliest)))
-            .distinct()
-        )
-        waiting = answer_attempts(packets, self._timeout).where(F.isnull("reply"))
-        last_arrival = max(last_arrival, self._unanswered.notes.get("last_arrival", last_arrival))
-        self._unanswered.replace(waiting.withColumn("slot", period_index(ts, SLOT)), slots, last_arrival=last_arrival)
+        fields = ("sensor", "source", "destination", "flags", "received_at")
+        return delivered_packets(handshake_lines(lines), *fields, where=is_handshake() & on_time(self.late_after))
+
+    def rows_of(self, handshakes: DataFrame) -> DataFrame:
+        return handshakes.select(*self._ATTEMPT, "flags", *conversation_ends())
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        waiting = answer_attempts(rows, self._timeout).where(F.isnull("reply")).withColumn("flags", F.lit(SYN))
+        return self.rows_of(waiting).unionByName(rows.where(F.col("flags") != SYN))
+
+    def open_until(self) -> Column:
+        return F.col("ts") + seconds(self._timeout)
+
+    def report(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("flags") == SYN).select(*self._ATTEMPT)

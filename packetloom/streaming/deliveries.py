@@ -1,51 +1,94 @@
 """Count a message once, however often and however late it is delivered.
 
 Spark's own ``dropDuplicates`` either keeps every id in executor state forever or, with a watermark, silently
-discards rows that arrive behind it. Sensor clocks run ahead and collectors catch up on old files, so no watermark
-is safe here. The ids therefore go to a table that is divided by hour, of which a batch reads only its own hours.
+discards rows that arrive behind it. Collectors catch up on old files, so no watermark is safe here. The ids
+therefore go to a log that is filed by minute, of which a batch reads only its own minutes and range of ids.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Collection
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from packetloom.functions.clock import HOUR, period_index
-from packetloom.storage.tables import AppendTable, SnapshotTable
-from packetloom.streaming.job import BatchwiseJob, BatchWriter, cached, fan_out
+from packetloom.functions.clock import HOUR, MINUTE, epoch_micros, period_index
+from packetloom.functions.columns import floor_div
+from packetloom.storage.tables import AppendTable
+from packetloom.streaming.job import BatchwiseJob, BatchWriter, cached, together
+
+_MINUTES_PER_HOUR = HOUR // MINUTE
+# A batch counts as a backlog unless one minute has this share of its rows.
+_LIVE_SHARE = 0.25
+
+
+class MinuteLog:
+    """Rows with an epoch ``minute``, of which those of a few minutes can be read without listing any others.
+
+    Live batches are filed by minute. A backlog is filed by hour, or it would make a tiny file for each of its minutes.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._live = AppendTable(spark, f"{folder}/by_minute", f"{schema}, minute BIGINT", "minute")
+        self._backlog = AppendTable(spark, f"{folder}/by_hour", f"{schema}, minute BIGINT, hour BIGINT", "hour")
+
+    def append(self, rows: DataFrame, batch_no: int, is_backlog: bool) -> None:
+        table = self._backlog if is_backlog else self._live
+        table.append(rows.withColumn("hour", floor_div("minute", _MINUTES_PER_HOUR)), batch_no)
+
+    def read(self, minutes: Collection[int], before_batch: int) -> DataFrame:
+        """The rows of these minutes, and possibly some of the minutes between them."""
+        hours = self._backlog.read({minute // _MINUTES_PER_HOUR for minute in minutes}, before_batch).drop("hour")
+        within = F.col("minute").between(min(minutes, default=0), max(minutes, default=0))
+        return self._live.read(minutes, before_batch).union(hours.where(within))
 
 
 class FirstDeliveryJob(BatchwiseJob):
     """A job whose ``outputs`` see each message once.
 
-    Rows that agree in the ``identity`` columns must be copies, so that they also agree in ``identity_time``.
+    Prepared rows have ``received_at``. Those that agree in the ``identity`` columns must also agree in
+    ``identity_time``. The first of those columns should grow with time, as a message number does.
     """
 
     identity = "line_id BIGINT"
-    identity_time = "ts"
+    identity_time = "received_at"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._delivered = AppendTable(spark, f"{folder}/delivered", f"{self.identity}, id_hour BIGINT", "id_hour")
+        self._delivered = MinuteLog(spark, f"{folder}/delivered", self.identity)
+        self._key = [*StructType.fromDDL(self.identity).names, "minute"]
 
     @abstractmethod
-    def outputs(self) -> list[BatchWriter]:
-        """Writers for the new messages of a batch. They run at the same time."""
+    def outputs(self, last_arrival: int) -> list[BatchWriter]:
+        """Writers for a batch's new messages, run at the same time. Its latest ``received_at`` is in microseconds."""
+
+    def without_copies(self, batch: DataFrame) -> DataFrame:
+        return batch.distinct()
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        write = fan_out(self._delivered.append, *self.outputs())
-        arrived = batch.distinct().withColumn("id_hour", period_index(self.identity_time, HOUR))
-        if batch_no == 0:
-            write(arrived, batch_no)
-            return
-        with cached(arrived):
-            earlier = self._delivered.read(self._delivered.partitions_of(arrived), before_batch=batch_no)
-            # The hours hold far more ids than the batch. In this order, a small batch filters them in the scan.
-            repeated = earlier.join(arrived, earlier.columns, "left_semi")
-            write(arrived.join(repeated, earlier.columns, "left_anti"), batch_no)
+        arrived = self.without_copies(batch).withColumn("minute", period_index(self.identity_time, MINUTE))
+        with ExitStack() as caches:
+            minutes = self._summarize_minutes(caches.enter_context(cached(arrived)))
+            if not minutes:
+                return
+            new = caches.enter_context(cached(self._not_seen(arrived, minutes, batch_no))) if batch_no else arrived
+            sizes = [minute.size for minute in minutes]
+            remember = partial(self._delivered.append, is_backlog=max(sizes) < _LIVE_SHARE * sum(sizes))
+            writers = [remember, *self.outputs(max(minute.last_arrival for minute in minutes))]
+            together(batch.sparkSession, *(partial(write, new, batch_no) for write in writers))
+
+    def _summarize_minutes(self, arrived: DataFrame) -> list[Row]:
+        figures = F.count("*"), F.min(self._key[0]), F.max(self._key[0]), F.max(epoch_micros("received_at"))
+        return arrived.groupBy("minute").agg(*figures).toDF("minute", "size", "low", "high", "last_arrival").collect()
+
+    def _not_seen(self, arrived: DataFrame, minutes: list[Row], batch_no: int) -> DataFrame:
+        in_range = F.col(self._key[0]).between(min(row.low for row in minutes), max(row.high for row in minutes))
+        earlier = self._delivered.read([row.minute for row in minutes], before_batch=batch_no).where(in_range)
+        return arrived.join(earlier, self._key, "left_anti")
 
 
 def rows_where(condition: Column, table: AppendTable) -> BatchWriter:
@@ -56,24 +99,3 @@ def rows_where(condition: Column, table: AppendTable) -> BatchWriter:
             table.append(rows, batch_no)
 
     return write
-
-
-def has_batch(table: SnapshotTable, batch_no: int) -> bool:
-    return table.notes.get("batch_no", -1) >= batch_no
-
-
-def add_batch(
-    table: SnapshotTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_no: int
-) -> None:
-    """Merge a batch into running totals unless they already include it."""
-    if not has_batch(table, batch_no):
-        table.merge(changes, combine, batch_no=batch_no)
-
-
-def partitions_from(table: SnapshotTable, rows: DataFrame, partition: Column) -> list[str]:
-    """The stored time partitions from the least value of ``partition`` among ``rows`` onwards."""
-    stored = list(table.locations())
-    if not stored:
-        return []
-    first = rows.agg(F.min(partition)).first()[0]
-    return [value for value in stored if int(value) >= first]

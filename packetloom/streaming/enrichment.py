@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import HOUR, MINUTE, period_index, seconds
-from packetloom.functions.columns import all_known
+from packetloom.functions.columns import all_known, null_if_empty, trim_white_space
 from packetloom.operators.packets import delivered_packets
 from packetloom.plans.ordering import max_before, position_block, with_running
 from packetloom.storage.tables import AppendTable
-from packetloom.streaming.deliveries import FirstDeliveryJob, rows_where
+from packetloom.streaming.deliveries import FirstDeliveryJob, MinuteLog
 from packetloom.streaming.job import BatchWriter
 
 _NOTE_KINDS = ("log", "ticket")
+_NOTE = "kind STRING, id BIGINT, host STRING, ts TIMESTAMP_NTZ, text STRING"
+# Notes of more minutes than this in one batch are filed as a backlog.
+_LIVE_MINUTES = 40
 
 
 class EnrichmentStream(FirstDeliveryJob):
@@ -21,9 +26,10 @@ class EnrichmentStream(FirstDeliveryJob):
 
     Such a note applies from the second after it was made, for ``log_age`` or ``ticket_age`` seconds. Packets are
     never held back: each is written once, with the notes that have arrived up to and including its own batch.
+    A note without a host or a time applies to no packet.
     """
 
-    identity = "kind STRING, id BIGINT"
+    identity = "id BIGINT, kind STRING"
     SCHEMA = """
         line_id BIGINT, sensor STRING, ts TIMESTAMP_NTZ, source STRING, destination STRING, flags STRING,
         length BIGINT, log_id BIGINT, log_ts TIMESTAMP_NTZ, log_text STRING,
@@ -33,37 +39,45 @@ class EnrichmentStream(FirstDeliveryJob):
         super().__init__(spark, folder)
         self._ages = dict(zip(_NOTE_KINDS, (log_age, ticket_age)))
         self._enriched = AppendTable(spark, f"{folder}/enriched", self.SCHEMA)
-        self._notes = AppendTable(
-            spark,
-            f"{folder}/notes",
-            "kind STRING, id BIGINT, host STRING, ts TIMESTAMP_NTZ, text STRING, id_hour BIGINT",
-            "id_hour",
-        )
+        self._notes = {kind: MinuteLog(spark, f"{folder}/{kind}_notes", _NOTE) for kind in _NOTE_KINDS}
 
     def prepare(self, lines: DataFrame, log_entries: DataFrame, tickets: DataFrame) -> DataFrame:
         packet = F.struct("sensor", "source", "destination", "flags", "length").alias("packet")
-        packets = delivered_packets(lines, F.lit("packet").alias("kind"), F.col("src_ip").alias("host"), packet)
-        notes = log_entries.selectExpr("'log' AS kind", "entry_id AS id", "host", "ts", "message AS text").union(
-            tickets.selectExpr("'ticket'", "ticket_id", "host", "ts", "subject")
+        kind, host = F.lit("packet").alias("kind"), F.col("src_ip").alias("host")
+        packets, shared = delivered_packets(lines, kind, host, "received_at", packet), ("host", "received_at", "ts")
+        notes = log_entries.selectExpr("'log' AS kind", "entry_id AS id", *shared, "message AS text").union(
+            tickets.selectExpr("'ticket'", "ticket_id", *shared, "subject")
         )
-        notes = notes.where(all_known("id", "host", "ts"))
+        notes = notes.withColumn("host", null_if_empty(trim_white_space("host"))).where(all_known("id", *shared))
         return packets.withColumnRenamed("line_id", "id").unionByName(notes, allowMissingColumns=True)
 
-    def outputs(self) -> list[BatchWriter]:
-        return [self._enrich, rows_where(F.col("kind") != "packet", self._notes)]
+    def outputs(self, last_arrival: int) -> list[BatchWriter]:
+        return [self._enrich, *(partial(self._file_notes, kind) for kind in _NOTE_KINDS)]
 
     def result(self) -> DataFrame:
         return self._enriched.read()
 
+    def _file_notes(self, kind: str, batch: DataFrame, batch_no: int) -> None:
+        notes = batch.where(F.col("kind") == kind).withColumn("minute", period_index("ts", MINUTE))
+        if minutes := notes.select("minute").distinct().count():
+            self._notes[kind].append(notes, batch_no, is_backlog=minutes > _LIVE_MINUTES or not batch_no)
+
+    def _with_earlier_notes(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Add the stored notes of just those minutes in which one for this batch's packets could have been made."""
+        packets = batch.where(F.col("kind") == "packet")
+        minutes = [row[0] for row in packets.select(period_index("ts", MINUTE)).distinct().collect()]
+        for kind, age in self._ages.items():
+            wanted = {minute - back for minute in minutes for back in range(age // MINUTE + 2)}
+            batch = batch.unionByName(self._notes[kind].read(wanted, batch_no), allowMissingColumns=True)
+        return batch
+
     def _enrich(self, batch: DataFrame, batch_no: int) -> None:
         """Notes are looked up once per host and second, so a busy host's packets are never paired with its notes."""
         ts = F.col("ts")
-        hours = F.sequence(period_index(ts - seconds(max(self._ages.values())), HOUR), period_index(ts, HOUR))
-        recent = self._notes.partitions_of(batch.withColumn("id_hour", F.explode(hours)))
         note = F.struct("ts", "id", "text")
         made = (F.max(F.when(F.col("kind") == kind, note)).alias(f"new_{kind}") for kind in _NOTE_KINDS)
         timeline = (
-            batch.unionByName(self._notes.read(recent, before_batch=batch_no), allowMissingColumns=True)
+            (self._with_earlier_notes(batch, batch_no) if batch_no else batch)
             .where(F.isnotnull("host"))
             .groupBy("host", period_index(ts).alias("second"))
             .agg(*made)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from packetloom.session import default_settings, is_local
+from packetloom.storage.scratch import scratch_scope
 
 BatchWriter = Callable[[DataFrame, int], None]
 Display = Callable[[str], None]
@@ -43,6 +46,8 @@ class StreamJob(ABC):
 
     interval = "10 seconds"
     settings: Mapping[str, str] = {}
+    # A source that cannot replay, such as a socket, counts from zero in each run and must not meet an old checkpoint.
+    source_replays = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -77,7 +82,8 @@ class StreamJob(ABC):
         return False
 
     def _launch(self, streams: tuple[DataFrame, ...], **trigger: Any) -> StreamingQuery:
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        checkpoint = "checkpoint" if self.source_replays else f"runs/{uuid.uuid4().hex}"
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/{checkpoint}").trigger(**trigger)
         settings = {**_STREAM_SETTINGS, **self.settings}
         if is_local(self.spark):
             # State partitions are never merged, and one machine would commit all of Spark's 200 in every batch.
@@ -102,7 +108,8 @@ class BatchwiseJob(StreamJob):
         """Store one batch of the prepared stream; doing so twice must equal doing so once."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        process = scratch_scope()(self.process)
+        return self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(process)
 
 
 class FileSinkJob(StreamJob):
@@ -150,7 +157,7 @@ def together(spark: SparkSession, *actions: Callable[[], None]) -> None:
     """Run independent Spark actions at once, so that a batch takes as long as its slowest output."""
     in_this_query = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(in_this_query(action)) for action in actions]:
+        for outcome in [pool.submit(copy_context().run, in_this_query(action)) for action in actions]:
             outcome.result()
 
 

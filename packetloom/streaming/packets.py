@@ -12,6 +12,8 @@ from packetloom.functions.columns import named
 from packetloom.operators.extraction import error_messages, extract_fields
 from packetloom.operators.packets import parse_feed
 from packetloom.operators.rules import ERRORS, load_rules
+from packetloom.sources.broker import message_lines
+from packetloom.storage.paths import SharedPath
 from packetloom.storage.tables import AppendTable
 from packetloom.streaming.deliveries import FirstDeliveryJob, rows_where
 from packetloom.streaming.job import BatchwiseJob, BatchWriter, Display, fan_out, preview
@@ -22,6 +24,7 @@ class PacketJsonStream(BatchwiseJob):
 
     Every line gives one record, with null and an entry in ``errors`` for each rule that fails. ``carry`` is the
     schema of any further input columns to keep, such as an id. ``also`` names other writers for the same records.
+    Turn off ``source_replays`` for a socket: each run then starts afresh and appends to the earlier records.
     """
 
     interval = "1 second"
@@ -34,8 +37,11 @@ class PacketJsonStream(BatchwiseJob):
         carry: str | None = None,
         display: Display = print,
         also: Sequence[BatchWriter] = (),
+        source_replays: bool = True,
     ):
         super().__init__(spark, folder)
+        self.source_replays = source_replays
+        self._batches_before = 0
         self._rules = load_rules(spark, rule_file)
         self._display = display
         schema = StructType.fromDDL(carry) if carry else StructType()
@@ -48,12 +54,16 @@ class PacketJsonStream(BatchwiseJob):
         self._write = fan_out(self._records.append, *also) if also else self._records.append
 
     def prepare(self, lines: DataFrame) -> DataFrame:
+        if not self.source_replays:
+            self._batches_before = self._records.next_batch_no()
+        elif SharedPath(self.spark, f"{self.folder}/runs").exists():
+            raise ValueError(f"{self.folder} was filled from a source that cannot replay; use another folder")
         records = extract_fields(lines, self._rules).withColumn(ERRORS, error_messages(self._rules))
         return records.select(*map(named, self._records.schema.names))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         if preview(batch, batch_no, self._display):
-            self._write(batch, batch_no)
+            self._write(batch, self._batches_before + batch_no)
 
     def result(self) -> DataFrame:
         return self._records.read()
@@ -65,7 +75,7 @@ class PacketTableStream(FirstDeliveryJob):
     Lines without a valid time go to ``quarantine`` with their text.
     """
 
-    identity_time = "received_at"
+    QUARANTINE = "line_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, line STRING"
     SCHEMA = """
         line_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, packet_date DATE, ts TIMESTAMP_NTZ,
         source STRING, destination STRING, flags STRING, length BIGINT,
@@ -74,15 +84,13 @@ class PacketTableStream(FirstDeliveryJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.packets = AppendTable(spark, f"{folder}/packets", self.SCHEMA, "packet_date")
-        self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", "line_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, line STRING"
-        )
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", self.QUARANTINE)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         parsed = parse_feed(lines).withColumn("packet_date", F.col("ts").cast("date"))
         return parsed.select(*self.packets.schema.names, F.when(F.isnull("ts"), F.col("line")).alias("line"))
 
-    def outputs(self) -> list[BatchWriter]:
+    def outputs(self, last_arrival: int) -> list[BatchWriter]:
         return [self._store, rows_where(F.isnull("ts"), self.quarantine)]
 
     def result(self) -> DataFrame:
@@ -91,3 +99,17 @@ class PacketTableStream(FirstDeliveryJob):
     def _store(self, lines: DataFrame, batch_no: int) -> None:
         packets = lines.where(F.isnotnull("ts"))
         self.packets.append(packets, batch_no, partition_count=len(self.packets.partitions_of(packets)))
+
+
+class TopicPacketStream(PacketTableStream):
+    """The same for broker messages. Topic, partition and offset identify a message, whatever its key and body."""
+
+    identity = "message_offset BIGINT, message_partition INT, topic STRING"
+    _ORIGIN = "topic STRING, message_partition INT, message_offset BIGINT, received_at TIMESTAMP_NTZ"
+    QUARANTINE = f"{_ORIGIN}, line STRING"
+    SCHEMA = f"""
+        {_ORIGIN}, ts TIMESTAMP_NTZ, source STRING, destination STRING, flags STRING, length BIGINT,
+        packet_date DATE"""
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return super().prepare(message_lines(messages))

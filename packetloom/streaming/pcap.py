@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from packetloom.operators.frames import PACKET_COLUMNS, audit_files, decode_headers
 from packetloom.session import default_settings
-from packetloom.sources.pcap import RANGE_BYTES, capture_files, empty_files, split_frames, split_large_files
-from packetloom.storage.tables import AppendTable, SnapshotTable
+from packetloom.sources.pcap import RANGE_BYTES, capture_files, files_without_rows, split_frames, split_large_files
+from packetloom.storage.tables import AppendTable
 from packetloom.streaming.deliveries import rows_where
 from packetloom.streaming.job import BatchwiseJob, cached, fan_out
 
@@ -29,22 +29,21 @@ class PcapIngest(BatchwiseJob):
         super().__init__(spark, folder)
         self._range_bytes = range_bytes
         self.packets = AppendTable(spark, f"{folder}/packets", self.SCHEMA, "packet_date")
-        problem = "file STRING, status STRING, records BIGINT"
-        self._damaged = AppendTable(spark, f"{folder}/damaged_files", problem)
-        self._empty = SnapshotTable(spark, f"{folder}/empty_files", problem)
+        self.files = AppendTable(spark, f"{folder}/files", "file STRING, status STRING, records BIGINT")
 
     def load(self, capture_folder: str) -> DataFrame:
         """Load the files below ``capture_folder`` that are new, and return all stored packets."""
         # Left alone, Spark would start a task for every single file just to look up its size.
         listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            empty = empty_files(self.spark, capture_folder)
-            self._empty.replace(empty.selectExpr("file", "'empty' AS status", "0L AS records"))
             return self.drain(*capture_files(self.spark, capture_folder, True, self._range_bytes))
 
     def problem_files(self) -> DataFrame:
-        """The files that are not ``ok``, with their ``status`` and the number of ``records`` saved from them."""
-        return self._damaged.read().union(self._empty.read())
+        """The files that are not ``ok``, with their ``status`` and the ``records`` saved. Ask between runs."""
+        # Only the stream's own list of the files that it has taken names the empty ones.
+        taken = self.spark.read.schema("path STRING").json(f"{self.folder}/checkpoint/sources/0").dropna()
+        empty = files_without_rows(taken, self.files.read().select("file")).selectExpr("file", "'empty'", "0L")
+        return self.files.read().where(F.col("status") != "ok").union(empty)
 
     def prepare(self, small_files: DataFrame, large_files: DataFrame) -> DataFrame:
         """Small files are decoded in the stream. A large one stays a row without a ``file_status``."""
@@ -57,7 +56,7 @@ class PcapIngest(BatchwiseJob):
             if not large.isEmpty():
                 in_ranges = self._decode(split_large_files(large, range_bytes=self._range_bytes))
                 decoded = batch.where(F.isnotnull("file_status")).unionByName(in_ranges)
-            fan_out(rows_where(F.isnotnull("record_no"), self.packets), self._report_problems)(decoded, batch_no)
+            fan_out(rows_where(F.isnotnull("record_no"), self.packets), self._record_files)(decoded, batch_no)
 
     def result(self) -> DataFrame:
         return self.packets.read()
@@ -68,5 +67,5 @@ class PcapIngest(BatchwiseJob):
             *PACKET_COLUMNS, packet_date, "file", "file_status", "file_size", "captured_length"
         )
 
-    def _report_problems(self, decoded: DataFrame, batch_no: int) -> None:
-        self._damaged.append(audit_files(decoded, "file").where(F.col("status") != "ok"), batch_no)
+    def _record_files(self, decoded: DataFrame, batch_no: int) -> None:
+        self.files.append(audit_files(decoded, "file"), batch_no)

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packetloom.functions.clock import DAY, period_index, seconds
+from packetloom.functions.clock import seconds
 from packetloom.functions.columns import all_known
+from packetloom.operators.packets import LATE_AFTER
 from packetloom.operators.telemetry import (
     ALIVE_FOR,
+    beats_as_spans,
     cpu_reports_as_json,
     cpu_samples,
+    merge_uptime,
     parse_cpu_reports,
     parse_heartbeats,
     readable_beats,
-    uptime_spans,
 )
 from packetloom.storage.tables import AppendTable, SnapshotTable
-from packetloom.streaming.deliveries import FirstDeliveryJob, has_batch, partitions_from, rows_where
+from packetloom.streaming.deliveries import FirstDeliveryJob, rows_where
 from packetloom.streaming.job import BatchwiseJob, BatchWriter, fan_out
+from packetloom.streaming.settling import OPEN_VERSIONS, SettlingJob
 
 
 class CpuReportStream(FirstDeliveryJob):
@@ -28,7 +31,6 @@ class CpuReportStream(FirstDeliveryJob):
     """
 
     identity = "report_id BIGINT"
-    identity_time = "received_at"
     SCHEMA = """
         report_id BIGINT, sensor STRING, date STRING, time STRING, ampm STRING,
         metric_names ARRAY<STRING>, metric_values ARRAY<STRING>"""
@@ -41,7 +43,7 @@ class CpuReportStream(FirstDeliveryJob):
             spark, f"{folder}/quarantine", "report_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, report STRING"
         )
 
-    def outputs(self) -> list[BatchWriter]:
+    def outputs(self, last_arrival: int) -> list[BatchWriter]:
         return [self._parse]
 
     def result(self) -> DataFrame:
@@ -56,23 +58,21 @@ class CpuReportStream(FirstDeliveryJob):
         self.json.append(cpu_reports_as_json(reports.where("parsed")), batch_no)
 
 
-class UptimeStream(FirstDeliveryJob):
+class UptimeStream(SettlingJob):
     """The spans in which each sensor was alive. A beat counts however late it is, and may join two spans.
 
+    A span is appended to ``log`` once a beat that continues it would be over ``late_after`` seconds late.
     Unreadable messages go to ``quarantine``.
     """
 
     identity = "beat STRING"
+    identity_time = "ts"
+    KEYS = ("sensor",)
+    SCHEMA = "sensor STRING, first_beat TIMESTAMP_NTZ, last_beat TIMESTAMP_NTZ, beats BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str, gap: int = ALIVE_FOR):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, gap: int = ALIVE_FOR, late_after: int = LATE_AFTER):
+        super().__init__(spark, folder, late_after)
         self._gap = gap
-        self._spans = SnapshotTable(
-            spark,
-            f"{folder}/spans",
-            "sensor STRING, first_beat TIMESTAMP_NTZ, last_beat TIMESTAMP_NTZ, beats BIGINT, last_day BIGINT",
-            "last_day",
-        )
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", "message_id BIGINT, topic STRING, received_at TIMESTAMP_NTZ, message STRING"
         )
@@ -84,23 +84,25 @@ class UptimeStream(FirstDeliveryJob):
         return parse_heartbeats(messages).select(
             beat.alias("beat"),
             "sensor",
+            "received_at",
             F.coalesce("ts", "received_at").alias("ts"),
             F.when(~readable, F.struct(*self.quarantine.schema.names)).alias("unreadable"),
         )
 
-    def outputs(self) -> list[BatchWriter]:
-        return [self._extend, self._set_aside]
+    def without_copies(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("beat", "sensor", "ts", "unreadable").agg(F.max("received_at").alias("received_at"))
 
-    def result(self) -> DataFrame:
-        return self._spans.read().drop("last_day")
+    def outputs(self, last_arrival: int) -> list[BatchWriter]:
+        return [*super().outputs(last_arrival), self._set_aside]
+
+    def rows_of(self, messages: DataFrame) -> DataFrame:
+        return beats_as_spans(messages.where(F.isnull("unreadable")))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_uptime(rows, self._gap)
 
-    def _extend(self, messages: DataFrame, batch_no: int) -> None:
-        if has_batch(self._spans, batch_no):
-            return
-        within_reach = partitions_from(self._spans, messages, period_index(F.col("ts") - seconds(self._gap), DAY))
-        spans = uptime_spans(messages.where(F.isnull("unreadable")), self._spans.read(within_reach), self._gap)
-        spans = spans.withColumn("last_day", period_index("last_beat", DAY))
-        self._spans.replace(spans, within_reach, batch_no=batch_no)
+    def open_until(self) -> Column:
+        return F.col("last_beat") + seconds(self._gap)
 
     def _set_aside(self, messages: DataFrame, batch_no: int) -> None:
         self.quarantine.append(messages.where(F.isnotnull("unreadable")).select("unreadable.*"), batch_no)
@@ -127,6 +129,7 @@ class SensorStatusStream(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._board.merge(batch, _latest)
+        self._board.discard_own_superseded(OPEN_VERSIONS)
 
     def result(self) -> DataFrame:
         """A sensor is ``alive`` if it has kept up with the newest beat of any sensor."""

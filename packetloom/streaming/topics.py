@@ -15,13 +15,12 @@ class TopicDrain(BatchwiseJob):
     """Decode broker messages into ``<folder>/lines``, each exactly once."""
 
     interval = "1 second"
+    SCHEMA = "topic STRING, message_partition INT, message_offset BIGINT, received_at TIMESTAMP_NTZ, line STRING"
 
     def __init__(self, spark: SparkSession, folder: str, display: Display = print):
         super().__init__(spark, folder)
         self._display = display
-        self._lines = AppendTable(
-            spark, f"{folder}/lines", "topic STRING, message_offset BIGINT, received_at TIMESTAMP_NTZ, line STRING"
-        )
+        self.lines = AppendTable(spark, f"{folder}/lines", self.SCHEMA)
 
     def consume(
         self,
@@ -42,16 +41,17 @@ class TopicDrain(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         if preview(batch, batch_no, self._display):
-            self._lines.append(batch, batch_no)
+            self.lines.append(batch, batch_no)
 
     def result(self) -> DataFrame:
-        return self._lines.read()
+        """The lines by topic and offset. Where topics have several partitions, read ``lines``, which names them."""
+        return self.lines.read().drop("message_partition")
 
 
 class TopicRelay(BatchwiseJob):
     """Publish a stream with one of the functions in ``jobs.publish``.
 
-    A replayed batch is sent again. The streaming jobs that consume the topics count such repeats once.
+    A replayed batch is sent again. Consumers that take the key for the id count such repeats once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, publish: Callable[[DataFrame], None]):

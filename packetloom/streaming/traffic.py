@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from packetloom.functions.clock import HOUR, MINUTE, floor_time, period_index, seconds
+from packetloom.functions.clock import floor_time, seconds
 from packetloom.functions.columns import all_known, or_zero
 from packetloom.functions.packet_fields import conversation_ends
 from packetloom.operators.dashboard import SIDES
 from packetloom.operators.packets import LATE_AFTER, delivered_packets, on_time
 from packetloom.plans.sessions import merge_spans
 from packetloom.storage.tables import AppendTable, SnapshotTable
-from packetloom.streaming.deliveries import FirstDeliveryJob, add_batch, has_batch, partitions_from, rows_where
+from packetloom.streaming.deliveries import FirstDeliveryJob, rows_where
 from packetloom.streaming.job import LARGE_STATE, BatchwiseJob, BatchWriter
+from packetloom.streaming.settling import OPEN_VERSIONS, SettlingJob
 
 
-class BytesBySecondStream(FirstDeliveryJob):
+class BytesBySecondStream(SettlingJob):
     """Packets and bytes per second and flag group. Packets over ``late_after`` seconds late go to ``late``."""
 
+    KEYS = ("second", "flag_group")
+    SCHEMA = "second TIMESTAMP_NTZ, flag_group STRING, packets BIGINT, bytes BIGINT"
+
     def __init__(self, spark: SparkSession, folder: str, late_after: int = LATE_AFTER):
-        super().__init__(spark, folder)
-        self._on_time = on_time(late_after)
-        self._chart = SnapshotTable(
-            spark,
-            f"{folder}/chart",
-            "second TIMESTAMP_NTZ, flag_group STRING, packets BIGINT, bytes BIGINT, hour BIGINT",
-            "hour",
-        )
+        super().__init__(spark, folder, late_after)
         self.late = AppendTable(
             spark,
             f"{folder}/late",
@@ -39,26 +36,18 @@ class BytesBySecondStream(FirstDeliveryJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         return delivered_packets(lines, "sensor", "received_at", "flag_group", "length")
 
-    def outputs(self) -> list[BatchWriter]:
-        return [self._update_chart, rows_where(~self._on_time, self.late)]
+    def outputs(self, last_arrival: int) -> list[BatchWriter]:
+        return [*super().outputs(last_arrival), rows_where(~on_time(self.late_after), self.late)]
 
-    def result(self) -> DataFrame:
-        return self._chart.read().drop("hour")
-
-    def _update_chart(self, packets: DataFrame, batch_no: int) -> None:
-        def total(rows: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in ("packets", "bytes"))
-            return rows.groupBy("hour", "second", "flag_group").agg(*sums)
-
-        marks = packets.where(self._on_time).withColumns(
-            {
-                "hour": period_index("ts", HOUR),
-                "second": floor_time("ts"),
-                "packets": F.lit(1),
-                "bytes": F.col("length"),
-            }
-        )
-        add_batch(self._chart, marks, total, batch_no)
+    def rows_of(self, packets: DataFrame) -> DataFrame:
+        counted = packets.where(on_time(self.late_after)).withColumn("second", floor_time("ts"))
+        return counted.selectExpr(*self.KEYS, "1L AS packets", "length AS bytes")
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.KEYS).agg(*(F.sum(name).alias(name) for name in ("packets", "bytes")))
+
+    def open_until(self) -> Column:
+        return F.col("second") + seconds(1)
 
 
 class _EndpointIncrements(FirstDeliveryJob):
@@ -69,9 +58,9 @@ class _EndpointIncrements(FirstDeliveryJob):
         self.increments = AppendTable(spark, f"{folder}/increments", "side STRING, endpoint STRING, packets BIGINT")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return delivered_packets(lines, *SIDES)
+        return delivered_packets(lines, "received_at", *SIDES)
 
-    def outputs(self) -> list[BatchWriter]:
+    def outputs(self, last_arrival: int) -> list[BatchWriter]:
         return [self._count]
 
     def result(self) -> DataFrame:
@@ -105,6 +94,7 @@ class _EndpointRanking(BatchwiseJob):
         contenders = self._ranked(batch).unionByName(self._leaders.read())
         totals = contenders.groupBy("side", "endpoint").agg(F.max("packets").alias("packets"))
         self._leaders.replace(self._ranked(totals))
+        self._leaders.discard_own_superseded(OPEN_VERSIONS)
 
     def result(self) -> DataFrame:
         return self._leaders.read()
@@ -136,46 +126,34 @@ class TopEndpointsStream:
         return self._ranking.result()
 
 
-class ConversationStream(FirstDeliveryJob):
-    """Two-way conversations that end after ``silence`` seconds, those still open included.
-
-    They are stored by the ten minutes in which they end, so a batch rewrites only the few that it could extend.
-    """
+class ConversationStream(SettlingJob):
+    """Two-way conversations that end after ``silence`` seconds, those still open included."""
 
-    SLOT = 10 * MINUTE
     KEYS = ("sensor", "endpoint_a", "endpoint_b")
     SCHEMA = """
         sensor STRING, endpoint_a STRING, endpoint_b STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ,
-        packets BIGINT, bytes BIGINT, closed BOOLEAN, slot BIGINT"""
+        packets BIGINT, bytes BIGINT, closed BOOLEAN"""
 
     def __init__(self, spark: SparkSession, folder: str, silence: int = 30, late_after: int = LATE_AFTER):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, late_after)
         self._silence = silence
-        self._late_after = late_after
-        self._conversations = SnapshotTable(spark, f"{folder}/conversations", self.SCHEMA, "slot")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return delivered_packets(
             lines,
             "sensor",
+            "received_at",
             *conversation_ends(),
             or_zero("length").alias("bytes"),
             F.col("flags").rlike("[FR]").eqNullSafe(True).alias("closed"),
-            where=all_known("src_ip", "dst_ip") & on_time(self._late_after),
+            where=all_known("src_ip", "dst_ip") & on_time(self.late_after),
         )
 
-    def outputs(self) -> list[BatchWriter]:
-        return [self._extend]
+    def rows_of(self, packets: DataFrame) -> DataFrame:
+        return packets.selectExpr(*self.KEYS, "ts AS first_ts", "ts AS last_ts", "1L AS packets", "bytes", "closed")
 
-    def result(self) -> DataFrame:
-        return self._conversations.read().drop("slot")
-
-    def _extend(self, packets: DataFrame, batch_no: int) -> None:
-        table = self._conversations
-        if has_batch(table, batch_no):
-            return
-        within_reach = partitions_from(table, packets, period_index(F.col("ts") - seconds(self._silence), self.SLOT))
-        spans = packets.selectExpr(*self.KEYS, "ts AS first_ts", "ts AS last_ts", "1L AS packets", "bytes", "closed")
-        spans = spans.unionByName(table.read(within_reach).drop("slot"))
-        merged = merge_spans(spans, self.KEYS, self._silence, {"packets": F.sum, "bytes": F.sum, "closed": F.max})
-        table.replace(merged.withColumn("slot", period_index("last_ts", self.SLOT)), within_reach, batch_no=batch_no)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_spans(rows, self.KEYS, self._silence, {"packets": F.sum, "bytes": F.sum, "closed": F.max})
+
+    def open_until(self) -> Column:
+        return F.col("last_ts") + seconds(self._silence)

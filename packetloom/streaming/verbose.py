@@ -7,83 +7,76 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packetloom.functions.columns import floor_div
-from packetloom.operators.verbose import assemble_packets, assign_lines
+from packetloom.operators.verbose import assemble_packets, assign_lines, opens_packet
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import store
 from packetloom.storage.tables import AppendTable, SnapshotTable
-from packetloom.streaming.deliveries import has_batch
+from packetloom.streaming.deliveries import rows_where
 from packetloom.streaming.job import BatchwiseJob, cached, together
-
-_CAPTURES_PER_SHELF = 1 << 16
-_SHELVES = 256
+from packetloom.streaming.settling import OPEN_VERSIONS
 
 
 class VerboseAssemblyStream(BatchwiseJob):
-    """Packets are written as soon as they open, and written again if later lines complete them.
+    """A packet is appended to ``packets`` once, when the next one opens or its capture has gone quiet.
 
-    The lines of each capture's last packet are held back for the next batch. If lines arrive out of order, from
-    before that packet, their capture is folded anew from the job's log of all lines.
+    Until then its lines are held in a small table, so a batch works only on its own lines and on those of the
+    captures that were heard in the last ``quiet_batches``. A capture whose lines arrive out of order, or after it has
+    gone quiet, is noted as irregular. Readers fold those captures anew from the job's log of all lines.
     """
 
-    _LINE = "capture_id BIGINT, line_no BIGINT, line STRING, shelf BIGINT"
+    _LINE = "capture_id BIGINT, line_no BIGINT, line STRING"
     _PACKET = "capture_id BIGINT, first_line_no BIGINT, last_line_no BIGINT, header STRING, payload_lines BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, quiet_batches: int = 6):
         super().__init__(spark, folder)
-        self._log = AppendTable(spark, f"{folder}/lines", self._LINE, "shelf")
-        self._held = SnapshotTable(spark, f"{folder}/held_lines", self._LINE, "shelf")
-        self._packets = AppendTable(spark, f"{folder}/packets", f"{self._PACKET}, revision BIGINT")
+        self._quiet_batches = quiet_batches
+        self.packets = AppendTable(spark, f"{folder}/packets", self._PACKET)
+        self._log = AppendTable(spark, f"{folder}/lines", self._LINE)
+        self._held = SnapshotTable(spark, f"{folder}/held_lines", f"{self._LINE}, came_in BIGINT")
+        self._irregular = AppendTable(spark, f"{folder}/irregular_captures", "capture_id BIGINT")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return _shelved(lines)
+        return lines.select(self._log.schema.names)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if has_batch(self._held, batch_no):
+        held, notes = self._held.read_with_notes()
+        if notes.get("batch_no", -1) >= batch_no:
             return
         with cached(batch):
-            shelves = self._log.partitions_of(batch)
-            held = self._held.read(shelves)
-            captures = store(self._compare(batch, held))
-            held = lookup_join(held, captures, ["capture_id"], "left")
-            lines = batch.unionByName(held.where(~F.col("disordered")).drop("disordered"))
-            if not captures.rows.where("disordered").isEmpty():
-                history = lookup_join(self._log.read(shelves, before_batch=batch_no), captures, ["capture_id"])
-                lines = lines.unionByName(history.where("disordered").drop("disordered"))
-            idle = held.where(F.isnull("disordered")).drop("disordered")
-            self._fold(batch, batch_no, lines, idle, shelves)
-            captures.release()
+            lines = batch.withColumn("came_in", F.lit(batch_no).cast("long")).unionByName(held)
+            captures = store(self._summarize_captures(lines, batch_no))
+            marked = lookup_join(lines, captures, ["capture_id"])
+            is_quiet = F.col("last_heard") <= batch_no - self._quiet_batches
+            is_whole = is_quiet | (F.col("line_no") < F.col("last_opening")).eqNullSafe(True)
+            together(
+                batch.sparkSession,
+                partial(self.packets.append, self._fold(marked.where(is_whole)), batch_no),
+                partial(self._log.append, batch, batch_no),
+                partial(rows_where(F.col("is_irregular"), self._irregular), captures.rows, batch_no),
+            )
+            # This comes last, because it marks the batch as done.
+            self._held.replace(marked.where(~is_whole).hint("rebalance"), batch_no=batch_no)
+        self._held.discard_own_superseded(OPEN_VERSIONS)
 
     def result(self) -> DataFrame:
-        """The latest revision of every packet."""
-        latest = F.max_by(F.struct("last_line_no", "header", "payload_lines"), "revision")
-        revisions = self._packets.read().groupBy("capture_id", "first_line_no")
-        return revisions.agg(latest.alias("latest")).select("capture_id", "first_line_no", "latest.*")
-
-    def _compare(self, batch: DataFrame, held: DataFrame) -> DataFrame:
-        """The captures in the batch, and whether it has lines from before those that are held."""
-        arrived, waiting = (
-            lines.groupBy("capture_id").agg(F.min("line_no").alias(name))
-            for lines, name in ((batch, "first_new"), (held, "first_held"))
-        )
-        disordered = (F.col("first_new") < F.col("first_held")).eqNullSafe(True)
-        return arrived.join(waiting, "capture_id", "left").select("capture_id", disordered.alias("disordered"))
-
-    def _fold(self, batch: DataFrame, batch_no: int, lines: DataFrame, idle: DataFrame, shelves: list[str]) -> None:
-        assigned = store(assign_lines(lines))
-        packets = assemble_packets(assigned.rows).withColumn("revision", F.lit(batch_no).cast("long"))
-        together(
-            self.spark, partial(self._packets.append, packets, batch_no), partial(self._log.append, batch, batch_no)
+        """Every packet, each capture's last one as far as it has arrived."""
+        held, notes = self._held.read_with_notes()
+        done = notes.get("batch_no", -1) + 1
+        packets = self.packets.read(before_batch=done).unionByName(self._fold(held))
+        if not self._irregular.root.exists():
+            return packets
+        irregular = self._irregular.read(before_batch=done).distinct()
+        refolded = self._fold(self._log.read(before_batch=done).join(irregular, "capture_id", "left_semi"))
+        return packets.join(irregular, "capture_id", "left_anti").unionByName(refolded)
+
+    def _fold(self, lines: DataFrame) -> DataFrame:
+        return assemble_packets(assign_lines(lines)).select(self.packets.schema.names)
+
+    def _summarize_captures(self, lines: DataFrame, batch_no: int) -> DataFrame:
+        is_new, line_no = F.col("came_in") == batch_no, F.col("line_no")
+        first_new, first_held = F.min(F.when(is_new, line_no)), F.min(F.when(~is_new, line_no))
+        return lines.groupBy("capture_id").agg(
+            F.max("came_in").alias("last_heard"),
+            F.max(F.when(opens_packet("line"), line_no)).alias("last_opening"),
+            F.coalesce(first_new < first_held, first_new != 1).alias("is_irregular"),
         )
-        # Replacing the held lines comes last, because it marks the batch as done.
-        last_packets = store(assigned.rows.groupBy("capture_id").agg(F.max("packet_no").alias("packet_no")))
-        still_open = _shelved(lookup_join(assigned.rows, last_packets, ["capture_id", "packet_no"]))
-        self._held.replace(still_open.unionByName(idle), shelves, batch_no=batch_no)
-        assigned.release()
-        last_packets.release()
-
-
-def _shelved(lines: DataFrame) -> DataFrame:
-    """Captures with neighbouring ids, which run at about the same time, share a partition."""
-    shelf = F.pmod(floor_div("capture_id", _CAPTURES_PER_SHELF), F.lit(_SHELVES))
-    return lines.select("capture_id", "line_no", "line", shelf.alias("shelf"))

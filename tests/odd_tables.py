@@ -36,6 +36,8 @@ def odd_tables() -> dict[str, list]:
         "flow_csv_lines": _flow_csv_lines(rng),
         "cpu_reports": _cpu_reports(rng),
         "heartbeats": _heartbeats(rng),
+        "log_entries": _notes(rng, 60),
+        "tickets": _notes(rng, 12),
     }
 
 
@@ -265,3 +267,10 @@ def _heartbeats(rng: random.Random) -> list[tuple]:
     rows += [("old-heartbeat", MIDNIGHT, beat.replace(*change).replace("2017", "2016")) for change in changes]
     rows += [("core-heartbeat", MIDNIGHT, text) for text in (None, "", "beep")]
     return _delivered(rng, rows + [(topic, MIDNIGHT, beat) for topic in ("scratch", "-heartbeat", "")])
+
+
+def _notes(rng: random.Random, count: int) -> list[tuple]:
+    hosts = [endpoint.rpartition(".")[0] for endpoint in CLIENTS + SERVERS]
+    hosts += [f" {hosts[0]}\t", "", None, "printer"]
+    times = [*(_near(rng, MIDNIGHT, 400) for _ in range(count // 2)), None, datetime(1970, 1, 1)]
+    return _delivered(rng, [(rng.choice(hosts), MIDNIGHT, rng.choice(times), f"note {n}") for n in range(count)])

@@ -75,6 +75,24 @@ def test_scratch_space_is_in_the_sessions_shared_folder(spark):
     assert not stored.folder.exists() and scratch.shared_root(spark).exists()
 
 
+def test_a_scope_frees_its_scratch_but_for_what_it_hands_on(spark):
+    with scratch.scratch_scope():
+        with scratch.scratch_scope() as inner:
+            passing, kept = scratch.store(spark.range(1)), inner.keep(scratch.store(spark.range(2)))
+        assert not passing.folder.exists() and kept.rows.count() == 2
+    assert not kept.folder.exists()
+
+
+def test_only_a_runs_own_snapshots_are_discarded(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [(1, FIRST)])
+    SnapshotTable(spark, str(tmp_path), SCHEMA).replace(rows)
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    for _ in range(3):
+        table.replace(rows)
+    table.discard_own_superseded(spared=1)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["snapshot=1", "snapshot=3", "snapshot=4"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

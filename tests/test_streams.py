@@ -193,7 +193,8 @@ def test_packets_get_the_latest_notes_about_their_sender(spark, tmp_path):
     def packet(line_id: int, second: float, host: str = "10.0.0.1") -> tuple:
         return line_id, "core", at(second), f"{at(second):%H:%M:%S.%f} IP {host}.1 > 192.0.2.10.80: UDP, length 1"
 
-    entries = [(1, "10.0.0.1", at(-20), "old"), (2, "10.0.0.1", at(-10), "new"), (3, None, at(-5), "nobody's")]
+    entries = [(1, "10.0.0.1", -20, "old"), (2, " 10.0.0.1", -10, "new"), (3, None, -5, "nobody's")]
+    entries = [(number, host, at(0), at(second), text) for number, host, second, text in entries]
     arrivals = [
         {"packet_lines": [packet(1, -15), packet(2, -9.5)], "log_entries": entries, "tickets": []},
         {
@@ -201,7 +202,7 @@ def test_packets_get_the_latest_notes_about_their_sender(spark, tmp_path):
                 *(packet(2, -9.5), packet(3, 290), packet(4, 291)),
                 *(packet(5, 0, "10.0.0.2"), packet(6, 0, "unknown")),
             ],
-            "tickets": [(1, "10.0.0.1", at(-3000), "slow network")],
+            "tickets": [(1, "10.0.0.1", at(290), at(-3000), "slow network")],
         },
     ]
     for tables in arrivals:
