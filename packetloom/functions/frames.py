@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from packetloom.functions.columns import ColumnOrName
+from packetloom.functions.columns import ColumnOrName, joined, let
 
 # The letter of each TCP flag, lowest bit first; the dot is ACK.
 TCP_FLAG_LETTERS = "FSRP.UEW"
@@ -20,6 +22,11 @@ def frame_number(offset: Column | int, size: int) -> Column:
     return F.conv(F.hex(frame_bytes(offset, size)), 16, 10).cast("long")
 
 
+def hex_number(digits: Column, offset: Column | int, size: int) -> Column:
+    """The same from bytes that are given as hexadecimal text."""
+    return F.conv(F.substring(digits, 2 * offset + 1, 2 * size), 16, 10).cast("long")
+
+
 def bits(number: ColumnOrName, lowest: int, count: int) -> Column:
     return F.shiftright(number, lowest).bitwiseAND((1 << count) - 1).cast("int")
 
@@ -29,6 +36,18 @@ def dotted_address(number: ColumnOrName) -> Column:
     return F.when(F.isnotnull(number), F.concat_ws(".", *octets))
 
 
+def ipv6_address(digits: Column) -> Column:
+    """32 hexadecimal digits in the form of RFC 5952: the first of the longest runs of zero groups is left out."""
+
+    def shortened(groups: Column) -> Column:
+        zeros = joined(F.array_max(F.regexp_extract_all(groups, F.lit("(?::0){2,}(?=:)"), 0)), ":")
+        return F.coalesce(F.overlay(groups, F.lit("::"), F.position(zeros, groups), F.length(zeros)), groups)
+
+    groups = F.regexp_replace(F.translate(digits, "ABCDEF", "abcdef"), "(.{4})", ":$1")
+    between_colons = joined(F.regexp_replace(groups, ":0{1,3}", ":"), ":")
+    return F.regexp_replace(let(between_colons, shortened), r"^:(?!:)|(?<!:):\z", "")
+
+
 def tcp_flags(flag_byte: Column) -> Column:
     """The set flags as letters, or ``none``."""
     texts = (
@@ -36,3 +55,10 @@ def tcp_flags(flag_byte: Column) -> Column:
         for value in range(256)
     )
     return F.get(F.split(F.lit(",".join(texts)), ","), flag_byte)
+
+
+def end_to_end(values: pa.Array) -> pa.Buffer:
+    """For use inside tasks: the bytes of all values of a binary array, not copied."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return data[int(bounds[0]) : int(bounds[-1])]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,16 +14,18 @@ from pyspark.sql.types import StructType
 
 from packetloom.functions.clock import MICROS_PER_SECOND, micros_between
 from packetloom.functions.columns import floor_div, or_zero
+from packetloom.functions.frames import end_to_end
+from packetloom.operators.frames import SEQUENCE_SPACE
 from packetloom.operators.packets import select_where
 from packetloom.plans.sessions import merge_spans
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import store
+from packetloom.storage.shipping import ship_package
 
 DIRECTION = ("sensor", "src_ip", "src_port", "dst_ip", "dst_port")
 PAGE_BYTES = 16 * 1024
 
 _CAPTURE_ORDER = ("ts", "file_id", "record_no")
-_SEQUENCE_SPACE = 2**32
 
 
 def packets_to_flows(packets: DataFrame, timeout: int = 60) -> DataFrame:
@@ -75,8 +80,8 @@ def reassemble_pages(packets: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFr
     Packets must have been read with their payload. Where segments overlap, the one captured first wins. Pages are
     rebuilt independently of each other, so a long transfer is the work of many tasks.
 
-    Each row has ``page``, its ``data``, the ``sha256`` of the stream up to there, and ``beyond_gap``, which says
-    whether the page had bytes that a gap cuts off from the stream.
+    Each row has ``page``, its ``data``, and ``beyond_gap``, which says whether the page had bytes that a gap cuts
+    off from the stream. Where a stream ends is found from the sizes of its pages alone.
     """
     pieces = _page_pieces(packets, page_bytes)
     latest_first = F.sort_array("pieces", asc=False)
@@ -87,9 +92,7 @@ def reassemble_pages(packets: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFr
         F.lit(0),
         lambda reach, piece: F.when(piece["start"] <= reach, F.greatest(reach, piece["end"])).otherwise(reach),
     )
-    earlier = Window.partitionBy(*DIRECTION).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    connected = or_zero(F.sum("unbroken").over(earlier)) == F.col("page") * page_bytes
-    pages = (
+    pages = store(
         # Resent copies collapse before the shuffle, so a page gathers each stretch of its bytes only once.
         pieces.groupBy(*DIRECTION, "page", "start", "end")
         .agg(F.min(F.struct(*_CAPTURE_ORDER, "start", "data")).alias("piece"))
@@ -100,15 +103,15 @@ def reassemble_pages(packets: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFr
             F.max("end").alias("extent"),
         )
         .select(*DIRECTION, "page", "extent", painted.alias("data"), unbroken.alias("unbroken"))
-        .withColumn("kept", F.when(connected, F.col("unbroken")).otherwise(0))
-        .select(
-            *DIRECTION,
-            "page",
-            F.substring("data", 1, F.col("kept")).alias("data"),
-            (F.col("extent") > F.col("kept")).alias("beyond_gap"),
-        )
+    ).rows
+    earlier = Window.partitionBy(*DIRECTION).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    connected = or_zero(F.sum("unbroken").over(earlier)) == F.col("page") * page_bytes
+    cut_off = pages.select(*DIRECTION, "page", connected.alias("connected")).where("NOT connected")
+    gaps = store(cut_off.groupBy(*DIRECTION).agg(F.min("page").alias("first_cut_off")))
+    kept = F.when(F.col("page") >= F.col("first_cut_off"), 0).otherwise(F.col("unbroken"))
+    return lookup_join(pages, gaps, DIRECTION, "left").select(
+        *DIRECTION, "page", F.substring("data", 1, kept).alias("data"), (F.col("extent") > kept).alias("beyond_gap")
     )
-    return _with_running_digest(pages.sortWithinPartitions(*DIRECTION, "page"))
 
 
 def _page_pieces(packets: DataFrame, page_bytes: int) -> DataFrame:
@@ -125,7 +128,7 @@ def _page_pieces(packets: DataFrame, page_bytes: int) -> DataFrame:
     pages = F.sequence(floor_div(position, page_bytes), floor_div(position + size - 1, page_bytes))
     pieces = (
         lookup_join(tcp.where(~is_syn), origins, DIRECTION)
-        .withColumn("position", F.pmod(F.col("seq") - F.col("origin") - 1, F.lit(_SEQUENCE_SPACE)))
+        .withColumn("position", F.pmod(F.col("seq") - F.col("origin") - 1, F.lit(SEQUENCE_SPACE)))
         .withColumn("page", F.explode(pages))
         .select(
             *DIRECTION,
@@ -140,30 +143,38 @@ def _page_pieces(packets: DataFrame, page_bytes: int) -> DataFrame:
     return pieces.unionByName(openings, allowMissingColumns=True)
 
 
-def _with_running_digest(ordered_pages: DataFrame) -> DataFrame:
-    """SHA-256 cannot be split, so a stream's pages flow through one task, which holds only a batch at a time.
+def summarize_streams(pages: DataFrame) -> DataFrame:
+    """Size and SHA-256 of each reassembled stream, and whether bytes were seen beyond a gap in it.
 
+    SHA-256 cannot be split, so a stream's pages flow through one task, which holds only a batch at a time.
     Sequence numbers limit a stream to 4 GiB.
     """
-
-    def digest(batches):
-        running = None
-        for batch in batches:
-            digests = []
-            for page, data in zip(batch["page"].to_pylist(), batch["data"]):
-                if page == 0:
-                    running = hashlib.sha256()
-                running.update(data.as_buffer())
-                digests.append(running.hexdigest())
-            yield batch.append_column("sha256", pa.array(digests, pa.string()))
-
-    return ordered_pages.mapInArrow(digest, StructType([*ordered_pages.schema]).add("sha256", "string"))
-
-
-def summarize_streams(pages: DataFrame) -> DataFrame:
-    """Size and SHA-256 of each reassembled stream, and whether bytes were seen beyond a gap in it."""
-    return pages.groupBy(*DIRECTION).agg(
-        F.sum(F.length("data")).alias("stream_bytes"),
-        F.max_by("sha256", "page").alias("stream_sha256"),
-        F.max("beyond_gap").alias("has_gap"),
-    )
+    ship_package(pages.sparkSession)
+    figures = StructType.fromDDL("stream_bytes BIGINT, stream_sha256 STRING, has_gap BOOLEAN")
+    ordered = pages.repartition(*DIRECTION).sortWithinPartitions(*DIRECTION, "page")
+    return ordered.mapInArrow(_summarize, StructType([*pages.select(*DIRECTION).schema, *figures]))
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch's last stream may go on in the next, so it is held back until that has been seen."""
+    streams, digests, sizes, gaps = None, [], [], []
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            opens, data = batch["page"].to_numpy() == 0, batch["data"]
+            starts = np.union1d([0], np.flatnonzero(opens))
+            has_gap = np.logical_or.reduceat(batch["beyond_gap"].to_numpy(zero_copy_only=False), starts)
+            for start, end, gap in zip(starts, [*starts[1:], len(batch)], has_gap.tolist()):
+                if opens[start]:
+                    digests.append(hashlib.sha256())
+                    sizes.append(0)
+                    gaps.append(False)
+                digests[-1].update(content := end_to_end(data[start:end]))
+                sizes[-1] += len(content)
+                gaps[-1] |= gap
+            opened = batch.select(DIRECTION).filter(opens)
+            streams = opened if streams is None else pa.concat_batches([streams, opened])
+        if done := len(digests) - (batch is not None):
+            figures = [sizes[:done], [digest.hexdigest() for digest in digests[:done]], gaps[:done]]
+            names = [*DIRECTION, "stream_bytes", "stream_sha256", "has_gap"]
+            yield pa.record_batch([*streams[:done].columns, *figures], names)
+            streams, digests, sizes, gaps = streams[done:], digests[done:], sizes[done:], gaps[done:]

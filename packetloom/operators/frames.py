@@ -13,6 +13,8 @@ from packetloom.storage.scratch import store
 # Ethernet types and IP protocol numbers.
 IPV4, ARP, VLAN_TAG, IPV6 = 0x0800, 0x0806, 0x8100, 0x86DD
 ICMP, TCP, UDP = 1, 6, 17
+IPV6_HEADER = 40
+SEQUENCE_SPACE = 2**32
 
 PACKET_COLUMNS = (
     *("file_id", "record_no", "sensor", "ts", "wire_length", "ether_type", "protocol"),

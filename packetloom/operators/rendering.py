@@ -1,7 +1,8 @@
 """Write decoded frames as capture text, so that text rules run on binary captures without a replay.
 
-The text follows ``tcpdump -nn -S``: numeric addresses and absolute sequence numbers. TCP options and
-application protocols are not spelled out, and IPv6 is shown only as far as its own header.
+The text follows ``tcpdump -nn -S``: numeric addresses and absolute sequence numbers. It shows TCP options and,
+if the frames were read with their payload, DNS messages and the first line of HTTP ones. Of what IPv6 carries,
+only TCP is spelled out.
 """
 
 from __future__ import annotations
@@ -12,20 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import MICROS_PER_SECOND, epoch_micros
-from packetloom.functions.frames import bits, dotted_address, frame_bytes, frame_number
-from packetloom.operators.frames import ARP, ICMP, IPV6, TCP, UDP
+from packetloom.functions.columns import captured, joined
+from packetloom.functions.frames import bits, dotted_address, frame_bytes, frame_number, ipv6_address
+from packetloom.operators.dns import dns_message
+from packetloom.operators.frames import ARP, ICMP, IPV4, IPV6, IPV6_HEADER, SEQUENCE_SPACE, TCP, UDP
+from packetloom.operators.segments import tcp_options, with_ipv6_tcp
+from packetloom.plans.projection import select_once
 
 # Names that captures print for protocol numbers, for the two IP fragment flags and for ICMP types.
 _PROTOCOL_NAMES = {ICMP: "ICMP", TCP: "TCP", UDP: "UDP"}
 _FRAGMENT_FLAGS = {0: "none", 1: "+", 2: "DF", 3: "+, DF"}
 _ICMP_TYPES = {0: "echo reply", 3: "unreachable", 8: "echo request", 11: "time exceeded"}
 
-_ARP_BYTES, _IPV6_HEADER = 28, 40
-
-
-def _text(*parts: Column | str) -> Column:
-    """Literal text and values joined; null if any value is."""
-    return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
+_ARP_BYTES = 28
+_HTTP_START_LINE = r"^([A-Z]+ [!-~]+ HTTP/1\.[01]|HTTP/1\.[01] \d{3}[ -~]*)"
 
 
 def _name(number: Column, names: Mapping[int, str]) -> Column:
@@ -35,17 +36,20 @@ def _name(number: Column, names: Mapping[int, str]) -> Column:
 
 def _clock() -> Column:
     fraction = F.pmod(epoch_micros("ts"), F.lit(MICROS_PER_SECOND)).cast("string")
-    return _text(F.col("ts").cast("string").substr(12, 8), ".", F.lpad(fraction, 6, "0"))
+    return joined(F.col("ts").cast("string").substr(12, 8), ".", F.lpad(fraction, 6, "0"))
 
 
 def _tcp() -> Column:
     flags, seq, length, transport = (F.col(name) for name in ("flags", "seq", "length", "transport_at"))
+    covered = joined("seq ", seq, ":", (seq + length) % SEQUENCE_SPACE)
+    http = joined("HTTP: ", captured(F.decode("payload", "ISO-8859-1"), _HTTP_START_LINE))
     parts = [
-        _text("Flags [", flags, "]"),
-        F.when(length > 0, _text("seq ", seq, ":", seq + length)).when(flags.rlike("[SFR]"), _text("seq ", seq)),
-        F.when(flags.contains("."), _text("ack ", frame_number(transport + 8, 4))),
-        _text("win ", frame_number(transport + 14, 2)),
-        _text("length ", length),
+        joined("Flags [", flags, "]"),
+        F.when(length > 0, covered).when(flags.rlike("[SFR]"), joined("seq ", seq)),
+        F.when(flags.contains("."), joined("ack ", frame_number(transport + 8, 4))),
+        joined("win ", frame_number(transport + 14, 2)),
+        joined("options [", tcp_options(transport), "]"),
+        F.concat_ws(": ", joined("length ", length), http),
     ]
     return F.when(flags.isNotNull(), F.concat_ws(", ", *parts))
 
@@ -55,18 +59,23 @@ def _ipv4_summary() -> Column:
     carried = F.col("ip_length") - (transport - F.col("network_at"))
     icmp_type = F.when((protocol == ICMP) & (bits("fragment", 0, 13) == 0), frame_number(transport, 1))
     content = F.coalesce(
-        _tcp(),
-        _text("UDP, length ", F.col("length")),
-        _text("ICMP ", F.coalesce(_name(icmp_type, _ICMP_TYPES), _text("type-#", icmp_type)), ", length ", carried),
-        _text("ip-proto-", protocol),
+        F.col("_tcp"),
+        dns_message()["summary"],
+        joined("UDP, length ", F.col("length")),
+        joined("ICMP ", F.coalesce(_name(icmp_type, _ICMP_TYPES), joined("type-#", icmp_type)), ", length ", carried),
+        joined("ip-proto-", protocol),
     )
+    return _between_endpoints(content)
+
+
+def _between_endpoints(content: Column) -> Column:
     source, destination = (F.concat_ws(".", f"{side}_ip", f"{side}_port") for side in ("src", "dst"))
-    return _text(source, " > ", destination, ": ", content)
+    return joined(source, " > ", destination, ": ", content)
 
 
 def _ipv4_header() -> Column:
     network, protocol = F.col("network_at"), F.col("protocol")
-    return _text(
+    return joined(
         *("(tos 0x", F.format_string("%x", frame_number(network + 1, 1))),
         *(", ttl ", frame_number(network + 8, 1)),
         *(", id ", frame_number(network + 4, 2)),
@@ -77,50 +86,44 @@ def _ipv4_header() -> Column:
     )
 
 
-def _ipv6_address(offset: Column) -> Column:
-    digits = F.translate(F.hex(frame_bytes(offset, 16)), "ABCDEF", "abcdef")
-    groups = F.regexp_replace(F.regexp_replace(digits, r"(.{4})(?!\z)", "$1:"), r"\b0{1,3}", "")
-    return F.regexp_replace(groups, r"(?:^|:)0(?::0)+(?::|\z)(.*)", "::$1")
-
-
 def _other_summary() -> Column:
     ether_type, network = F.col("ether_type"), F.col("network_at")
     held = F.col("captured_length") - network
     sender, target = (dotted_address(frame_number(network + offset, 4)) for offset in (14, 24))
     hardware = F.translate(F.hex(frame_bytes(network + 8, 6)), "ABCDEF", "abcdef")
-    arp = F.when(frame_number(network + 6, 2) == 1, _text("Request who-has ", target, " tell ", sender)).otherwise(
-        _text("Reply ", sender, " is-at ", F.regexp_replace(hardware, r"(..)(?!\z)", "$1:"))
-    )
-    ipv6 = _text(
-        *("IP6 ", _ipv6_address(network + 8), " > ", _ipv6_address(network + 24)),
-        *(": ip-proto-", frame_number(network + 6, 1), " ", frame_number(network + 4, 2)),
+    arp = F.when(frame_number(network + 6, 2) == 1, joined("Request who-has ", target, " tell ", sender)).otherwise(
+        joined("Reply ", sender, " is-at ", F.regexp_replace(hardware, r"(..)(?!\z)", "$1:"))
     )
+    source, destination = (ipv6_address(F.hex(frame_bytes(network + offset, 16))) for offset in (8, 24))
+    carried = joined("ip-proto-", frame_number(network + 6, 1), " ", frame_number(network + 4, 2))
+    ipv6 = F.coalesce(_between_endpoints(F.col("_tcp")), joined(source, " > ", destination, ": ", carried))
     return (
-        F.when((ether_type == ARP) & (held >= _ARP_BYTES), _text("ARP, ", arp, f", length {_ARP_BYTES}"))
-        .when((ether_type == IPV6) & (held >= _IPV6_HEADER), ipv6)
+        F.when((ether_type == ARP) & (held >= _ARP_BYTES), joined("ARP, ", arp, f", length {_ARP_BYTES}"))
+        .when((ether_type == IPV6) & (held >= IPV6_HEADER), joined("IP6 ", ipv6))
         .when(ether_type.isNotNull(), F.format_string("ethertype 0x%04x, %d bytes", ether_type, "wire_length"))
         .otherwise("[|ether]")
     )
 
 
 def _payload_lines() -> Column:
-    """A payload of printable text, each line on a line of its own behind a tab."""
-    text = F.decode("payload", "ISO-8859-1")
-    lines = F.regexp_replace(F.regexp_replace(text, r"\r?\n\z", ""), r"\r\n|\r|\n", "\n\t")
-    return F.when(text.rlike(r"^[\x20-\x7e\t\r\n]++\z"), _text("\n\t", lines)).otherwise("")
+    """A payload whose first line is text, each line behind a tab. Whatever is not printable shows as a dot."""
+    as_ascii = F.regexp_replace(F.decode("payload", "ISO-8859-1"), r"[^\x00-\x7f]", "\x7f")
+    text = F.coalesce(F.try_validate_utf8(F.col("payload").cast("string")), as_ascii)
+    printable = F.regexp_replace(text, r"[\p{Cc}&&[^\t\r\n]]", ".")
+    lines = F.regexp_replace(F.regexp_replace(printable, r"\r?\n\z", ""), r"\r\n|\r|\n", "\n\t")
+    return F.when(text.rlike(r"^[\P{Cc}\t]*+[\r\n]|^[\P{Cc}\t]++\z"), joined("\n\t", lines)).otherwise("")
 
 
 def render_packets(packets: DataFrame) -> DataFrame:
-    """Add ``line``, the one-line form of each packet, and ``verbose_text``, its form of several lines.
-
-    The second shows payload only if the frames were read with theirs.
-    """
+    """Add ``line``, the one-line form of each packet, and ``verbose_text``, its form of several lines."""
     clock, ipv4, other = F.col("_clock"), F.col("_ipv4"), F.col("_other")
-    one_line = _text(clock, " IP ", ipv4)
-    verbose = _text(clock, " IP ", _ipv4_header(), "\n    ", ipv4, _payload_lines())
-    return (
-        packets.withColumns({"_clock": _clock(), "_ipv4": _ipv4_summary()})
-        .withColumn("_other", F.when(ipv4.isNull(), _text(clock, " ", _other_summary())))
-        .withColumns({"line": F.coalesce(other, one_line), "verbose_text": F.coalesce(other, verbose)})
-        .drop("_clock", "_ipv4", "_other")
+    one_line = joined(clock, " IP ", ipv4)
+    verbose = joined(clock, " IP ", _ipv4_header(), "\n    ", ipv4, _payload_lines())
+    summarized = (
+        with_ipv6_tcp(packets)
+        .withColumns({"_clock": _clock(), "_tcp": _tcp()})
+        .withColumn("_ipv4", F.when(F.col("ether_type") == IPV4, _ipv4_summary()))
+        .withColumn("_other", F.when(ipv4.isNull(), joined(clock, " ", _other_summary())))
     )
+    texts = F.coalesce(other, one_line).alias("line"), F.coalesce(other, verbose).alias("verbose_text")
+    return select_once(summarized, *packets.columns, *texts)

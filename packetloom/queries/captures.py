@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packetloom.functions.packet_fields import flag_group
 from packetloom.jobs.captures import export_flow_report, export_tcp_streams, ingest_verbose_captures
+from packetloom.jobs.extracts import extract_host
 from packetloom.operators import dashboard, exchanges, frames
+from packetloom.operators.dns import dns_messages
 from packetloom.operators.rendering import render_packets
+from packetloom.operators.segments import tcp_segments
 from packetloom.operators.verbose import assemble_packets, assign_lines, parse_headers
 from packetloom.queries.common_sql import VERBOSE
 from packetloom.sources.pcap import split_frames
@@ -15,6 +18,8 @@ from packetloom.sources.tables import read_table, stream_table
 from packetloom.storage.scratch import scratch_folder
 from packetloom.streaming.verbose import VerboseAssemblyStream
 
+EXTRACTED_HOST = "192.0.2.10"
+
 
 def _assembled(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_packets(assign_lines(read_table(spark, data_dir, "verbose_lines")))
@@ -90,6 +95,22 @@ def pcap_to_capture_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered.select("file_id", "record_no", "sensor", "ts", "line", "verbose_text")
 
 
+def pcap_tcp_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The TCP headers of the binary captures, IPv6 included, with relative sequence numbers and options."""
+    return tcp_segments(frames.decode_packets(_frames(spark, data_dir, payload=True)))
+
+
+def pcap_dns_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DNS questions and replies in the binary captures, with their answers and a one-line summary."""
+    return dns_messages(frames.decode_packets(_frames(spark, data_dir, payload=True)))
+
+
+def pcap_host_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the web server's packets to one capture file per sensor and hour, and describe those files."""
+    folder = scratch_folder(spark, "host-extract")
+    return extract_host(_frames(spark, data_dir, payload=True), EXTRACTED_HOST, folder).drop("name")
+
+
 def pcap_bytes_by_second_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's main chart straight from the binary captures, with no text in between."""
     packets = frames.decode_packets(_frames(spark, data_dir))

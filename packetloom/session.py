@@ -48,3 +48,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def with_fixed_splits(spark: SparkSession, split_bytes: int | None = None) -> SparkSession:
+    """A copy of the session whose file scans are cut into the same splits and tasks each time that they run.
+
+    Spark otherwise sizes splits by the cores that are alive at that moment, which a lost executor changes.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for setting in ("maxPartitionBytes", "openCostInBytes") if split_bytes else ():
+        copy.conf.set(f"spark.sql.files.{setting}", split_bytes)
+    return copy

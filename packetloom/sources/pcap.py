@@ -8,30 +8,35 @@ are null, so that a single pass serves both the packets and the audit of the fil
 from __future__ import annotations
 
 from functools import partial
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from packetloom.functions.clock import MICROS_PER_SECOND, from_epoch_micros
 from packetloom.functions.columns import captured, floor_div, or_zero
+from packetloom.plans.skew import lookup_join
+from packetloom.session import with_fixed_splits
 from packetloom.sources import pcap_records
 from packetloom.sources.files import file_stream_reader
-from packetloom.sources.pcap_records import FILE_HEADER, read_content, split_records, trace_ranges
+from packetloom.sources.pcap_records import FILE_HEADER, chain_splits, join_pieces, split_records, trace_splits
 from packetloom.sources.text import folder_name
-from packetloom.storage.scratch import store
+from packetloom.storage.scratch import Stored, store
 
 cloudpickle.register_pickle_by_value(pcap_records)
 
-# Files up to this size are read whole by one task; larger ones in ranges of this size.
+# Files up to this size are read whole by one task; larger ones in splits of this size.
 RANGE_BYTES = 64 * 1024 * 1024
 # Ethernet with a VLAN tag, the longest IPv4 header and the fixed TCP header.
 HEADER_BYTES = 18 + 60 + 20
 
 # The first four bytes of a file, by byte order and time resolution.
 _BIG_MICRO, _BIG_NANO, _LITTLE_MICRO, _LITTLE_NANO = "A1B2C3D4", "A1B23C4D", "D4C3B2A1", "4D3CB2A1"
+# Spark would unpack files with these endings. As they stand, they are no captures.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 _RECORD = "seconds BIGINT, fraction BIGINT, captured_length BIGINT, wire_length BIGINT, frame BINARY, record_no BIGINT"
 
@@ -81,59 +86,59 @@ def split_frames(files: DataFrame, payload: bool = False) -> DataFrame:
 def split_large_files(files: DataFrame, payload: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The frames of files given by URI as ``file`` and ``file_size``, read by many tasks at once.
 
-    pcap has no markers to split at. Each task guesses where the first record of its byte range begins, and
-    :func:`_verify` proves or corrects the guesses before any frame is returned.
+    They are read by Spark's text source, the one that can split any bytes, and so with the session's file systems
+    and credentials. pcap has no markers to split at. Each task guesses where the first record of its split begins,
+    and the guesses are proved or corrected before any frame is returned.
     """
-    own = [name for name in files.columns if name != "file_size"]
-    heads = files.withColumns({"entry": F.lit(0), "exit": F.least("file_size", F.lit(FILE_HEADER))})
-    heads = heads.mapInArrow(read_content, StructType([*heads.schema]).add("content", "binary"))
-
-    start, unknown = F.col("start"), F.lit(None).cast("long")
-    end = F.when(F.col("file_status") == "ok", F.col("file_size")).otherwise(FILE_HEADER)
-    starts = F.sequence(F.lit(FILE_HEADER), F.greatest(end - 1, F.lit(FILE_HEADER)), F.lit(range_bytes))
-    ranges = (
-        heads.withColumns(_file_header())
-        .withColumn("start", F.explode(starts))
-        .withColumn("stop", F.least(start + range_bytes, end))
-        .withColumns({"entry": F.when(start == FILE_HEADER, start), "exit": unknown, "records": unknown})
-        .drop("content")
+    own, files = [name for name in files.columns if name != "file_size"], store(files)
+    splits = _read_splits(files.rows.where(~F.col("file").rlike(_COMPRESSED)), range_bytes)
+    traces = store(_trace(splits.withColumns({"entry": F.lit(None).cast("long"), "big_endian": F.lit(False)}))).rows
+
+    found = traces.groupBy("file").agg(F.min_by("opening", "start").alias("content"), F.sum("size").alias("size"))
+    # Bytes are missing if the text source has taken the first ones for a byte order mark.
+    content = F.when(F.col("size") >= F.col("file_size"), F.col("content")).otherwise(F.lit(b"?"))
+    heads = files.rows.join(found, "file", "left").withColumn("content", content).withColumns(_file_header())
+    heads = store(heads.select("file", "file_size", _origin(own)))
+    chain = _prove(splits, traces, heads).where(F.isnotnull("exit"))
+
+    changed = F.raise_error(F.format_string("%s changed while it was read", "file"))
+    body = F.when(F.length("content") == F.col("size"), F.substring("content", 1, F.col("exit").cast("int")))
+    plan = store(chain.select("file", "start", "size", "entry", "exit", "big_endian", "records_before"))
+    pieces = (
+        lookup_join(splits, plan, ["file", "start"])
+        .select("file", "big_endian", "records_before", F.col("entry").alias("skip"), body.otherwise(changed))
+        .union(chain.where("length(seam) > 0").selectExpr("file", "big_endian", "records_before - 1", "0", "seam"))
+        .union(heads.rows.selectExpr("file", "false", "0", "0", "X''"))
+        .toDF("file", "big_endian", "records_before", "skip", "content")
     )
-    ranges = _verify(store(_trace(store(ranges).rows)).rows)
+    split = partial(split_records, frame_bytes=None if payload else HEADER_BYTES)
+    return _frames(lookup_join(pieces, heads, ["file"]), split)
 
-    earlier = Window.partitionBy("file").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
-    pieces = ranges.select(
-        _origin(own),
-        *("file", "entry", "exit", "big_endian"),
-        F.lit(0).alias("skip"),
-        or_zero(F.sum("records").over(earlier)).alias("records_before"),
-    ).repartition(max(ranges.count(), 1), "file", "entry")
-    frame_bytes = None if payload else HEADER_BYTES
-    return _frames(pieces, lambda batches: split_records(read_content(batches), frame_bytes))
 
+def _read_splits(files: DataFrame, range_bytes: int) -> DataFrame:
+    """``file``, ``start`` and ``content``. The list of files has at most one entry per ``range_bytes`` of input."""
+    paths = [unquote(row.file) for row in files.select("file").collect()]
+    reader = with_fixed_splits(files.sparkSession, range_bytes).read.option("__globPaths__", False)
+    pieces = reader.text(paths, lineSep=pcap_records.SEPARATOR.decode(), recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS start", "CAST(value AS BINARY) AS piece"
+    )
+    return pieces.mapInArrow(join_pieces, "file STRING, start BIGINT, content BINARY")
 
-def _trace(ranges: DataFrame) -> DataFrame:
-    spread = ranges.repartition(max(ranges.count(), 1), "file", "start")
-    return spread.mapInArrow(trace_ranges, spread.schema)
 
+def _trace(splits: DataFrame) -> DataFrame:
+    return splits.mapInArrow(trace_splits, from_arrow_schema(pcap_records.TRACE))
 
-def _verify(ranges: DataFrame) -> DataFrame:
-    """Trace ranges again until each enters exactly where the one before it leaves.
 
-    A file's first range is known to be right, so an unbroken chain proves all of them.
-    """
-    in_order = Window.partitionBy("file").orderBy("start")
-    # Leaving before the end of the range means that a record is cut, and the file has no further ones.
-    resumes = F.when(F.col("exit") < F.col("stop"), F.col("file_size")).otherwise(F.col("exit"))
-    joins = (F.col("entry") == F.lag(resumes, 1, FILE_HEADER).over(in_order)).eqNullSafe(True)
+def _prove(splits: DataFrame, traces: DataFrame, heads: Stored) -> DataFrame:
+    """Chain the splits of each readable file, and trace all the wrong ones again until there is none."""
     while True:
-        checked = ranges.withColumn("proven", F.every(joins).over(in_order)).withColumn(
-            "reached", F.max(F.when(F.col("proven"), resumes)).over(in_order)
-        )
-        is_next = ~F.col("proven") & (F.col("start") <= F.col("reached"))
-        wrong = store(checked.where(is_next).withColumn("entry", F.col("reached")).select(ranges.columns)).rows
-        if wrong.isEmpty():
-            return ranges
-        ranges = store(checked.where(~is_next).select(ranges.columns).union(_trace(wrong))).rows
+        readable = lookup_join(traces, heads, ["file"]).where(F.col("origin.file_status") == "ok").drop("origin")
+        chain = store(readable.groupBy("file").applyInArrow(chain_splits, from_arrow_schema(pcap_records.CHAIN))).rows
+        if chain.where("is_wrong").isEmpty():
+            return chain
+        wrong = store(chain.where("is_wrong").select("file", "start", "entry", "big_endian"))
+        retraced = _trace(lookup_join(splits, wrong, ["file", "start"]))
+        traces = chain.where("is_wrong IS NOT TRUE").select(traces.columns).union(retraced)
 
 
 def _file_columns(uri: Column, size: Column) -> list[Column]:
@@ -156,17 +161,23 @@ def capture_files(
     return files.where(size <= range_bytes).select(*columns, "content"), files.where(size > range_bytes).select(columns)
 
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of no bytes below ``path``, which Spark lists but gives no row for."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    listed = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("uri"))
-    skipped = listed.subtract(files.select("_metadata.file_path"))
+def files_without_rows(listed: DataFrame, read: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes but gives no row for it. These are the ``listed`` URIs that were not ``read``."""
+    skipped = listed.toDF("uri").select(F.regexp_replace("uri", r"^(\w+):///", "$1:/")).subtract(read).toDF("uri")
     return skipped.select(*_file_columns(F.col("uri"), F.lit(0)), F.lit(b"").alias("content"))
 
 
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The URIs that Spark holds for a scan anyway, as a table. They never leave the JVM."""
+    spark = scan.sparkSession
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
 def read_pcap(spark: SparkSession, path: str, payload: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The frames of all capture files below ``path``, whatever their size."""
     small, large = capture_files(spark, path, range_bytes=range_bytes)
-    frames = split_frames(small.union(empty_files(spark, path)), payload)
+    empty = files_without_rows(_listed_files(small), small.select("file").union(large.select("file")))
+    frames = split_frames(small.union(empty), payload)
     return frames if large.isEmpty() else frames.unionByName(split_large_files(large, payload, range_bytes))

@@ -8,17 +8,29 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby, product
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 
 FILE_HEADER = 24
 RECORD_HEADER = 16
+# Large files are read as if they were text, in pieces between bytes of this value.
+SEPARATOR = b"\n"
 
 _LARGEST_USUAL_FRAME = 262_144
 _HEADERS_TO_AGREE = 8
+_BIG_ENDIAN_MARK = 0xA1
+
+TRACE = pa.schema(
+    {"file": pa.string(), "big_endian": pa.bool_()}
+    | dict.fromkeys(("start", "size", "entry", "records"), pa.int64())
+    | dict.fromkeys(("opening", "head", "tail"), pa.binary())
+)
+CHAIN = pa.schema(
+    [*TRACE, ("is_wrong", pa.bool_()), ("seam", pa.binary()), ("records_before", pa.int64()), ("exit", pa.int64())]
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,11 +39,11 @@ def _byte_order(big_endian: bool) -> str:
     return ">" if big_endian else "<"
 
 
-def _hop(data: pa.Buffer, big_endian: bool, position: int, stop: int, end: int) -> list[int]:
-    """Starts of the records that begin before ``stop`` and are complete by ``end``, then where the last ends."""
+def _hop(data: pa.Buffer, big_endian: bool, position: int, end: int) -> list[int]:
+    """Starts of the records that are complete by ``end``, then where the last ends."""
     captured_length = struct.Struct(_byte_order(big_endian) + "8xI").unpack_from
     boundaries = [position]
-    stop = min(stop, end - RECORD_HEADER + 1)
+    stop = end - RECORD_HEADER + 1
     while position < stop:
         position += RECORD_HEADER + captured_length(data, position)[0]
         if position > end:
@@ -50,7 +62,7 @@ def split_records(pieces: Batches, frame_bytes: int | None) -> Batches:
         _, offsets, data = content.buffers()
         edges = np.frombuffer(offsets, np.int32, len(content) + 1, 4 * content.offset).tolist()
         starts = [
-            _hop(data, order, start + skip, end, end)[:-1]
+            _hop(data, order, start + skip, end)[:-1]
             for order, skip, start, end in zip(big_endian, batch["skip"].to_pylist(), edges, edges[1:])
         ]
         counts = np.fromiter(map(len, starts), np.int64)
@@ -81,49 +93,88 @@ def _record_columns(
     return {**{name: pa.array(values) for name, values in fields.items()}, "frame": frames}
 
 
-def _read(uri: str, start: int, stop: int) -> pa.Buffer:
-    files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    with files.open_input_file(path) as stream:
-        return pa.py_buffer(stream.read_at(stop - start, start) if stop > start else b"")
+def _runs_of_one_split(pieces: Batches) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
+    for batch in pieces:
+        ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("file", "start")))
+        bounds = np.append(0, ends).astype(np.int32)
+        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["piece"]), SEPARATOR)
+        for first, content in zip(bounds, contents):
+            yield (batch["file"][first].as_py(), batch["start"][first].as_py()), content.as_buffer()
 
 
-def read_content(ranges: Batches) -> Batches:
-    """Add ``content``, the bytes from ``entry`` to ``exit`` of each row's ``file``, one row at a time."""
-    for batch in ranges:
-        for index, row in enumerate(batch.select(["file", "entry", "exit"]).to_pylist()):
-            content = _read(row["file"], row["entry"], row["exit"]).to_pybytes()
-            yield batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
+def join_pieces(pieces: Batches) -> Batches:
+    """The ``content`` of each split. A file's last gets a surplus separator unless the file ends with one."""
+    for (file, start), runs in groupby(_runs_of_one_split(pieces), lambda run: run[0]):
+        content = SEPARATOR.join([*(content for _, content in runs), b""])
+        yield pa.record_batch({"file": [file], "start": [start], "content": [content]})
 
 
-def _guess_boundary(data: pa.Buffer, big_endian: bool) -> int | None:
-    """The first position from which several likely record headers follow one another."""
-    header = struct.Struct(_byte_order(big_endian) + "4xIII").unpack_from
+def _guess_boundary(data: pa.Buffer) -> tuple[int | None, bool | None]:
+    """The first position, and the byte order, from which several likely record headers follow one another."""
 
-    def is_likely(position: int) -> bool:
+    def is_likely(position: int, big_endian: bool) -> bool:
         for _ in range(_HEADERS_TO_AGREE):
             if position + RECORD_HEADER > data.size:
                 break
-            fraction, captured, wire = header(data, position)
+            fraction, captured, wire = struct.unpack_from(_byte_order(big_endian) + "4xIII", data, position)
             if fraction >= 10**9 or not 0 < captured <= wire <= _LARGEST_USUAL_FRAME:
                 return False
             position += RECORD_HEADER + captured
         return True
 
-    return next(filter(is_likely, range(min(data.size, _LARGEST_USUAL_FRAME + RECORD_HEADER))), None)
+    guesses = product(range(min(data.size, _LARGEST_USUAL_FRAME + RECORD_HEADER)), (False, True))
+    return next((guess for guess in guesses if is_likely(*guess)), (None, None))
 
 
-def trace_ranges(ranges: Batches) -> Batches:
-    """Count the ``records`` that begin in each byte range, and find the ``exit`` at which the next begins.
+def trace_splits(splits: Batches) -> Batches:
+    """Count the whole ``records`` of each split, and return the ``head`` before them and the ``tail`` after them.
 
-    Tracing starts at the row's ``entry``. A null one is guessed, and stays null if there is no likely place.
+    Tracing starts at the row's ``entry``, in its byte order. If these are null they are guessed, and they stay null
+    where there is no likely place.
     """
-    for batch in ranges:
-        rows = batch.to_pylist()
-        for row in rows:
-            base = row["start"] if row["entry"] is None else row["entry"]
-            data = _read(row["file"], base, min(row["stop"] + RECORD_HEADER, row["file_size"]))
-            first = _guess_boundary(data, row["big_endian"]) if row["entry"] is None else 0
-            if first is not None:
-                boundaries = _hop(data, row["big_endian"], first, row["stop"] - base, row["file_size"] - base)
-                row.update(entry=base + first, exit=base + boundaries[-1], records=len(boundaries) - 1)
-        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+    for batch in splits:
+        for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+            data = content.as_buffer()
+            if row["start"] == 0:
+                row.update(entry=min(FILE_HEADER, data.size), big_endian=data[0] == _BIG_ENDIAN_MARK)
+            elif row["entry"] is None:
+                row["entry"], row["big_endian"] = _guess_boundary(data)
+            if row["entry"] is not None:
+                *starts, end = _hop(data, row["big_endian"], row["entry"], data.size)
+                row.update(records=len(starts), head=data[: row["entry"]].to_pybytes(), tail=data[end:].to_pybytes())
+            row.update(size=data.size, opening=data[:FILE_HEADER].to_pybytes())
+            yield pa.RecordBatch.from_pylist([row], TRACE)
+
+
+def chain_splits(traces: pa.Table) -> pa.Table:
+    """Check that each split of a file enters where the record that the one before it leaves unfinished ends.
+
+    The first split is known to be right, so an unbroken chain proves all of them. Where it breaks, the split
+    ``is_wrong`` and gets the entry to try next. The others get the ``seam``, which is the record that straddles their
+    start, their ``records_before`` and their ``exit``. Splits after a cut record are left as they are.
+    """
+    splits, file_size = traces.sort_by("start").to_pylist(), traces["file_size"][0].as_py()
+    big_endian = splits[0]["big_endian"]
+    unfinished, missing, position, records = b"", FILE_HEADER, 0, 0
+    for index, split in enumerate(splits):
+        missing = split["entry"] if missing is None else missing
+        entry, position = None if missing is None else min(missing, split["size"]), position + split["size"]
+        if entry is None or (entry, big_endian) != (split["entry"], split["big_endian"]):
+            split.update(is_wrong=entry is not None, entry=entry, big_endian=big_endian)
+            # Trust the next split's guess for now, so that one pass finds all the breaks.
+            missing = None
+            continue
+        if missing > split["size"]:
+            unfinished, missing = unfinished + split["head"], missing - split["size"]
+            continue
+        records += bool(unfinished)
+        split.update(seam=unfinished and unfinished + split["head"], records_before=records)
+        split["exit"] = split["size"] - max(len(split["tail"]), position - file_size)
+        unfinished, missing, records = split["tail"], 0, records + split["records"]
+        if unfinished:
+            header = unfinished + b"".join(later["opening"] for later in splits[index + 1 : index + RECORD_HEADER])
+            captured = int.from_bytes(header[8:12], "big" if big_endian else "little")
+            missing = RECORD_HEADER + captured - len(unfinished)
+            if position + missing > file_size:
+                break
+    return pa.Table.from_pylist(splits, CHAIN)

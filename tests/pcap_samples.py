@@ -18,8 +18,8 @@ START = 1_488_844_700
 SYN, PSH, ACK = 2, 8, 16
 
 
-def tcp(src_port, dst_port, seq=0, flags=ACK, payload=b"", options=b""):
-    header = struct.pack(">HHIIBBHHH", src_port, dst_port, seq, 5, (5 + len(options) // 4) << 4, flags, 500, 0, 0)
+def tcp(src_port, dst_port, seq=0, flags=ACK, payload=b"", options=b"", ack=5):
+    header = struct.pack(">HHIIBBHHH", src_port, dst_port, seq, ack, (5 + len(options) // 4) << 4, flags, 500, 0, 0)
     return header + options + payload
 
 
@@ -34,6 +34,11 @@ def ipv4(src, dst, protocol, body, options=b"", fragment=0x4000, total=None):
     return start + ipaddress.ip_address(src).packed + ipaddress.ip_address(dst).packed + options + body
 
 
+def ipv6(src, dst, protocol, body):
+    addresses = ipaddress.ip_address(src).packed + ipaddress.ip_address(dst).packed
+    return struct.pack(">IHBB", 6 << 28, len(body), protocol, 64) + addresses + body
+
+
 def ethernet(body, ether_type=0x0800, tags=0):
     return bytes(range(12)) + b"\x81\x00\x00\x07" * tags + struct.pack(">H", ether_type) + body
 
@@ -108,13 +113,16 @@ def read_records(content):
     return "truncated" if rest else "ok", records
 
 
-def _decode(frame):
+def _decode(frame, with_ipv6):
     names = ("ether_type", "protocol", "src_ip", "dst_ip", "src_port", "dst_port", "flags", "length")
     fields = dict.fromkeys(names)
     frame = frame[16:] if frame[12:14] == b"\x81\x00" else frame[12:]
     if len(frame) >= 2:
         fields["ether_type"] = int.from_bytes(frame[:2], "big")
     datagram = frame[2:]
+    if with_ipv6 and fields["ether_type"] == 0x86DD and len(datagram) >= 60 and datagram[6] == 6:
+        src, dst = (str(ipaddress.ip_address(datagram[start : start + 16])) for start in (8, 24))
+        fields.update(_transport(6, datagram[40:], int.from_bytes(datagram[4:6], "big")), src_ip=src, dst_ip=dst)
     if fields["ether_type"] != 0x0800 or not datagram or not 0x45 <= datagram[0] <= 0x4F:
         return fields
     ip_size = datagram[0] % 16 * 4
@@ -124,20 +132,29 @@ def _decode(frame):
     fields.update(protocol=protocol, src_ip=str(ipaddress.ip_address(src)), dst_ip=str(ipaddress.ip_address(dst)))
     body = datagram[ip_size:]
     if fragment % 0x2000 == 0 and len(body) >= {6: 20, 17: 8}.get(protocol, 2**32):
-        size = body[12] // 16 * 4 if protocol == 6 else 8
-        fields["src_port"], fields["dst_port"], fields["seq"] = struct.unpack(">HHI", body[:8])
-        fields["length"] = max(0, total - ip_size - size)
-        fields["payload"] = body[size:][: fields["length"]]
-        if protocol == 6:
-            fields["flags"] = "".join(c for bit, c in enumerate("FSRP.UEW") if body[13] & 2**bit) or "none"
+        fields.update(_transport(protocol, body, total - ip_size))
+    return fields
+
+
+def _transport(protocol, body, carried):
+    size = body[12] // 16 * 4 if protocol == 6 else 8
+    fields = dict(zip(("src_port", "dst_port", "seq"), struct.unpack(">HHI", body[:8])))
+    fields["length"] = max(0, carried - size)
+    fields["payload"] = body[size:][: fields["length"]]
+    if protocol == 6:
+        fields["flags"] = "".join(c for bit, c in enumerate("FSRP.UEW") if body[13] & 2**bit) or "none"
+        fields["ack"], fields["window"] = struct.unpack(">I2xH", body[8:16])
+        fields["options"] = body[20:size]
     return fields
 
 
-def packets_of(files) -> list[SimpleNamespace]:
+def packets_of(files, ipv6=False) -> list[SimpleNamespace]:
     packets = [
-        SimpleNamespace(file_id=file_id, record_no=number, sensor=sensor, ts=ts, wire_length=wire, **_decode(frame))
+        SimpleNamespace(
+            file_id=file_id, record_no=n, sensor=sensor, ts=ts, wire_length=wire, frame=frame, **_decode(frame, ipv6)
+        )
         for file_id, sensor, _, content in files
-        for number, (ts, wire, frame) in enumerate(read_records(content)[1], 1)
+        for n, (ts, wire, frame) in enumerate(read_records(content)[1], 1)
     ]
     return sorted(packets, key=lambda packet: (packet.ts, packet.file_id, packet.record_no))
 

@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from packetloom.functions.packet_fields import FLAG_GROUPS
-from packetloom.jobs.captures import export_capture_text
+from packetloom.jobs.captures import export_capture_text, export_tcp_streams
 from packetloom.operators.connections import DIRECTION, reassemble_pages, summarize_streams
 from packetloom.operators.extraction import extract_fields
 from packetloom.operators.frames import PACKET_COLUMNS, audit_files, decode_packets
 from packetloom.operators.packets import type_packets
 from packetloom.operators.verbose import assemble_packets, assign_lines, parse_headers
 from packetloom.queries import captures
+from packetloom.session import default_settings
 from packetloom.sources.pcap import read_pcap, split_frames
 from packetloom.sources.tables import read_table
 from packetloom.sources.text import read_verbose_captures
@@ -100,8 +101,13 @@ def test_standard_rules_recover_the_fields_from_rendered_lines(spark, data_dir,
     lines = captures.pcap_to_capture_text(spark, data_dir)
     parsed = type_packets(extract_fields(lines), F.col("ts").cast("date"), "time")
     fields = ["file_id", "record_no", "ts", "src_ip", "src_port", "dst_ip", "dst_port", "flags"]
-    recovered = parsed.select(*fields, F.when(F.isnotnull("src_port"), F.col("length")))
-    assert_same_rows(recovered, map(attrgetter(*fields, "length"), samples.packets_of(files)))
+    # A DNS line gives its length in parentheses.
+    length = F.coalesce("length", F.regexp_extract("line", r"\((\d+)\)$", 1).try_cast("long"))
+    recovered = parsed.where(~F.col("line").contains(" IP6 ")).select(*fields, F.when(F.isnotnull("src_port"), length))
+    is_ipv6 = {tuple(row) for row in lines.where(F.col("line").contains(" IP6 ")).select(*fields[:2]).collect()}
+    assert is_ipv6 == {(p.file_id, p.record_no) for p in samples.packets_of(files) if p.ether_type == 0x86DD}
+    others = (p for p in samples.packets_of(files) if p.ether_type != 0x86DD)
+    assert_same_rows(recovered, map(attrgetter(*fields, "length"), others))
 
 
 def test_verbose_dumps_parse_back(spark, data_dir, files, tmp_path):
@@ -109,7 +115,7 @@ def test_verbose_dumps_parse_back(spark, data_dir, files, tmp_path):
     lines, catalogue = read_verbose_captures(spark, export_capture_text(frames, str(tmp_path), verbose=True))
     parsed = parse_headers(assemble_packets(assign_lines(lines)), catalogue)
     tcp_length = F.when(F.isnotnull("flags"), F.col("length"))
-    expected = [(p.protocol, p.flags, p.length if p.flags else None) for p in samples.packets_of(files)]
+    expected = [(p.protocol, p.flags, p.length if p.flags else None) for p in samples.packets_of(files, ipv6=True)]
     assert_same_rows(parsed.select("protocol", "flags", tcp_length), expected)
 
 
@@ -120,7 +126,7 @@ def test_rendered_text(spark, tmp_path):
     frames = [ethernet(ipv4("10.0.0.1", "192.0.2.10", 6, request)), ethernet(arp, 0x0806), ethernet(ipv6, 0x86DD)]
     data_dir = write_tables(tmp_path, pcap_files=[(1, "core", "a.pcap", pcap([(200, each) for each in frames]))])
     rows = captures.pcap_to_capture_text(spark, data_dir).orderBy("record_no").collect()
-    summary = "10.0.0.1.40000 > 192.0.2.10.80: Flags [P.], seq 1:26, ack 5, win 500, length 25"
+    summary = "10.0.0.1.40000 > 192.0.2.10.80: Flags [P.], seq 1:26, ack 5, win 500, length 25: HTTP: GET / HTTP/1.1"
     assert [row.line for row in rows] == [
         f"23:58:20.000200 IP {summary}",
         "23:58:20.000200 ARP, Request who-has 10.0.0.9 tell 10.0.0.1, length 28",
@@ -148,6 +154,32 @@ def test_large_files_are_read_in_ranges_despite_decoys(spark, tmp_path):
     assert_same_rows(audit_files(frames).select("file_id", "status"), statuses)
 
 
+@pytest.mark.parametrize("cut", [0, 1])
+def test_large_files_are_reached_through_the_sessions_file_systems(spark, tmp_path, cut):
+    """Only the session knows this store. Its file has records longer than a split, and ends in a line feed."""
+    payloads = [b"\n" * 40, b"line\n" * 150, b"x" * 900, b"\r\n\xff\n"] * 3
+    records = [(n, ethernet(ipv4("10.0.0.1", "10.0.0.2", 17, udp(1, 2, data)))) for n, data in enumerate(payloads)]
+    files = [(1, "core [a]", "ring-1.pcap", pcap(records, ">")[: -cut or None])]
+    files += [(2, "core", "ring-2.pcap", b"\xef\xbb\xbf" + pcap(records)), (3, "core", "ring-3.gz", bytes(900))]
+    mount = {f"fs.viewfs.mounttable.store{cut}.link./captures": f"file://{as_folder(tmp_path, files)}"}
+    with default_settings(spark, mount):
+        frames = read_pcap(spark, f"viewfs://store{cut}/captures", payload=True, range_bytes=300).cache()
+        read = decode_packets(frames).select("record_no", "payload")
+        assert_same_rows(read, enumerate(payloads[: len(payloads) - cut], 1))
+        statuses = [(1, "truncated" if cut else "ok"), (2, "not_pcap"), (3, "not_pcap")]
+        assert_same_rows(audit_files(frames).select("file_id", "status"), statuses)
+
+
+def test_many_tasks_write_one_long_stream(spark, tmp_path, as_at_scale):
+    segments = [tcp(1, 2, 0, samples.SYN), *(tcp(1, 2, 1 + 1000 * n, payload=bytes([n]) * 1000) for n in range(250))]
+    content = pcap([(n, ethernet(ipv4("10.0.0.1", "10.0.0.2", 6, body))) for n, body in enumerate(segments)])
+    files = [(1, "core", "a.pcap", content)]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        summary = export_tcp_streams(split_frames(frame(spark, "pcap_files", files), payload=True), str(tmp_path))
+        assert_same_rows(summary, samples.stream_summaries(samples.packets_of(files)))
+    assert spark.read.parquet(f"{tmp_path}/streams").select(F.input_file_name()).distinct().count() > 2
+
+
 def test_ingest_loads_each_file_once_and_lists_problems(spark, tmp_path):
     files, table = samples.odd_files(), tmp_path / "table"
     for arrived in (files[:2], files[2:], []):
