@@ -6,24 +6,23 @@ executor costs little, and every join either broadcasts a side of measured size
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import epoch_micros, from_epoch_micros
 from packetloom.functions.columns import all_known
 from packetloom.functions.packet_fields import address_key, address_text
-from packetloom.operators import subgraphs
+from packetloom.operators.subgraphs import carrying_contacts
 from packetloom.plans.components import connected_components
 from packetloom.plans.projection import select_once
 from packetloom.plans.skew import SaltedFacts, fits_broadcast, lookup_join
-from packetloom.storage.scratch import Stored, store
-
-cloudpickle.register_pickle_by_value(subgraphs)
+from packetloom.storage.scratch import Stored, scratch_scope, store
+from packetloom.storage.shipping import ship_package
 
 # No address has this key. In PageRank it is an extra node that holds the score which all hosts get alike.
 _EVERYONE = 0
 _ITERATIONS_PER_TABLE = 5
+_CONTACTS_PER_STRETCH = 1 << 21
 
 
 def _links(packets: DataFrame, *columns: Column) -> DataFrame:
@@ -90,34 +89,53 @@ def _propagate(parts: DataFrame, weights: Stored, teleport: float, iterations: i
 def compromise_reach(packets: DataFrame, origin: str) -> DataFrame:
     """The earliest time at which ``origin`` could have reached each host by connections in time order, and via whom.
 
-    Only hosts whose time has just improved pass it on, until nothing improves. Contacts are stored in time order,
-    so a task follows a chain through its whole stretch of time at once, and long chains take few iterations.
+    Contacts are cut into stretches of time. Each pass sends the hosts whose time has just improved to the stretches
+    in which they have later contacts, and reads no others. A task follows a chain through its whole stretch at once,
+    so there are never more passes than stretches, nor than links in the longest chain.
     """
+    ship_package(packets.sparkSession)
     start = address_key(F.lit(origin))
-    contacts = _links(packets.where(F.col("flags") == "S"), epoch_micros("ts").alias("at"))
-    contacts = store(contacts.where(~F.col("dst").isin(F.col("src"), start)).distinct().repartitionByRange("at")).rows
-
-    known = _first_contacts(contacts.withColumn("carry", F.col("src") == start))
-    while not (improved := known.rows.where("improved")).isEmpty():
-        frontier = store(improved.selectExpr("dst AS src", "at AS reached"))
-        carry = (F.col("at") > F.col("reached")).eqNullSafe(True)
-        marked = lookup_join(contacts, frontier, ["src"], "left").withColumn("carry", carry).drop("reached")
-        outdated, known = known, _first_contacts(marked, known.rows)
-        outdated.release()
-        frontier.release()
+    with scratch_scope() as scratch:
+        contacts = _links(packets.where(F.col("flags") == "S"), epoch_micros("ts").alias("at"))
+        contacts = store(contacts.where(~F.col("dst").isin(F.col("src"), start)).distinct()).rows
+        in_time = contacts.repartitionByRange(1 + contacts.count() // _CONTACTS_PER_STRETCH, "at", "src", "dst")
+        contacts = store(in_time.withColumn("stretch", F.spark_partition_id())).rows
+        senders = store(contacts.groupBy("stretch", "src").agg(F.max("at").alias("last_at"))).rows
+
+        known, frontier = None, senders.where(F.col("src") == start).withColumn("reached", F.lit(-(2**63)))
+        while True:
+            with scratch_scope() as this_pass:
+                if known:
+                    improved = store(known.rows.where("improved").selectExpr("dst AS src", "at AS reached", "found_in"))
+                    frontier = lookup_join(senders, improved, ["src"]).where("last_at > reached AND stretch > found_in")
+                seated = store(frontier).rows
+                stretches = [row.stretch for row in seated.select("stretch").distinct().collect()]
+                if known and not stretches:
+                    break
+                outdated, known = known, this_pass.keep(_first_contacts(contacts, stretches, seated, known))
+            if outdated:
+                outdated.release()
+        scratch.keep(known)
     return known.rows.select(
         address_text("dst").alias("host"), from_epoch_micros("at").alias("reached_at"), address_text("src").alias("via")
     )
 
 
-def _first_contacts(marked: DataFrame, known: DataFrame | None = None) -> Stored:
-    """The first carrying contact to each host, new or ``known``, and whether its time has ``improved``."""
-    carrying = marked.mapInArrow(subgraphs.carrying_contacts, "src BIGINT, dst BIGINT, at BIGINT")
-    carrying = carrying.withColumn("before", F.lit(None).cast("long"))
-    if known is not None:
-        carrying = carrying.union(known.select("src", "dst", "at", "at"))
+def _first_contacts(contacts: DataFrame, stretches: list[int], frontier: DataFrame, known: Stored | None) -> Stored:
+    """The first carrying contact to each host, new or ``known``, its stretch, and whether its time has ``improved``."""
+    wanted = F.expr(f"stretch IN ({', '.join(map(str, stretches or [-1]))})")
+    carrying = (
+        contacts.where(wanted)
+        .groupBy("stretch")
+        .cogroup(frontier.groupBy("stretch"))
+        .applyInArrow(carrying_contacts, "src BIGINT, dst BIGINT, at BIGINT, stretch INT")
+        .withColumn("before", F.lit(None).cast("long"))
+    )
+    if known:
+        carrying = carrying.union(known.rows.select("src", "dst", "at", "found_in", "at"))
+    first = F.min(F.struct("at", "src", F.col("stretch").alias("found_in")))
     return store(
         carrying.groupBy("dst")
-        .agg(F.min(F.struct("at", "src")).alias("first"), F.min("before").alias("before"))
+        .agg(first.alias("first"), F.min("before").alias("before"))
         .select("dst", "first.*", (~F.col("first.at").eqNullSafe(F.col("before"))).alias("improved"))
     )

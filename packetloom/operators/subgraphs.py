@@ -1,35 +1,29 @@
-"""Combiners for the graph jobs: what one task can find out from its own edges before they are shuffled.
-
-Executors receive this module with their tasks and need not have the package installed; it must import nothing from it.
-"""
+"""What one task can find out about a compromise from the contacts of one stretch of time."""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-Batches = Iterator[pa.RecordBatch]
-
-# Arrow batches have 10,000 rows by default, so a task holds at most two million edges at a time.
-_BATCHES_PER_SUBGRAPH = 200
-
-
-def _subgraphs(edges: Batches) -> Iterator[pa.Table]:
-    while batches := list(itertools.islice(edges, _BATCHES_PER_SUBGRAPH)):
-        yield pa.Table.from_batches(batches)
-
-
-def carrying_contacts(contacts: Batches) -> Batches:
-    """Follow the contacts that are known to ``carry`` through all later ones, and keep the first to each host."""
-    for subgraph in _subgraphs(contacts):
-        if not np.any(subgraph["carry"]):
-            continue
-        ordered, reached, first = subgraph.sort_by("at"), {}, []
-        columns = (ordered[name].to_numpy().tolist() for name in ("src", "dst", "at", "carry"))
-        for index, (src, dst, at, carry) in enumerate(zip(*columns)):
-            if (carry or reached.get(src, at) < at) and reached.setdefault(dst, at) == at:
-                first.append(index)
-        yield from ordered.select(["src", "dst", "at"]).take(first).to_batches()
+_NEVER = np.iinfo(np.int64).max
+
+
+def carrying_contacts(contacts: pa.Table, frontier: pa.Table) -> pa.Table:
+    """Follow the hosts ``src`` of the frontier from the time they were ``reached``, and keep each host's first contact.
+
+    Each step takes all hosts whose time has just improved through all their later contacts at once.
+    """
+    hosts, numbers = np.unique(np.concatenate([contacts["src"], contacts["dst"], frontier["src"]]), return_inverse=True)
+    senders, receivers, improved = np.split(numbers, [len(contacts), 2 * len(contacts)])
+    times, by_sender = contacts["at"].to_numpy(), np.argsort(senders)
+    degrees = np.bincount(senders, minlength=len(hosts))
+    ends = np.cumsum(degrees)
+    reached = np.full(len(hosts), _NEVER)
+    reached[improved] = frontier["reached"].to_numpy()
+    while len(improved):
+        counts = degrees[improved]
+        sent = by_sender[np.repeat(ends[improved] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        sent = sent[(reached[senders[sent]] < times[sent]) & (times[sent] < reached[receivers[sent]])]
+        np.minimum.at(reached, receivers[sent], times[sent])
+        improved = np.unique(receivers[sent])
+    return contacts.filter((reached[senders] < times) & (times == reached[receivers]))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from packetloom.operators import graph
 from packetloom.plans import components, ordering, skew
 from packetloom.session import default_settings, local_session
 from tests.odd_tables import odd_tables
@@ -43,6 +44,7 @@ def as_at_scale(spark, monkeypatch):
     """Make small inputs take the paths of large ones: many blocks and partitions, and salted joins."""
     monkeypatch.setattr(ordering, "_POSITIONS_PER_BLOCK", 4)
     monkeypatch.setattr(components, "_BYTES_PER_TASK", 256)
+    monkeypatch.setattr(graph, "_CONTACTS_PER_STRETCH", 1000)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, settings):

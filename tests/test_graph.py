@@ -1,12 +1,12 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from packetloom.operators import graph
 from packetloom.operators.packets import type_packets
-from packetloom.session import default_settings
 from packetloom.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.tables import frame
@@ -64,7 +64,9 @@ def test_pagerank_equals_plain_iteration(packets):
 
 
 @pytest.mark.usefixtures("as_at_scale")
-def test_a_longer_but_earlier_path_reopens_a_reached_host(spark):
+@pytest.mark.parametrize("stretch", [3, 100])
+def test_a_longer_but_earlier_path_reopens_a_reached_host(spark, monkeypatch, stretch):
+    monkeypatch.setattr(graph, "_CONTACTS_PER_STRETCH", stretch)
     contacts = [(1, 2, 50), (2, 5, 30), (1, 3, 10), (3, 4, 11), (4, 2, 12)]
     contacts += [(5, 6, 30), (5, 1, 31), (10, 5, 30), (1, 10, 0)]
     rows = [(f"10.0.0.{a}", f"10.0.0.{b}", "S", START + timedelta(hours=hours)) for a, b, hours in contacts]
@@ -76,11 +78,14 @@ def test_a_longer_but_earlier_path_reopens_a_reached_host(spark):
 
 
 @pytest.mark.parametrize("split", [False, True])
-def test_a_compromise_runs_down_a_long_chain(spark, split):
+def test_a_compromise_runs_down_a_long_chain_in_few_passes(spark, request, monkeypatch, split):
+    if split:
+        request.getfixturevalue("as_at_scale")
+    monkeypatch.setattr(graph, "_first_contacts", passes := Mock(wraps=graph._first_contacts))
     hosts = [f"10.1.{n // 200}.{n % 200}" for n in range(3000)]
     chain = [(*pair, "S", START + timedelta(minutes=n)) for n, pair in enumerate(zip(hosts, hosts[1:]))]
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(not split)}):
-        reached = graph.compromise_reach(frame(spark, LINKS, chain[::-1]), hosts[0])
+    reached = graph.compromise_reach(frame(spark, LINKS, chain[::-1]), hosts[0])
+    assert passes.call_count == (3 if split else 1)
     assert_same_rows(reached, [(host, ts, via) for via, host, _, ts in chain])
 
 
