@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import instant
-from packetloom.jobs import archive, captures, publish, reports
+from packetloom.jobs import archive, captures, extracts, maintenance, publish, reports
 from packetloom.jobs.rule_store import RuleStore
 from packetloom.models import flow_models
 from packetloom.models.common import save_model
@@ -36,6 +36,7 @@ from packetloom.sources.pcap import read_pcap
 from packetloom.sources.tables import read_table, stream_table
 from packetloom.sources.text import read_capture_text, read_socket_lines, read_verbose_captures
 from packetloom.storage.exports import export_parquet
+from packetloom.storage.scratch import scratch_scope
 from packetloom.streaming import alerts, enrichment, packets, pcap, scoring, telemetry, traffic, verbose
 from packetloom.streaming.job import StreamJob, stop_gracefully
 from packetloom.streaming.topics import TopicDrain, TopicRelay
@@ -54,7 +55,6 @@ STREAMS = {
     "uptime": (telemetry.UptimeStream, ["heartbeats"]),
     "sensor-status": (telemetry.SensorStatusStream, ["heartbeats", "cpu_reports"]),
 }
-TOPIC_TABLES = {"packet_lines": (PACKET_TOPIC, as_packet_lines), "heartbeats": (HEARTBEAT_TOPIC, as_heartbeats)}
 
 COMMANDS: list[Callable[..., None]] = []
 
@@ -102,7 +102,7 @@ def stream_to_json(
     """Parse capture lines from a socket or a folder into JSON records, until stopped or, with --once, caught up."""
     if (host is None) == (folder is None):
         raise SystemExit("give either --host or --folder")
-    job = packets.PacketJsonStream(spark, output, rules)
+    job = packets.PacketJsonStream(spark, output, rules, source_replays=host is None)
     lines = read_socket_lines(spark, host, port) if host else read_capture_text(spark, folder, streaming=True)
     _run(spark, job, [lines], once)
 
@@ -151,7 +151,7 @@ def convert_pcap(
     spark: SparkSession, pcap_folder: str, output: str, *, to: Literal["text", "verbose-text", "flows", "streams"]
 ) -> None:
     """Turn binary captures into capture text, a CSV flow report or reassembled TCP streams."""
-    frames = read_pcap(spark, pcap_folder, payload=to in ("verbose-text", "streams"))
+    frames = read_pcap(spark, pcap_folder, payload=to != "flows")
     if to == "flows":
         captures.export_flow_report(frames, output)
     elif to == "streams":
@@ -160,6 +160,12 @@ def convert_pcap(
         captures.export_capture_text(frames, output, verbose=to == "verbose-text")
 
 
+@command
+def extract_host(spark: SparkSession, pcap_folder: str, host: str, output: str) -> None:
+    """Cut one host's packets out of binary captures into a capture file per sensor and hour."""
+    extracts.extract_host(read_pcap(spark, pcap_folder, payload=True), host, output)
+
+
 @command
 def ingest_verbose(spark: SparkSession, dumps: str, table: str, *, capture_date: date | None = None) -> None:
     """Add the packets of verbose text dumps, one capture per file, to a table."""
@@ -183,6 +189,21 @@ def drain_topics(
     TopicDrain(spark, output).consume(broker, chosen, start, seconds, follow=True)
 
 
+@command
+def ingest_topics(
+    spark: SparkSession,
+    table: str,
+    *,
+    brokers: str | None = None,
+    message_folder: str | None = None,
+    topics: str = "",
+    once: bool = False,
+) -> None:
+    """Store the packets of comma-separated topics, or of all packet topics, whatever their partitions and keys."""
+    messages = _broker(spark, brokers, message_folder).subscribe(topics.split(",") if topics else PACKET_TOPIC)
+    _run(spark, packets.TopicPacketStream(spark, table), [messages], once)
+
+
 @command
 def publish_topics(
     spark: SparkSession,
@@ -214,14 +235,19 @@ def follow(
     *,
     brokers: str | None = None,
     message_folder: str | None = None,
+    key_is_id: bool = False,
     files_per_batch: int | None = None,
     once: bool = False,
 ) -> None:
     """Run a stream over a folder of tables. Given a broker, packet lines and heartbeats come from its topics."""
+    in_topics = {
+        "packet_lines": (PACKET_TOPIC, partial(as_packet_lines, key_is_id=key_is_id)),
+        "heartbeats": (HEARTBEAT_TOPIC, as_heartbeats),
+    }
 
     def source(table: str) -> DataFrame:
-        if table in TOPIC_TABLES and (brokers or message_folder):
-            topics, as_table = TOPIC_TABLES[table]
+        if table in in_topics and (brokers or message_folder):
+            topics, as_table = in_topics[table]
             return as_table(_broker(spark, brokers, message_folder).subscribe(topics))
         return stream_table(spark, data_dir, table, files_per_batch)
 
@@ -268,6 +294,21 @@ def merge_loads(spark: SparkSession, data_dir: str, output: str) -> None:
         totals.merge(name, load)
 
 
+@command
+def append_records(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Append the packet records in a folder of tables to a table that maintain-table keeps in shape."""
+    maintenance.MaintainedPacketTable(spark, table).append(read_table(spark, data_dir, "packet_records"))
+
+
+@command
+def maintain_table(
+    spark: SparkSession, table: str, *, keep_from: date, file_bytes: int = maintenance.TARGET_FILE_BYTES
+) -> None:
+    """Retire old days, keeping their totals, and merge small files. Prints the folders that can now be removed."""
+    for folder in maintenance.MaintainedPacketTable(spark, table).maintain(keep_from, file_bytes):
+        print(folder)
+
+
 @command
 def store_lines(spark: SparkSession, data_dir: str, table: str, *, load: str, rules: str | None = None) -> None:
     """Add a named load of capture lines to a rule store, and bring older loads up to the given rules."""
@@ -322,4 +363,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
             _add_argument(subcommand, parameter)
     chosen = vars(parser.parse_args(arguments))
-    chosen.pop("function")(build_session(), **chosen)
+    with scratch_scope():
+        chosen.pop("function")(build_session(), **chosen)

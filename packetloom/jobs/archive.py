@@ -17,6 +17,7 @@ from packetloom.operators.sketches import daily_source_sketches, estimate_distin
 from packetloom.plans.projection import select_once
 from packetloom.sources.tables import SCHEMAS
 from packetloom.storage.exports import export_csv, export_parquet
+from packetloom.storage.scratch import scratch_scope
 from packetloom.storage.tables import SnapshotTable
 
 
@@ -53,7 +54,7 @@ class DatedPacketTable:
             " USING parquet PARTITIONED BY (capture_date) LOCATION :location",
             location=str(self._days.root),
         )
-        for day, location in self._days.locations().items():
+        for day, (location,) in self._days.locations().items():
             partition = f"PARTITION (capture_date = '{day}')"
             self.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partition} LOCATION :at", at=location)
             self.sql(f"ALTER TABLE IDENTIFIER(:table) {partition} SET LOCATION :at", at=location)
@@ -67,14 +68,15 @@ class KeyedPacketTable:
     """The current record of every ``packet_id``.
 
     Ids are handed out in sequence, so a load has few ranges of them. The table is divided by such ranges, and a
-    merge rewrites only those that the load touches.
+    merge reads and rewrites only those that the load touches. Unless ``ids_per_range`` is given, the first load
+    settles it: a range is a sixteenth of that load, but has from a few hundred to a few million rows.
     """
 
     # The latest record wins, and the greatest among equally recent ones, so the order of loads does not matter.
     PRECEDENCE = ("loaded_at", "length", "flags", "destination", "source", "time_of_day", "sensor", "capture_date")
-    _PARTITIONS = 1024
+    _RANGES_PER_LOAD, _FEWEST_ROWS, _MOST_ROWS = 16, 1 << 8, 1 << 22
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 30):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int | None = None):
         self._table = SnapshotTable(spark, folder, f"{SCHEMAS['packet_records']}, id_range BIGINT", "id_range")
         self._ids_per_range = self._table.notes.get("ids_per_range", ids_per_range)
 
@@ -83,32 +85,47 @@ class KeyedPacketTable:
             winners = rows.groupBy("packet_id", "id_range").agg(F.max(F.struct(*self.PRECEDENCE)).alias("winner"))
             return winners.select("packet_id", "id_range", "winner.*")
 
-        id_range = F.pmod(floor_div("packet_id", self._ids_per_range), F.lit(self._PARTITIONS))
+        self._ids_per_range = self._ids_per_range or self._fitting_range(load)
+        if not self._ids_per_range:
+            return
+        id_range = floor_div("packet_id", self._ids_per_range)
         self._table.merge(load.withColumn("id_range", id_range), current, ids_per_range=self._ids_per_range)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("id_range")
 
+    def _fitting_range(self, load: DataFrame) -> int | None:
+        """Judged by the middle half of the ids, so that sparse ids get wide ranges and stray ones do not matter."""
+        rows, quartiles = load.agg(F.count("*"), F.percentile_approx("packet_id", [0.25, 0.75], 100)).first()
+        if not rows:
+            return None
+        ids_per_row = max(2 * (quartiles[1] - quartiles[0]) // rows, 1)
+        return min(ids_per_row * min(max(rows // self._RANGES_PER_LOAD, self._FEWEST_ROWS), self._MOST_ROWS), 1 << 62)
+
 
 class MinuteTotals:
-    """Traffic per sensor and minute, kept up from loads. A merge rewrites only the days that its load touches."""
+    """Traffic per sensor and minute, kept up from loads. A merge rewrites only the days that its load touches.
+
+    Each load's share of a minute is kept apart, so that it can be replaced if the load has grown.
+    """
 
-    SCHEMA = "sensor STRING, minute TIMESTAMP_NTZ, packets BIGINT, bytes BIGINT, max_length BIGINT, capture_date DATE"
+    SCHEMA = """
+        sensor STRING, minute TIMESTAMP_NTZ, packets BIGINT, bytes BIGINT, max_length BIGINT, load STRING,
+        capture_date DATE"""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = SnapshotTable(spark, folder, self.SCHEMA, "capture_date")
 
     def merge(self, name: str, load: DataFrame) -> None:
-        """Add a load, unless one of that ``name`` has been added before."""
-        applied = self._table.notes.get("loads", [])
-        if name in applied:
+        """Add a load in place of any earlier one of that ``name``. One that has not grown changes nothing."""
+        sizes, size = self._table.notes.get("load_sizes", {}), load.count()
+        if size <= sizes.get(name, 0):
             return
 
-        def total(rows: DataFrame) -> DataFrame:
-            sums = (F.sum(column).alias(column) for column in ("packets", "bytes"))
-            minutes = rows.groupBy("capture_date", "sensor", "minute")
-            totals = minutes.agg(*sums, F.max("max_length").alias("max_length"))
-            return select_once(totals, "*").where(F.isnotnull("minute"))
+        def replace_share(rows: DataFrame) -> DataFrame:
+            """Rows of the offered load have no name yet."""
+            totals = _minute_totals(rows.where(~F.col("load").eqNullSafe(name)), "capture_date", "load")
+            return select_once(totals.fillna({"load": name}), "*").where(F.isnotnull("minute"))
 
         marks = type_packets(load).select(
             "capture_date",
@@ -117,11 +134,17 @@ class MinuteTotals:
             F.lit(1).alias("packets"),
             or_zero("length").alias("bytes"),
             F.col("length").alias("max_length"),
+            F.lit(None).cast("string").alias("load"),
         )
-        self._table.merge(marks, total, loads=[*applied, name])
+        self._table.merge(marks, replace_share, load_sizes={**sizes, name: size})
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("capture_date")
+        return _minute_totals(self._table.read())
+
+
+def _minute_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(column).alias(column) for column in ("packets", "bytes"))
+    return rows.groupBy(*keys, "sensor", "minute").agg(*sums, F.max("max_length").alias("max_length"))
 
 
 class SourceSketches:
@@ -145,6 +168,7 @@ def export_packets_csv(records: DataFrame, output_folder: str) -> DataFrame:
     return export_csv(records.selectExpr("destination", "source", "time_of_day AS time"), output_folder, "packets")
 
 
+@scratch_scope()
 def export_conversation_sample(records: DataFrame, output_folder: str, fraction: float = 0.1) -> DataFrame:
     """Replace ``<output_folder>/extract`` with all records of a ``fraction`` of the conversations."""
     return export_parquet(sample_conversations(records, fraction), output_folder, "extract")

@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from packetloom.operators.connections import packets_to_flows, reassemble_pages, summarize_streams
 from packetloom.operators.frames import decode_packets
 from packetloom.operators.rendering import render_packets
 from packetloom.operators.verbose import assemble_packets, assign_lines, parse_headers, stray_lines
+from packetloom.plans.skew import lookup_join
 from packetloom.storage.exports import export_csv, export_parquet, replace_output
-from packetloom.storage.scratch import store
+from packetloom.storage.scratch import scratch_scope, store
 from packetloom.storage.tables import AppendTable
 
+# The day under which captures that the catalogue does not list are filed.
+UNDATED = date(1970, 1, 1)
+
 
+@scratch_scope()
 def ingest_verbose_captures(lines: DataFrame, captures: DataFrame, table_folder: str) -> DataFrame:
     """Add the packets of whole verbose captures, with their payload, to ``<table_folder>/packets`` and return it.
 
-    Lines that belong to no packet go to ``<table_folder>/stray_lines``. Rows already stored are not added again.
+    Lines that belong to no packet go to ``<table_folder>/stray_lines``. Rows already stored are not added again. Both
+    tables are divided by ``capture_date``, and only the days and the range of ids of the offered captures are read.
     """
-    assigned = store(assign_lines(lines))
-    _add_new(stray_lines(assigned.rows), f"{table_folder}/stray_lines", ["capture_id", "line_no"])
-    packets = parse_headers(assemble_packets(assigned.rows), captures)
-    stored = _add_new(packets, f"{table_folder}/packets", ["capture_id", "packet_no"])
-    assigned.release()
-    return stored
+    assigned = store(assign_lines(lines)).rows
+    offered = assigned.select("capture_id").distinct().join(captures, "capture_id", "left")
+    offered = store(offered.select("capture_id", F.coalesce("capture_date", F.lit(UNDATED)).alias("capture_date")))
+    days, low, high = offered.rows.agg(F.collect_set("capture_date"), F.min("capture_id"), F.max("capture_id")).first()
 
+    def add_new(rows: DataFrame, name: str, number: str) -> DataFrame:
+        dated = lookup_join(rows, offered, ["capture_id"])
+        table = AppendTable(rows.sparkSession, f"{table_folder}/{name}", dated.schema, "capture_date")
+        stored = table.read([*days, UNDATED]).where(F.col("capture_id").between(low, high))
+        table.append(dated.join(stored, ["capture_id", number], "left_anti"), partition_count=len(days))
+        return table.read().drop("capture_date")
 
-def _add_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    table = AppendTable(rows.sparkSession, path, rows.schema)
-    table.append(rows.join(table.read(), keys, "left_anti"))
-    return table.read()
+    add_new(stray_lines(assigned), "stray_lines", "line_no")
+    return add_new(parse_headers(assemble_packets(assigned), captures), "packets", "packet_no")
 
 
 def export_flow_report(frames: DataFrame, output_folder: str) -> DataFrame:
@@ -37,6 +48,7 @@ def export_flow_report(frames: DataFrame, output_folder: str) -> DataFrame:
     return export_csv(packets_to_flows(decode_packets(frames)), output_folder, "flows")
 
 
+@scratch_scope()
 def export_tcp_streams(frames: DataFrame, output_folder: str) -> DataFrame:
     """Replace the table ``<output_folder>/streams`` with the pages of all TCP streams, and summarise them."""
     return summarize_streams(export_parquet(reassemble_pages(decode_packets(frames)), output_folder, "streams"))

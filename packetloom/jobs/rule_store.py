@@ -16,7 +16,7 @@ _OWN_COLUMNS = "load_no BIGINT, line_id BIGINT, line STRING"
 
 
 class RuleStore:
-    """Each load is a partition, and the table notes which rules it was extracted with.
+    """Each load is a partition, and the table notes its range of ids and which rules it was extracted with.
 
     Loads under older rules read as null in the newer columns until :meth:`backfill` has rewritten them.
     """
@@ -35,9 +35,13 @@ class RuleStore:
         loads = self._table.notes.get("loads", [])
         if any(load["name"] == name for load in loads):
             return
-        new = lines.select("line_id", "line").distinct().join(self._table.read(), "line_id", "left_anti")
+        low, high = (bound or 0 for bound in lines.agg(F.min("line_id"), F.max("line_id")).first())
+        overlapping = [number for number, load in enumerate(loads) if load["low"] <= high and low <= load["high"]]
+        stored = self._table.read(overlapping).where(F.col("line_id").between(low, high))
+        new = lines.select("line_id", "line").distinct().join(stored, "line_id", "left_anti")
         fields = extract_fields(new.withColumn("load_no", F.lit(len(loads))), self._rules)
-        self._table.replace(fields, partition_count=1, loads=[*loads, {"name": name, "rules": self._rules}])
+        entry = {"name": name, "rules": self._rules, "low": low, "high": high}
+        self._table.replace(fields, partition_count=1, loads=[*loads, entry])
 
     def backfill(self) -> int:
         """Extract anew the loads that were stored under other rules, and return how many there were."""

@@ -20,8 +20,6 @@ from packetloom.storage.scratch import Stored, store
 
 BENIGN = "benign"
 ALERT_FROM = 0.5
-# Spark's trees accept no more classes than this.
-MOST_LABELS = 100
 
 _MEASURES = (
     *("destination_port", "protocol", "flow_duration", "fwd_packets", "bwd_packets", "fwd_bytes", "bwd_bytes"),
@@ -73,14 +71,14 @@ def _as_vectors(described: DataFrame) -> DataFrame:
 def _fit_forest(described: DataFrame, label: Column, labels: list | None = None) -> tuple[Transformer, list]:
     """A random forest in which each class weighs the same in total, because attacks are rare."""
     examples = store(select_once(described, "row_id", "features", label.alias("label")).dropna(subset="label")).rows
-    counts = dict(examples.groupBy("label").count().take(MOST_LABELS + 1))
-    if len(counts) > MOST_LABELS:
-        raise ValueError(f"more than {MOST_LABELS} different labels; merge or clean them first")
+    counts = dict(examples.groupBy("label").count().collect())
     rows = arrange_for_training(examples, "row_id")
     labels = labels or sorted(counts)
     position = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
     weights = F.lit([sum(counts.values()) / counts.get(name, 1) for name in labels])
-    training = _as_vectors(rows).select("features", position.alias("class"), F.get(weights, position).alias("weight"))
+    # Spark refuses to infer more than 100 classes, but takes any number that the column declares.
+    declared = position.alias("class", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}})
+    training = _as_vectors(rows).select("features", declared, F.get(weights, position).alias("weight"))
     forest = RandomForestClassifier(
         labelCol="class", weightCol="weight", numTrees=24, maxDepth=9, maxBins=64, minInstancesPerNode=3, seed=1
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from packetloom.functions.columns import named
 from packetloom.operators.rules import ERRORS, PACKET_RULES, Rule, load_rules
 
 NO_MATCH = "no match"
+# More rules than this would make one stage's generated code too large to compile.
+_RULES_PER_SCAN = 200
 
 
 def _match(lines: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[str, Column]]:
@@ -63,10 +66,19 @@ def error_messages(rules: Sequence[Rule]) -> Column:
 
 
 def extract_with_rule_sets(lines: DataFrame, rule_sets: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """One row per ``line_id`` and ``rule_set``, with ``field_values`` and ``errors``, from one scan of a table.
+    """One row per ``line_id`` and ``rule_set``, with ``field_values`` and ``errors``.
 
-    Repeated deliveries are removed after the extraction, when the values are shuffled in place of the text.
+    Any number of sets can be run. They are taken in groups, each of which shares one scan of the table.
     """
+    groups, rules_before = {0: {}}, 0
+    for name, rules in rule_sets.items():
+        groups.setdefault(rules_before // _RULES_PER_SCAN, {})[name] = rules
+        rules_before += len(rules)
+    return reduce(lambda left, right: left.union(right), (_extract_sets(lines, group) for group in groups.values()))
+
+
+def _extract_sets(lines: DataFrame, rule_sets: Mapping[str, Sequence[Rule]]) -> DataFrame:
+    """Repeated deliveries are removed after the extraction, when the values are shuffled in place of the text."""
     matched, values = _match(lines, [rule for rules in rule_sets.values() for rule in rules])
     matched = matched.select("line_id", *values.values()).distinct()
     results = []

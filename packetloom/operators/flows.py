@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, instant, period_index, period_start
@@ -67,15 +67,22 @@ def usable_flows(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("status") == USABLE)
 
 
+def is_rejected() -> Column:
+    return ~F.col("status").isin(USABLE, NO_RATE)
+
+
+def starts_between(since: datetime, until: datetime) -> Column:
+    return (F.col("start_ts") >= instant(since)) & (F.col("start_ts") < instant(until))
+
+
 def rejected_flows(assessed: DataFrame, *origin: str) -> DataFrame:
     """The flows that cannot be processed: their ``origin`` columns, the ``reason`` and their fields as given."""
-    status = F.col("status")
-    return assessed.where(~status.isin(USABLE, NO_RATE)).select(*origin, status.alias("reason"), *FLOW_FIELDS)
+    return assessed.where(is_rejected()).select(*origin, F.col("status").alias("reason"), *FLOW_FIELDS)
 
 
 def flows_in_range(assessed: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """Flows that start from ``since`` up to, not including, ``until``, wherever they end."""
-    return assessed.where((F.col("start_ts") >= instant(since)) & (F.col("start_ts") < instant(until)))
+    return assessed.where(starts_between(since, until))
 
 
 def spread_flows(usable: DataFrame) -> DataFrame:

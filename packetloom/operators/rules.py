@@ -32,8 +32,6 @@ PACKET_RULES = (
     Rule("length", r"length\s(\d*)"),
 )
 ERRORS = "errors"
-# Rules become expressions of a plan. More than this cannot be compiled and point to a wrong input.
-MOST_RULES = 10_000
 
 _GROUP_OPENER = r"\((?!\?)|\(\?<[A-Za-z][A-Za-z0-9]*>"
 
@@ -68,12 +66,9 @@ def validate_rules(rules: DataFrame) -> DataFrame:
 
 
 def valid_rule_sets(rules: DataFrame) -> dict[str, list[Rule]]:
-    """The runnable sets of a rule table, each in ``rule_no, rule_id`` order."""
-    valid = validate_rules(rules).where("set_valid").orderBy("rule_no", "rule_id").take(MOST_RULES + 1)
-    if len(valid) > MOST_RULES:
-        raise InvalidRules(f"more than {MOST_RULES} rules; run the sets in several jobs")
+    """The runnable sets of a rule table, each in ``rule_no, rule_id`` order. They become expressions of a plan."""
     rule_sets: dict[str, list[Rule]] = {}
-    for row in valid:
+    for row in validate_rules(rules).where("set_valid").orderBy("rule_no", "rule_id").collect():
         rule_sets.setdefault(row.rule_set, []).append(Rule(row.field_name, row.regex))
     return rule_sets
 

@@ -90,12 +90,7 @@ def with_running(
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of each group from 1, as ``row_number`` does. Without keys, all rows are one group."""
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return number_as_read(ordered, keys, F.spark_partition_id(), name)
-
-
-def number_as_read(rows: DataFrame, keys: Sequence[str], block: Column, name: str) -> DataFrame:
-    """Number from 1 within groups whose blocks each arrive in order and in one piece, as file splits do."""
-    marked = store(rows.withColumns({BLOCK: block, _ROW: F.monotonically_increasing_id()})).rows
+    marked = store(ordered.withColumns({BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()})).rows
     # A group has one summary row per block, so even the window over all rows is small.
     blocks_so_far = Window.partitionBy(*(keys or [F.isnull(BLOCK)])).orderBy(BLOCK)
     offsets = store(

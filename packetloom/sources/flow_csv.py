@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from packetloom.functions.columns import null_if_empty
 from packetloom.functions.flow_fields import normalize_header
 from packetloom.plans.skew import lookup_join
-from packetloom.sources.text import read_numbered_lines
+from packetloom.sources.text import NumberedFiles
 from packetloom.storage.scratch import store
 
 # Result columns and the normalised header names that they are taken from.
@@ -37,12 +37,16 @@ def normalize_columns(table: DataFrame) -> DataFrame:
 
 
 class FlowReports:
-    """The reports in ``file_id, line_no, line`` rows. ``columns`` maps result columns to normalised header names."""
+    """The reports in ``file_id, line_no, line`` rows. ``columns`` maps result columns to normalised header names.
 
-    def __init__(self, lines: DataFrame, columns: Mapping[str, str] = FLOW_COLUMNS):
+    Giving each file's first line as ``headers`` saves looking for them among all lines.
+    """
+
+    def __init__(self, lines: DataFrame, columns: Mapping[str, str] = FLOW_COLUMNS, headers: DataFrame | None = None):
         self._lines = lines
         self._columns = columns
-        headers = lines.select("file_id").distinct().join(lines.where(F.col("line_no") == 1), "file_id", "left")
+        if headers is None:
+            headers = lines.select("file_id").distinct().join(lines.where(F.col("line_no") == 1), "file_id", "left")
         names = F.transform(F.split(F.coalesce("line", F.lit("")), ","), normalize_header)
         positions = (F.array_position("names", header).cast("int") - 1 for header in columns.values())
         self._layouts = store(
@@ -76,4 +80,5 @@ class FlowReports:
 
 def read_flows_csv(spark: SparkSession, path: str, columns: Mapping[str, str] = FLOW_COLUMNS) -> DataFrame:
     """The flows of all CSV files below ``path``."""
-    return FlowReports(read_numbered_lines(spark, path), columns).flows()
+    files = NumberedFiles(spark, path)
+    return FlowReports(files.lines(), columns, files.first_lines()).flows()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packetloom.functions.columns import ColumnOrName, captured
-from packetloom.plans.ordering import number_as_read
+from packetloom.plans.skew import lookup_join
+from packetloom.session import with_fixed_splits
 from packetloom.sources.files import file_stream_reader
+from packetloom.storage.scratch import store
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -42,18 +44,48 @@ def read_capture_text(spark: SparkSession, path: str, streaming: bool = False) -
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` below ``path`` with its file's URI as ``file_id`` and its ``line_no`` from 1.
+class NumberedFiles:
+    """The text files below ``path``, read in parallel splits, with each file's URI as ``file_id``.
 
-    Large files are read in parallel splits; each split's numbers continue those of the splits before it.
+    One scan counts the lines of each split. Later scans number their lines from those counts, so no text is copied.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    numbered = number_as_read(lines, ["file_id"], F.col("split_start"), "line_no")
-    return numbered.select("file_id", "line_no", "line")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._scan = (
+            with_fixed_splits(spark)
+            .read.text(path, lineSep="\n", recursiveFileLookup=True)
+            .select(
+                F.col("_metadata.file_path").alias("file_id"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.monotonically_increasing_id().alias("row"),
+                "value",
+            )
+        )
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+        opening = F.min_by(F.when(F.col("split_start") == 0, F.col("value")), "row")
+        self._splits = store(
+            self._scan.groupBy("file_id", "split_start")
+            .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"), opening.alias("opening"))
+            .select("file_id", "split_start", "opening", (lines_so_far - F.col("last_row")).alias("shift"))
+        )
+
+    def lines(self) -> DataFrame:
+        """``file_id``, ``line_no`` from 1 and ``line``."""
+        placed = lookup_join(self._scan, self._splits, ["file_id", "split_start"], "left")
+        return placed.select("file_id", (F.col("row") + F.col("shift")).alias("line_no"), _line("value"))
+
+    def first_lines(self) -> DataFrame:
+        """``file_id`` and ``line``, without reading the files again."""
+        return self._splits.rows.where(F.col("split_start") == 0).select("file_id", _line("opening"))
+
+
+def _line(text: str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "").alias("line")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` below ``path`` with its file's URI as ``file_id`` and its ``line_no`` from 1."""
+    return NumberedFiles(spark, path).lines()
 
 
 def read_verbose_captures(

@@ -41,6 +41,10 @@ def test_from_binary_captures_to_the_dashboard(spark, run, tmp_path):
     for table in ("parsed/values", "binary/packets", "verbose/packets"):
         assert spark.read.parquet(f"{tmp_path}/{table}").count() == 3
 
+    run("extract-host {tmp}/pcap 10.0.0.2 {tmp}/host")
+    (extract,) = tmp_path.glob("host/extracts/sensor=core/2017030623.pcap")
+    assert len(pcap_samples.read_records(extract.read_bytes())[1]) == 3
+
     run("convert-pcap {tmp}/pcap {tmp}/tcp --to streams")
     assert spark.read.parquet(f"{tmp_path}/tcp/streams").isEmpty()
     run("convert-pcap {tmp}/pcap {tmp}/tcp --to flows")
@@ -58,6 +62,9 @@ def test_publish_and_drain(spark, run, tmp_path):
     run("publish-topics packets {data} {tmp}/sent --message-folder {tmp}/topics --once")
     run("drain-topics {tmp}/out --message-folder {tmp}/topics --seconds 1")
     assert spark.read.parquet(f"{tmp_path}/out/lines").count() == spark.read.parquet(f"{tmp_path}/topics").count()
+    run("ingest-topics {tmp}/table --message-folder {tmp}/topics --once")
+    stored = sum(spark.read.parquet(f"{tmp_path}/table/{name}").count() for name in ("packets", "quarantine"))
+    assert stored == spark.read.parquet(f"{tmp_path}/topics").count()
 
 
 def test_streams_can_follow_topics(spark, run, tmp_path, sample_data):
@@ -89,6 +96,12 @@ def test_stores_that_loads_keep_current(spark, run, tmp_path):
     assert RuleStore(spark, f"{tmp_path}/lines", PACKET_RULES).read().first().length == "7"
 
 
+def test_maintenance_names_the_folders_of_earlier_runs(run, tmp_path, capsys):
+    run("append-records {data} {tmp}/table")
+    run("maintain-table {tmp}/table --keep-from 2020-01-01")
+    assert capsys.readouterr().out.split() == [f"file:{tmp_path}/table/records/snapshot=1"]
+
+
 def test_train_and_score(spark, run, tmp_path, sample_data):
     run("train-detector {data} {tmp}/detector --before 2017-03-09")
     run("score-flows {tmp}/detector/model {data} {tmp}/scores --once")

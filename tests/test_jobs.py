@@ -13,7 +13,7 @@ from packetloom.operators.rules import PACKET_RULES, InvalidRules, Rule
 from packetloom.operators.telemetry import parse_heartbeats
 from packetloom.queries.archive import MINUTE_ROLLUP_MERGE_SQL, PACKET_TABLE_UPSERT_SQL
 from packetloom.queries.captures import VERBOSE_CAPTURE_INGEST_SQL
-from packetloom.sources.broker import FolderBroker, KafkaBroker, as_messages, message_lines, producer_records
+from packetloom.sources.broker import FolderBroker, KafkaBroker, as_messages, message_lines, producer_slices
 from packetloom.sources.packet_json import read_packets_json
 from packetloom.sources.tables import read_table
 from packetloom.sources.text import read_socket_lines
@@ -63,6 +63,13 @@ def test_the_last_of_a_repeated_json_key_counts(spark, tmp_path):
     assert_same_rows(read_packets_json(spark, source).select("doc_index", "flags", "length"), [(1, None, "2.5")])
 
 
+def test_json_numbers_stay_as_written(spark, tmp_path):
+    text = '{"time": 12345678.5, "source": -1e999, "destination": "x\\": 1.50,", "flags": [ 1.10, {"a": -0} ]}'
+    source = write_files(tmp_path, {"a.json": "\n".join([text, '{"a": 01}', '{1: 2}', '{"a": 1.}'])})
+    read = read_packets_json(spark, source).select("time", "source", "destination", "flags", "length")
+    assert_same_rows(read, [("12345678.5", "-1e999", 'x": 1.50,', '[1.10,{"a":-0}]', None)])
+
+
 def test_loads_may_be_repeated_and_reordered(spark, odd_dir, tmp_path):
     loads = list(archive.daily_loads(read_table(spark, odd_dir, "packet_records")))
     for name, load in [*reversed(loads), loads[1]]:
@@ -121,7 +128,7 @@ def test_publishing_again_continues_the_offsets(spark, tmp_path):
     for rows in ([(9, "a", NINE, "x"), (8, "a", NINE, "y")], [(1, "a", NINE, "z"), (2, "b", NINE, "")]):
         publish.publish_packet_lines(frame(spark, "packet_lines", rows), broker, "tap.%s")
     assert_same_rows(
-        message_lines(broker.messages()).drop("received_at"),
+        message_lines(broker.messages()).drop("received_at", "message_partition"),
         [("tap.a", 0, "y"), ("tap.a", 1, "x"), ("tap.a", 2, "z"), ("tap.b", 0, "")],
     )
 
@@ -140,9 +147,11 @@ def test_kafka_options_and_records(spark):
     assert broker.subscription(["a-pcap", "b-pcap"], "latest")["subscribe"] == "a-pcap,b-pcap"
     pattern = broker.subscription("%s-pcap", "earliest")["subscribePattern"]
     assert [topic for topic in ("a-pcap", "a-pcap-old", "a-heartbeat") if re.match(pattern, topic)] == ["a-pcap"]
-    lines = frame(spark, "packet_lines", [(2, "a", NINE, "ü"), (1, "a", NINE, "x")])
-    records = producer_records(as_messages(lines, "%s-pcap", "received_at", "line_id", "line"), ["line_id"])
-    assert records.collect() == [("a-pcap", 0, b"1", b"x"), ("a-pcap", 0, b"2", "ü".encode())]
+    lines = frame(spark, "packet_lines", [(n, sensor, NINE, "ü") for n, sensor in zip((3, 2, 1, 4), "aaab")])
+    slices = producer_slices(as_messages(lines, "%s-pcap", "received_at", "line_id", "line"), ["line_id"], size=2)
+    sent = [sorted(records.collect(), key=lambda record: record.topic) for records in slices]
+    expected = [[("a-pcap", b"1"), ("a-pcap", b"2"), ("b-pcap", b"4")], [("a-pcap", b"3")]]
+    assert sent == [[(topic, 0, key, "ü".encode()) for topic, key in records] for records in expected]
 
 
 def test_a_socket_is_declared_as_a_stream_of_lines(spark):

@@ -69,6 +69,14 @@ def test_precision_and_recall(spark):
     )
 
 
+def test_any_number_of_labels_can_be_learned(spark):
+    rows = [{"row_id": n, "fwd_bytes": 10**6, "label": f"typo {n}"} for n in range(120)]
+    rows += [{"row_id": n, "fwd_bytes": 1, "label": "benign"} for n in range(120, 200)]
+    flows = flow_models.describe_flows(frame(spark, "flow_records", rows))
+    classified = flow_models.classify_flows(flow_models.train_attack_classifier(flows), flows).collect()
+    assert len(classified) == 200 and all((row.predicted == "benign") == (row.label == "benign") for row in classified)
+
+
 def test_training_without_labels_is_refused(spark):
     with pytest.raises(NothingToLearn):
         flow_models.train_attack_detector(flow_models.describe_flows(frame(spark, "flow_records", [{"row_id": 1}])))
