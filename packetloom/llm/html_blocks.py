@@ -49,11 +49,14 @@ class Zone(IntEnum):
 
 @dataclass(frozen=True, slots=True)
 class Block:
+    """``container`` numbers the element around the block, and ``layout`` its kind: the tags and classes above it."""
+
     text: str
     link_density: float
     zone: Zone
     tag: str
     container: int
+    layout: int
 
 
 @dataclass(frozen=True, slots=True)
@@ -61,7 +64,12 @@ class _Element:
     tag: str
     zone: Zone
     block_tag: str
-    container: int
+    # The container and layout of text that stands in this element, and of blocks that are nested in it.
+    place: tuple[int, int]
+    inner_place: tuple[int, int]
+
+    def block(self, text: str, link_density: float) -> Block:
+        return Block(text, link_density, self.zone, self.block_tag, *self.place)
 
 
 def _is_labelled_furniture(tag: str, attributes: dict[str, str], around: Zone) -> bool:
@@ -92,12 +100,13 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", Zone.UNMARKED, "", 0)]
+        self._open = [_Element("", Zone.UNMARKED, "", (0, 0), (0, 0))]
+        self._layouts: dict[tuple, int] = {}
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = self._containers = 0
         self._in_link = False
-        self._place = self._open[0]
+        self._owner = self._open[0]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -108,11 +117,8 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self._line_break()
         elif tag not in _VOID:
-            around, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-            self._containers += tag in _CONTAINERS
-            container = self._containers if tag in _CONTAINERS else around.container
-            block_tag = tag if tag in _BLOCKS else around.block_tag
-            self._open.append(_Element(tag, _zone_of(tag, attributes, around.zone), block_tag, container))
+            attributes = {name: value or "" for name, value in attrs}
+            self._open.append(self._nested_element(tag, attributes))
             self._open_tags[tag] += 1
             if tag == "a":
                 self._in_link = "href" in attributes
@@ -127,7 +133,7 @@ class _BlockReader(HTMLParser):
         if element.zone <= Zone.FURNITURE:
             self._note_furniture(element)
         elif self._pieces or not data.isspace():
-            self._place = self._place if self._pieces else element
+            self._owner = self._owner if self._pieces else element
             self._pieces.append(data)
             if self._in_link and self._open_tags["a"]:
                 self._link_chars += len(" ".join(data.split()))
@@ -138,14 +144,23 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            place = self._place
-            self.blocks.append(Block(text, self._link_chars / len(text), place.zone, place.block_tag, place.container))
+            self.blocks.append(self._owner.block(text, self._link_chars / len(text)))
         self._pieces, self._link_chars = [], 0
 
+    def _nested_element(self, tag: str, attributes: dict[str, str]) -> _Element:
+        around = self._open[-1]
+        inner_place = around.inner_place
+        if tag in _CONTAINERS:
+            self._containers += 1
+            layout = self._layouts.setdefault((inner_place[1], tag, attributes.get("class")), self._containers)
+            inner_place = self._containers, layout
+        block_tag, place = (tag, around.inner_place) if tag in _BLOCKS else (around.block_tag, around.place)
+        return _Element(tag, _zone_of(tag, attributes, around.zone), block_tag, place, inner_place)
+
     def _note_furniture(self, element: _Element) -> None:
         """Furniture matters only as a neighbour, so one empty block stands for a whole stretch of it."""
         if element.zone == Zone.FURNITURE and not (self.blocks and self.blocks[-1].zone == Zone.FURNITURE):
-            self.blocks.append(Block("", 0.0, Zone.FURNITURE, element.block_tag, element.container))
+            self.blocks.append(element.block("", 0.0))
 
     def _line_break(self) -> None:
         """One break is white space, and two in a row end the block."""

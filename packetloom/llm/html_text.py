@@ -8,6 +8,7 @@ labelled furniture is boilerplate, and where a page marks its article, the artic
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -32,6 +33,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 _SENTENCE_ENDS = tuple(".!?…:;\"'”»。！？")
+_WEIGHT_BESIDE_TITLE = 3
 _CHUNK_BYTES = 4 << 20
 
 
@@ -83,9 +85,8 @@ def _belongs_with(block: Block, label: Label, good: Block, is_before: bool) -> b
         return is_before
     if block.zone > Zone.UNMARKED:
         return label == Label.NEAR_GOOD or block.tag in TEXT_ELEMENTS or block.text.endswith(_SENTENCE_ENDS)
-    if block.tag in TEXT_ELEMENTS:
-        return block.container == good.container
-    return label == Label.NEAR_GOOD and block.tag == good.tag
+    is_alike = block.tag == good.tag and (label == Label.NEAR_GOOD or block.text.endswith(_SENTENCE_ENDS))
+    return block.container == good.container and (block.tag in TEXT_ELEMENTS or is_alike)
 
 
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edges_are_good: bool) -> list[bool]:
@@ -108,19 +109,34 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edges_are_good: b
     return [is_kept(index) for index in order]
 
 
+def _centred(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+    """Labels for a page that marks no article, centred on the container with the most text.
+
+    Its longest block is good even if all are short. Notices and comments read like any prose, so good blocks
+    that are laid out differently have to be vouched for by their neighbours.
+    """
+    candidates, sizes = [block for block, label in zip(blocks, labels) if label != Label.BAD], Counter()
+    titled = {block.container for block in candidates if block.tag == "h1"}
+    for block in candidates:
+        sizes[block.container] += len(block.text) * (_WEIGHT_BESIDE_TITLE if block.container in titled else 1)
+    centre = max(candidates, key=lambda block: (sizes[block.container], len(block.text)))
+    doubted = (label == Label.GOOD and block.layout != centre.layout for block, label in zip(blocks, labels))
+    labels = [Label.NEAR_GOOD if is_doubted else label for label, is_doubted in zip(labels, doubted)]
+    labels[blocks.index(centre)] = Label.GOOD
+    return labels
+
+
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks that make up the page's main text, one per line."""
     blocks = read_blocks(html)
     labels = [rules.label(block) for block in blocks]
-    candidates = [index for index, label in enumerate(labels) if label != Label.BAD]
-    if not candidates:
+    zone = max((block.zone for block, label in zip(blocks, labels) if label != Label.BAD), default=None)
+    if zone is None:
         return ""
-    zone = max(blocks[index].zone for index in candidates)
     if zone > Zone.UNMARKED:
         blocks, labels = zip(*((block, label) for block, label in zip(blocks, labels) if block.zone == zone))
-    elif Label.GOOD not in labels:
-        # On a page of short blocks only, the longest one anchors the rest.
-        labels[max(candidates, key=lambda index: len(blocks[index].text))] = Label.GOOD
+    else:
+        labels = _centred(blocks, labels)
     kept = _inherit(blocks, labels, edges_are_good=zone > Zone.UNMARKED)
     return "\n".join(block.text for block in itertools.compress(blocks, kept))
 
