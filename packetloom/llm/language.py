@@ -126,7 +126,7 @@ def _gram_lists(texts: pa.Array) -> pa.Array:
 
 def _sample_grams(with_totals: DataFrame, quota: float, sample_size: int) -> tuple[list[str], GramCounts]:
     """About ``quota`` distinct texts of each language, drawn by hash, and at most ``sample_size`` in all."""
-    turn = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53 * F.col("count")
+    turn = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53 * F.col("texts")
     drawn = with_totals.withColumn("turn", turn).where(F.col("turn") < quota).distinct()
     grams = over_texts(drawn, "text", _gram_lists, "ARRAY<STRUCT<slot: INT, n: INT>>", _CHUNK_BYTES)
     # Rows that tie in the order are the same text, so the sample does not depend on the partitioning.
@@ -149,7 +149,8 @@ def train_language_model(
     ship_package(docs.sparkSession)
     labelled = docs.select(named(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    totals = store(labelled.groupBy("lang").count())
+    distinct_texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
+    totals = store(labelled.groupBy("lang").agg(F.count("*").alias("count"), distinct_texts))
     label_count, total = totals.rows.agg(F.count("*"), F.sum("count")).first()
     if not label_count:
         return LanguageModel([], np.ones(0), np.zeros((0, 0)), 1.0)
