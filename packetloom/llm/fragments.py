@@ -117,8 +117,8 @@ class TextBlock:
     def records(self, fragments: Fragments) -> np.ndarray:
         records = np.empty(len(fragments.starts), self.windows.record)
         width, lengths = records["text"].shape[1], fragments.counts + self.windows.size - 1
-        records["text"] = sliding_window_view(np.pad(self.data, (width, 0)), width)[fragments.starts + lengths]
-        records["text"][np.arange(width) < (width - lengths)[:, None]] = EDGE
+        records["text"] = sliding_window_view(np.pad(self.data, (1, width)), width)[fragments.starts]
+        records["text"][:, 0] = records["text"][np.arange(width) > lengths[:, None]] = EDGE
         records["doc_id"] = self.doc_ids[self.document_at(fragments.starts)]
         return records
 
@@ -172,7 +172,7 @@ def windows_seen_earlier(records: np.ndarray, window: int, new_file: Callable[[]
     np.minimum.at(least_id, string_of, records["doc_id"])
 
     suffixes, opens_run = [], []
-    for page in sorted_suffixes(records["text"][distinct], new_file):
+    for page in sorted_suffixes(records["text"][distinct], window, new_file):
         is_long = page.suffixes & 0xFF >= window
         suffixes.append(page.suffixes[is_long])
         opens_run.append(page.common[is_long] < window)

@@ -1,7 +1,8 @@
 """The suffix array of a collection of strings, built column by column (Bauer, Cox, Rosone and Sciortino, 2012).
 
-Step j inserts, for every string, its suffix of length j. Three files list all suffixes so far in sorted order: the
-symbol before each (the Burrows-Wheeler transform), its common prefix with its predecessor, and which suffix it is.
+The strings are the rows of a table. Each step takes one column, from right to left, and inserts one symbol of every
+string that reaches it. Two files list all suffixes so far in sorted order: the symbol before each (the
+Burrows-Wheeler transform), and its common prefix with its predecessor.
 A step streams the files once, a page at a time, into new ones. On the way it counts the symbols, which places the
 next suffixes, and takes minima over the common prefixes, which gives theirs. No two strings are ever compared.
 """
@@ -11,14 +12,13 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
 from packetloom.llm.batches import offsets_of
 
-# Stands before the first symbol of a string. UTF-8 never uses this byte.
+# Stands before and after a string. UTF-8 never uses this byte.
 EDGE = 0xFF
 LONGEST_STRING = 254
 _NO_LIMIT = 255
@@ -33,25 +33,24 @@ class Page(NamedTuple):
     suffixes: np.ndarray
 
 
-_TYPES = Page(np.dtype(np.uint8), np.dtype(np.uint8), np.dtype(np.uint32))
-
-
-@dataclass(frozen=True)
-class _Insertions:
+class _Insertions(NamedTuple):
     """New entries by ascending position, each with the common prefix of the entry that will follow it."""
 
     positions: np.ndarray
-    entries: Page
+    suffixes: np.ndarray
+    common: np.ndarray
     common_with_next: np.ndarray
 
 
-def _read(files: list[BinaryIO], count: int) -> Page:
-    return Page(*(np.frombuffer(file.read(count * kind.itemsize), kind) for file, kind in zip(files, _TYPES)))
+def _read(files: list[BinaryIO], count: int) -> list[np.ndarray]:
+    return [np.frombuffer(file.read(count), np.uint8) for file in files]
 
 
-def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    # Taken from right to left, the stretches between the ranges are empty and cost nothing.
-    return np.minimum.reduceat(values, np.column_stack([starts, ends])[::-1].ravel())[::2][::-1]
+def _minima_between(values: np.ndarray, *bounds: np.ndarray) -> np.ndarray:
+    """For each two consecutive arrays of bounds, the least value from the one up to the other."""
+    # Taken from right to left, the stretch between one row's bounds and the next row's is empty and costs nothing.
+    table = np.column_stack([bound[::-1] for bound in bounds])
+    return np.minimum.reduceat(values, table.ravel()).reshape(table.shape)[::-1, :-1].T
 
 
 class _Extension:
@@ -59,91 +58,102 @@ class _Extension:
 
     def __init__(self, count: int):
         self._rank = np.zeros(count, np.int64)
-        self._with_previous, self._with_next = np.zeros((2, count), np.uint8)
-        # Per symbol: how often it has occurred, the least common prefix since, and whether a new entry had it last.
+        # Entries that are not new have the number -1, and write to a spare place at the end.
+        self._with_previous, self._with_next = np.zeros((2, count + 1), np.uint8)
+        # Per symbol: how often it has occurred, the least common prefix since, and the number of its last entry.
         self._seen = np.zeros(256, np.int64)
         self._least_since = np.full(256, -1, np.int16)
         self._waiting = np.full(256, -1, np.int64)
 
-    def follow(self, page: Page, is_new: np.ndarray, first_new: int) -> None:
-        order, common = np.argsort(page.symbols, kind="stable"), np.append(page.common, np.uint8(_NO_LIMIT))
-        bounds = np.append(np.searchsorted(page.symbols, _SYMBOLS, sorter=order), len(order))
-
-        def with_previous(place: np.ndarray) -> np.ndarray:
-            """The common prefix, once extended, of these entries of ``order`` and the last one with their symbol."""
-            entry = order[place]
-            symbol = page.symbols[entry]
-            is_first = place == bounds[symbol]
-            least = _range_minima(common, np.where(is_first, 0, order[place - 1] + 1), entry + 1)
-            return np.where(is_first, np.minimum(self._least_since[symbol], least), least) + 1
-
+    def follow(self, symbols: np.ndarray, common: np.ndarray, is_old: np.ndarray, new: range, at: np.ndarray) -> None:
+        """Take in a page, in which the ``new`` entries stand ``at`` these places."""
+        order, common = np.argsort(symbols, kind="stable"), np.append(common, np.uint8(_NO_LIMIT))
+        bounds = np.append(np.searchsorted(symbols, _SYMBOLS, sorter=order), len(order))
         present = np.flatnonzero(np.diff(bounds))
-        awaited = present[self._waiting[present] >= 0]
-        self._with_next[self._waiting[awaited]] = with_previous(bounds[awaited])
-
-        places, number_at = np.flatnonzero(is_new.take(order)), np.empty(len(order), np.int64)
-        number_at[is_new] = np.arange(first_new, first_new + len(places))
-        new, symbols = number_at[order[places]], page.symbols[order[places]]
-        is_last = places + 1 == bounds[1:][symbols]
-        self._rank[new] = self._seen[symbols] + places - bounds[symbols]
-        self._with_previous[new] = with_previous(places)
-        self._with_next[new[~is_last]] = with_previous(places[~is_last] + 1)
-
+        firsts, lasts = order[bounds[present]], order[bounds[present + 1] - 1]
+        number_at = np.empty(len(order), np.int32)
+        number_at[firsts] = number_at[lasts] = -1
+        number_at[at] = np.arange(new.start, new.stop)
+
+        # Extended by the same symbol, two suffixes share one more than the least common prefix between them.
+        places = np.flatnonzero(~is_old.take(order, mode="clip"))
+        entries = order[places]
+        numbers, neighbours = number_at[entries], (order[places - 1], entries, order.take(places + 1, mode="clip"))
+        self._rank[numbers] = (self._seen - bounds[:-1])[symbols[entries]] + places
+        self._with_previous[numbers], self._with_next[numbers] = _minima_between(common[1:], *neighbours) + 1
+
+        # A symbol's first and last entries of the page have their neighbours on other pages, or none.
+        (leading,) = _minima_between(common, 0 * firsts, firsts + 1)
+        (trailing,) = _minima_between(common, lasts + 1, 0 * lasts + len(order))
+        across = np.minimum(self._least_since[present], leading) + 1
+        self._with_previous[number_at[firsts]] = self._with_next[self._waiting[present]] = across
+        self._with_next[number_at[lasts]] = 0
         self._seen += np.diff(bounds)
-        self._waiting[present] = -1
-        self._waiting[symbols[is_last]] = new[is_last]
-        after_last = order[bounds[present + 1] - 1] + 1
+        self._waiting[present] = number_at[lasts]
         np.minimum(self._least_since, common.min(), out=self._least_since)
-        self._least_since[present] = _range_minima(common, after_last, np.full(len(present), len(order)))
+        self._least_since[present] = trailing
 
-    def next_insertions(self, done: Page, column: np.ndarray) -> _Insertions:
-        """The suffixes that are one longer than those just inserted. ``column`` has the symbol before each."""
-        order = np.argsort(done.symbols, kind="stable")[: np.count_nonzero(done.symbols != EDGE)]
-        positions = len(column) + offsets_of(self._seen)[done.symbols[order]] + self._rank[order]
-        suffixes = done.suffixes[order] + 1
-        entries = Page(column[suffixes >> 8], self._with_previous[order], suffixes)
-        return _Insertions(positions, entries, self._with_next[order])
+    def extended(self, suffixes: np.ndarray, symbols: np.ndarray) -> _Insertions:
+        """The suffixes that are one longer than those just inserted, placed among the suffixes that are not empty."""
+        order = np.argsort(symbols, kind="stable")[: np.count_nonzero(symbols != EDGE)]
+        positions = offsets_of(self._seen)[symbols[order]] + self._rank[order]
+        return _Insertions(positions, suffixes[order] + 1, self._with_previous[order], self._with_next[order])
 
 
-def _insert(source: list[BinaryIO], target: list[BinaryIO], new: _Insertions, total: int, page_size: int) -> _Extension:
-    extension = _Extension(len(new.positions))
-    for low in range(0, total, page_size):
-        high = min(low + page_size, total)
+def _insert(
+    source: list[BinaryIO], target: list[BinaryIO], new: _Insertions, new_symbols: np.ndarray, pages: range
+) -> _Insertions:
+    extension = _Extension(len(new_symbols))
+    for low in pages:
+        high = min(low + pages.step, pages.stop)
         first, end, first_led, end_led = np.searchsorted(new.positions, [low, high, low - 1, high - 1]).tolist()
         places, is_old = new.positions[first:end] - low, np.ones(high - low, bool)
         is_old[places] = False
-        page = Page(*(np.empty(high - low, kind) for kind in _TYPES))
-        for merged, old, added in zip(page, _read(source, high - low - len(places)), new.entries):
-            merged[is_old], merged[places] = old, added[first:end]
-        page.common[new.positions[first_led:end_led] + 1 - low] = new.common_with_next[first_led:end_led]
+        symbols, common = page = np.empty((2, high - low), np.uint8)
+        symbols[is_old], common[is_old] = _read(source, high - low - len(places))
+        symbols[places], common[places] = new_symbols[first:end], new.common[first:end]
+        common[new.positions[first_led:end_led] + 1 - low] = new.common_with_next[first_led:end_led]
         for file, values in zip(target, page):
             file.write(values.data)
-        extension.follow(page, ~is_old, first)
-    return extension
+        extension.follow(symbols, common, is_old, range(first, end), places)
+    return extension.extended(new.suffixes, new_symbols)
 
 
 def sorted_suffixes(
-    strings: np.ndarray, new_file: Callable[[], BinaryIO] = io.BytesIO, page_size: int = 1 << 17
+    strings: np.ndarray, shortest: int = 0, new_file: Callable[[], BinaryIO] = io.BytesIO, page_size: int = 1 << 17
 ) -> Iterator[Page]:
-    """The index of all suffixes, the empty ones included. Equal suffixes are ordered by their string's number.
+    """The index of all suffixes, the empty ones included. Those below ``shortest`` symbols are not named, and show 0.
 
-    ``strings`` has one string per row, aligned right and filled on the left with at least one ``EDGE``.
+    Each row of ``strings`` is one ``EDGE``, a string, and as many more as fill it. Of equal suffixes, that of the
+    longer string comes first, and then that of the earlier one.
     """
-    count, width = strings.shape
-    if count >= 1 << 24 or width > LONGEST_STRING + 1:
+    if len(strings) >= 1 << 24 or strings.shape[1] > LONGEST_STRING + 1:
         raise ValueError("too many or too long strings for one index")
-    nothing = np.zeros(count, np.uint8)
-    new = _Insertions(np.arange(count), Page(strings[:, -1], nothing, np.arange(count, dtype=np.uint32) << 8), nothing)
+    columns, lengths = strings.T.copy(), np.count_nonzero(strings != EDGE, axis=1)
+    longer = _Extension(0).extended(np.zeros(0, np.uint32), np.zeros(0, np.uint8))
+    named, named_at, total = longer.suffixes, longer.positions, 0
     with ExitStack() as files:
-        source, target = ([files.enter_context(new_file()) for _ in _TYPES] for _ in range(2))
-        total = 0
-        for column in reversed(range(width)):
-            total += len(new.positions)
-            new = _insert(source, target, new, total, page_size).next_insertions(new.entries, strings[:, column - 1])
+        source, target = ([files.enter_context(new_file()) for _ in range(2)] for _ in range(2))
+        for column in reversed(range(lengths.max(initial=0) + 1)):
+            joining = np.flatnonzero(lengths == column).astype(np.uint32)
+            begun, nothing = np.count_nonzero(lengths >= column), np.zeros(len(joining), np.uint8)
+            empty = _Insertions(np.arange(-len(joining), 0), joining << 8, nothing, nothing)
+            new = _Insertions(*map(np.concatenate, zip(empty, longer)))
+            new, total = new._replace(positions=begun + new.positions), total + len(new.positions)
+            longer = _insert(source, target, new, columns[column][new.suffixes >> 8], range(0, total, page_size))
             source, target = target, source
             for file in source + target:
                 file.seek(0)
-            if not len(new.positions):
-                break
+
+            before = np.searchsorted(named_at, new.positions - np.arange(len(new.positions)))
+            named_at = named_at + np.repeat(np.arange(len(before) + 1), np.diff(before, prepend=0, append=len(named)))
+            is_named = new.suffixes & 0xFF >= shortest
+            named = np.insert(named, before[is_named], new.suffixes[is_named])
+            named_at = np.insert(named_at, before[is_named], new.positions[is_named])
+
         for low in range(0, total, page_size):
-            yield _read(source, min(page_size, total - low))
+            symbols, common = _read(source, min(page_size, total - low))
+            on_page = slice(*np.searchsorted(named_at, [low, low + page_size]))
+            suffixes = np.zeros(len(symbols), np.uint32)
+            suffixes[named_at[on_page] - low] = named[on_page]
+            yield Page(symbols, common, suffixes)
