@@ -1,7 +1,7 @@
 """Ready-made runs of the corpus operators over a folder of tables, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
+``url_labels`` (url, blocked) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from packetloom.llm.packing import pack_documents
 from packetloom.llm.repeats import remove_repeated_passages
 from packetloom.llm.token_files import TokenStore
 from packetloom.llm.tokens import DocumentTokenizer, tokenizer_file
-from packetloom.llm.url_examples import starter_url_labels
 from packetloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 from packetloom.storage.scratch import scratch_folder
 
@@ -44,13 +43,16 @@ def byte_tokenizer(spark: SparkSession) -> DocumentTokenizer:
     return DocumentTokenizer.load(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL: by the longest fitting rule, or else by the model from the starter labels."""
-    pages, model = read_corpus_table(spark, data_dir, "pages"), train_url_model(starter_url_labels(spark))
-    judged = judge_urls(pages.select("page_id", "url"), model, URL_RULES)
+def judge_pages(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    judged = judge_urls(pages.select("page_id", "url"), train_url_model(labelled_urls), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL: by the longest fitting rule, or else by a model of the labelled URLs."""
+    return judge_pages(*(read_corpus_table(spark, data_dir, name) for name in ("pages", "url_labels")))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest rows for every row whose id is divisible by 100, and the recall measured for the index."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")

@@ -1,10 +1,9 @@
 import pytest
-from pyspark.sql import functions as F
 
 from packetloom.llm import queries
-from packetloom.llm.url_examples import starter_url_labels
 from packetloom.llm.url_filter import UrlModel, judge_urls, train_url_model
 from tests.comparison import assert_same_rows
+from tests.llm.corpus import prose
 from tests.tables import frame
 from tests.test_plans import plan_of
 
@@ -35,10 +34,15 @@ def test_the_longest_rule_wins_and_the_model_judges_the_rest(spark, intercept, f
     assert_same_rows(judged.drop("block_probability"), expected * 2)
 
 
-def test_the_model_is_right_on_held_out_urls(spark):
-    labels, held_out = starter_url_labels(spark), F.crc32("url") % 4 == 0
-    judged = judge_urls(labels.where(held_out), train_url_model(labels.where(~held_out))).collect()
-    assert sum(row.blocked == (row.verdict == "block") for row in judged) / len(judged) > 0.95
+def test_held_out_urls_are_judged_right_without_python_or_a_shuffle(spark, tmp_path):
+    """The sites are made up, with random names. The telling word is in the host or in the path."""
+    forms = ["{}casino.test/{}", "{}.test/{}-pills", "{}library.test/{}", "{}.test/{}-news", "{}.test/{}"]
+    urls = [(n, "http://" + forms[n % 5].format(*prose(n, 2).split()), n % 5 < 2) for n in range(500)]
+    frame(spark, LABELS, [row[1:] for row in urls[:300]]).write.parquet(f"{tmp_path}/url_labels.parquet")
+    frame(spark, f"page_id BIGINT, {LABELS}", urls[300:]).write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = queries.url_verdicts(spark, str(tmp_path))
+    assert not [node for node in ("Python", "Arrow", "Exchange") if node in plan_of(verdicts)]
+    assert sum(urls[row.page_id][2] == (row.verdict == "block") for row in verdicts.collect()) / 200 > 0.95
 
 
 @pytest.mark.parametrize(
@@ -49,11 +53,3 @@ def test_too_few_labels_give_a_constant_model(spark, labels, verdict):
     model = train_url_model(frame(spark, LABELS, labels))
     assert judge_urls(frame(spark, "url STRING", [("http://b.test/c",)]), model).first().verdict == verdict
     assert judge_urls(frame(spark, "url STRING", []), model).collect() == []
-
-
-def test_the_sample_is_judged_without_python_or_a_shuffle(spark, sample_data):
-    verdicts = queries.url_verdicts(spark, str(sample_data / "sf0.1"))
-    assert not [node for node in ("Python", "Arrow", "Exchange") if node in plan_of(verdicts)]
-    # In the sample, the hosts of unwanted sites are those with a hyphen.
-    right = [("-" in row.host) == (row.block_probability > 0.5) for row in verdicts.collect()]
-    assert len(right) == 2500 and sum(right) / len(right) > 0.99
