@@ -78,7 +78,7 @@ def _is_labelled_furniture(tag: str, attributes: dict[str, str], around: Zone) -
         parts = [part.lower() for part in _NAME_PARTS.findall(name)]
         if _DESCRIPTIVE.isdisjoint(parts[:-1]):
             words.update(_FURNITURE_WORDS.intersection(parts))
-    if around == Zone.ARTICLE:
+    if around > Zone.UNMARKED:
         # An article's own header holds its title.
         words.discard("header")
     return bool(words) or attributes.get("role") in _FURNITURE_ROLES
@@ -93,6 +93,9 @@ def _zone_of(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
         return max(around, Zone.MAIN)
     if around == Zone.FURNITURE or _is_labelled_furniture(tag, attributes, around):
         return Zone.FURNITURE
+    if around == Zone.ARTICLE and tag == "article":
+        # This is how HTML marks a reader's comment.
+        return Zone.FURNITURE
     return Zone.ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else around
 
 
