@@ -86,13 +86,16 @@ def drop_near_duplicates(
 
 def _link_originals(originals: DataFrame, texts: DataFrame, minhash: MinHash, cell_words: int) -> Stored:
     members = _bucket_members(originals, minhash)
-    cells = _cells(originals, members, cell_words)
-    members = lookup_join(members, cells, ["id"])
-    seats = members.select(F.col("cell").alias("meeting"), F.explode(F.array("id", "pivot")).alias("id"))
+    pivots = members.select("id", "pivot")
+    cells = _cells(originals, pivots, cell_words)
+    both = F.explode(F.array("id", "pivot")).alias("id")
+    seats = lookup_join(pivots, cells, ["id"]).select(F.col("cell").alias("meeting"), both)
     classes = connected_components(_verify(seats.withColumn("label", F.col("id")), texts, minhash))
-    if cells.rows.where("is_part").isEmpty():
+    divided = cells.rows.where("is_part").select("family")
+    if divided.isEmpty():
         return classes
-    further = _verify(_seats_for_strays(members, classes), texts, minhash)
+    placed = _with_label(lookup_join(cells.rows, store(divided.distinct()), ["family"]).select("id", "cell"), classes)
+    further = _verify(_seats_for_strays(members, store(placed)), texts, minhash)
     return connected_components(further.union(classes.rows.select("node", "component")))
 
 
@@ -106,14 +109,14 @@ def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
     return store(banded.join(store(shared.drop("size")).rows.hint("merge"), "bucket")).rows
 
 
-def _cells(originals: DataFrame, members: DataFrame, cell_words: int) -> Stored:
-    """The ``cell`` of each ``id`` in a family. Documents of like length are dealt over the same number of cells."""
-    families = connected_components(members.select("id", "pivot").toDF("src", "dst"))
+def _cells(originals: DataFrame, pivots: DataFrame, cell_words: int) -> Stored:
+    """The ``cell`` of each ``id`` in a ``family``. Documents of like length are dealt over the same number of cells."""
+    families = connected_components(pivots.toDF("src", "dst"))
     demand = F.col("component_size") * (F.col("n_words") + _WORDS_PER_DOCUMENT) / cell_words
     parts = F.pow(2, F.greatest(F.ceil(F.log2(demand)), F.lit(0))).cast("long")
     cell = F.xxhash64("component", parts, F.pmod(F.xxhash64("node"), parts))
     sized = lookup_join(originals.select(F.col("id").alias("node"), "n_words"), families, ["node"])
-    return store(sized.select(F.col("node").alias("id"), cell.alias("cell"), (parts > 1).alias("is_part")))
+    return store(sized.select("node", "component", cell, parts > 1).toDF("id", "family", "cell", "is_part"))
 
 
 def _with_label(rows: DataFrame, classes: Stored) -> DataFrame:
@@ -121,9 +124,9 @@ def _with_label(rows: DataFrame, classes: Stored) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("component", "id").alias("label"))
 
 
-def _seats_for_strays(members: DataFrame, classes: Stored) -> DataFrame:
+def _seats_for_strays(members: DataFrame, placed: Stored) -> DataFrame:
     """Meetings of two cells that cover every pair of a bucket which is in different cells and different classes."""
-    rest = store(_with_label(members.where(F.col("id") != F.col("pivot")).select("bucket", "id", "cell"), classes)).rows
+    rest = store(lookup_join(members.where(F.col("id") != F.col("pivot")).drop("pivot"), placed, ["id"])).rows
     spread = [F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("size")]
     unsettled = (
         rest.withColumns({"low": F.col("cell"), "high": F.col("cell")})
