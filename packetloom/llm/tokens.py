@@ -10,8 +10,10 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import unicodedata
 from array import array
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,14 @@ from packetloom.storage.paths import SharedPath
 
 TOKEN = np.dtype("<u4")
 CHUNK_BYTES = 2 << 20
-_REMEMBERED_PIECES = 600_000
+_REMEMBERED_PIECES = 1_000_000
 _LONGEST_REMEMBERED = 48
 _PIECES_PER_CALL = 2_000
 # All sequences of three of these are tokenised both ways to see whether cutting changes anything.
-_PROBE_PARTS = ("the", " of", "It's", "'", " ", "\n", "\t", ".", ",", "!?", "42", "é", "́", "語", " ")
+_PROBE_PARTS = ("the", " of", "It's", "'", " ", "\n", "\t", ".", ",", "!?", "42", "é", "\u0301", "語", "\u00a0")
+_PUNCTUATION = '!"#$%&()*+,-./:;?'
+# What two consecutive bytes say about the second one's character or, for the last flag, the first one's.
+_ENDS_LETTER, _ENDS_VISIBLE, _IS_PUNCTUATION, _IS_SPACE, _BEGINS_VISIBLE = 1, 2, 4, 8, 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,16 +43,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
+@cache
+def _flags_of_byte_pairs() -> np.ndarray:
+    """Only ASCII, and letters of two bytes that stay letters when normalised, get any flag."""
+    flags = np.zeros((256, 256), np.uint8)
+    for char in map(chr, range(0x800)):
+        is_letter = unicodedata.normalize("NFC", char).lower().isalpha() and char.isalpha()
+        if not char.isascii():
+            flags[tuple(char.encode())] |= is_letter * (_ENDS_LETTER | _ENDS_VISIBLE | _BEGINS_VISIBLE)
+        elif "!" <= char <= "~":
+            flags[:, ord(char)] |= _ENDS_VISIBLE | is_letter * _ENDS_LETTER | (char in _PUNCTUATION) * _IS_PUNCTUATION
+            flags[ord(char)] |= _BEGINS_VISIBLE
+        elif char in " \n":
+            flags[:, ord(char)] |= _IS_SPACE
+    return flags.ravel()
+
+
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts may be cut, and their end. Every cut lies between ASCII characters.
+    """Where texts may be cut, and their end.
 
-    A piece begins with each text, with white space after a visible character, with a full stop or comma after a
-    letter, and after a single line break between visible characters.
+    A piece begins with each text, with white space after a visible character, with punctuation after a letter, and
+    after a single line break between visible characters.
     """
-    visible, letter, line_break = data - np.uint8(33) < 94, (data | 32) - np.uint8(97) < 26, data == 10
+    pairs = np.ndarray(len(data) + 1, ">u2", np.pad(data, 1), strides=1)
+    flags = _flags_of_byte_pairs().take(pairs, mode="clip")
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = visible[:-1] & (line_break[1:] | (data[1:] == 32)) | letter[:-1] & (data[1:] | 2 == 46)
-    starts[2:-1] |= visible[:-2] & line_break[1:-1] & visible[2:]
+    for before, after in ((_ENDS_LETTER, _IS_PUNCTUATION), (_ENDS_VISIBLE, _IS_SPACE)):
+        starts[1:] |= (flags[:-1] & before > 0) & (flags[1:] & after > 0)
+    starts[2:-1] |= starts[1:-2] & (data[1:-1] == ord("\n")) & (flags[3:] & _BEGINS_VISIBLE > 0)
     starts[offsets] = True
     return np.flatnonzero(starts)
 
@@ -62,6 +85,7 @@ class PieceEncoder:
         self._known: dict[bytes, bytes] = {}
         self.cuts_texts = True
         probes = ["a" + "".join(parts) + "b" for parts in itertools.product(_PROBE_PARTS, repeat=3)]
+        probes += [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.cuts_texts = self.encode(pa.array(probes))[0].tobytes() == b"".join(self._ask_library(probes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
