@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,10 +53,3 @@ def tcp_flags(flag_byte: Column) -> Column:
         for value in range(256)
     )
     return F.get(F.split(F.lit(",".join(texts)), ","), flag_byte)
-
-
-def end_to_end(values: pa.Array) -> pa.Buffer:
-    """For use inside tasks: the bytes of all values of a binary array, not copied."""
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
-    return data[int(bounds[0]) : int(bounds[-1])]

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import itertools
 import struct
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -15,9 +13,9 @@ from pyspark.sql import functions as F
 
 from packetloom.functions.clock import HOUR, MICROS_PER_SECOND, epoch_micros, floor_time, from_epoch_micros
 from packetloom.functions.columns import floor_div
-from packetloom.functions.frames import end_to_end
 from packetloom.operators.frames import decode_headers
 from packetloom.operators.packets import on_host, select_where
+from packetloom.plans.runs import Batches, consecutive_groups, end_to_end
 from packetloom.storage.exports import export_parquet, replace_output
 from packetloom.storage.scratch import scratch_scope, store
 from packetloom.storage.shipping import ship_package
@@ -30,8 +28,6 @@ _CATALOGUE = """
     name STRING, sensor STRING, records BIGINT, first_micros BIGINT, last_micros BIGINT, file_bytes BIGINT,
     frames_sha256 STRING"""
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @scratch_scope()
 def extract_host(frames: DataFrame, host: str, output_folder: str) -> DataFrame:
@@ -74,22 +70,15 @@ def _records(packets: DataFrame, origin: list[str]) -> DataFrame:
     )
 
 
-def _runs_of_one_file(batches: Batches) -> Batches:
-    for batch in batches:
-        ends = pc.run_end_encode(batch["name"]).run_ends.to_pylist()
-        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
-
-
 def _write_files(batches: Batches, folder: TaskFolder) -> Batches:
-    for name, parts in itertools.groupby(_runs_of_one_file(batches), lambda part: part["name"][0].as_py()):
-        digest, entry = hashlib.sha256(), {"name": name, "sensor": None, "records": 0}
-        with folder.create(name) as file:
+    for identity, parts in consecutive_groups(batches, ["name", "sensor"]):
+        digest, entry = hashlib.sha256(), {**identity, "records": 0}
+        with folder.create(entry["name"]) as file:
             file.write(_FILE_HEADER)
             for part in parts:
                 file.write(end_to_end(pc.binary_join_element_wise(part["header"], part["frame"], b"")))
                 digest.update(end_to_end(part["frame"]))
                 entry.setdefault("first_micros", part["micros"][0].as_py())
-                entry.update(sensor=part["sensor"][0].as_py(), last_micros=part["micros"][-1].as_py())
-                entry["records"] += len(part)
+                entry.update(last_micros=part["micros"][-1].as_py(), records=entry["records"] + len(part))
             entry.update(file_bytes=file.tell(), frames_sha256=digest.hexdigest())
         yield pa.RecordBatch.from_pylist([entry])

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from packetloom.functions.clock import MICROS_PER_SECOND, micros_between
 from packetloom.functions.columns import floor_div, or_zero
-from packetloom.functions.frames import end_to_end
 from packetloom.operators.frames import SEQUENCE_SPACE
 from packetloom.operators.packets import select_where
+from packetloom.plans.runs import Batches, consecutive_groups, end_to_end
 from packetloom.plans.sessions import merge_spans
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import store
@@ -26,6 +25,7 @@ DIRECTION = ("sensor", "src_ip", "src_port", "dst_ip", "dst_port")
 PAGE_BYTES = 16 * 1024
 
 _CAPTURE_ORDER = ("ts", "file_id", "record_no")
+_SUMMARIES_PER_BATCH = 10_000
 
 
 def packets_to_flows(packets: DataFrame, timeout: int = 60) -> DataFrame:
@@ -151,30 +151,19 @@ def summarize_streams(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     figures = StructType.fromDDL("stream_bytes BIGINT, stream_sha256 STRING, has_gap BOOLEAN")
-    ordered = pages.repartition(*DIRECTION).sortWithinPartitions(*DIRECTION, "page")
-    return ordered.mapInArrow(_summarize, StructType([*pages.select(*DIRECTION).schema, *figures]))
-
-
-def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A batch's last stream may go on in the next, so it is held back until that has been seen."""
-    streams, digests, sizes, gaps = None, [], [], []
-    for batch in itertools.chain(batches, [None]):
-        if batch is not None:
-            opens, data = batch["page"].to_numpy() == 0, batch["data"]
-            starts = np.union1d([0], np.flatnonzero(opens))
-            has_gap = np.logical_or.reduceat(batch["beyond_gap"].to_numpy(zero_copy_only=False), starts)
-            for start, end, gap in zip(starts, [*starts[1:], len(batch)], has_gap.tolist()):
-                if opens[start]:
-                    digests.append(hashlib.sha256())
-                    sizes.append(0)
-                    gaps.append(False)
-                digests[-1].update(content := end_to_end(data[start:end]))
-                sizes[-1] += len(content)
-                gaps[-1] |= gap
-            opened = batch.select(DIRECTION).filter(opens)
-            streams = opened if streams is None else pa.concat_batches([streams, opened])
-        if done := len(digests) - (batch is not None):
-            figures = [sizes[:done], [digest.hexdigest() for digest in digests[:done]], gaps[:done]]
-            names = [*DIRECTION, "stream_bytes", "stream_sha256", "has_gap"]
-            yield pa.record_batch([*streams[:done].columns, *figures], names)
-            streams, digests, sizes, gaps = streams[done:], digests[done:], sizes[done:], gaps[done:]
+    schema = StructType([*pages.select(*DIRECTION).schema, *figures])
+
+    def summarize(batches: Batches) -> Batches:
+        summaries = itertools.starmap(_summary, consecutive_groups(batches, DIRECTION))
+        while rows := list(itertools.islice(summaries, _SUMMARIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+
+    return pages.repartition(*DIRECTION).sortWithinPartitions(*DIRECTION, "page").mapInArrow(summarize, schema)
+
+
+def _summary(direction: dict, pages: Batches) -> dict:
+    digest, size, has_gap = hashlib.sha256(), 0, False
+    for batch in pages:
+        digest.update(content := end_to_end(batch["data"]))
+        size, has_gap = size + len(content), has_gap or batch["beyond_gap"].true_count > 0
+    return {**direction, "stream_bytes": size, "stream_sha256": digest.hexdigest(), "has_gap": has_gap}

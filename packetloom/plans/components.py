@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -11,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packetloom.plans.runs import Batches
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import Stored, scratch_scope, store
 from packetloom.storage.shipping import ship_package
@@ -67,7 +67,7 @@ def _follow_leaders(rows: DataFrame, column: str, leaders: Stored) -> DataFrame:
     return joined.withColumn(column, F.coalesce("leader", "node")).drop("node", "leader")
 
 
-def _local_leaders(edges: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _local_leaders(edges: Batches, seed: int) -> Batches:
     """For each ``node``, the ``leader`` of least pseudo-random ``rank`` among those that these edges connect it to."""
     while batches := list(itertools.islice(edges, _BATCHES_PER_SUBGRAPH)):
         subgraph = pa.Table.from_batches(batches)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,8 +24,7 @@ from packetloom.sources.files import file_stream_reader
 from packetloom.sources.pcap_records import FILE_HEADER, chain_splits, join_pieces, split_records, trace_splits
 from packetloom.sources.text import folder_name
 from packetloom.storage.scratch import Stored, store
-
-cloudpickle.register_pickle_by_value(pcap_records)
+from packetloom.storage.shipping import ship_package
 
 # Files up to this size are read whole by one task; larger ones in splits of this size.
 RANGE_BYTES = 64 * 1024 * 1024
@@ -72,6 +70,7 @@ def _frames(pieces: DataFrame, split) -> DataFrame:
 
 def split_frames(files: DataFrame, payload: bool = False) -> DataFrame:
     """The frames of files whose bytes are in the column ``content``. Without ``payload``, only their headers."""
+    ship_package(files.sparkSession)
     own = [name for name in files.columns if name not in ("content", "file_size")]
     pieces = files.withColumns({**_file_header(), "file_size": or_zero(F.length("content")).cast("long")}).select(
         _origin(own),
@@ -90,6 +89,7 @@ def split_large_files(files: DataFrame, payload: bool = False, range_bytes: int
     and credentials. pcap has no markers to split at. Each task guesses where the first record of its split begins,
     and the guesses are proved or corrected before any frame is returned.
     """
+    ship_package(files.sparkSession)
     own, files = [name for name in files.columns if name != "file_size"], store(files)
     splits = _read_splits(files.rows.where(~F.col("file").rlike(_COMPRESSED)), range_bytes)
     traces = store(_trace(splits.withColumns({"entry": F.lit(None).cast("long"), "big_endian": F.lit(False)}))).rows

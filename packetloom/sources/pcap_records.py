@@ -1,18 +1,17 @@
 """Find the records of a pcap file, the one step of decoding that Spark expressions cannot do.
 
-Each record's header says how far away the next one is, so tasks hop from header to header. Executors receive
-this module with their tasks and need not have the package installed; it must import nothing from it.
+Each record's header says how far away the next one is, so tasks hop from header to header.
 """
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
-from itertools import chain, groupby, product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from packetloom.plans.runs import Batches, consecutive_groups, end_to_end
 
 FILE_HEADER = 24
 RECORD_HEADER = 16
@@ -32,8 +31,6 @@ CHAIN = pa.schema(
     [*TRACE, ("is_wrong", pa.bool_()), ("seam", pa.binary()), ("records_before", pa.int64()), ("exit", pa.int64())]
 )
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _byte_order(big_endian: bool) -> str:
     return ">" if big_endian else "<"
@@ -93,20 +90,11 @@ def _record_columns(
     return {**{name: pa.array(values) for name, values in fields.items()}, "frame": frames}
 
 
-def _runs_of_one_split(pieces: Batches) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
-    for batch in pieces:
-        ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("file", "start")))
-        bounds = np.append(0, ends).astype(np.int32)
-        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["piece"]), SEPARATOR)
-        for first, content in zip(bounds, contents):
-            yield (batch["file"][first].as_py(), batch["start"][first].as_py()), content.as_buffer()
-
-
 def join_pieces(pieces: Batches) -> Batches:
     """The ``content`` of each split. A file's last gets a surplus separator unless the file ends with one."""
-    for (file, start), runs in groupby(_runs_of_one_split(pieces), lambda run: run[0]):
-        content = SEPARATOR.join([*(content for _, content in runs), b""])
-        yield pa.record_batch({"file": [file], "start": [start], "content": [content]})
+    for split, batches in consecutive_groups(pieces, ["file", "start"]):
+        content = SEPARATOR.join([*(end_to_end(batch["piece"], SEPARATOR) for batch in batches), b""])
+        yield pa.RecordBatch.from_pylist([{**split, "content": content}])
 
 
 def _guess_boundary(data: pa.Buffer) -> tuple[int | None, bool | None]:

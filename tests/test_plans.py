@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from packetloom.plans import ordering, skew
+from packetloom.plans import components, ordering, skew
 from packetloom.queries import dashboard, feed, network
 from packetloom.sources import pcap
 from packetloom.storage import shipping
@@ -91,13 +91,8 @@ def test_a_plan_that_uses_its_input_twice_parses_it_once(spark, odd_dir, report)
     assert final_plan.count("Scan parquet") == 1
 
 
-@pytest.mark.parametrize("task", [pcap.split_records, pcap.trace_splits])
-def test_executors_need_not_have_the_package(tmp_path, task):
-    unpickle = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
-    subprocess.run(unpickle, input=cloudpickle.dumps(task), cwd=tmp_path, check=True)
-
-
-def test_the_shipped_archive_is_all_that_a_task_needs(tmp_path):
+@pytest.mark.parametrize("task", [pcap.split_records, pcap.trace_splits, components._local_leaders])
+def test_executors_need_only_the_shipped_archive(tmp_path, task):
     (tmp_path / "shipped.zip").write_bytes(shipping._zipped_sources())
-    code = "import sys; sys.path.insert(0, 'shipped.zip'); import packetloom.plans.components"
-    subprocess.run([sys.executable, "-I", "-c", code], cwd=tmp_path, check=True)
+    code = "import pickle, sys; sys.path.insert(0, 'shipped.zip'); pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-I", "-c", code], input=cloudpickle.dumps(task), cwd=tmp_path, check=True)
