@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from packetloom.llm.columns import whole_text
 from packetloom.storage.shipping import ship_package
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes begin, followed by their total."""

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packetloom.functions.columns import named
-from packetloom.llm.batches import Batches, flat_bytes, over_texts, run_starts, text_chunks
+from packetloom.llm.batches import flat_bytes, over_texts, run_starts, text_chunks
 from packetloom.llm.columns import whole_text, with_fields
 from packetloom.llm.ftrl import Ftrl, SparseVector, fit_temperature, log_softmax
+from packetloom.plans.runs import Batches
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import scratch_scope, store
 from packetloom.storage.shipping import ship_package

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packetloom.functions.columns import floor_div, named
-from packetloom.llm.batches import Batches, binary_array, text_chunks
+from packetloom.llm.batches import binary_array, text_chunks
 from packetloom.llm.columns import whole_text
 from packetloom.llm.tokens import CHUNK_BYTES, TOKEN, DocumentTokenizer
+from packetloom.plans.runs import Batches
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import store
 from packetloom.storage.shipping import ship_package

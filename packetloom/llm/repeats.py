@@ -7,7 +7,7 @@ built column by column (see ``suffix_index``). Documents travel in compressed *b
 1. How often does each of my anchors occur? Most occur once, and their text need not move.
 2. Which windows of my other fragments does a document with a smaller id have?
 
-What one block asks of one counter or index is a single compressed row, and so is the answer.
+What one block asks of one counter or index is a single row, compressed unless it is tiny, and so is the answer.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ import io
 import tempfile
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packetloom.functions.columns import named
-from packetloom.llm.batches import Batches, binary_array, offsets_of, ranges, run_starts, text_chunks
+from packetloom.llm.batches import binary_array, flat_bytes, offsets_of, ranges, run_starts, text_chunks
 from packetloom.llm.columns import columns_except, whole_text
 from packetloom.llm.fragments import (
     HOT,
@@ -38,6 +40,7 @@ from packetloom.llm.fragments import (
     Windows,
     windows_seen_earlier,
 )
+from packetloom.plans.runs import Batches
 from packetloom.storage.scratch import Stored, shared_root, store
 from packetloom.storage.shipping import ship_package
 from packetloom.storage.task_files import TaskFolder
@@ -48,6 +51,7 @@ _ADDED = ("n_bytes", "kept_bytes", "removed")
 # A counter sees few enough anchors to tell them apart by 32 further bits. A clash only sends a fragment needlessly.
 _ANCHOR_COUNT = np.dtype([("anchor", "<u4"), ("count", "<u2")])
 _INDEXES_PER_COUNTER = 4
+_COMPRESSED_FROM = 512
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -60,30 +64,38 @@ def _pack_blocks(batches: Batches, block_bytes: int) -> Batches:
             yield pa.record_batch({"text_bytes": [docs["text"].nbytes], "docs": [packed.getvalue()]})
 
 
-def _messages(blocks: np.ndarray, desks: np.ndarray, parts: list[np.ndarray]) -> pa.Table:
-    codec = pa.Codec("zstd")
-    sizes = pa.array([part.nbytes for part in parts], pa.int64())
-    contents = pa.array([codec.compress(part.tobytes(), asbytes=True) for part in parts], pa.binary())
+def _recode_large(contents: pa.Array, sizes: np.ndarray, recode: Callable[[bytes, int], bytes]) -> pa.Array:
+    is_large = sizes >= _COMPRESSED_FROM
+    recoded = list(map(recode, contents.filter(is_large).to_pylist(), sizes[is_large].tolist()))
+    return pc.replace_with_mask(contents, is_large, pa.array(recoded, contents.type))
+
+
+def _messages(blocks: np.ndarray, desks: np.ndarray, records: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """One row for the records between each two ``bounds``."""
+    offsets = bounds * records.itemsize
+    sizes, contents = np.diff(offsets), binary_array(records.view(np.uint8), offsets)
+    contents = _recode_large(contents.cast(pa.binary()), sizes, lambda raw, _: pa.compress(raw, "zstd", asbytes=True))
     return pa.table({"block": blocks, "desk": desks, "size": sizes, "content": contents})
 
 
 def _contents(messages: pa.Table, record: np.dtype) -> np.ndarray:
-    packed = zip(messages["content"].to_pylist(), messages["size"].to_pylist())
-    return np.frombuffer(b"".join(pa.decompress(content, size, "zstd") for content, size in packed), record)
+    unpack = partial(pa.decompress, codec="zstd", asbytes=True)
+    contents = _recode_large(messages["content"].combine_chunks(), messages["size"].to_numpy(), unpack)
+    return flat_bytes(contents)[0].view(record)
 
 
 def _ask(block: pa.Table, records: np.ndarray, anchors: np.ndarray, desks: int) -> pa.Table:
     """Address records, which are in the order of their ``anchors``, to the counters or indexes in charge."""
     desk_of = ((anchors >> 32) * desks >> 32).astype(np.int64)
     starts = run_starts(desk_of)
-    return _messages(np.full(len(starts), block["block"][0].as_py()), desk_of[starts], np.split(records, starts)[1:])
+    sender = np.full(len(starts), block["block"][0].as_py())
+    return _messages(sender, desk_of[starts], records, np.append(starts, len(records)))
 
 
 def _answer(questions: pa.Table, record: np.dtype, decide: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
     """Decide on the records of all blocks together, and give each block one value per record that it sent."""
-    starts = offsets_of(questions["size"].to_numpy() // record.itemsize)[1:-1]
-    parts = np.split(decide(_contents(questions, record)), starts)
-    return _messages(questions["block"].to_numpy(), questions["desk"].to_numpy(), parts)
+    values, bounds = decide(_contents(questions, record)), offsets_of(questions["size"].to_numpy() // record.itemsize)
+    return _messages(questions["block"].to_numpy(), questions["desk"].to_numpy(), values, bounds)
 
 
 def _cut_out(block: TextBlock, repeated: np.ndarray) -> dict[str, pa.Array]:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from packetloom.functions.columns import floor_div, named
 from packetloom.llm import dac
-from packetloom.llm.batches import Batches, binary_array, chunk_bounds, offsets_of, run_starts, text_chunks
+from packetloom.llm.batches import binary_array, chunk_bounds, offsets_of, text_chunks
 from packetloom.llm.columns import whole_text
 from packetloom.llm.tokens import CHUNK_BYTES, TOKEN, DocumentTokenizer
 from packetloom.plans.ordering import sum_before, with_running
+from packetloom.plans.runs import Batches, consecutive_groups
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.paths import SharedPath
 from packetloom.storage.scratch import scratch_scope, store
@@ -80,11 +81,10 @@ def _read_documents(manifest: Batches, folder: TaskFolder) -> Batches:
 
 
 def _read_positions(requests: Batches, folder: TaskFolder) -> Batches:
-    for batch in requests:
-        starts = run_starts(batch["file_start"].to_numpy()).tolist()
-        for part in (batch[first:end] for first, end in zip(starts, [*starts[1:], len(batch)])):
-            file = dac.TokenFile(folder.read(part["file"][0].as_py()))
-            ids = file.take(part["position"].to_numpy() - part["file_start"].to_numpy())
+    for entry, parts in consecutive_groups(requests, ["file", "file_start"]):
+        file = dac.TokenFile(folder.read(entry["file"]))
+        for part in parts:
+            ids = file.take(part["position"].to_numpy() - entry["file_start"])
             yield pa.record_batch({"position": part["position"], "token_id": ids.astype(np.int64)})
 
 

@@ -26,7 +26,8 @@ LINKS = "<ul><li><a href='/'>Home</a><li><a href='/b'>All of the other pages</a>
             <div class="adSlot">{CHATTER}</div>
             <p>So  <b>sho</b>rt&nbsp;\n&#233;<span hidden>no</span><br>too<br> <br>New
             <form><label>Mail</label></form><section id="comments"><article><p>{CHATTER}</article></section>
-            <article>{CHATTER}</article><h2>More</h2>{LINKS}</article><aside>{CHATTER}</aside></main><footer>{CHATTER}""",
+            <article>{CHATTER}</article><h2>More</h2>{LINKS}</article>
+            <aside>{CHATTER}</aside></main><footer>{CHATTER}""",
             ["A & B", FIRST, "So short é too", "New"],
         ),
         (
