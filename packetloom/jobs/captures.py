@@ -11,6 +11,7 @@ from packetloom.operators.connections import packets_to_flows, reassemble_pages,
 from packetloom.operators.frames import decode_packets
 from packetloom.operators.rendering import render_packets
 from packetloom.operators.verbose import assemble_packets, assign_lines, parse_headers, stray_lines
+from packetloom.plans.parallel import together
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.exports import export_csv, export_parquet, replace_output
 from packetloom.storage.scratch import scratch_scope, store
@@ -39,8 +40,12 @@ def ingest_verbose_captures(lines: DataFrame, captures: DataFrame, table_folder:
         table.append(dated.join(stored, ["capture_id", number], "left_anti"), partition_count=len(days))
         return table.read().drop("capture_date")
 
-    add_new(stray_lines(assigned), "stray_lines", "line_no")
-    return add_new(parse_headers(assemble_packets(assigned), captures), "packets", "packet_no")
+    _, packets = together(
+        lines.sparkSession,
+        lambda: add_new(stray_lines(assigned), "stray_lines", "line_no"),
+        lambda: add_new(parse_headers(assemble_packets(assigned), captures), "packets", "packet_no"),
+    )
+    return packets
 
 
 def export_flow_report(frames: DataFrame, output_folder: str) -> DataFrame:

@@ -67,8 +67,9 @@ def validate_rules(rules: DataFrame) -> DataFrame:
 
 def valid_rule_sets(rules: DataFrame) -> dict[str, list[Rule]]:
     """The runnable sets of a rule table, each in ``rule_no, rule_id`` order. They become expressions of a plan."""
+    valid = validate_rules(rules.coalesce(1)).where("set_valid").sortWithinPartitions("rule_no", "rule_id")
     rule_sets: dict[str, list[Rule]] = {}
-    for row in validate_rules(rules).where("set_valid").orderBy("rule_no", "rule_id").collect():
+    for row in valid.collect():
         rule_sets.setdefault(row.rule_set, []).append(Rule(row.field_name, row.regex))
     return rule_sets
 

@@ -152,9 +152,16 @@ class SnapshotTable(_FolderTable):
         self, rows: DataFrame, emptied: Iterable[Any] = (), partition_count: int | None = None, **notes: Any
     ) -> None:
         """Replace the partitions that ``rows`` belong to. Those in ``emptied`` go even if they get no rows."""
+        self.prepare_replacement(rows, emptied, partition_count, **notes)()
+
+    def prepare_replacement(
+        self, rows: DataFrame, emptied: Iterable[Any] = (), partition_count: int | None = None, **notes: Any
+    ) -> Callable[[], None]:
+        """Write the files for a ``replace``, and return the function that makes them visible."""
         staging, locations = self._stage(rows, partition_count), self.locations()
         replaced = (*self._partitions_in(staging), *map(str, emptied))
-        self._commit(staging, {folder for value in replaced for folder in locations.get(value, ())}, notes)
+        dropped = {folder for value in replaced for folder in locations.get(value, ())}
+        return lambda: self._commit(staging, dropped, notes)
 
     def add(
         self, rows: DataFrame, instead_of: Collection[str] = (), partition_count: int | None = None, **notes: Any
@@ -178,6 +185,8 @@ class SnapshotTable(_FolderTable):
 
     def discard_own_superseded(self, spared: int = 0) -> None:
         """Remove the superseded snapshots that this very object wrote, but for the newest few, which may be in use."""
+        if len(self._written) <= spared:
+            return
         for number in self._written.keys() - self._needed():
             if number < self._newest_seen - spared:
                 self._written.pop(number).remove()

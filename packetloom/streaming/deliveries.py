@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from packetloom.functions.clock import HOUR, MINUTE, epoch_micros, period_index
 from packetloom.functions.columns import floor_div
+from packetloom.plans.parallel import together
 from packetloom.storage.tables import AppendTable
-from packetloom.streaming.job import BatchwiseJob, BatchWriter, cached, together
+from packetloom.streaming.job import BatchwiseJob, BatchWriter, cached
 
 _MINUTES_PER_HOUR = HOUR // MINUTE
 # A batch counts as a backlog unless one minute has this share of its rows.

@@ -7,17 +7,15 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.util import inheritable_thread_target
 
+from packetloom.plans.parallel import together
 from packetloom.session import default_settings, is_local
 from packetloom.storage.scratch import scratch_scope
 
@@ -153,14 +151,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def together(spark: SparkSession, *actions: Callable[[], None]) -> None:
-    """Run independent Spark actions at once, so that a batch takes as long as its slowest output."""
-    in_this_query = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(copy_context().run, in_this_query(action)) for action in actions]:
-            outcome.result()
-
-
 def fan_out(*writers: BatchWriter) -> BatchWriter:
     """One writer that computes a batch once and gives it to all ``writers``, unless it is empty."""
 

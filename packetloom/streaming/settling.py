@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetloom.functions.clock import MICROS_PER_SECOND, epoch_micros
+from packetloom.plans.parallel import together
 from packetloom.storage.tables import AppendTable, SnapshotTable
 from packetloom.streaming.deliveries import FirstDeliveryJob
-from packetloom.streaming.job import BatchWriter, cached, together
+from packetloom.streaming.job import BatchWriter, cached
 
 # A run removes the versions of its open rows that are older than this many batches.
 OPEN_VERSIONS = 100
@@ -80,9 +81,10 @@ class SettlingJob(FirstDeliveryJob):
                 self.stragglers.append(self.combine(rows), batch_no)
 
         with cached(self.combine(self.rows_of(events.where(~is_straggler)).unionByName(still_open))) as rows:
-            together(events.sparkSession, partial(self.log.append, rows.where(is_settled), batch_no), log_stragglers)
-            # This comes last, because it marks the batch as done.
-            self._open.replace(rows.where(~is_settled), batch_no=batch_no, horizon=horizon)
+            log_settled = partial(self.log.append, rows.where(is_settled), batch_no)
+            hold = partial(self._open.prepare_replacement, rows.where(~is_settled), batch_no=batch_no, horizon=horizon)
+            *_, mark_batch_done = together(events.sparkSession, log_settled, log_stragglers, hold)
+        mark_batch_done()
         self._open.discard_own_superseded(OPEN_VERSIONS)
 
     def _all_rows(self) -> tuple[DataFrame, int]:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetloom.operators.verbose import assemble_packets, assign_lines, opens_packet
+from packetloom.plans.parallel import together
 from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import store
 from packetloom.storage.tables import AppendTable, SnapshotTable
 from packetloom.streaming.deliveries import rows_where
-from packetloom.streaming.job import BatchwiseJob, cached, together
+from packetloom.streaming.job import BatchwiseJob, cached
 from packetloom.streaming.settling import OPEN_VERSIONS
 
 
