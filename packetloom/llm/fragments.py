@@ -114,6 +114,17 @@ class TextBlock:
         runs = Fragments(starts, np.diff(starts, append=len(self.data) - size + 1), scramble(anchors))
         return runs[anchors != 0].split(self.windows.per_fragment)
 
+    def anchor_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct anchors in ascending order with their numbers of fragments; 1 if one document has all."""
+        fragments = self.fragments()
+        fragments = fragments[np.argsort(fragments.anchors)]
+        runs = run_starts(fragments.anchors)
+        counts = np.diff(runs, append=len(fragments.anchors))
+        several = np.flatnonzero(counts > 1)
+        first, last = (extreme.reduceat(fragments.starts, runs)[several] for extreme in (np.minimum, np.maximum))
+        counts[several[self.document_at(first) == self.document_at(last)]] = 1
+        return fragments.anchors[runs], counts
+
     def records(self, fragments: Fragments) -> np.ndarray:
         records = np.empty(len(fragments.starts), self.windows.record)
         width, lengths = records["text"].shape[1], fragments.counts + self.windows.size - 1
@@ -126,7 +137,7 @@ class TextBlock:
 class IndexRequest:
     """The fragments that a block sends to the indexes, and the way from their answers back to its windows.
 
-    A fragment whose anchor occurs once cannot repeat and is not sent. Of equal fragments only the first is.
+    A fragment whose anchor no other document has is not sent. Of equal fragments only the first is.
     Those of a hot anchor are split into single windows, each routed by all of its bytes.
     """
 

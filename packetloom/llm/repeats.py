@@ -4,7 +4,7 @@ One index of a whole corpus would take as many steps as its longest document has
 into short fragments (see ``fragments``), which are dealt by anchor to many independent indexes of bounded size, each
 built column by column (see ``suffix_index``). Documents travel in compressed *blocks*, and each block asks twice:
 
-1. How often does each of my anchors occur? Most occur once, and their text need not move.
+1. How often does each of my anchors occur? Most occur in one document, and their text need not move.
 2. Which windows of my other fragments does a document with a smaller id have?
 
 What one block asks of one counter or index is a single row, compressed unless it is tiny, and so is the answer.
@@ -136,7 +136,7 @@ class _Search:
         return tempfile.TemporaryFile(dir=self.folder.path) if self.folder.is_mounted else io.BytesIO()
 
     def list_anchors(self, block: pa.Table) -> pa.Table:
-        anchors, counts = np.unique(self._open(block)[1].fragments().anchors, return_counts=True)
+        anchors, counts = self._open(block)[1].anchor_counts()
         records = np.empty(len(anchors), _ANCHOR_COUNT)
         records["anchor"], records["count"] = anchors, np.minimum(counts, np.iinfo(np.uint16).max)
         return _ask(block, records, anchors, -(-self.indexes // _INDEXES_PER_COUNTER))
