@@ -3,6 +3,7 @@
 The strings are the rows of a table. Each step takes one column, from right to left, and inserts one symbol of every
 string that reaches it. Two files list all suffixes so far in sorted order: the symbol before each (the
 Burrows-Wheeler transform), and its common prefix with its predecessor.
+
 A step streams the files once, a page at a time, into new ones. On the way it counts the symbols, which places the
 next suffixes, and takes minima over the common prefixes, which gives theirs. No two strings are ever compared.
 """
