@@ -1,8 +1,8 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
 The library encodes about a megabyte a second per core. Most tokenizers never merge across a word boundary, though,
-and most words have occurred before. Texts are therefore cut at such boundaries, and the library sees each distinct
-piece once per worker. A tokenizer that does not pass a check of this property gets the texts whole.
+and most words have occurred before. Texts are therefore cut at such boundaries, and the library sees only the pieces
+that the worker has not met lately. A tokenizer that fails a check of this property gets the texts whole.
 """
 
 from __future__ import annotations
@@ -10,25 +10,31 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import threading
 import unicodedata
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from packetloom.llm.batches import binary_array, flat_bytes
+from packetloom.llm.batches import binary_array, flat_bytes, offsets_of, scramble
 from packetloom.storage.paths import SharedPath
 
 TOKEN = np.dtype("<u4")
 CHUNK_BYTES = 2 << 20
-_REMEMBERED_PIECES = 1_000_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_PIECES = 1 << 20
+# Room for a remembered piece: its bytes and their number, and its ids.
+_KEY_BYTES, _MOST_IDS = 32, 14
 _PIECES_PER_CALL = 2_000
+_IDLE_SECONDS = 3
 # All sequences of three of these are tokenised both ways to see whether cutting changes anything.
 _PROBE_PARTS = ("the", " of", "It's", "'", " ", "\n", "\t", ".", ",", "!?", "42", "é", "\u0301", "語", "\u00a0")
 _PUNCTUATION = '!"#$%&()*+,-./:;?'
@@ -75,14 +81,23 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _fixed_width(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The runs between ``offsets`` as rows, cut or filled up with zeros."""
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
+    return rows * (np.arange(width) < np.diff(offsets)[:, None])
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece, and remembers a bounded number of pieces."""
+    """Encodes texts piece by piece, remembering pieces in a table of fixed size where each has one place."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._keys = np.zeros((_REMEMBERED_PIECES, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_REMEMBERED_PIECES, _MOST_IDS), id_type)
+        self._counts = np.zeros(_REMEMBERED_PIECES, np.uint8)
         self.cuts_texts = True
         probes = ["a" + "".join(parts) + "b" for parts in itertools.product(_PROBE_PARTS, repeat=3)]
         probes += [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -93,22 +108,37 @@ class PieceEncoder:
         data, offsets = flat_bytes(texts)
         starts = piece_starts(data, offsets) if self.cuts_texts else np.unique(offsets)
         pieces = binary_array(data, starts).dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, piece_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+        ids, piece_offsets = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         return ids.view(TOKEN), piece_offsets[np.searchsorted(starts, offsets)] // TOKEN.itemsize
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(missing, self._ask_library([pieces[index].decode() for index in missing])):
-            encoded[index] = ids
-            if len(pieces[index]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[index]] = ids
-        if len(self._known) > _REMEMBERED_PIECES:
-            # Frequent pieces turn up early, so the latest ones are the least missed.
-            while len(self._known) > _REMEMBERED_PIECES * 3 // 4:
-                self._known.popitem()
-        return encoded
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces, as bytes."""
+        data, offsets = flat_bytes(pieces)
+        keys, sizes = _fixed_width(data, offsets, _KEY_BYTES), np.diff(offsets)
+        keys[:, -1] = np.minimum(sizes, _KEY_BYTES)
+        keys = keys.view(np.uint64)
+        places = scramble(reduce(lambda so_far, word: scramble(so_far) + word, keys.T)) % len(self._keys)
+        is_known = (self._keys[places] == keys).all(axis=1)
+
+        counts = self._counts[places[is_known]]
+        ids = self._ids[places[is_known]][np.arange(_MOST_IDS) < counts[:, None]].astype(TOKEN)
+        known = binary_array(ids, offsets_of(counts) * TOKEN.itemsize)
+        unknown = pieces.filter(~is_known).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        learned = pa.array(self._ask_library(unknown), pa.large_binary())
+        # A piece that has just been of use keeps its place.
+        has_room = (sizes < _KEY_BYTES) & ~np.isin(places, places[is_known], kind="table")
+        self._remember(places[~is_known], keys[~is_known], has_room[~is_known], learned)
+        turns = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays([known, learned]).take(turns)
+
+    def _remember(self, places: np.ndarray, keys: np.ndarray, has_room: np.ndarray, encoded: pa.Array) -> None:
+        ids, offsets = flat_bytes(encoded)
+        ids, offsets = ids.view(TOKEN), offsets // TOKEN.itemsize
+        fitting = np.flatnonzero(has_room & (np.diff(offsets) <= _MOST_IDS))
+        taken, firsts = np.unique(places[fitting], return_index=True)
+        self._keys[taken] = keys[fitting[firsts]]
+        self._ids[taken] = _fixed_width(ids, offsets, _MOST_IDS)[fitting[firsts]]
+        self._counts[taken] = np.diff(offsets)[fitting[firsts]]
 
     def _ask_library(self, texts: list[str]) -> list[bytes]:
         calls = (texts[start : start + _PIECES_PER_CALL] for start in range(0, len(texts), _PIECES_PER_CALL))
@@ -116,7 +146,25 @@ class PieceEncoder:
         return [array("I", encoding.ids).tobytes() for encoding in itertools.chain.from_iterable(encodings)]
 
 
-_encoder_of_worker: dict[str, PieceEncoder] = {}
+_idle_encoders: dict[str, tuple[PieceEncoder, threading.Timer]] = {}
+
+
+@contextmanager
+def _encoder_of_worker(digest: str, definition: Broadcast[str]) -> Iterator[PieceEncoder]:
+    """One encoder serves task after task. Spark reuses the worker for other jobs, so an idle one is let go."""
+    if idle := _idle_encoders.pop(digest, None):
+        encoder, expiry = idle
+        expiry.cancel()
+    else:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        pa.default_memory_pool().release_unused()
+        encoder = PieceEncoder(definition.value)
+    yield encoder
+    expiry = threading.Timer(_IDLE_SECONDS, _idle_encoders.pop, (digest, None))
+    expiry.daemon = True
+    _idle_encoders[digest] = encoder, expiry
+    expiry.start()
 
 
 @dataclass(frozen=True)
@@ -135,10 +183,6 @@ class DocumentTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
-        if self.digest not in _encoder_of_worker:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            _encoder_of_worker.clear()
-            _encoder_of_worker[self.digest] = PieceEncoder(self.definition.value)
-        ids, offsets = _encoder_of_worker[self.digest].encode(texts)
+        with _encoder_of_worker(self.digest, self.definition) as encoder:
+            ids, offsets = encoder.encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))

@@ -69,8 +69,9 @@ def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
 
 def test_forgetting_pieces_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_PIECES", 20)
-    for text in (prose(1, 300), prose(2, 300), prose(1, 300)):
-        assert encoders(BYTES)[1].encode(pa.array([text]))[0].tolist() == plain_ids(BYTES, text)
+    encoder = tokens.PieceEncoder(definition(BYTES))
+    for text in (prose(1, 300), prose(2, 300, "cc"), prose(1, 300), *("a" * size for size in (31, 32, 33, 32, 31))):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(BYTES, text)
 
 
 @pytest.mark.parametrize("length", [7, 2048])
