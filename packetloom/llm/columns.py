@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Iterable
 
@@ -23,6 +24,16 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def array_literal(numbers: list[int] | list[float], element_type: str) -> Column:
+    """A constant array of any length. It is one node of the plan, which the optimiser folds into a literal."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"ARRAY<{element_type}>")
+
+
+def hash_fraction(column: ColumnOrName, seed: int) -> Column:
+    """A number from 0 to below 1 that looks random, but is the same for equal values and in a retried task."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), column), 11) / 2.0**53
+
+
 def window_hashes(items: Column, size: int, seed: int = 0) -> Column:
     """A 64-bit hash for every ``size`` consecutive items of an array. Fewer items give one hash, and none give none."""
 

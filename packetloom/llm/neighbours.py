@@ -1,13 +1,16 @@
 """Approximate nearest neighbours by learned partitions.
 
-A router (see ``partitioning``) is fitted on a bounded sample and puts every row into one partition. A query goes to
+Routers (see ``partitioning``) are fitted on bounded samples and put every row into one partition. A query goes to
 its most probable partitions, whose rows are ranked by exact Euclidean distance. Partitions and their queries are
-both cut into blocks of bounded size, so a hot partition becomes many tasks.
+both cut into blocks of bounded size, so a hot partition becomes many tasks. Of many rows with one vector, only those
+that can win a tie are compared with the queries.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packetloom.functions.columns import named
-from packetloom.llm.partitioning import Router
+from packetloom.llm.batches import offsets_of
+from packetloom.llm.columns import array_literal, hash_fraction
+from packetloom.llm.partitioning import Router, RouterTree
+from packetloom.plans.runs import Batches
+from packetloom.plans.skew import lookup_join
 from packetloom.storage.scratch import scratch_scope, store
 from packetloom.storage.shipping import ship_package
 
@@ -26,13 +33,15 @@ _DISTANCES_AT_ONCE = 1 << 21
 _LEAST_SAMPLE_PER_PARTITION = 48
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, home INT"
 
+Routing = Router | RouterTree
+
 
 def usable_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """``id`` and ``vector`` in double precision, of the rows with an id whose vector is finite and not all zero."""
+    """``id``, ``vector`` in double precision and its ``width``, if there is an id and a finite, non-zero vector."""
     values = named(vector).cast("array<double>")
     finite = F.forall(values, lambda value: (F.abs(value) < math.inf).eqNullSafe(True))
     usable = finite & F.exists(values, lambda value: value != 0) & F.isnotnull(named(vec_id))
-    return rows.where(usable).select(named(vec_id).cast("long").alias("id"), values.alias("vector"))
+    return rows.where(usable).select(named(vec_id).cast("long"), values, F.size(values)).toDF("id", "vector", "width")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int) -> np.ndarray:
@@ -44,15 +53,33 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int) -> np.ndarray
     return matrix
 
 
-def _best_partitions(router: Router, vectors: pa.Array | pa.ChunkedArray, count: int) -> np.ndarray:
-    width = len(router.centre)
-    return router.best_parts(_matrix(vectors, width)[:, :width], count).astype(np.int32)
+def _for_router(router: Routing, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _matrix(vectors, router.width)[:, : router.width]
+
+
+def _home(router: Routing) -> Column:
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(router.homes(_for_router(router, vectors)), pa.int32())
+
+    return F.arrow_udf(home, "INT")("vector")
 
 
-def _routes(router: Router, count: int) -> Column:
+def _rankings(router: Routing, vectors: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """For each vector, all partitions from the most probable to the least."""
+    points, step = _for_router(router, vectors), max(_DISTANCES_AT_ONCE // router.parts, 1)
+    for start in range(0, len(points), step):
+        yield from np.argsort(-router.log_chances(points[start : start + step]), axis=1, kind="stable")
+
+
+def _routes(router: Routing, probes: int, sizes: np.ndarray, least_rows: int) -> Column:
+    """A vector's ``probes`` most probable partitions, and further ones until they hold ``least_rows`` together."""
+
     def route(vectors: pa.Array) -> pa.Array:
-        best = _best_partitions(router, vectors, count)
-        return pa.FixedSizeListArray.from_arrays(best.ravel(), best.shape[1]).cast(pa.list_(pa.int32()))
+        lists = [
+            ranking[: max(probes, np.searchsorted(np.cumsum(sizes[ranking]), least_rows) + 1)].astype(np.int32)
+            for ranking in _rankings(router, vectors)
+        ]
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, lists))).astype(np.int32), np.concatenate(lists))
 
     return F.arrow_udf(route, "ARRAY<INT>")("vector")
 
@@ -86,9 +113,9 @@ def _nearest_in_block(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
 
 def _block_counts(side: DataFrame, partitions: int, block_values: int) -> Column:
     """Into how many blocks this side of a row's ``partition`` is cut."""
-    sizes = dict(side.groupBy("partition").agg(F.sum(F.size("vector"))).collect())
+    sizes = dict(side.groupBy("partition").agg(F.sum("width")).collect())
     counts = [-(-sizes.get(partition, 0) // block_values) for partition in range(partitions)]
-    return F.lit(counts).cast("array<int>")[F.col("partition")]
+    return array_literal(counts, "INT")[F.col("partition")]
 
 
 def _nearest(rows: DataFrame, queries: DataFrame, partitions: int, k: int, block_values: int) -> DataFrame:
@@ -103,10 +130,62 @@ def _nearest(rows: DataFrame, queries: DataFrame, partitions: int, k: int, block
     blocks = ("row_block", row_blocks), ("query_block", query_blocks)
     tiles = dealt(rows, *blocks).cogroup(dealt(queries, *reversed(blocks)))
     found = tiles.applyInArrow(lambda some_rows, some_queries: _nearest_in_block(some_rows, some_queries, k), _FOUND)
+    return _ranked(found, k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best. Spark applies the limit in each task too, before the shuffle."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "home").where(F.col("rank") <= k)
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among anyone's ``k`` nearest.
+
+    Equal vectors tie, so only their ``k`` least ids can be, and the next if one of these is the query's own.
+    """
+    crowded = store(rows.groupBy("vector_hash").count().where(F.col("count") > k + 1))
+    if crowded.rows.isEmpty():
+        return rows
+    marked = lookup_join(rows, crowded, ["vector_hash"], "left")
+    turn = F.dense_rank().over(Window.partitionBy("vector_hash", "vector").orderBy("id"))
+    first = marked.where(F.isnotnull("count")).withColumn("turn", turn).where(F.col("turn") <= k + 1)
+    return marked.where(F.isnull("count")).select(rows.columns).union(store(first.select(rows.columns)).rows)
+
+
+@scratch_scope()
+def _divide_regions(usable: DataFrame, total: int, top: Router, partitions: int, sample_size: int) -> RouterTree:
+    """Share out the partitions among the regions by size. A task fits each region's router on a sample of its own."""
+    drawn = usable.where(hash_fraction("vector", seed=1) < top.parts * sample_size / total).select("vector").distinct()
+    drawn = store(drawn.withColumn("region", _home(top))).rows
+    counts = dict(drawn.groupBy("region").count().collect())
+    sizes = [counts.get(region, 0) for region in range(top.parts)]
+    is_sampled = hash_fraction("vector", seed=2) * array_literal(sizes, "BIGINT")[F.col("region")] < sample_size
+
+    def fit(rows: pa.Table) -> pa.Table:
+        region, sample = rows["region"][0].as_py(), _matrix(rows["vector"], top.width)[:, : top.width]
+        sample = np.unique(sample, axis=0)
+        parts = max(min(round(partitions * sizes[region] / sum(sizes)), len(sample) // _LEAST_SAMPLE_PER_PARTITION), 1)
+        return pa.table({"region": rows["region"][:1], "router": [pickle.dumps(Router.learn(sample, parts))]})
+
+    fitted = drawn.where(is_sampled).groupBy("region").applyInArrow(fit, "region INT, router BINARY").collect()
+    routers, undivided = {row.region: pickle.loads(row.router) for row in fitted}, Router.learn(top.centre[None], 1)
+    return RouterTree(top, [routers.get(region, undivided) for region in range(top.parts)])
+
+
+def _learn_routing(usable: DataFrame, sample_size: int) -> Routing:
+    """Routing to half as many partitions as the square root of the rows, in two levels if one sample is too small."""
+    drawn = usable.orderBy(F.xxhash64("id", "vector")).limit(sample_size).toArrow()
+    if not len(drawn):
+        return Router.learn(np.zeros((1, 1)), 1)
+    sample, total = np.unique(_matrix(drawn["vector"], 1), axis=0), usable.count()
+    wanted, most = max(round(math.sqrt(total) / 2), 1), max(len(sample) // _LEAST_SAMPLE_PER_PARTITION, 1)
+    if wanted <= most or total <= sample_size:
+        return Router.learn(sample, min(wanted, most))
+    top = Router.learn(sample, min(math.ceil(math.sqrt(wanted)), most))
+    return _divide_regions(usable, total, top, wanted, sample_size)
+
+
 @dataclass(frozen=True)
 class PartitionIndex:
     """All usable rows with their ``home`` partition, and the number of ``probes`` that gave ``measured_recall``.
@@ -117,7 +196,7 @@ class PartitionIndex:
     """
 
     rows: DataFrame
-    router: Router
+    router: Routing
     probes: int
     measured_recall: float
     block_values: int
@@ -134,48 +213,47 @@ class PartitionIndex:
         trial_queries: int = 300,
         block_values: int = BLOCK_VALUES,
     ) -> PartitionIndex:
-        """Fit on at most ``sample_size`` rows, drawn by hash, and index every row.
+        """Fit each router on about ``sample_size`` vectors, drawn by hash, and index every row.
 
-        There are half as many partitions as the square root of the rows, as far as the sample can define them, so
-        raise it for large tables. ``trial_queries`` rows are searched by brute force against all rows, to find the
-        fewest probes that reach ``target_recall`` of the ``k`` nearest.
+        There are half as many partitions as the square root of the rows. A router needs 48 sampled vectors for each
+        part, so the default suffices for 62,500 partitions, or 15 billion rows. ``trial_queries`` rows are searched by
+        brute force against all rows, to find the fewest probes that reach ``target_recall`` of the ``k`` nearest.
         """
         ship_package(embeddings.sparkSession)
         usable = usable_vectors(embeddings, vec_id, vector)
-        sample = _matrix(usable.orderBy(F.xxhash64("id", "vector")).limit(sample_size).toArrow()["vector"], 1)
-        partitions = max(min(round(math.sqrt(usable.count()) / 2), len(sample) // _LEAST_SAMPLE_PER_PARTITION), 1)
-        router = Router.learn(sample if len(sample) else np.zeros((1, 1)), partitions)
-        rows = store(usable.withColumn("home", _routes(router, 1)[0])).rows
-        return cls(rows, router, partitions, 1.0, block_values)._tuned(target_recall, k, trial_queries)
+        router = _learn_routing(usable, sample_size)
+        rows = store(usable.withColumns({"home": _home(router), "vector_hash": F.xxhash64("vector")})).rows
+        return cls(rows, router, router.parts, 1.0, block_values)._tuned(target_recall, k, trial_queries)
 
-    @scratch_scope()
     def _tuned(self, target_recall: float, k: int, trial_queries: int) -> PartitionIndex:
-        trial = store(self.rows.drop("home").orderBy(F.xxhash64("vector", "id")).limit(trial_queries).distinct()).rows
-        asked, truth = trial.toArrow(), self._exact(trial, k).select("query_id", "home").collect()
-        if not truth:
+        """The trial queries are few and travel to the rows, which so need no shuffle."""
+        trial = self.rows.select("id", "vector").orderBy(F.xxhash64("vector", "id")).limit(trial_queries)
+        asked = trial.groupBy("id").agg(F.min("vector").alias("vector")).toArrow()
+
+        def compare(batches: Batches) -> Batches:
+            for batch in batches:
+                yield from _nearest_in_block(pa.table(batch), asked, k).to_batches()
+
+        truth = _ranked(self.rows.select("id", "vector", "home").mapInArrow(compare, _FOUND), k).toArrow()
+        if not len(truth):
             return self
-        turns = np.argsort(_best_partitions(self.router, asked["vector"], self.router.parts), axis=1)
-        turns_of = dict(zip(asked["id"].to_pylist(), turns))
-        needed = np.array([turns_of[query_id][home] + 1 for query_id, home in truth])
+        asker, homes = truth["query_id"].to_numpy(), truth["home"].to_numpy()
+        rankings = zip(asked["id"].to_pylist(), _rankings(self.router, asked["vector"]))
+        needed = np.concatenate([np.argsort(ranking)[homes[asker == own]] + 1 for own, ranking in rankings])
         probes = int(np.quantile(needed, target_recall, method="inverted_cdf"))
         return replace(self, probes=probes, measured_recall=float(np.mean(needed <= probes)))
 
-    def _exact(self, queries: DataFrame, k: int) -> DataFrame:
-        rows, queries = (side.withColumn("partition", F.lit(0)) for side in (self.rows, queries))
-        return _nearest(rows, queries, 1, k, self.block_values)
-
     def search(self, queries: DataFrame, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance ``score`` of each query's nearest found.
 
         Ties go to the smaller id. Rows with the query's own id are no candidates, and a repeated query is asked
         once. A query whose partitions hold too few rows probes further ones, so it gets ``k`` if there are as many.
         """
-        homes = dict(self.rows.groupBy("home").count().collect())
-        smallest_first = np.cumsum(sorted(homes.get(partition, 0) for partition in range(self.router.parts)))
-        probes = max(self.probes, int(np.searchsorted(smallest_first, k + 1)) + 1)
+        rows = _contenders(self.rows, k).withColumn("partition", F.col("home"))
+        counts = dict(rows.groupBy("partition").count().collect())
+        sizes = np.array([counts.get(partition, 0) for partition in range(self.router.parts)])
         asked = usable_vectors(queries, vec_id, vector).distinct()
-        routed = store(asked.withColumn("partition", _routes(self.router, probes))).rows
-        rows = self.rows.withColumn("partition", F.col("home"))
+        routed = store(asked.withColumn("partition", _routes(self.router, self.probes, sizes, k + 1))).rows
         listed = routed.withColumn("partition", F.explode("partition"))
         return _nearest(rows, listed, self.router.parts, k, self.block_values).drop("home")
 
@@ -183,7 +261,9 @@ class PartitionIndex:
         self, queries: DataFrame, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding"
     ) -> DataFrame:
         """As ``search``, but by brute force against all rows, in blocks."""
-        return self._exact(store(usable_vectors(queries, vec_id, vector).distinct()).rows, k).drop("home")
+        sides = _contenders(self.rows, k), store(usable_vectors(queries, vec_id, vector).distinct()).rows
+        rows, asked = (side.withColumn("partition", F.lit(0)) for side in sides)
+        return _nearest(rows, asked, 1, k, self.block_values).drop("home")
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:

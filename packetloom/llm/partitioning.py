@@ -1,7 +1,8 @@
 """Learn a partition of a vector space from a sample (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
 The sample's nearest-neighbour graph is cut into balanced parts with few edges between them. A small neural network
-then learns to name a point's part, which extends the partition to the whole space.
+then learns to name a point's part, which extends the partition to the whole space. One sample defines a few hundred
+parts at most; for more, each part is divided again by a router of its own.
 """
 
 from __future__ import annotations
@@ -95,9 +96,17 @@ class Router:
     def parts(self) -> int:
         return len(self.layers[-1])
 
-    def best_parts(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` most probable parts of each vector, the best first."""
-        return np.argsort(-self._forward(self._standardise(vectors))[1], axis=1, kind="stable")[:, :count]
+    @property
+    def width(self) -> int:
+        return len(self.centre)
+
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and part, the logarithm of the share of its neighbours that are expected there."""
+        return log_softmax(self._forward(self._standardise(vectors))[1])
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The part in which each vector is filed."""
+        return self.log_chances(vectors).argmax(axis=1)
 
     def _standardise(self, vectors: np.ndarray) -> np.ndarray:
         return np.clip((vectors - self.centre) / self.scale, -_FARTHEST, _FARTHEST).astype(np.float32)
@@ -121,3 +130,33 @@ class Router:
                 velocity *= 0.9
                 velocity += gradient / max(np.linalg.norm(gradient), len(batch))
                 layer -= 0.2 * (1 - step / steps) * velocity
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router to regions, and below it one router per region. Parts are numbered through, region after region."""
+
+    top: Router
+    below: list[Router]
+
+    @property
+    def parts(self) -> int:
+        return sum(router.parts for router in self.below)
+
+    @property
+    def width(self) -> int:
+        return self.top.width
+
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """A part's chance is that of its region times its own within the region."""
+        regions = zip(self.top.log_chances(vectors).T, self.below)
+        return np.hstack([chance[:, None] + router.log_chances(vectors) for chance, router in regions])
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The best part of the best region, so that filing a vector asks two routers however many there are."""
+        regions, homes = self.top.homes(vectors), np.zeros(len(vectors), np.int64)
+        first_parts = offsets_of([router.parts for router in self.below])
+        for region in np.unique(regions):
+            inside = regions == region
+            homes[inside] = first_parts[region] + self.below[region].homes(vectors[inside])
+        return homes

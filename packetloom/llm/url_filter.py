@@ -6,7 +6,6 @@ built-in functions, with no shuffle and no Python on the executors, so a hot hos
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetloom.functions.columns import let, named
-from packetloom.llm.columns import ascii_lower, whole_text, window_hashes, with_fields
+from packetloom.llm.columns import array_literal, ascii_lower, whole_text, window_hashes, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -46,8 +45,7 @@ class UrlModel:
     intercept: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        # Folded into one array literal when the plan is optimised.
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "ARRAY<DOUBLE>")
+        weights = array_literal(self.weights, "DOUBLE")
 
         def margin(slots: Column) -> Column:
             total = F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + weights[slot])

@@ -5,7 +5,7 @@ import pytest
 
 from packetloom.llm import queries
 from packetloom.llm.neighbours import PartitionIndex, recall
-from packetloom.llm.partitioning import balanced_partition, neighbour_graph
+from packetloom.llm.partitioning import RouterTree, balanced_partition, neighbour_graph
 from tests.comparison import assert_same_rows
 from tests.tables import frame
 
@@ -44,6 +44,27 @@ def test_few_probes_find_the_neighbours_though_a_third_of_the_rows_are_equal(spa
     assert recall(index.search(asked), truth) >= 0.93
 
 
+def test_a_table_too_large_for_one_sample_gets_two_levels_of_routers(spark):
+    points = clustered(6_000)
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    embeddings = frame(spark, VECTORS, rows)
+    index = PartitionIndex.build(embeddings, sample_size=600)
+    assert isinstance(index.router, RouterTree) and index.router.parts > 2 * 600 // 48
+    assert index.rows.count() == len(rows) and index.probes <= index.router.parts / 5
+    truth = {(row[0], row[2]) for row in plain_nearest(rows, range(0, len(rows), 50))}
+    found = {(row.query_id, row.vec_id) for row in index.search(embeddings.where("vec_id % 50 = 0")).collect()}
+    assert len(found) == len(truth) and len(found & truth) >= 0.93 * len(truth)
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_among_many_equal_vectors_the_least_other_ids_win(spark):
+    rows = [(vec_id, [1.0, 2.0]) for vec_id in (0, 0, 0, *range(1, 40))] + [(50, [1.0, 3.0]), (51, [1.0, 3.5])]
+    embeddings = frame(spark, VECTORS, rows)
+    found = PartitionIndex.build(embeddings).search(embeddings, k=4)
+    assert_same_rows(found, plain_nearest(rows, dict(rows), k=4))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (5, [1.0, 1.0]), (3, [1.0, -1.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
