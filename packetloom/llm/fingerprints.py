@@ -4,8 +4,8 @@ A sketch keeps every shingle hash in the lowest ``fraction`` of the hash range.
 shingles, however unequal their lengths: the share of one sketch that lies in another estimates how much of the one
 text the other contains, and the union of sketches is the sketch of the union.
 
-A fingerprint is a struct of ``sketch``, the kept hashes in ascending order, and ``least``, the text's least hash.
-That one speaks for a text so short that its sketch is empty. It is null for a text without words.
+A fingerprint is a struct of two ascending arrays: the ``sketch``, and ``spare`` hashes. The sketch of a short text
+says too little, so its next hashes above the threshold make up the number to ``LEAST_HASHES``. Long texts have none.
 """
 
 from __future__ import annotations
@@ -20,6 +20,20 @@ from packetloom.llm.columns import WORD, whole_text, window_hashes, with_fields
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
+LEAST_HASHES = 16
+
+
+def _with_spares(sketch: Column, above_threshold: Column) -> Column:
+    def fields(kept: Column) -> Column:
+        room = LEAST_HASHES - F.size(kept)
+        spare = F.when(room > 0, F.slice(F.sort_array(F.array_distinct(above_threshold)), 1, room))
+        return F.struct(kept.alias("sketch"), spare.otherwise(F.array()).alias("spare"))
+
+    return let(F.sort_array(F.array_distinct(sketch)), fields)
+
+
+def _all_hashes(value: Column) -> Column:
+    return F.concat(value["sketch"], value["spare"])
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
@@ -29,8 +43,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS, fraction: floa
     greatest_kept = int(fraction * 2**64) - 2**63 - 1
 
     def scaled(hashes: Column) -> Column:
-        kept = F.array_distinct(F.filter(hashes, lambda value: value <= greatest_kept))
-        return F.struct(F.sort_array(kept).alias("sketch"), F.array_min(hashes).alias("least"))
+        kept = F.filter(hashes, lambda value: value <= greatest_kept)
+        return _with_spares(kept, F.filter(hashes, lambda value: value > greatest_kept))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
     return let(window_hashes(F.transform(words, lambda word: F.xxhash64(word)), shingle_words), scaled)
@@ -46,17 +60,20 @@ def with_fingerprints(
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share, from 0 to 1, of the shingles behind the fingerprint ``part`` that ``whole`` has too.
 
-    With an empty sketch it is 1 if the least hashes agree, as they do for equal texts, and otherwise 0.
+    Spare hashes count as far as ``whole`` is known to list all of its own, so two short texts are compared exactly.
+    With no hash to go by, the share is 1 if neither text has a word, and otherwise 0.
     """
-    shared = F.size(F.array_intersect(part["sketch"], whole["sketch"]))
-    by_least = part["least"].eqNullSafe(whole["least"]).cast("double")
-    return F.coalesce(F.try_divide(shared, F.size(part["sketch"])), by_least)
+    listed = _all_hashes(whole)
+    listed_up_to = F.when(F.size(listed) < LEAST_HASHES, 2**63 - 1).otherwise(F.array_max(whole["spare"]))
+    sample = F.concat(part["sketch"], F.filter(part["spare"], lambda value: value <= listed_up_to))
+    both_empty = F.size(listed) + F.size(_all_hashes(part)) == 0
+    shared = F.size(F.array_intersect(sample, listed))
+    return F.coalesce(F.try_divide(shared, F.size(sample)), both_empty.cast("double"))
 
 
 def merge(left: Column, right: Column) -> Column:
     """The fingerprint of all shingles of two texts."""
-    sketch = F.sort_array(F.array_union(left["sketch"], right["sketch"]))
-    return F.struct(sketch.alias("sketch"), F.least(left["least"], right["least"]).alias("least"))
+    return _with_spares(F.concat(left["sketch"], right["sketch"]), F.concat(left["spare"], right["spare"]))
 
 
 def merge_by(fingerprinted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,5 +83,6 @@ def merge_by(fingerprinted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fingerprint_text(value: Column) -> Column:
     """The hashes in hexadecimal, joined by dots. A text without words gives ``-``."""
-    hashes = F.when(F.size(value["sketch"]) > 0, value["sketch"]).otherwise(F.array(value["least"]))
-    return F.lower(F.array_join(F.transform(hashes, lambda number: F.hex(number)), ".", "-"))
+    hashes = _all_hashes(value)
+    text = F.lower(F.array_join(F.transform(hashes, lambda number: F.hex(number)), "."))
+    return F.when(F.size(hashes) > 0, text).otherwise("-")

@@ -19,7 +19,7 @@ def test_a_sketch_is_every_hash_below_the_threshold(spark):
     for content, full, scaled in prints.collect():
         assert len(full.sketch) == len(shingle_set(content, 5))
         assert scaled.sketch == [value for value in full.sketch if value < -(2**63) + 2**61]
-        assert scaled.least == min(full.sketch, default=None)
+        assert scaled.spare == full.sketch[len(scaled.sketch) : 16] and full.spare == []
 
 
 def test_containment_is_estimated_between_very_unequal_documents(spark):
@@ -42,9 +42,24 @@ def test_short_and_empty_texts_are_like_only_their_equals(spark):
         assert likeness == same_text == (shingle_set(first, 5) == shingle_set(second, 5))
 
 
-def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
-    words = prose(1, 900).split()
-    halves, whole = (" ".join(words[:504]), " ".join(words[500:])), fingerprint(F.lit(" ".join(words)))
+def test_short_texts_are_compared_exactly_and_longer_ones_without_bias(spark):
+    def pair(seed, length):
+        words, kept = prose(seed, length).split(), length * 3 // 4
+        return " ".join(words), " ".join(words[:kept] + prose(-seed - 1_000, length - kept).split())
+
+    pairs = [pair(seed, length) for seed in range(100) for length in (8, 19, 60)]
+    errors = {8: [], 19: [], 60: []}
+    for part, whole, share in frame(spark, PAIRS, pairs).select("*", containment(*both())).collect():
+        shingles = shingle_set(part, 5)
+        errors[len(part.split())].append(share - len(shingles & shingle_set(whole, 5)) / len(shingles))
+    assert set(errors[8] + errors[19]) == {0}
+    assert abs(sum(errors[60]) / 100) < 0.03 and max(map(abs, errors[60])) < 0.35
+
+
+@pytest.mark.parametrize(("length", "cut"), [(900, 500), (60, 30), (30, 5), (12, 4)])
+def test_merged_sketches_equal_the_sketch_of_the_whole(spark, length, cut):
+    words = prose(1, length).split()
+    halves, whole = (" ".join(words[: cut + 4]), " ".join(words[cut:])), fingerprint(F.lit(" ".join(words)))
     merged, expected = frame(spark, PAIRS, [halves]).select(merge(*both()), whole).first()
     assert merged == expected
     rows = merge_by(with_fingerprints(frame(spark, DOCS, [(None, half) for half in halves * 2])), ["doc_id"])
@@ -54,6 +69,6 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
 def test_rows_and_columns_are_kept_without_python(spark):
     docs = spark.range(2).selectExpr("CAST(NULL AS STRING) AS text", "1 AS sketch", "2 AS fingerprint")
     prints = with_fingerprints(docs)
-    assert list(map(tuple, prints.collect())) == [(None, 1, ([], None))] * 2
+    assert list(map(tuple, prints.collect())) == [(None, 1, ([], []))] * 2
     assert not [node for node in ("Python", "Arrow", "Exchange") if node in plan_of(prints)]
     assert with_fingerprints(frame(spark, DOCS, [])).collect() == []
