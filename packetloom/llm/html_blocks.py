@@ -33,6 +33,9 @@ _FURNITURE_WORDS = _names(
 )
 # Class names that begin so describe a layout, as "has-sidebar" does, or a topic, and not the element itself.
 _DESCRIPTIVE = _names("has with without no tag category")
+# Some sites put the whole page into a form, or into a wrapper with a name like "content-sidebar-wrap".
+_POSSIBLE_WRAPPERS = _names("div section form")
+_LEAST_PROSE_OF_WRAPPER = 200
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -100,9 +103,15 @@ def _zone_of(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, unlabelled: frozenset[int] = frozenset()):
+        """The labels of the containers with the numbers in ``unlabelled`` are ignored."""
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self._unlabelled = unlabelled
+        # Characters of paragraphs outside links, and titles: so far, before a possible wrapper, and inside it.
+        self._prose = self._titles = 0
+        self._before: dict[int, tuple[int, int]] = {}
+        self._prose_beside_title: dict[int, int] = {}
         self._open = [_Element("", Zone.UNMARKED, "", (0, 0), (0, 0))]
         self._layouts: dict[tuple, int] = {}
         self._open_tags: Counter[str] = Counter()
@@ -111,6 +120,19 @@ class _BlockReader(HTMLParser):
         self._in_link = False
         self._owner = self._open[0]
 
+    def read(self, html: str) -> _BlockReader:
+        self.feed(html)
+        self.close()
+        self.end_block()
+        while len(self._open) > 1:
+            self._close(self._open[-1].tag)
+        return self
+
+    def wrappers(self) -> frozenset[int]:
+        """The containers that are labelled as furniture, although they hold a title and most of the page's prose."""
+        least = max(self._prose / 2, _LEAST_PROSE_OF_WRAPPER)
+        return frozenset(container for container, prose in self._prose_beside_title.items() if prose > least)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
@@ -123,6 +145,7 @@ class _BlockReader(HTMLParser):
             attributes = {name: value or "" for name, value in attrs}
             self._open.append(self._nested_element(tag, attributes))
             self._open_tags[tag] += 1
+            self._titles += tag == "h1"
             if tag == "a":
                 self._in_link = "href" in attributes
 
@@ -133,6 +156,8 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
+        if element.block_tag == "p" and element.zone != Zone.UNSEEN and not self._open_tags["a"]:
+            self._prose += len(data)
         if element.zone <= Zone.FURNITURE:
             self._note_furniture(element)
         elif self._pieces or not data.isspace():
@@ -158,7 +183,11 @@ class _BlockReader(HTMLParser):
             layout = self._layouts.setdefault((inner_place[1], tag, attributes.get("class")), self._containers)
             inner_place = self._containers, layout
         block_tag, place = (tag, around.inner_place) if tag in _BLOCKS else (around.block_tag, around.place)
-        return _Element(tag, _zone_of(tag, attributes, around.zone), block_tag, place, inner_place)
+        zone = _zone_of(tag, attributes, around.zone)
+        if zone == Zone.FURNITURE and tag in _POSSIBLE_WRAPPERS:
+            self._before[self._containers] = self._prose, self._titles
+            zone = around.zone if self._containers in self._unlabelled else zone
+        return _Element(tag, zone, block_tag, place, inner_place)
 
     def _note_furniture(self, element: _Element) -> None:
         """Furniture matters only as a neighbour, so one empty block stands for a whole stretch of it."""
@@ -177,14 +206,18 @@ class _BlockReader(HTMLParser):
         """Close the innermost such element and all that were left open within it. A stray end tag does nothing."""
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
+            element = self._open.pop()
+            closed, container = element.tag, element.inner_place[0]
             self._open_tags[closed] -= 1
+            if closed in _POSSIBLE_WRAPPERS and container in self._before:
+                prose, titles = self._before.pop(container)
+                self._prose_beside_title[container] = (self._prose - prose) * (self._titles > titles)
 
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
+    reader = _BlockReader().read(html)
+    has_article = any(block.zone > Zone.UNMARKED or block.tag == "h1" and block.text for block in reader.blocks)
+    if not has_article and (wrappers := reader.wrappers()):
+        reader = _BlockReader(wrappers).read(html)
     return reader.blocks

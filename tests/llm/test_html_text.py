@@ -77,3 +77,20 @@ def test_the_sample_pages_give_their_articles(spark, sample_data):
     pages = queries.read_corpus_table(spark, data_dir, "pages").collect()
     expected = [(page.page_id, page.url, article(page.html), len(article(page.html))) for page in pages]
     assert_same_rows(queries.page_texts(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "wrapper", ['<form id="page">{}</form>', '<div class="content-sidebar-wrap">{}</div>', '<form><div id="side">{}']
+)
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_a_wrapper_around_the_whole_page_is_no_furniture(wrapper, container):
+    story = " ".join(["The ferry was late, and the people on the pier had to wait in the rain."] * 4)
+    furniture = f'<div class="sidebar"><p>{story[:150]}</p></div><form><p>Sign up for our letter.</p></form>'
+    page = wrapper.format(f"<{container}><h1>Ferry</h1><p>{story}</p></{container}>{furniture}")
+    assert main_text(page) == f"Ferry\n{story}"
+    assert main_text(wrapper.format(furniture * 3)) == ""
+
+
+def test_long_comments_with_a_title_stay_furniture_beside_an_article():
+    comments = '<div id="comments"><h1>Comments</h1>' + "<p>I was on the pier too, and it was cold.</p>" * 20
+    assert main_text(f"<div><h1>Ferry</h1><p>It was late.</p></div>{comments}</div>") == "Ferry\nIt was late."
