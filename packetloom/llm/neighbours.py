@@ -173,12 +173,19 @@ def _divide_regions(usable: DataFrame, total: int, top: Router, partitions: int,
     return RouterTree(top, [routers.get(region, undivided) for region in range(top.parts)])
 
 
+def _draw(rows: DataFrame, total: int, count: int, seed: int) -> DataFrame:
+    """At most ``count`` of the ``total`` rows, by hash. The filter keeps each task from offering that many itself."""
+    turn = hash_fraction(F.struct("id", "vector"), seed)
+    return rows.select("id", "vector").where(turn * total < 1.1 * count + 100).orderBy(turn).limit(count)
+
+
 def _learn_routing(usable: DataFrame, sample_size: int) -> Routing:
     """Routing to half as many partitions as the square root of the rows, in two levels if one sample is too small."""
-    drawn = usable.orderBy(F.xxhash64("id", "vector")).limit(sample_size).toArrow()
+    total = usable.count()
+    drawn = _draw(usable, total, sample_size, seed=0).toArrow()
     if not len(drawn):
         return Router.learn(np.zeros((1, 1)), 1)
-    sample, total = np.unique(_matrix(drawn["vector"], 1), axis=0), usable.count()
+    sample = np.unique(_matrix(drawn["vector"], 1), axis=0)
     wanted, most = max(round(math.sqrt(total) / 2), 1), max(len(sample) // _LEAST_SAMPLE_PER_PARTITION, 1)
     if wanted <= most or total <= sample_size:
         return Router.learn(sample, min(wanted, most))
@@ -227,8 +234,10 @@ class PartitionIndex:
 
     def _tuned(self, target_recall: float, k: int, trial_queries: int) -> PartitionIndex:
         """The trial queries are few and travel to the rows, which so need no shuffle."""
-        trial = self.rows.select("id", "vector").orderBy(F.xxhash64("vector", "id")).limit(trial_queries)
+        trial = _draw(self.rows, self.rows.count(), trial_queries, seed=3)
         asked = trial.groupBy("id").agg(F.min("vector").alias("vector")).toArrow()
+        if not len(asked):
+            return self
 
         def compare(batches: Batches) -> Batches:
             for batch in batches:
