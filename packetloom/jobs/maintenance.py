@@ -15,6 +15,7 @@ from packetloom.storage.paths import SharedPath
 from packetloom.storage.tables import SnapshotTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+_LOTS_PER_DAY = 16
 _DAY_AND_SENSOR = ("capture_date", "sensor")
 
 
@@ -23,7 +24,8 @@ class MaintainedPacketTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.records = SnapshotTable(spark, f"{folder}/records", SCHEMAS["packet_records"], "capture_date")
+        records = SCHEMAS["packet_records"]
+        self.records = SnapshotTable(spark, f"{folder}/records", records, "capture_date", _LOTS_PER_DAY)
         totals = "capture_date DATE, sensor STRING, packets BIGINT, bytes BIGINT"
         self._retired = SnapshotTable(spark, f"{folder}/retired_totals", totals, "capture_date")
 
@@ -69,8 +71,7 @@ class MaintainedPacketTable:
         small = {name: path for name, path in paths.items() if path.size() < path.file_count() * target_file_bytes / 2}
         wanted = math.ceil(sum(path.size() for path in small.values()) / target_file_bytes)
         if [day, target_file_bytes] not in merged_days and sum(path.file_count() for path in small.values()) > wanted:
-            rows = self.records.read_folders(list(small)).repartition(wanted)
-            self.records.add(rows, small, partition_count=1, merged_days=[*merged_days, [day, target_file_bytes]])
+            self.records.compact(day, list(small), wanted, merged_days=[*merged_days, [day, target_file_bytes]])
 
 
 def _marks(records: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from packetloom.sources.files import file_stream_reader
 from packetloom.storage.paths import SharedPath, WorkFolder
 
 _FEW_PARTITIONS = 4
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _FolderTable:
@@ -53,10 +54,13 @@ class _FolderTable:
         staging = WorkFolder(self.root, "_staging")
         rows = self._own_columns(rows)
         if self.partition_by and (partition_count is None or partition_count > _FEW_PARTITIONS):
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = self._rebalanced(rows)
         rows.write.save(str(staging), self._format, partitionBy=self.partition_by, **self._options)
         return staging
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by)
+
     def _scan(self, folders: list[str], change_column: str) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(change_column, LongType())])
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
@@ -116,13 +120,19 @@ class SnapshotTable(_FolderTable):
 
     That folder holds the new files and a manifest. The manifest says in which snapshots every partition lives, and
     keeps the writer's ``notes``, such as the loads applied so far. Data and notes change together or not at all.
+
+    A writing task sorts its rows, and Spark never divides what one input split has for one partition. Where that is
+    most of a split, ``lots`` deals each partition's new rows into that many parts, for different tasks.
     """
 
     _MANIFEST = "_manifest.json"
     _WHOLE = ""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None, lots: int = 1
+    ):
         super().__init__(spark, path, schema, partition_by)
+        self._lots = lots
         self._newest_seen: int | None = None
         self._written: dict[int, WorkFolder] = {}
 
@@ -169,6 +179,19 @@ class SnapshotTable(_FolderTable):
         """Add ``rows`` to their partitions, and in the same step take some of the ``locations`` out of the table."""
         self._commit(self._stage(rows, partition_count), set(instead_of), notes)
 
+    def compact(self, partition: str, folders: list[str], file_count: int, **notes: Any) -> None:
+        """Rewrite some of a partition's ``locations`` as ``file_count`` files of about equal size.
+
+        Rows are dealt by their place in the old files and stream straight into the partition's folder. Dealing them
+        in turn, or writing with ``partitionBy``, would make each task sort all its rows first.
+        """
+        staging = WorkFolder(self.root, "_staging")
+        rows = self.read_folders(folders).repartition(file_count, "_metadata.file_name", "_metadata.row_index")
+        # A marker would count as one more small file of the partition.
+        writer = rows.drop(self.partition_by).write.option(_SUCCESS_MARKER, False)
+        writer.save(f"{staging}/{self.partition_by}={partition}", self._format)
+        self._commit(staging, set(folders), notes)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``combine`` of their old and new rows.
 
@@ -191,6 +214,12 @@ class SnapshotTable(_FolderTable):
             if number < self._newest_seen - spared:
                 self._written.pop(number).remove()
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        if self._lots == 1:
+            return super()._rebalanced(rows)
+        dealt = rows.withColumn("_lot", F.pmod(F.xxhash64("*"), F.lit(self._lots)))
+        return dealt.hint("rebalance", self.partition_by, "_lot").drop("_lot")
+
     def _needed(self) -> set[int]:
         return {self._newest()}.union(*self._manifest()["partitions"].values())
 

@@ -26,6 +26,7 @@ from packetloom.streaming.telemetry import UptimeStream
 from packetloom.streaming.traffic import BytesBySecondStream, ConversationStream
 from packetloom.streaming.verbose import VerboseAssemblyStream
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.memory import peak_task_bytes
 from tests.pcap_samples import pcap
 from tests.tables import frame, write_files, write_tables
 
@@ -248,6 +249,32 @@ def test_maintenance_may_stop_anywhere_and_be_repeated(spark, odd_dir, tmp_path,
     assert_matches_sql(table.daily_totals(KEEP_FROM), PACKET_TABLE_MAINTENANCE_SQL, odd_dir)
 
 
+def records_of_a_day(packet_ids):
+    return [(n, "core", KEEP_FROM, "12:00:00.0", f"10.0.0.1.{n}", None, "S", str(n), NOON) for n in packet_ids]
+
+
+def rows_per_file(folder):
+    return [pq.read_metadata(file).num_rows for file in folder.glob("records/*/*/[!.]*")]
+
+
+@pytest.mark.parametrize("file_count", [1, 2])
+def test_small_files_are_merged_evenly_without_holding_their_rows(spark, tmp_path, file_count):
+    table, load = MaintainedPacketTable(spark, str(tmp_path)), records_of_a_day([*range(500), *[7] * 500])
+    for _ in range(5):
+        table.append(frame(spark, "packet_records", load))
+    target = sum(file.stat().st_size for file in tmp_path.glob("records/*/*/*.parquet")) // file_count + 1
+    assert peak_task_bytes(spark, tmp_path / "log", lambda: table.maintain(KEEP_FROM, target)) == 0
+    assert rows_per_file(tmp_path) == pytest.approx([5 * len(load) / file_count] * file_count, rel=0.1)
+    assert_same_rows(table.records.read(), load * 5)
+
+
+def test_a_day_that_comes_in_one_split_is_appended_by_many_tasks(spark, tmp_path, as_at_scale):
+    table, load = MaintainedPacketTable(spark, str(tmp_path)), records_of_a_day(range(2000))
+    table.append(frame(spark, "packet_records", load).coalesce(1))
+    assert max(rows_per_file(tmp_path)) < len(load) / 2
+    assert_same_rows(table.records.read(), load)
+
+
 def test_any_number_of_rule_sets_is_run_in_groups(spark, monkeypatch):
     rules = [(n, f"set {n}", 1, "digit", f"({n})") for n in range(10_050)]
     rule_sets = valid_rule_sets(frame(spark, "extraction_rules", rules))
