@@ -36,7 +36,6 @@ _BIG_MICRO, _BIG_NANO, _LITTLE_MICRO, _LITTLE_NANO = "A1B2C3D4", "A1B23C4D", "D4
 # Spark would unpack files with these endings. As they stand, they are no captures.
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
-_RECORD = "seconds BIGINT, fraction BIGINT, captured_length BIGINT, wire_length BIGINT, frame BINARY, record_no BIGINT"
 
 
 def _file_header() -> dict[str, Column]:
@@ -58,7 +57,7 @@ def _origin(columns: list[str]) -> Column:
 
 
 def _frames(pieces: DataFrame, split) -> DataFrame:
-    schema = StructType([pieces.schema["origin"], *StructType.fromDDL(_RECORD)])
+    schema = StructType([pieces.schema["origin"], *from_arrow_schema(pcap_records.RECORD)])
     micros = F.when(F.col("nanoseconds"), floor_div("fraction", 1000)).otherwise(F.col("fraction"))
     return (
         pieces.mapInArrow(split, schema)

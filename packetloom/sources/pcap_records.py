@@ -6,7 +6,8 @@ Each record's header says how far away the next one is, so tasks hop from header
 from __future__ import annotations
 
 import struct
-from itertools import chain, product
+from collections.abc import Iterator
+from itertools import chain, groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,13 @@ SEPARATOR = b"\n"
 _LARGEST_USUAL_FRAME = 262_144
 _HEADERS_TO_AGREE = 8
 _BIG_ENDIAN_MARK = 0xA1
+# A task works on the records that begin within this many bytes at a time. That takes a multiple of their size.
+_STRETCH_BYTES = 1024 * 1024
 
+RECORD = pa.schema(
+    dict.fromkeys(("seconds", "fraction", "captured_length", "wire_length"), pa.int64())
+    | {"frame": pa.binary(), "record_no": pa.int64()}
+)
 TRACE = pa.schema(
     {"file": pa.string(), "big_endian": pa.bool_()}
     | dict.fromkeys(("start", "size", "entry", "records"), pa.int64())
@@ -36,42 +43,49 @@ def _byte_order(big_endian: bool) -> str:
     return ">" if big_endian else "<"
 
 
-def _hop(data: pa.Buffer, big_endian: bool, position: int, end: int) -> list[int]:
-    """Starts of the records that are complete by ``end``, then where the last ends."""
+def _hop(data: pa.Buffer, big_endian: bool, position: int, end: int) -> Iterator[list[int]]:
+    """For each stretch of ``data``, the starts in it of records that are complete by ``end``, then where they end."""
     captured_length = struct.Struct(_byte_order(big_endian) + "8xI").unpack_from
-    boundaries = [position]
-    stop = end - RECORD_HEADER + 1
-    while position < stop:
-        position += RECORD_HEADER + captured_length(data, position)[0]
-        if position > end:
-            break
-        boundaries.append(position)
-    return boundaries
+    while position + RECORD_HEADER <= end:
+        boundaries = [position]
+        stop = min(end - RECORD_HEADER + 1, (position // _STRETCH_BYTES + 1) * _STRETCH_BYTES)
+        while position < stop:
+            position += RECORD_HEADER + captured_length(data, position)[0]
+            if position > end:
+                break
+            boundaries.append(position)
+        if len(boundaries) > 1:
+            yield boundaries
 
 
 def split_records(pieces: Batches, frame_bytes: int | None) -> Batches:
     """One row per record of each piece, or one row of nulls for a piece without records.
 
-    A piece has ``content`` whose records begin at byte ``skip``, and a struct ``origin`` that is passed on.
+    A piece has ``content`` whose records begin at byte ``skip``, and a struct ``origin`` that is passed on. Rows are
+    handed on stretch by stretch, so a task holds little besides its input, however many records that has.
     """
     for batch in pieces:
         content, big_endian = batch["content"], batch["big_endian"].to_numpy(zero_copy_only=False)
         _, offsets, data = content.buffers()
-        edges = np.frombuffer(offsets, np.int32, len(content) + 1, 4 * content.offset).tolist()
-        starts = [
-            _hop(data, order, start + skip, end)[:-1]
-            for order, skip, start, end in zip(big_endian, batch["skip"].to_pylist(), edges, edges[1:])
-        ]
-        counts = np.fromiter(map(len, starts), np.int64)
-        piece = np.repeat(np.arange(len(batch)), counts)
-        numbered_from = batch["records_before"].to_numpy() + 1 - (np.cumsum(counts) - counts)
-
-        columns = _record_columns(data, np.fromiter(chain(*starts), np.int64), big_endian[piece], frame_bytes)
-        columns["record_no"] = pa.array(numbered_from[piece] + np.arange(len(piece)))
-        yield pa.record_batch({"origin": batch["origin"].take(piece), **columns})
+        edges = np.frombuffer(offsets, np.int32, len(content) + 1, 4 * content.offset)
+        runs = chain.from_iterable(
+            _hop(data, order, start + skip, end)
+            for order, skip, (start, end) in zip(big_endian, batch["skip"].to_pylist(), pairwise(edges.tolist()))
+        )
+        counts = np.zeros(len(batch), np.int64)
+        for _, stretch in groupby(runs, lambda run: run[0] // _STRETCH_BYTES):
+            starts = np.fromiter(chain.from_iterable(run[:-1] for run in stretch), np.int64)
+            piece = np.searchsorted(edges, starts, "right") - 1
+            found = np.bincount(piece, minlength=len(batch))
+            numbered_from = batch["records_before"].to_numpy() + counts + 1 - (np.cumsum(found) - found)
+            counts += found
+
+            columns = _record_columns(data, starts, big_endian[piece], frame_bytes)
+            columns["record_no"] = pa.array(numbered_from[piece] + np.arange(len(piece)))
+            yield pa.record_batch({"origin": batch["origin"].take(piece), **columns})
 
         without_records = batch["origin"].filter(counts == 0)
-        nulls = {name: pa.nulls(len(without_records), column.type) for name, column in columns.items()}
+        nulls = {field.name: pa.nulls(len(without_records), field.type) for field in RECORD}
         yield pa.record_batch({"origin": without_records, **nulls})
 
 
@@ -83,10 +97,10 @@ def _record_columns(
     fields = dict(zip(("seconds", "fraction", "captured_length", "wire_length"), words))
     frame_starts = starts + RECORD_HEADER
     frame_ends = frame_starts + fields["captured_length"].clip(0, frame_bytes)
-    # View the bytes as alternating gaps and frames, and take the frames.
-    cuts = np.append(0, np.column_stack([frame_starts, frame_ends])).astype(np.int32)
+    # View the bytes as alternating frames and gaps, and take the frames.
+    cuts = np.column_stack([frame_starts, frame_ends]).ravel().astype(np.int32)
     slices = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-    frames = slices.take(np.arange(1, len(slices), 2))
+    frames = slices.take(np.arange(0, len(slices), 2))
     return {**{name: pa.array(values) for name, values in fields.items()}, "frame": frames}
 
 
@@ -128,8 +142,10 @@ def trace_splits(splits: Batches) -> Batches:
             elif row["entry"] is None:
                 row["entry"], row["big_endian"] = _guess_boundary(data)
             if row["entry"] is not None:
-                *starts, end = _hop(data, row["big_endian"], row["entry"], data.size)
-                row.update(records=len(starts), head=data[: row["entry"]].to_pybytes(), tail=data[end:].to_pybytes())
+                records, end = 0, row["entry"]
+                for boundaries in _hop(data, row["big_endian"], row["entry"], data.size):
+                    records, end = records + len(boundaries) - 1, boundaries[-1]
+                row.update(records=records, head=data[: row["entry"]].to_pybytes(), tail=data[end:].to_pybytes())
             row.update(size=data.size, opening=data[:FILE_HEADER].to_pybytes())
             yield pa.RecordBatch.from_pylist([row], TRACE)
 

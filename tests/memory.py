@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import tracemalloc
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +29,14 @@ def peak_task_bytes(spark: SparkSession, folder: Path, work: Callable[[], object
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
     return max(event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)
+
+
+def peak_python_bytes(batches: Iterator[pa.RecordBatch]) -> int:
+    """The most that Python, numpy and Arrow hold to make ``batches``, if each is dropped when the next has come."""
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        in_arrow = max(pa.total_allocated_bytes() - before for _ in batches)
+        return in_arrow + tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -1,6 +1,8 @@
+import zlib
 from collections import Counter, defaultdict
 from operator import attrgetter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from packetloom.operators.packets import type_packets
 from packetloom.operators.verbose import assemble_packets, assign_lines, parse_headers
 from packetloom.queries import captures
 from packetloom.session import default_settings
+from packetloom.sources import pcap_records
 from packetloom.sources.pcap import read_pcap, split_frames
 from packetloom.sources.tables import read_table
 from packetloom.sources.text import read_verbose_captures
 from packetloom.streaming.pcap import PcapIngest
 from tests import pcap_samples as samples
 from tests.comparison import assert_same_rows
+from tests.memory import peak_python_bytes
 from tests.pcap_samples import ethernet, ipv4, pcap, tcp, udp
 from tests.tables import frame, write_files, write_tables
 
@@ -140,6 +144,40 @@ def test_rendered_text(spark, tmp_path):
     ]
 
 
+def small_packets(count):
+    content = pcap([(0, ethernet(ipv4("10.0.0.1", "10.0.0.2", 17, udp(1, 2, bytes(100)))))])
+    return content[: pcap_records.FILE_HEADER] + content[pcap_records.FILE_HEADER :] * count
+
+
+@pytest.mark.parametrize(("file_count", "records_each"), [(1, 200_000), (2000, 100)])
+def test_splitting_holds_little_besides_the_captures(file_count, records_each):
+    piece = {"big_endian": False, "skip": pcap_records.FILE_HEADER, "content": small_packets(records_each)}
+    pieces = pa.RecordBatch.from_pylist([{"origin": {"n": n}, "records_before": n, **piece} for n in range(file_count)])
+    rows = pa.Table.from_batches(pcap_records.split_records([pieces], None))
+    assert rows["record_no"].to_pylist() == [n + 1 + place for n in range(file_count) for place in range(records_each)]
+    assert peak_python_bytes(pcap_records.split_records([pieces], None)) < pieces.nbytes / 4
+
+
+def test_tracing_does_not_list_all_records_of_a_split():
+    content = small_packets(200_000)
+    splits = pa.RecordBatch.from_pylist([{"start": 0, "content": content + b"cut"}])
+    (trace,) = pa.Table.from_batches(pcap_records.trace_splits([splits])).to_pylist()
+    assert (trace["records"], trace["tail"]) == (200_000, b"cut")
+    assert peak_python_bytes(pcap_records.trace_splits([splits])) < len(content) / 20
+
+
+def test_records_of_any_length_keep_their_numbers_and_bytes(spark, tmp_path):
+    sizes = [700_000, 0, 60, 2_500_000, 60, 900_000, 0]
+    records = [(n, bytes([n]) * size) for n, size in enumerate(sizes)]
+    contents = [pcap(records), None, pcap([]), pcap(records, ">")[:-20], pcap(records)[:30], pcap(records[1:3])]
+    data_dir = write_tables(tmp_path, pcap_files=[(n, "core", "a.pcap", data) for n, data in enumerate(contents)])
+    frames, expected = split_frames(read_table(spark, data_dir, "pcap_files"), payload=True), []
+    for file_id, content in enumerate(contents):
+        found = enumerate(samples.read_records(content)[1], 1)
+        expected += [(file_id, n, ts, zlib.crc32(data)) for n, (ts, _, data) in found] or [(file_id, None, None, None)]
+    assert_same_rows(frames.select("file_id", "record_no", "ts", F.crc32("frame")), expected)
+
+
 def test_large_files_are_read_in_ranges_despite_decoys(spark, tmp_path):
     """A capture of a capture being transferred holds record headers that are none of its own."""
     small = ethernet(ipv4("10.0.0.1", "10.0.0.2", 17, udp(1, 2)))
