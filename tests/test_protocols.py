@@ -7,6 +7,7 @@ import random
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
 from packetloom.jobs.extracts import extract_host
 from packetloom.operators.extraction import extract_fields
@@ -196,6 +197,25 @@ def test_host_extracts_hold_exactly_the_hosts_packets(spark, data_dir, tmp_path)
         assert row[:-1] == (*key, len(packets), packets[0].ts, packets[-1].ts, len(content), digest.hexdigest())
 
 
+def test_a_busy_host_is_extracted_in_small_batches(spark, tmp_path):
+    packet = ethernet(ipv4(CLIENT, SERVER, 17, udp(1, 2, bytes(50_000))))
+    content, file_count = pcap([(n, packet) for n in range(20)]), 24
+    columns = {"sensor": F.lit("core"), "content": F.lit(content)}
+    files = spark.range(file_count, numPartitions=1).toDF("file_id").withColumns(columns)
+    batch_count, settings = spark.sparkContext.accumulator(0), spark.conf.getAll
+
+    def counted(batches):
+        for batch in batches:
+            batch_count.add(1)
+            yield batch
+
+    frames = split_frames(files.mapInArrow(counted, files.schema), payload=True)
+    (written,) = extract_host(frames, SERVER, str(tmp_path)).collect()
+    assert (written.records, written.frames_sha256) == (480, hashlib.sha256(packet * 480).hexdigest())
+    assert batch_count.value >= file_count / 6
+    assert spark.conf.getAll == settings
+
+
 def test_a_host_without_packets_gets_no_extract(spark, tmp_path):
     frames = split_frames(frame(spark, "pcap_files", samples.odd_files()), payload=True)
     assert extract_host(frames, SERVER, str(tmp_path)).collect() == []
