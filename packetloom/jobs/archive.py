@@ -18,7 +18,7 @@ from packetloom.plans.projection import select_once
 from packetloom.sources.tables import SCHEMAS
 from packetloom.storage.exports import export_csv, export_parquet
 from packetloom.storage.scratch import scratch_scope
-from packetloom.storage.tables import SnapshotTable
+from packetloom.storage.tables import LOTS_PER_DAY, SnapshotTable
 
 
 def daily_loads(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -39,7 +39,7 @@ class DatedPacketTable:
     def __init__(self, spark: SparkSession, name: str, folder: str):
         self.spark = spark
         self.name = name
-        self._days = SnapshotTable(spark, folder, self.SCHEMA, "capture_date")
+        self._days = SnapshotTable(spark, folder, self.SCHEMA, "capture_date", LOTS_PER_DAY)
 
     def store(self, records: DataFrame) -> None:
         """Replace the days that occur in ``records``, and no others."""

@@ -12,10 +12,9 @@ from packetloom.functions.columns import or_zero
 from packetloom.functions.packet_fields import parse_length
 from packetloom.sources.tables import SCHEMAS
 from packetloom.storage.paths import SharedPath
-from packetloom.storage.tables import SnapshotTable
+from packetloom.storage.tables import LOTS_PER_DAY, SnapshotTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-_LOTS_PER_DAY = 16
 _DAY_AND_SENSOR = ("capture_date", "sensor")
 
 
@@ -25,7 +24,7 @@ class MaintainedPacketTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         records = SCHEMAS["packet_records"]
-        self.records = SnapshotTable(spark, f"{folder}/records", records, "capture_date", _LOTS_PER_DAY)
+        self.records = SnapshotTable(spark, f"{folder}/records", records, "capture_date", LOTS_PER_DAY)
         totals = "capture_date DATE, sensor STRING, packets BIGINT, bytes BIGINT"
         self._retired = SnapshotTable(spark, f"{folder}/retired_totals", totals, "capture_date")
 

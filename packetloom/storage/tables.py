@@ -8,7 +8,9 @@ checkpoints already require.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from packetloom.functions.columns import named
+from packetloom.plans.parallel import together
 from packetloom.sources.files import file_stream_reader
 from packetloom.storage.paths import SharedPath, WorkFolder
 
+LOTS_PER_DAY = 16
 _FEW_PARTITIONS = 4
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _FolderTable:
-    """``partition_by`` names a date or integer column that is never null and has few values."""
+    """``partition_by`` names a date or integer column that is never null and has few values.
+
+    ``lots`` is for changes that fall mostly into a few large partitions. Each partition's new rows are dealt into that
+    many parts, for different tasks, as Spark never divides what one input split has for one partition. The largest
+    partitions then get an unsorted write each. That scans the new rows a few times: keep them stored or cached.
+    """
 
     def __init__(
         self,
@@ -34,6 +43,7 @@ class _FolderTable:
         partition_by: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        lots: int = 1,
     ):
         self.spark = spark
         self.root = SharedPath(spark, path)
@@ -41,6 +51,7 @@ class _FolderTable:
         self.partition_by = partition_by
         self._format = file_format
         self._options = dict(options or {})
+        self._lots = lots
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -50,16 +61,39 @@ class _FolderTable:
         return rows.select(*map(named, self.schema.names))
 
     def _stage(self, rows: DataFrame, partition_count: int | None) -> WorkFolder:
+        """A task that may write to several partitions sorts all its rows, so large ones get a write of their own."""
+        staging, rows = WorkFolder(self.root, "_staging"), self._own_columns(rows)
+        if self._lots == 1 or not self.partition_by:
+            self._write_all(rows, staging, partition_count)
+            return staging
+        key = named(self.partition_by)
+        sizes = Counter(dict(rows.groupBy(key).count().select(key.cast("string"), "count").collect()))
+        largest = [value for value, _ in sizes.most_common(_FEW_PARTITIONS) if value is not None]
+        if len(largest) < len(sizes):
+            self._write_all(rows.where(key.isNull() | ~key.isin(largest)), staging, partition_count)
+        else:
+            staging.make_folder()
+        if parts := {value: self._rebalanced(rows.where(key == value)) for value in largest}:
+            writes = (partial(self._write_partition, part, staging, value) for value, part in parts.items())
+            together(rows.sparkSession, *writes)
+        return staging
+
+    def _write_all(self, rows: DataFrame, staging: WorkFolder, partition_count: int | None) -> None:
         """Each task writes a file per partition that it holds. Unless these are known to be few, rebalance first."""
-        staging = WorkFolder(self.root, "_staging")
-        rows = self._own_columns(rows)
         if self.partition_by and (partition_count is None or partition_count > _FEW_PARTITIONS):
             rows = self._rebalanced(rows)
         rows.write.save(str(staging), self._format, partitionBy=self.partition_by, **self._options)
-        return staging
+
+    def _write_partition(self, rows: DataFrame, staging: WorkFolder, value: str) -> None:
+        # A marker would count as one more small file of the partition.
+        writer = rows.drop(self.partition_by).write.option(_SUCCESS_MARKER, False)
+        writer.save(f"{staging}/{self.partition_by}={value}", self._format, **self._options)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition_by)
+        if self._lots == 1:
+            return rows.hint("rebalance", self.partition_by)
+        dealt = rows.withColumn("_lot", F.pmod(F.xxhash64("*"), F.lit(self._lots)))
+        return dealt.hint("rebalance", self.partition_by, "_lot").drop("_lot")
 
     def _scan(self, folders: list[str], change_column: str) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(change_column, LongType())])
@@ -120,9 +154,6 @@ class SnapshotTable(_FolderTable):
 
     That folder holds the new files and a manifest. The manifest says in which snapshots every partition lives, and
     keeps the writer's ``notes``, such as the loads applied so far. Data and notes change together or not at all.
-
-    A writing task sorts its rows, and Spark never divides what one input split has for one partition. Where that is
-    most of a split, ``lots`` deals each partition's new rows into that many parts, for different tasks.
     """
 
     _MANIFEST = "_manifest.json"
@@ -131,8 +162,7 @@ class SnapshotTable(_FolderTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None, lots: int = 1
     ):
-        super().__init__(spark, path, schema, partition_by)
-        self._lots = lots
+        super().__init__(spark, path, schema, partition_by, lots=lots)
         self._newest_seen: int | None = None
         self._written: dict[int, WorkFolder] = {}
 
@@ -187,9 +217,7 @@ class SnapshotTable(_FolderTable):
         """
         staging = WorkFolder(self.root, "_staging")
         rows = self.read_folders(folders).repartition(file_count, "_metadata.file_name", "_metadata.row_index")
-        # A marker would count as one more small file of the partition.
-        writer = rows.drop(self.partition_by).write.option(_SUCCESS_MARKER, False)
-        writer.save(f"{staging}/{self.partition_by}={partition}", self._format)
+        self._write_partition(rows, staging, partition)
         self._commit(staging, set(folders), notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
@@ -214,12 +242,6 @@ class SnapshotTable(_FolderTable):
             if number < self._newest_seen - spared:
                 self._written.pop(number).remove()
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        if self._lots == 1:
-            return super()._rebalanced(rows)
-        dealt = rows.withColumn("_lot", F.pmod(F.xxhash64("*"), F.lit(self._lots)))
-        return dealt.hint("rebalance", self.partition_by, "_lot").drop("_lot")
-
     def _needed(self) -> set[int]:
         return {self._newest()}.union(*self._manifest()["partitions"].values())
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packetloom.operators.frames import PACKET_COLUMNS, audit_files, decode_headers
 from packetloom.session import default_settings
 from packetloom.sources.pcap import RANGE_BYTES, capture_files, files_without_rows, split_frames, split_large_files
-from packetloom.storage.tables import AppendTable
+from packetloom.storage.tables import LOTS_PER_DAY, AppendTable
 from packetloom.streaming.deliveries import rows_where
 from packetloom.streaming.job import BatchwiseJob, cached, fan_out
 
@@ -28,7 +28,7 @@ class PcapIngest(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES):
         super().__init__(spark, folder)
         self._range_bytes = range_bytes
-        self.packets = AppendTable(spark, f"{folder}/packets", self.SCHEMA, "packet_date")
+        self.packets = AppendTable(spark, f"{folder}/packets", self.SCHEMA, "packet_date", lots=LOTS_PER_DAY)
         self.files = AppendTable(spark, f"{folder}/files", "file STRING, status STRING, records BIGINT")
 
     def load(self, capture_folder: str) -> DataFrame:

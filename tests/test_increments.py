@@ -275,6 +275,30 @@ def test_a_day_that_comes_in_one_split_is_appended_by_many_tasks(spark, tmp_path
     assert_same_rows(table.records.read(), load)
 
 
+def records_of_days(sizes):
+    return [(row[0], row[1], day, *row[3:]) for day, size in sizes.items() for row in records_of_a_day(range(size))]
+
+
+def test_a_larger_load_is_appended_in_the_same_memory(spark, tmp_path):
+    def peak_bytes(size):
+        table = MaintainedPacketTable(spark, f"{tmp_path}/{size}")
+        load = records_of_days({KEEP_FROM: size, KEEP_FROM - timedelta(1): size // 10}) * 2
+        rows = frame(spark, "packet_records", load)
+        peak = peak_task_bytes(spark, tmp_path / f"log-{size}", lambda: table.append(rows))
+        assert_same_rows(table.records.read(), load)
+        return peak
+
+    assert peak_bytes(20_000) == peak_bytes(200)
+
+
+def test_a_load_of_many_days_is_appended_whole_in_one_step(spark, tmp_path):
+    table, sizes = MaintainedPacketTable(spark, str(tmp_path)), {KEEP_FROM - timedelta(n): 9 - n for n in range(9)}
+    load = records_of_days({**sizes, None: 20}) * 2
+    table.append(frame(spark, "packet_records", load))
+    assert [path.name for path in (tmp_path / "records").iterdir()] == ["snapshot=1"]
+    assert_same_rows(table.records.read(), load)
+
+
 def test_any_number_of_rule_sets_is_run_in_groups(spark, monkeypatch):
     rules = [(n, f"set {n}", 1, "digit", f"({n})") for n in range(10_050)]
     rule_sets = valid_rule_sets(frame(spark, "extraction_rules", rules))

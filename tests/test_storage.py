@@ -29,6 +29,15 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(table.read([SECOND, THIRD], before_batch=1), [(2, SECOND)])
 
 
+def test_a_batch_that_is_dealt_into_lots_is_appended_whole_and_once(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, "day", lots=4)
+    rows = [(value, date(2017, 3, day)) for day in range(1, 8) for value in range(day)] * 2
+    table.append(frame(spark, SCHEMA, []), 0)
+    for _ in range(2):
+        table.append(frame(spark, SCHEMA, rows), 1)
+    assert_same_rows(table.read(), rows)
+
+
 def test_snapshots_rewrite_only_the_partitions_that_change(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA, "day")
     table.replace(frame(spark, SCHEMA, [(1, FIRST), (2, SECOND), (3, THIRD)]), load="a")
