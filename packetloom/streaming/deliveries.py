@@ -12,12 +12,12 @@ from collections.abc import Collection
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packetloom.functions.clock import HOUR, MINUTE, epoch_micros, period_index
-from packetloom.functions.columns import floor_div
+from packetloom.functions.columns import ColumnOrName, floor_div
 from packetloom.plans.parallel import together
 from packetloom.storage.tables import AppendTable
 from packetloom.streaming.job import BatchwiseJob, BatchWriter, cached
@@ -25,6 +25,8 @@ from packetloom.streaming.job import BatchwiseJob, BatchWriter, cached
 _MINUTES_PER_HOUR = HOUR // MINUTE
 # A batch counts as a backlog unless one minute has this share of its rows.
 _LIVE_SHARE = 0.25
+# A run of ids ends with its block. That spreads a busy sender over all tasks and bounds the runs that an id must meet.
+_IDS_PER_BLOCK = 128
 
 
 class MinuteLog:
@@ -52,15 +54,18 @@ class FirstDeliveryJob(BatchwiseJob):
     """A job whose ``outputs`` see each message once.
 
     Prepared rows have ``received_at``. Those that agree in the ``identity`` columns must also agree in
-    ``identity_time``. The first of those columns should grow with time, as a message number does.
+    ``identity_time``. The first of those columns should grow with time, as a message number does. Where it mostly
+    counts up by one, set ``logs_runs``: the log then has one row per unbroken run of ids, which ends at ``last_id``.
     """
 
     identity = "line_id BIGINT"
     identity_time = "received_at"
+    logs_runs = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._delivered = MinuteLog(spark, f"{folder}/delivered", self.identity)
+        logged = f"{self.identity}, last_id BIGINT" if self.logs_runs else self.identity
+        self._delivered = MinuteLog(spark, f"{folder}/delivered", logged)
         self._key = [*StructType.fromDDL(self.identity).names, "minute"]
 
     @abstractmethod
@@ -78,7 +83,7 @@ class FirstDeliveryJob(BatchwiseJob):
                 return
             new = caches.enter_context(cached(self._not_seen(arrived, minutes, batch_no))) if batch_no else arrived
             sizes = [minute.size for minute in minutes]
-            remember = partial(self._delivered.append, is_backlog=max(sizes) < _LIVE_SHARE * sum(sizes))
+            remember = partial(self._remember, is_backlog=max(sizes) < _LIVE_SHARE * sum(sizes))
             writers = [remember, *self.outputs(max(minute.last_arrival for minute in minutes))]
             together(batch.sparkSession, *(partial(write, new, batch_no) for write in writers))
 
@@ -86,10 +91,39 @@ class FirstDeliveryJob(BatchwiseJob):
         figures = F.count("*"), F.min(self._key[0]), F.max(self._key[0]), F.max(epoch_micros("received_at"))
         return arrived.groupBy("minute").agg(*figures).toDF("minute", "size", "low", "high", "last_arrival").collect()
 
+    def _remember(self, new: DataFrame, batch_no: int, is_backlog: bool) -> None:
+        self._delivered.append(_as_runs(new, *self._key) if self.logs_runs else new, batch_no, is_backlog)
+
     def _not_seen(self, arrived: DataFrame, minutes: list[Row], batch_no: int) -> DataFrame:
-        in_range = F.col(self._key[0]).between(min(row.low for row in minutes), max(row.high for row in minutes))
-        earlier = self._delivered.read([row.minute for row in minutes], before_batch=batch_no).where(in_range)
-        return arrived.join(earlier, self._key, "left_anti")
+        number, low, high = F.col(self._key[0]), min(row.low for row in minutes), max(row.high for row in minutes)
+        earlier = self._delivered.read([row.minute for row in minutes], before_batch=batch_no)
+        if self.logs_runs:
+            block_start = _block(F.lit(low)) * _IDS_PER_BLOCK
+            return _outside_runs(arrived, earlier.where(number.between(block_start, high)), *self._key)
+        return arrived.join(earlier.where(number.between(low, high)), self._key, "left_anti")
+
+
+def _block(number: ColumnOrName) -> Column:
+    return floor_div(number, _IDS_PER_BLOCK)
+
+
+def _as_runs(rows: DataFrame, number: str, *keys: str) -> DataFrame:
+    """The first ``number`` and the ``last_id`` of each unbroken run among the rows with equal ``keys``."""
+    in_block = Window.partitionBy("_block", *keys).orderBy(number)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.select(number, *keys, _block(number).alias("_block"))
+        .withColumns({"_previous": F.lag(number).over(in_block), "_highest": F.max(number).over(whole_block)})
+        .where(F.isnull("_previous") | (F.col(number) - F.col("_previous") > 1))
+        .select(number, *keys, F.coalesce(F.lead("_previous").over(in_block), "_highest").alias("last_id"))
+    )
+
+
+def _outside_runs(rows: DataFrame, runs: DataFrame, number: str, *keys: str) -> DataFrame:
+    """The rows whose ``number`` is in no run of their ``keys``. A run without a ``last_id`` is a single id."""
+    first, last = runs[number], F.coalesce(runs["last_id"], runs[number])
+    same_block = [_block(rows[number]) == _block(first), *(rows[key] == runs[key] for key in keys)]
+    return rows.join(runs, [*same_block, rows[number].between(first, last)], "left_anti")
 
 
 def rows_where(condition: Column, table: AppendTable) -> BatchWriter:

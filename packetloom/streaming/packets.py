@@ -105,6 +105,7 @@ class TopicPacketStream(PacketTableStream):
     """The same for broker messages. Topic, partition and offset identify a message, whatever its key and body."""
 
     identity = "message_offset BIGINT, message_partition INT, topic STRING"
+    logs_runs = True
     _ORIGIN = "topic STRING, message_partition INT, message_offset BIGINT, received_at TIMESTAMP_NTZ"
     QUARANTINE = f"{_ORIGIN}, line STRING"
     SCHEMA = f"""

@@ -15,7 +15,7 @@ from packetloom.jobs.rule_store import RuleStore
 from packetloom.operators import extraction
 from packetloom.operators.rules import PACKET_RULES, valid_rule_sets
 from packetloom.queries.archive import KEEP_FROM, MINUTE_ROLLUP_MERGE_SQL, PACKET_TABLE_MAINTENANCE_SQL
-from packetloom.sources.broker import PACKET_TOPIC, FolderBroker, as_messages, as_packet_lines
+from packetloom.sources.broker import MESSAGE_SCHEMA, PACKET_TOPIC, FolderBroker, as_messages, as_packet_lines
 from packetloom.sources.tables import read_table, stream_table
 from packetloom.sources.text import read_capture_text
 from packetloom.storage import tables
@@ -183,6 +183,42 @@ def test_equal_batches_cost_the_same_and_an_old_row_no_more(spark, tmp_path, mon
     assert_same_rows(result.groupBy("packets").count(), [(1, 99), (2, 1)])
 
 
+def message(offset, partition=0, topic="core-pcap", second=0, text=packet(0, 0)[3]):
+    return topic, partition, offset, at(second), b"1", text and text.encode()
+
+
+def deliver_messages(spark, job, folder, messages):
+    broker = FolderBroker(spark, str(folder))
+    broker.mirror(frame(spark, MESSAGE_SCHEMA, messages))
+    return job.drain(broker.subscribe(PACKET_TOPIC))
+
+
+def test_redelivered_messages_are_looked_up_in_runs_of_offsets(spark, tmp_path, monkeypatch):
+    job = TopicPacketStream(spark, str(tmp_path / "out"))
+    costs = measure_batches(monkeypatch, job)
+    for offsets in (range(1000), [5, 500, 999, 1000]):
+        stored = deliver_messages(spark, job, tmp_path / "in", map(message, offsets))
+    assert 0 < costs[1][0] < 10
+    assert_same_rows(stored.select("message_offset"), [(offset,) for offset in range(1001)])
+
+
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize("began_with_runs", [True, False])
+def test_runs_of_offsets_hide_no_gap_and_no_odd_message(spark, tmp_path, began_with_runs):
+    offsets = [-(2**63), -2, -1, 0, 1, 3, 6, 7, 126, 127, 128, 130, 2**63 - 1]
+    without_identity = [message(None), message(1, partition=None)]
+    first = [*map(message, offsets), *without_identity, message(3, text=None), message(9, text="no time here")]
+    gaps = [message(offset) for offset in (-3, 2, 4, 5, 8, 125, 129, 2**63 - 2)]
+    elsewhere = [message(1, partition=1), message(1, topic="edge-pcap"), message(1, second=60)]
+    job = TopicPacketStream(spark, str(tmp_path / "out"))
+    earlier_job = type("Earlier", (TopicPacketStream,), {"logs_runs": began_with_runs})(spark, job.folder)
+    deliver_messages(spark, earlier_job, tmp_path / "in", first * 2)
+    stored = deliver_messages(spark, job, tmp_path / "in", first + gaps + elsewhere)
+    expected = [row[:3] for row in first[:-2] + gaps + elsewhere + without_identity]
+    assert_same_rows(stored.select("topic", "message_partition", "message_offset"), expected)
+    assert_same_rows(job.quarantine.read().select("message_offset", "line"), [(3, None), (9, "no time here")])
+
+
 def test_finished_captures_are_not_held_for_ever(spark, tmp_path, monkeypatch):
     lines = ["09:00:00.1 first", "    more", "09:00:00.2 second", "\tpayload"]
     batches = [[(capture, n, line) for n, line in enumerate(lines, 1)] for capture in range(7)]
