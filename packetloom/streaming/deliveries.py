@@ -8,10 +8,12 @@ therefore go to a log that is filed by minute, of which a batch reads only its o
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Sequence
 from contextlib import ExitStack
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,6 +63,8 @@ class FirstDeliveryJob(BatchwiseJob):
     identity = "line_id BIGINT"
     identity_time = "received_at"
     logs_runs = False
+    # Columns with few values that decide where the outputs put a row.
+    routed_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -69,33 +73,48 @@ class FirstDeliveryJob(BatchwiseJob):
         self._key = [*StructType.fromDDL(self.identity).names, "minute"]
 
     @abstractmethod
-    def outputs(self, last_arrival: int) -> list[BatchWriter]:
-        """Writers for a batch's new messages, run at the same time. Its latest ``received_at`` is in microseconds."""
+    def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
+        """Writers for a batch's new messages, run at the same time. Its latest ``received_at`` is in microseconds.
+
+        ``summary`` has one row for each minute and ``routed_by`` values of the new messages. It is a local table, so
+        asking it what there is to write takes no pass over the batch.
+        """
 
     def without_copies(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
 
+    def complete(self, messages: DataFrame) -> DataFrame:
+        """Derive further columns once the copies are gone. They are cached with the batch."""
+        return messages
+
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self.without_copies(batch).withColumn("minute", period_index(self.identity_time, MINUTE))
+        messages = self.complete(self.without_copies(batch))
+        arrived = messages.withColumn("minute", period_index(self.identity_time, MINUTE))
         with ExitStack() as caches:
-            minutes = self._summarize_minutes(caches.enter_context(cached(arrived)))
-            if not minutes:
+            new = caches.enter_context(cached(arrived))
+            summary = self._summarize_minutes(new)
+            if not (minutes := summary.collect()):
                 return
-            new = caches.enter_context(cached(self._not_seen(arrived, minutes, batch_no))) if batch_no else arrived
-            sizes = [minute.size for minute in minutes]
-            remember = partial(self._remember, is_backlog=max(sizes) < _LIVE_SHARE * sum(sizes))
-            writers = [remember, *self.outputs(max(minute.last_arrival for minute in minutes))]
+            if batch_no:
+                new = caches.enter_context(cached(self._not_seen(arrived, minutes, batch_no)))
+                # This also fills the cache. Writers that found it empty would each run the join.
+                summary = self._summarize_minutes(new)
+            writers = self.outputs(max(minute.last_arrival for minute in minutes), summary)
+            if not summary.isEmpty():
+                writers = [partial(self._remember, is_backlog=_is_backlog(minutes)), *writers]
             together(batch.sparkSession, *(partial(write, new, batch_no) for write in writers))
 
-    def _summarize_minutes(self, arrived: DataFrame) -> list[Row]:
+    def _summarize_minutes(self, rows: DataFrame) -> DataFrame:
+        groups = ["minute", *self.routed_by]
         figures = F.count("*"), F.min(self._key[0]), F.max(self._key[0]), F.max(epoch_micros("received_at"))
-        return arrived.groupBy("minute").agg(*figures).toDF("minute", "size", "low", "high", "last_arrival").collect()
+        return _as_local_table(rows.groupBy(groups).agg(*figures).toDF(*groups, "size", "low", "high", "last_arrival"))
 
     def _remember(self, new: DataFrame, batch_no: int, is_backlog: bool) -> None:
         self._delivered.append(_as_runs(new, *self._key) if self.logs_runs else new, batch_no, is_backlog)
 
     def _not_seen(self, arrived: DataFrame, minutes: list[Row], batch_no: int) -> DataFrame:
-        number, low, high = F.col(self._key[0]), min(row.low for row in minutes), max(row.high for row in minutes)
+        ends = [end for row in minutes for end in (row.low, row.high) if end is not None]
+        number, low, high = F.col(self._key[0]), min(ends, default=None), max(ends, default=None)
         earlier = self._delivered.read([row.minute for row in minutes], before_batch=batch_no)
         if self.logs_runs:
             block_start = _block(F.lit(low)) * _IDS_PER_BLOCK
@@ -103,6 +122,20 @@ class FirstDeliveryJob(BatchwiseJob):
         return arrived.join(earlier.where(number.between(low, high)), self._key, "left_anti")
 
 
+def _as_local_table(few_rows: DataFrame) -> DataFrame:
+    """Compute the rows once. Spark filters and collects the returned table without running a job."""
+    rows = few_rows.collect()
+    table = pa.table({name: [row[name] for row in rows] for name in few_rows.columns})
+    return few_rows.sparkSession.createDataFrame(table, few_rows.schema)
+
+
+def _is_backlog(minutes: list[Row]) -> bool:
+    sizes = Counter()
+    for row in minutes:
+        sizes[row.minute] += row.size
+    return max(sizes.values()) < _LIVE_SHARE * sizes.total()
+
+
 def _block(number: ColumnOrName) -> Column:
     return floor_div(number, _IDS_PER_BLOCK)
 
@@ -126,11 +159,14 @@ def _outside_runs(rows: DataFrame, runs: DataFrame, number: str, *keys: str) ->
     return rows.join(runs, [*same_block, rows[number].between(first, last)], "left_anti")
 
 
-def rows_where(condition: Column, table: AppendTable) -> BatchWriter:
-    """A writer that appends some of each batch's rows to a table, and no empty file if there are none."""
+def rows_where(condition: Column, table: AppendTable, summary: DataFrame | None = None) -> BatchWriter:
+    """A writer that appends some of each batch's rows to a table, and no empty file if there are none.
+
+    Given a ``summary`` of the batch with the columns of ``condition``, it looks there to see whether there are any.
+    """
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        if not (rows := batch.where(condition)).isEmpty():
-            table.append(rows, batch_no)
+        if not (batch if summary is None else summary).where(condition).isEmpty():
+            table.append(batch.where(condition), batch_no)
 
     return write

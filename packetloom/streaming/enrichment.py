@@ -51,7 +51,7 @@ class EnrichmentStream(FirstDeliveryJob):
         notes = notes.withColumn("host", null_if_empty(trim_white_space("host"))).where(all_known("id", *shared))
         return packets.withColumnRenamed("line_id", "id").unionByName(notes, allowMissingColumns=True)
 
-    def outputs(self, last_arrival: int) -> list[BatchWriter]:
+    def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
         return [self._enrich, *(partial(self._file_notes, kind) for kind in _NOTE_KINDS)]
 
     def result(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,7 @@ class PacketTableStream(FirstDeliveryJob):
     Lines without a valid time go to ``quarantine`` with their text.
     """
 
+    routed_by = ("is_packet", "packet_date")
     QUARANTINE = "line_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, line STRING"
     SCHEMA = """
         line_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, packet_date DATE, ts TIMESTAMP_NTZ,
@@ -87,18 +89,24 @@ class PacketTableStream(FirstDeliveryJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", self.QUARANTINE)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        parsed = parse_feed(lines).withColumn("packet_date", F.col("ts").cast("date"))
-        return parsed.select(*self.packets.schema.names, F.when(F.isnull("ts"), F.col("line")).alias("line"))
+        fields = (name for name in self.packets.schema.names if name != "packet_date")
+        return parse_feed(lines).select(*fields, F.when(F.isnull("ts"), F.col("line")).alias("line"))
 
-    def outputs(self, last_arrival: int) -> list[BatchWriter]:
-        return [self._store, rows_where(F.isnull("ts"), self.quarantine)]
+    def complete(self, lines: DataFrame) -> DataFrame:
+        # Lines without a time count under the day of their arrival, as a null key takes more memory to group.
+        day = F.coalesce("ts", "received_at").cast("date")
+        return lines.withColumns({"is_packet": F.isnotnull("ts"), "packet_date": day})
+
+    def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
+        days = self.packets.partitions_of(summary.where("is_packet").coalesce(1))
+        return [partial(self._store, len(days)), rows_where(~F.col("is_packet"), self.quarantine, summary)]
 
     def result(self) -> DataFrame:
         return self.packets.read()
 
-    def _store(self, lines: DataFrame, batch_no: int) -> None:
-        packets = lines.where(F.isnotnull("ts"))
-        self.packets.append(packets, batch_no, partition_count=len(self.packets.partitions_of(packets)))
+    def _store(self, day_count: int, lines: DataFrame, batch_no: int) -> None:
+        if day_count:
+            self.packets.append(lines.where("is_packet"), batch_no, partition_count=day_count)
 
 
 class TopicPacketStream(PacketTableStream):

@@ -57,7 +57,7 @@ class SettlingJob(FirstDeliveryJob):
         """What readers see of the rows."""
         return rows
 
-    def outputs(self, last_arrival: int) -> list[BatchWriter]:
+    def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
         return [partial(self._advance, last_arrival - self.late_after * MICROS_PER_SECOND)]
 
     def result(self) -> DataFrame:

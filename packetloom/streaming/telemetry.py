@@ -43,7 +43,7 @@ class CpuReportStream(FirstDeliveryJob):
             spark, f"{folder}/quarantine", "report_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, report STRING"
         )
 
-    def outputs(self, last_arrival: int) -> list[BatchWriter]:
+    def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
         return [self._parse]
 
     def result(self) -> DataFrame:
@@ -92,8 +92,8 @@ class UptimeStream(SettlingJob):
     def without_copies(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy("beat", "sensor", "ts", "unreadable").agg(F.max("received_at").alias("received_at"))
 
-    def outputs(self, last_arrival: int) -> list[BatchWriter]:
-        return [*super().outputs(last_arrival), self._set_aside]
+    def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
+        return [*super().outputs(last_arrival, summary), self._set_aside]
 
     def rows_of(self, messages: DataFrame) -> DataFrame:
         return beats_as_spans(messages.where(F.isnull("unreadable")))

@@ -36,8 +36,8 @@ class BytesBySecondStream(SettlingJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         return delivered_packets(lines, "sensor", "received_at", "flag_group", "length")
 
-    def outputs(self, last_arrival: int) -> list[BatchWriter]:
-        return [*super().outputs(last_arrival), rows_where(~on_time(self.late_after), self.late)]
+    def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
+        return [*super().outputs(last_arrival, summary), rows_where(~on_time(self.late_after), self.late)]
 
     def rows_of(self, packets: DataFrame) -> DataFrame:
         counted = packets.where(on_time(self.late_after)).withColumn("second", floor_time("ts"))
@@ -60,7 +60,7 @@ class _EndpointIncrements(FirstDeliveryJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         return delivered_packets(lines, "received_at", *SIDES)
 
-    def outputs(self, last_arrival: int) -> list[BatchWriter]:
+    def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
         return [self._count]
 
     def result(self) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Measure the memory that a piece of work takes."""
+"""Measure the memory and the passes that a piece of work takes."""
 
 from __future__ import annotations
 
 import json
 import tracemalloc
+from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -11,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
-def peak_task_bytes(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
-    """The most that any task of ``work`` holds for sorts, joins and aggregates, from an event log in ``folder``."""
+def logged_events(spark: SparkSession, folder: Path, work: Callable[[], object]) -> list[dict]:
+    """Spark's events during ``work``, from an event log in ``folder``."""
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -27,10 +28,23 @@ def peak_task_bytes(spark: SparkSession, folder: Path, work: Callable[[], object
     finally:
         context.removeSparkListener(log)
         log.stop()
-    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return list(map(json.loads, (folder / "events").read_text().splitlines()))
+
+
+def peak_task_bytes(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """The most that any task of ``work`` holds for sorts, joins and aggregates, from an event log in ``folder``."""
+    events = logged_events(spark, folder, work)
     return max(event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)
 
 
+def stages_per_cache(spark: SparkSession, folder: Path, work: Callable[[], object]) -> list[int]:
+    """For each table that ``work`` caches, in order, the number of stages that fill or read it."""
+    events = logged_events(spark, folder, work)
+    stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageSubmitted"]
+    uses = Counter(rdd["RDD ID"] for stage in stages for rdd in stage["RDD Info"] if rdd["Storage Level"]["Use Memory"])
+    return [uses[cache] for cache in sorted(uses)]
+
+
 def peak_python_bytes(batches: Iterator[pa.RecordBatch]) -> int:
     """The most that Python, numpy and Arrow hold to make ``batches``, if each is dropped when the next has come."""
     before = pa.total_allocated_bytes()

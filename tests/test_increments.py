@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -26,7 +27,7 @@ from packetloom.streaming.telemetry import UptimeStream
 from packetloom.streaming.traffic import BytesBySecondStream, ConversationStream
 from packetloom.streaming.verbose import VerboseAssemblyStream
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.memory import peak_task_bytes
+from tests.memory import peak_task_bytes, stages_per_cache
 from tests.pcap_samples import pcap
 from tests.tables import frame, write_files, write_tables
 
@@ -219,6 +220,42 @@ def test_runs_of_offsets_hide_no_gap_and_no_odd_message(spark, tmp_path, began_w
     assert_same_rows(job.quarantine.read().select("message_offset", "line"), [(3, None), (9, "no time here")])
 
 
+def deliver_rows(spark, job, folder, table, rows):
+    return job.drain(stream_table(spark, write_tables(folder, **{table: rows}), table))
+
+
+def batches_in(folder):
+    return sorted({path.name for path in folder.rglob("batch_no=*")})
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_batch_of_lines_is_read_for_one_summary_and_once_per_output(spark, tmp_path):
+    job = PacketTableStream(spark, str(tmp_path / "out"))
+
+    def stages(name, line_id):
+        lines = [packet(line_id, 0), (line_id + 1, "core", NOON, "no time here")]
+        deliver = partial(deliver_rows, spark, job, tmp_path / "in", "packet_lines", lines)
+        return stages_per_cache(spark, tmp_path / name, deliver)
+
+    # One stage fills a cache and one summarises it. Then follows the join, or the ids, packets and quarantine.
+    assert stages("first", 1) == [5]
+    assert stages("later", 3) == [3, 5]
+    assert stages("repeats", 3) == [3, 1]
+
+
+def test_lines_are_stored_or_quarantined_whatever_else_their_batch_holds(spark, tmp_path):
+    junk, blank, nameless = (1, "core", NOON, "no time here"), (2, None, NOON, None), (None, "core", NOON, "")
+    days = [packet(10 + day, 86_400 * day) for day in range(6)]
+    same_id, no_id = packet(10, 0, port=2), packet(None, 0)
+    batches = [[junk, junk], [], [junk, *days, *days, same_id, no_id], [days[0], nameless], [blank, no_id]]
+    job = PacketTableStream(spark, str(tmp_path / "out"))
+    stored = drain_in_batches(spark, job, tmp_path / "in", "packet_lines", batches)
+    expected = [(line[0], line[2].date()) for line in (*days, same_id, no_id, no_id)]
+    assert_same_rows(stored.select("line_id", "packet_date"), expected)
+    assert_same_rows(job.quarantine.read(), [junk, blank, nameless])
+    assert batches_in(tmp_path / "out/quarantine") == ["batch_no=0", "batch_no=3", "batch_no=4"]
+
+
 def test_finished_captures_are_not_held_for_ever(spark, tmp_path, monkeypatch):
     lines = ["09:00:00.1 first", "    more", "09:00:00.2 second", "\tpayload"]
     batches = [[(capture, n, line) for n, line in enumerate(lines, 1)] for capture in range(7)]
