cpu_report_stream: parse reports into the batch's one cache

Symptom: Each batch was cached as raw text, cached again parsed with the text still in it, counted, and probed twice before anything was written.
Evidence: On 232,000 reports: 17 stages, nine of them reading a cache, caches of 57 and 142 MB, 1,023 MB of input in all. The files themselves were read once.
Fix: New reports are parsed on their way into the cache that all outputs read, and keep their text only if they go to quarantine. The batch summary replaces the count and both probes. Copies and earlier deliveries are still dropped before parsing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 355 -> 294 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 4.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 972 -> 867 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 63.01 -> 26.94 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 330 -> 294 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 4.61 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -84,30 +84,31 @@ class FirstDeliveryJob(BatchwiseJob):
         return batch.distinct()
 
     def complete(self, messages: DataFrame) -> DataFrame:
-        """Derive further columns once the copies are gone. They are cached with the batch."""
+        """Derive further columns for the new messages. They are computed once for all outputs, and never shuffled."""
         return messages
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        messages = self.complete(self.without_copies(batch))
-        arrived = messages.withColumn("minute", period_index(self.identity_time, MINUTE))
+        arrived = self.without_copies(batch).withColumn("minute", period_index(self.identity_time, MINUTE))
         with ExitStack() as caches:
-            new = caches.enter_context(cached(arrived))
-            summary = self._summarize_minutes(new)
-            if not (minutes := summary.collect()):
-                return
+            new, minutes = arrived, []
             if batch_no:
-                new = caches.enter_context(cached(self._not_seen(arrived, minutes, batch_no)))
-                # This also fills the cache. Writers that found it empty would each run the join.
-                summary = self._summarize_minutes(new)
-            writers = self.outputs(max(minute.last_arrival for minute in minutes), summary)
-            if not summary.isEmpty():
-                writers = [partial(self._remember, is_backlog=_is_backlog(minutes)), *writers]
-            together(batch.sparkSession, *(partial(write, new, batch_no) for write in writers))
-
-    def _summarize_minutes(self, rows: DataFrame) -> DataFrame:
-        groups = ["minute", *self.routed_by]
+                minutes = self._summarize_minutes(caches.enter_context(cached(arrived))).collect()
+                if not minutes:
+                    return
+                new = self._not_seen(arrived, minutes, batch_no)
+            new = caches.enter_context(cached(self.complete(new)))
+            # This also fills the cache. Writers that found it empty would each run the join.
+            summary = _as_local_table(self._summarize_minutes(new, *self.routed_by))
+            # In the first batch, all that arrived is new.
+            if minutes := minutes or summary.collect():
+                writers = self.outputs(max(minute.last_arrival for minute in minutes), summary)
+                if not summary.isEmpty():
+                    writers = [partial(self._remember, is_backlog=_is_backlog(minutes)), *writers]
+                together(batch.sparkSession, *(partial(write, new, batch_no) for write in writers))
+
+    def _summarize_minutes(self, rows: DataFrame, *keys: str) -> DataFrame:
         figures = F.count("*"), F.min(self._key[0]), F.max(self._key[0]), F.max(epoch_micros("received_at"))
-        return _as_local_table(rows.groupBy(groups).agg(*figures).toDF(*groups, "size", "low", "high", "last_arrival"))
+        return rows.groupBy("minute", *keys).agg(*figures).toDF("minute", *keys, "size", "low", "high", "last_arrival")
 
     def _remember(self, new: DataFrame, batch_no: int, is_backlog: bool) -> None:
         self._delivered.append(_as_runs(new, *self._key) if self.logs_runs else new, batch_no, is_backlog)

@@ -7,7 +7,7 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any
 
@@ -151,12 +151,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def fan_out(*writers: BatchWriter) -> BatchWriter:
-    """One writer that computes a batch once and gives it to all ``writers``, unless it is empty."""
+def fan_out(*writers: BatchWriter, cached_rows: int | None = None) -> BatchWriter:
+    """One writer that computes a batch once and gives it to all ``writers``, unless it is empty.
+
+    A caller that has already cached and counted the batch gives that number as ``cached_rows``.
+    """
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            if batch.count():
+        with ExitStack() as caches:
+            size = caches.enter_context(cached(batch)).count() if cached_rows is None else cached_rows
+            if size:
                 together(batch.sparkSession, *(partial(writer, batch, batch_no) for writer in writers))
 
     return write

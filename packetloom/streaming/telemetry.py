@@ -31,6 +31,7 @@ class CpuReportStream(FirstDeliveryJob):
     """
 
     identity = "report_id BIGINT"
+    routed_by = ("parsed",)
     SCHEMA = """
         report_id BIGINT, sensor STRING, date STRING, time STRING, ampm STRING,
         metric_names ARRAY<STRING>, metric_values ARRAY<STRING>"""
@@ -43,17 +44,18 @@ class CpuReportStream(FirstDeliveryJob):
             spark, f"{folder}/quarantine", "report_id BIGINT, sensor STRING, received_at TIMESTAMP_NTZ, report STRING"
         )
 
+    def complete(self, reports: DataFrame) -> DataFrame:
+        """Only the quarantine needs a report's text."""
+        return parse_cpu_reports(reports).withColumn("report", F.when(~F.col("parsed"), F.col("report")))
+
     def outputs(self, last_arrival: int, summary: DataFrame) -> list[BatchWriter]:
-        return [self._parse]
+        parsed, size = F.col("parsed"), sum(row.size for row in summary.collect())
+        store, set_aside = rows_where(parsed, self.samples, summary), rows_where(~parsed, self.quarantine, summary)
+        return [fan_out(store, self._write_json, set_aside, cached_rows=size)]
 
     def result(self) -> DataFrame:
         return self.samples.read()
 
-    def _parse(self, reports: DataFrame, batch_no: int) -> None:
-        parsed = F.col("parsed")
-        write = fan_out(rows_where(parsed, self.samples), self._write_json, rows_where(~parsed, self.quarantine))
-        write(parse_cpu_reports(reports), batch_no)
-
     def _write_json(self, reports: DataFrame, batch_no: int) -> None:
         self.json.append(cpu_reports_as_json(reports.where("parsed")), batch_no)
 

@@ -23,7 +23,7 @@ from packetloom.storage import tables
 from packetloom.storage.scratch import SHARED_FOLDER_SETTING
 from packetloom.streaming.packets import PacketJsonStream, PacketTableStream, TopicPacketStream
 from packetloom.streaming.pcap import PcapIngest
-from packetloom.streaming.telemetry import UptimeStream
+from packetloom.streaming.telemetry import CpuReportStream, UptimeStream
 from packetloom.streaming.traffic import BytesBySecondStream, ConversationStream
 from packetloom.streaming.verbose import VerboseAssemblyStream
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -256,6 +256,39 @@ def test_lines_are_stored_or_quarantined_whatever_else_their_batch_holds(spark,
     assert batches_in(tmp_path / "out/quarantine") == ["batch_no=0", "batch_no=3", "batch_no=4"]
 
 
+def cpu_report(report_id, sensor="core", idle="85.00"):
+    # Made up for the tests, in the shape of mpstat's output.
+    return report_id, sensor, NOON, f"Linux (tap) 03/07/2017\n\n12:00:00  CPU  %idle\n12:00:00  all  {idle}\n"
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_cpu_reports_are_parsed_into_the_one_cache_that_all_outputs_read(spark, tmp_path):
+    job = CpuReportStream(spark, str(tmp_path / "out"))
+
+    def stages(name, report_id):
+        rows = [cpu_report(report_id), cpu_report(report_id + 1, idle="")]
+        deliver = partial(deliver_rows, spark, job, tmp_path / "in", "cpu_reports", rows)
+        return stages_per_cache(spark, tmp_path / name, deliver)
+
+    # After filling and summarising follows the join, or the ids, samples, JSON and quarantine.
+    assert stages("first", 1) == [6]
+    assert stages("later", 3) == [3, 6]
+
+
+def test_odd_and_repeated_cpu_reports_reach_each_output_once(spark, tmp_path):
+    cut, blank = cpu_report(1, idle=""), (2, "core", NOON, None)
+    good = [cpu_report(3), cpu_report(3, idle="7.00"), cpu_report(4, sensor=None), cpu_report(None)]
+    job = CpuReportStream(spark, str(tmp_path / "out"))
+    batches = [[], [cut, cut], [cut, *good, *good], good[:2], [good[0], blank]]
+    samples = drain_in_batches(spark, job, tmp_path / "in", "cpu_reports", batches)
+    expected = [(3, "core", "85.00"), (3, "core", "7.00"), (4, None, "85.00"), (None, "core", "85.00")]
+    assert_same_rows(samples.selectExpr("report_id", "sensor", "metric_values[1]"), expected)
+    assert_same_rows(job.json.read().select(F.json_tuple("value", "instance", "idle")), [row[1:] for row in expected])
+    assert_same_rows(job.quarantine.read(), [cut, blank])
+    assert batches_in(tmp_path / "out/samples") == ["batch_no=2"]
+    assert batches_in(tmp_path / "out/json") == ["batch_no=1", "batch_no=2", "batch_no=4"]
+
+
 def test_finished_captures_are_not_held_for_ever(spark, tmp_path, monkeypatch):
     lines = ["09:00:00.1 first", "    more", "09:00:00.2 second", "\tpayload"]
     batches = [[(capture, n, line) for n, line in enumerate(lines, 1)] for capture in range(7)]
